@@ -1,0 +1,58 @@
+"""Strict JSON parsing that tells an absent key from a null and keeps every value's JSON type.
+
+Each wanted key is parsed to a variant: SQL null when the key is absent, variant null when it
+holds ``null``. Of repeated keys the last counts.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
+
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+SEAL = "__seal"
+NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
+
+
+def allow_nested_repeats(spark: SparkSession) -> None:
+    """Accept repeated keys inside a nested value, which Spark would otherwise report as an absent value."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_object(text: Column, keys: Sequence[str]) -> Column:
+    """A struct with a variant per key; null unless ``text`` is exactly one JSON object."""
+    return _parse_sealed(text, _object_type(keys), f'{{"{SEAL}":%d}}', lambda seal: seal[SEAL])
+
+
+def parse_objects(text: Column, keys: Sequence[str]) -> Column:
+    """An array of such structs; null unless ``text`` is exactly one JSON array of nothing but objects."""
+    dtype = ArrayType(_object_type(keys))
+    objects = _parse_sealed(text, dtype, f'[{{"{SEAL}":%d}}]', lambda seal: F.get(seal, 0)[SEAL])
+    return _keep_if(objects, lambda parsed: F.forall(parsed, lambda item: item.isNotNull()))
+
+
+def json_type(value: Column) -> Column:
+    """VOID, BOOLEAN, STRING, BIGINT (no point or exponent), DECIMAL, DOUBLE, or the type of a nested value."""
+    return F.substring_index(F.schema_of_variant(value), "(", 1)
+
+
+def _object_type(keys: Sequence[str]) -> StructType:
+    return StructType([StructField(key, VariantType()) for key in (*keys, SEAL)])
+
+
+def _parse_sealed(text: Column, dtype: DataType, seal_format: str, read_seal: Callable[[Column], Column]) -> Column:
+    # Spark's parser ignores whatever follows the first value. So the text is parsed as the first of
+    # two array elements, and counts only if the second one, which carries its hash, is reached.
+    digest = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.format_string(f",{seal_format}]", digest))
+    pair = _keep_if(
+        F.from_json(sealed, ArrayType(dtype), STRICT),
+        lambda parsed: (F.size(parsed) == 2) & (read_seal(F.get(parsed, 1)).try_cast("bigint") == digest),
+    )
+    return F.get(pair, 0)
+
+
+def _keep_if(value: Column, test: Callable[[Column], Column]) -> Column:
+    """``when(test(value), value)`` with ``value`` evaluated once."""
+    return F.get(F.filter(F.array(value), test), 0)

@@ -1,0 +1,24 @@
+"""A vector index in an output folder."""
+
+import pyarrow as pa
+
+from shoplake.operators.vectors.embeddings import as_lists, as_matrix
+from shoplake.operators.vectors.index import VectorIndex
+from shoplake.sources.output import Layout, OutputFolder
+
+MEMBERS = "index_members"
+CELLS = "index_cells"
+
+
+def save_index(output: OutputFolder, index: VectorIndex) -> None:
+    """Write the vectors sorted by cell, so that a search reads only the cells it probes."""
+    cells = pa.table({"cell": range(len(index.sizes)), "size": index.sizes, "embedding": as_lists(index.centres)})
+    with output.transaction() as saved:
+        saved.replace(MEMBERS, index.members.repartitionByRange("cell", "id"), layout=Layout(sort_by=["cell"]))
+        saved.replace(CELLS, output.spark.createDataFrame(cells).coalesce(1))
+        saved.notes["n_probes"] = index.n_probes
+
+
+def load_index(output: OutputFolder) -> VectorIndex:
+    cells = output.read(CELLS).toArrow().sort_by("cell")
+    return VectorIndex(output.read(MEMBERS), as_matrix(cells), cells["size"].to_numpy(), output.notes["n_probes"])
