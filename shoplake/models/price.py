@@ -52,7 +52,8 @@ class PriceModel:
             _clipped(F.log(F.col("price") / F.col("median")), -MAX_LOG_RATIO, MAX_LOG_RATIO).alias("label"),
         )
         fit = LinearRegression(solver="normal", regParam=0.01).fit(ratios)
-        return cls(version, encoding, overall.asDict(), fit.intercept, dict(zip(features, fit.coefficients.tolist())))
+        weights = dict(zip(features, fit.coefficients.toArray().tolist()))
+        return cls(version, encoding, overall.asDict(), fit.intercept, weights)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted_price`` and, to compare it with, ``baseline_price``, the category's median."""

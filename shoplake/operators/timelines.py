@@ -110,9 +110,7 @@ class _Slicer:
         """For every slice that begins at a cut, a copy of its key's last row before that cut."""
         row = F.struct(*self._order, *(name for name in rows.columns if name not in (self._key, *self._order)))
         ends = self.label(rows.filter(self.is_hot)).groupBy(self._key, SLICE).agg(F.max(row).alias("row"))
-        cuts = rows.sparkSession.range(self._n_cuts, numPartitions=1).select(
-            self._cuts[F.col("id").cast("int")][self._key].alias(self._key), F.col("id").cast("int").alias(SLICE)
-        )
+        cuts = rows.sparkSession.range(1).select(F.posexplode(self._cuts[self._key]).alias(SLICE, self._key))
         latest = F.max("row").over(Window.partitionBy(self._key).orderBy(SLICE))
         return (
             cuts.join(ends, [self._key, SLICE], "left")

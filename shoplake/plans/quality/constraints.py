@@ -45,7 +45,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def in_batches(spec: TableSpec) -> DataFrame:
-        values = {name: F.when(~F.is_variant_null(name), True) for name in spec.required_columns}
+        values = {name: F.nullif(json_type(F.col(name)), F.lit("VOID")) for name in spec.required_columns}
         return lacking(spec, _objects(batches, spec, spec.required_columns).withColumns(values), "batch_id")
 
     inserts = read_table(spark, data_dir, SALE_INSERTS).withColumn("position", F.lit(1))

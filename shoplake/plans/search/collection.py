@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.models.text_embedding import embed_texts
 from shoplake.operators.vectors.kmeans import assign_clusters, fit_clusters
-from shoplake.plans.search.neighbours import read_vectors
 from shoplake.runtime import small_table, spread
 from shoplake.schemas import PRODUCT_VECTORS, PRODUCTS
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.tables import read_table
+from shoplake.sources.vectors import read_vectors
 
 
 def embed_product_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from shoplake.operators.vectors import nearest
 from shoplake.operators.vectors.embeddings import usable_vectors
 from shoplake.operators.vectors.index import approx_neighbours, build_index, search_index
-from shoplake.schemas import PRODUCT_SEARCHES, PRODUCT_VECTORS, PRODUCTS
+from shoplake.schemas import PRODUCT_SEARCHES, PRODUCTS
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.tables import read_table
-from shoplake.sources.vector_index import load_index, save_index
+from shoplake.sources.vectors import load_index, read_vectors, save_index
 
 
 def vector_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -43,10 +43,6 @@ def approx_similar_products(spark: SparkSession, data_dir: str, k: int = 5) -> D
     return neighbours.toDF("product_id", "position", "neighbour_id", "similarity")
 
 
-def read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_vectors(read_table(spark, data_dir, PRODUCT_VECTORS)).toDF("id", "embedding")
-
-
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
     searches = read_table(spark, data_dir, PRODUCT_SEARCHES, ["search_id", "embedding", "category"])
     return usable_vectors(searches).toDF("query_id", "embedding", "label")

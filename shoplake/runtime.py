@@ -45,10 +45,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into the shared folder, and cut its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def checkpoint(df: DataFrame, keep_order: bool = False) -> DataFrame:
+    """Compute ``df`` once, into the shared folder, and cut its lineage.
+
+    A result that may be large becomes a Parquet table, which is removed when the session ends.
+    That is compact, and shows the optimizer its true size, whereas Spark's own checkpoint hands on
+    an estimate that multiplies with every join. Only the latter keeps partitions and their order.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "checkpoint")
+    if keep_order or fits_broadcast(df):
+        return df.checkpoint()
+    df.write.parquet(folder)
+    own = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    own.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(own)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def checkpoint_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

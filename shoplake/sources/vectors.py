@@ -1,15 +1,23 @@
-"""A vector index in an output folder."""
+"""The vector collection, and its index in an output folder."""
 
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators.vectors.embeddings import as_lists, as_matrix
+from shoplake.operators.vectors.embeddings import as_lists, as_matrix, usable_vectors
 from shoplake.operators.vectors.index import VectorIndex
+from shoplake.schemas import PRODUCT_VECTORS
 from shoplake.sources.output import Layout, OutputFolder
+from shoplake.sources.tables import read_table
 
 MEMBERS = "index_members"
 CELLS = "index_cells"
 
 
+def read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable vectors of the collection, as ``id, embedding``."""
+    return usable_vectors(read_table(spark, data_dir, PRODUCT_VECTORS)).toDF("id", "embedding")
+
+
 def save_index(output: OutputFolder, index: VectorIndex) -> None:
     """Write the vectors sorted by cell, so that a search reads only the cells it probes."""
     cells = pa.table({"cell": range(len(index.sizes)), "size": index.sizes, "embedding": as_lists(index.centres)})
