@@ -23,4 +23,4 @@ def month_number(time: Column | str) -> Column:
 
 def month_label(number: Column) -> Column:
     """A ``month_number`` as ``YYYY-MM``."""
-    return F.when(number.isNotNull(), F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1))
+    return F.date_format(F.make_date(F.floor(number / 12), number % 12 + 1, F.lit(1)), "yyyy-MM")

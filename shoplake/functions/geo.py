@@ -5,15 +5,6 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_009.0
 
-# Shifts and masks that move the bits of a 32-bit number to the even places of a 64-bit one.
-SPREAD_STEPS = (
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-)
-
 
 def on_earth(lat: Column, lon: Column) -> Column:
     return lat.between(-90, 90) & lon.between(-180, 180)
@@ -41,9 +32,7 @@ def z_order(lat: Column, lon: Column) -> Column:
     """A sort key under which nearby positions mostly stay together; null off the Earth."""
 
     def spread(share: Column) -> Column:
-        bits = F.floor(share * 2**30)
-        for shift, mask in SPREAD_STEPS:
-            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(mask)
-        return bits
+        # Read in base 4, a number's binary digits move to every second bit.
+        return F.conv(F.bin(F.floor(share * 2**30)), 4, 10).cast("bigint")
 
     return F.when(on_earth(lat, lon), spread((lat + 90) / 360) * 2 + spread((lon + 180) / 360))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.constants import constant
 from shoplake.functions.text import words
 from shoplake.operators.joins import lookup
-from shoplake.runtime import checkpoint_measured
+from shoplake.runtime import measured
 from shoplake.sources.output import OutputFolder
 
 NAME = "category_model"
@@ -32,7 +32,7 @@ class CategoryModel:
     @classmethod
     def train(cls, examples: DataFrame) -> "CategoryModel":
         """Learn from rows of ``name, description`` and a listed ``category``."""
-        examples, seen = checkpoint_measured(examples.select("category", _terms()), names=F.collect_set("category"))
+        examples, seen = measured(examples.select("category", _terms()), names=F.collect_set("category"))
         categories = sorted(seen["names"])
         if not categories:
             return cls(None, [])

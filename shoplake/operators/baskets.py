@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup, pair_up
-from shoplake.runtime import checkpoint
+from shoplake.runtime import checkpoint, counted
 
-# Only purchases of up to this many products are ever expanded into their pairs.
+PURCHASE = ["customer_email", "sold_at"]
+
+# Only purchases of up to this many rows are ever expanded into their pairs.
 MAX_EXPANDED = 200
 
 
@@ -18,29 +20,26 @@ def products_bought_together(sales: DataFrame, max_expanded: int = MAX_EXPANDED)
     """
     bought = sales.dropna(subset=["product_id", "sold_at"])
     bought = bought.filter((F.col("quantity") > 0) & (F.col("customer_email") != ""))
-    items = checkpoint(bought.select("customer_email", "sold_at", "product_id").distinct())
-    items = items.select(F.struct("customer_email", "sold_at").alias("purchase"), "product_id")
-    sizes = items.groupBy("purchase").count()
-    n_purchases, largest = sizes.agg(F.count("*"), F.max("count")).first()
-
-    if n_purchases and largest > max_expanded:
-        large = checkpoint(sizes.filter(F.col("count") > max_expanded).select("purchase"))
-        pairs = _count_pairs(lookup(items, large, "purchase", "left_anti"))
-        pairs = _add_large_purchases(checkpoint(pairs), checkpoint(lookup(items, large, "purchase", "left_semi")))
-    else:
-        pairs = _count_pairs(items)
+    large, n_large = counted(bought.groupBy(*PURCHASE).count().filter(F.col("count") > max_expanded))
+    small = lookup(bought, large, PURCHASE, "left_anti") if n_large else bought
+    basket = F.sort_array(F.collect_set("product_id")).alias("products")
+    baskets, n_small = counted(small.repartition(*PURCHASE).groupBy(*PURCHASE).agg(basket).select("products"))
+    pairs, items = _count_pairs(baskets), baskets.select(F.explode("products").alias("product_id"))
+    if n_large:
+        in_large = lookup(bought.select(*PURCHASE, "product_id"), large, PURCHASE, "left_semi").distinct()
+        in_large = checkpoint(in_large.select(F.struct(*PURCHASE).alias("purchase"), "product_id"))
+        pairs, items = _add_large_purchases(checkpoint(pairs), in_large), items.union(in_large.select("product_id"))
 
     pairs = checkpoint(pairs.filter(F.col("n_both") >= 2))
     support = items.groupBy("product_id").count()
     pairs = lookup(pairs, support.toDF("product_a", "n_a"), "product_a")
     pairs = lookup(pairs, support.toDF("product_b", "n_b"), "product_b")
-    lift = F.col("n_both").cast("double") * n_purchases / (F.col("n_a").cast("double") * F.col("n_b"))
+    lift = F.col("n_both").cast("double") * (n_small + n_large) / (F.col("n_a").cast("double") * F.col("n_b"))
     return pairs.select("product_a", "product_b", "n_both", "n_a", "n_b", lift.alias("lift"))
 
 
-def _count_pairs(items: DataFrame) -> DataFrame:
-    """In how many of the purchases, all of bounded size, each pair occurs."""
-    baskets = items.groupBy("purchase").agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+def _count_pairs(baskets: DataFrame) -> DataFrame:
+    """In how many of the sorted arrays of ``products``, all of bounded size, each pair occurs."""
     later = F.slice("products", F.col("place") + 2, F.size("products"))
     return (
         baskets.select("products", F.posexplode("products").alias("place", "product_a"))
@@ -57,12 +56,9 @@ def _add_large_purchases(pairs: DataFrame, items: DataFrame) -> DataFrame:
     large ones, or lies in the overlap of two large ones, whose every pair belongs to the result.
     """
     pair = ["product_a", "product_b"]
-    items = items.select("purchase", "product_id")
     overlaps = pair_up(items.toDF("first", "product_id"), items.toDF("second", "product_id"), "product_id")
     overlaps = checkpoint(overlaps.filter(F.col("first") < F.col("second")).select("first", "second", "product_id"))
-    in_overlap = pair_up(
-        overlaps.toDF("first", "second", "product_a"), overlaps.toDF("first", "second", "product_b"), ["first", "second"]
-    )
+    in_overlap = pair_up(*(overlaps.toDF("first", "second", name) for name in pair), ["first", "second"])
     in_overlap = in_overlap.filter(F.col("product_a") < F.col("product_b"))
 
     candidates = checkpoint(pairs.select(*pair).union(in_overlap.select(*pair)).distinct())

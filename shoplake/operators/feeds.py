@@ -18,7 +18,7 @@ from shoplake.operators.constraints import (
     flag_orphans,
     is_acceptable,
 )
-from shoplake.runtime import checkpoint_measured
+from shoplake.runtime import measured
 from shoplake.schemas import LOAD_TIME, SALES, TableSpec
 
 
@@ -59,7 +59,7 @@ def validate_batches(batches: DataFrame, spec: TableSpec, parents: Parents) -> V
     rows = apply_defaults(conform_types(batch_objects(batches, keys), spec, received_at), spec, received_at)
     unreadable = error_list({"payload": F.when(~F.col("readable"), "malformed")})
     rows = rows.withColumn("errors", F.when(is_object, F.col("errors")).otherwise(unreadable))
-    rows, counts = checkpoint_measured(
+    rows, counts = measured(
         flag_orphans(rows, spec, parents, ["batch_id", "position"]),
         n_statements=F.count_if(~is_object | (F.col("position") == 1)),
     )
@@ -82,7 +82,7 @@ def conform_sales(inserts: DataFrame) -> DataFrame:
 def validate_sales(inserts: DataFrame, parents: Parents) -> Validated:
     """Type and check single-sale inserts."""
     rows = flag_orphans(conform_sales(inserts), SALES, parents, ["insert_id"])
-    rows, counts = checkpoint_measured(
+    rows, counts = measured(
         rows.withColumn("raw", F.when(~is_acceptable(), F.col("raw"))), n_statements=F.count("*")
     )
     return Validated(

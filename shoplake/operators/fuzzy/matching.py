@@ -14,7 +14,7 @@ from shoplake.functions.text import WORD, jaccard, trigrams
 from shoplake.operators.fuzzy import signatures
 from shoplake.operators.graphs.components import connected_components, with_component_sizes
 from shoplake.operators.joins import lookup, pair_up
-from shoplake.runtime import checkpoint, checkpoint_counted, checkpoint_measured, in_parallel, spread
+from shoplake.runtime import checkpoint, counted, in_parallel, measured, spread
 
 # A side with at most this many trigrams in all has no more signatures than that, and is broadcast.
 MAX_BROADCAST_GRAMS = 100_000
@@ -86,7 +86,7 @@ def _spanning_links(keys: DataFrame, sets: _Sets, threshold: float) -> DataFrame
 
     ascending = F.col("left_id") < F.col("right_id")
     buckets = keys.groupBy("signature").agg(F.count("*").alias("n"), F.min_by("id", "size").alias("left_id"))
-    crowded, n_crowded = checkpoint_counted(buckets.filter(F.col("n") > CROWD).drop("n"))
+    crowded, n_crowded = counted(buckets.filter(F.col("n") > CROWD).drop("n"))
     if not n_crowded:
         return links(_meet(keys, keys, threshold).filter(ascending))
 
@@ -110,7 +110,7 @@ def _distinct(sets: DataFrame) -> DataFrame:
 
 
 def _save(sets: DataFrame) -> _Sets:
-    rows, size = checkpoint_measured(sets.select("id", "grams"), n_sets=F.count("*"), n_grams=F.sum(F.size("grams")))
+    rows, size = measured(sets.select("id", "grams"), n_sets=F.count("*"), n_grams=F.sum(F.size("grams")))
     return _Sets(rows, size["n_sets"], size["n_grams"] or 0)
 
 

@@ -7,11 +7,13 @@ Each scheme turns ``id, grams`` into one row per set and ``signature``. The row
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.constants import constant
-from shoplake.runtime import checkpoint
+from shoplake.runtime import checkpoint, spread
 
 FINGERPRINT = ("bits_0", "bits_1", "bits_2", "bits_3")
 RARITY_SLOTS = 1 << 14
@@ -72,14 +74,18 @@ def minhash_signatures(sets: DataFrame, threshold: float, n_sets: int, miss_rate
     """
     band_length = min(7, max(3, round(math.log10(max(n_sets, 1))) - 1))
     n_bands = math.ceil(math.log(miss_rate) / math.log1p(-min(threshold**band_length, 1 - SLACK)))
-    hashed = _fingerprinted(sets).withColumn("grams", F.transform("grams", lambda gram: F.xxhash64(gram)))
+    multipliers = np.random.default_rng(0).integers(1 << 64, size=(n_bands, band_length), dtype=np.uint64) | 1
 
-    def least_hash(row: int) -> Column:
-        return F.array_min(F.transform("grams", lambda gram: F.xxhash64(gram, F.col("band") * band_length + row)))
+    @F.arrow_udf("array<bigint>")
+    def bands(hashes: pa.Array) -> pa.Array:
+        values, offsets = hashes.flatten().to_numpy().view(np.uint64), hashes.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        sums = [sum(np.minimum.reduceat(values * factor, starts) for factor in band) for band in multipliers]
+        return pa.ListArray.from_arrays(np.arange(len(offsets)) * n_bands, np.column_stack(sums).view(np.int64).ravel())
 
-    bands = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-    signature = F.xxhash64(*map(least_hash, range(band_length)))
-    return checkpoint(bands.withColumn("signature", signature).drop("grams", "band"))
+    hashes = F.transform("grams", lambda gram: F.xxhash64(gram))
+    signed = checkpoint(_fingerprinted(sets).withColumn("bands", bands(hashes)).drop("grams"))
+    return signed.withColumn("signature", F.explode("bands")).drop("bands")
 
 
 def may_be_similar(threshold: float) -> Column:
@@ -109,4 +115,5 @@ def _fingerprinted(sets: DataFrame) -> DataFrame:
 
     places = F.transform("grams", lambda gram: F.shiftrightunsigned(F.hash(gram), 24))
     words = {name: word(number) for number, name in enumerate(FINGERPRINT)}
-    return sets.withColumn("places", places).withColumns({"size": F.size("grams"), **words}).drop("places")
+    placed = spread(sets, "id").withColumn("places", places)
+    return placed.withColumns({"size": F.size("grams"), **words}).drop("places")

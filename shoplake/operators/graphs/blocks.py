@@ -2,25 +2,27 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup
-from shoplake.runtime import checkpoint, checkpoint_counted, share_count
+from shoplake.runtime import checkpoint, measured, pin, share_count
 
 EDGES_PER_BLOCK = 200_000
 
 
 @dataclass(frozen=True)
 class BlockGraph:
-    """A directed graph whose edges each lie in one ``block``.
+    """A directed graph with one row of ``blocks`` per ``block``, which holds its ``edges`` as an array.
 
     A node is at home in the blocks from ``first_block`` to ``last_block``, which hold its outgoing
     edges: one block for nearly every node, and many for a hub. ``homes`` has these per ``node``,
-    and ``edges`` has those of its ``dst``.
+    and every edge has those of its ``dst``.
     """
 
-    edges: DataFrame
+    blocks: DataFrame
     homes: DataFrame
     n_edges: int
     n_blocks: int
@@ -29,7 +31,8 @@ class BlockGraph:
 def cut_into_blocks(nodes: DataFrame, edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> BlockGraph:
     """Arrange the ``edges`` whose ``src`` and ``dst`` are both among ``nodes``, by the nodes' ``place``.
 
-    ``place`` is any sort key that keeps neighbours together; it affects speed only.
+    ``place`` is any sort key that keeps neighbours together; it affects speed only. A block is one
+    row because it is handed to Python many times, which costs far more per row than per value.
     """
     n_blocks = share_count(edges.sparkSession, edges.count(), edges_per_block)
     places = nodes.select(F.col("id").alias("src"), "place")
@@ -38,8 +41,17 @@ def cut_into_blocks(nodes: DataFrame, edges: DataFrame, edges_per_block: int = E
     ranges = rows.repartitionByRange(n_blocks, "place", "src", F.xxhash64(*edges.columns))
     rows = checkpoint(ranges.withColumn("block", F.spark_partition_id()).drop("place"))
 
-    span = F.min("block").alias("first_block"), F.max("block").alias("last_block")
-    homes = checkpoint(rows.groupBy(F.col("src").alias("node")).agg(*span))
+    home = F.min("block").alias("first_block"), F.max("block").alias("last_block")
+    homes = checkpoint(rows.groupBy(F.col("src").alias("node")).agg(*home))
     addressed = lookup(rows.dropna(subset="dst"), homes.withColumnRenamed("node", "dst"), "dst")
-    edges, n_edges = checkpoint_counted(addressed)
-    return BlockGraph(edges, homes, n_edges, n_blocks)
+    edge = F.struct(*edges.columns, "first_block", "last_block")
+    blocks = addressed.groupBy("block").agg(F.collect_list(edge).alias("edges"))
+    blocks, size = measured(blocks, pin, n_edges=F.sum(F.size("edges")))
+    return BlockGraph(blocks, homes, size["n_edges"] or 0, n_blocks)
+
+
+def unpacked(rows: pa.Table, column: str) -> pa.Table:
+    """One row per element of an array of structs, beside the other columns."""
+    elements = pa.Table.from_struct_array(pc.list_flatten(rows[column]).combine_chunks())
+    others = rows.drop_columns(column).take(pc.list_parent_indices(rows[column]))
+    return pa.table(others.columns + elements.columns, others.column_names + elements.column_names)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup
-from shoplake.runtime import checkpoint, checkpoint_counted, share_count
+from shoplake.runtime import checkpoint, counted, share_count
 
 EDGES_PER_TASK = 1_000_000
 
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     ``place``, under which neighbouring edges sort together, makes the first pass more effective.
     """
     levels = []
-    edges, n_edges = checkpoint_counted(edges.filter(F.col("src") != F.col("dst")))
+    edges, n_edges = counted(edges.filter(F.col("src") != F.col("dst")))
     while (n_shares := share_count(edges.sparkSession, n_edges, edges_per_task)) > 1:
         if "place" in edges.columns:
             shares = edges.repartitionByRange(n_shares, "place", "src", "dst").select("src", "dst")
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         local = checkpoint(shares.mapInArrow(_local_roots, ROOTS))
         levels.append(checkpoint(local.groupBy("node").agg(F.min("root").alias("root"))))
         links = local.toDF("node", "src").join(levels[-1].toDF("node", "dst"), "node").drop("node")
-        edges, n_edges = checkpoint_counted(links.filter(F.col("src") != F.col("dst")).distinct())
+        edges, n_edges = counted(links.filter(F.col("src") != F.col("dst")).distinct())
 
     # What is left has been counted, and is no more than one share.
     roots = checkpoint(edges.select("src", "dst").coalesce(1).mapInArrow(_local_roots, ROOTS))

@@ -6,6 +6,7 @@ number of Spark steps is thus the number of blocks a path crosses, not its numbe
 blocks that were offered something take part in a step.
 """
 
+import math
 import sys
 from functools import reduce
 
@@ -14,78 +15,69 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.constants import constant
 from shoplake.operators.graphs.blocks import BlockGraph
-from shoplake.operators.graphs.relaxation import LABEL_SCHEMA, relax_block
+from shoplake.operators.graphs.relaxation import LABEL, LABELS, relax_block
 from shoplake.operators.joins import lookup
-from shoplake.runtime import checkpoint
+from shoplake.runtime import checkpoint, measured, pin
 
 SEARCHES_PER_TASK = 128
-STEPS_PER_COMPACTION = 8
+STEPS_PER_COMPACTION = 16
 
 
 class NotConverged(RuntimeError):
     """Costs were still falling when the allowed steps ran out."""
 
 
+def mark_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """Ask, before the graph is cut, for the whole routes to a column of nodes."""
+    return lookup(edges, targets.toDF("dst").withColumn("to_target", F.lit(True)), "dst", "left", ["edge_id"])
+
+
 def least_paths(
-    graph: BlockGraph,
-    sources: DataFrame,
-    limit: float = sys.float_info.max,
-    targets: DataFrame | None = None,
-    max_steps: int = 10_000,
+    graph: BlockGraph, sources: DataFrame, limit: float = sys.float_info.max, max_steps: int = 10_000
 ) -> DataFrame:
     """Per ``search`` and ``node`` reached within ``limit``: the least ``cost``, ``predecessor`` and ``origin``.
 
     The edges have a unique ``edge_id`` and a finite ``cost`` that is not negative. ``sources`` has
     ``search, node, cost``; the sources of one search compete for each node, and ``origin`` is the
-    one that wins. For the nodes in ``targets``, ``route`` lists the path's edge ids.
+    one that wins. For marked targets, ``route`` lists the path's edge ids.
     """
-    edges = graph.edges
-    if targets is not None:
-        marks = targets.toDF("dst").withColumn("to_target", F.lit(True))
-        edges = checkpoint(lookup(edges, marks, "dst", "left", ["edge_id"]))
-    no_labels = edges.sparkSession.createDataFrame([], LABEL_SCHEMA).limit(0)
-    start = sources.join(graph.homes, "node").withColumn("origin", F.col("node"))
-    offers = _delivered(checkpoint(no_labels.unionByName(start, allowMissingColumns=True)))
-
-    history = [no_labels]
-    for step in range(max_steps + 1):
-        tasks = _tasks_per_block(offers, graph.n_blocks)
-        known = reduce(DataFrame.union, history)
-        if not any(tasks):
-            reached = known.filter(F.col("first_block").isNull())
-            return _latest(reached, "search", "node").select("search", "node", "cost", "predecessor", "origin", "route")
+    start = F.struct("node", "cost", F.lit(None), F.lit(None), "node", F.lit(None)).cast(LABEL)
+    starts = sources.join(graph.homes, "node").groupBy("search", "first_block", "last_block")
+    latest, tasks = _save(starts.agg(F.collect_list(start).alias("labels")), graph.n_blocks)
+
+    history, step = [sources.sparkSession.createDataFrame([], LABELS).limit(0)], 0
+    while any(tasks):
+        if step == max_steps:
+            raise NotConverged(f"least paths are not final after {max_steps} steps")
         if len(history) > STEPS_PER_COMPACTION:
-            known = checkpoint(_latest(known, "block", "search", "node", "first_block"))
-            history = [known]
-        history.append(checkpoint(_advance(edges, known.union(offers), tasks, step, limit)))
-        offers = _delivered(history[-1])
-    raise NotConverged(f"least paths are not final after {max_steps} steps")
-
-
-def _delivered(labels: DataFrame) -> DataFrame:
-    """The labels of nodes beyond their block, as offers in every block where the node is at home."""
-    home = F.explode(F.sequence("first_block", "last_block"))
-    offers = labels.filter(F.col("first_block").isNotNull()).withColumn("block", home)
-    return offers.withColumns(dict.fromkeys(["first_block", "last_block", "step"], F.lit(None).cast("int")))
-
-
-def _tasks_per_block(offers: DataFrame, n_blocks: int) -> list[int]:
-    """Among how many tasks each block's searches are shared; 0 for a block without offers."""
-    tasks = [0] * n_blocks
-    for block, n_searches in offers.groupBy("block").agg(F.approx_count_distinct("search", 0.2)).collect():
-        tasks[block] = n_searches // SEARCHES_PER_TASK + 1
-    return tasks
-
-
-def _advance(edges: DataFrame, labels: DataFrame, tasks: list[int], step: int, limit: float) -> DataFrame:
+            history = [checkpoint(reduce(DataFrame.union, history))]
+        offers = latest.select(F.explode(F.sequence("first_block", "last_block")).alias("block"), "search", "labels")
+        labels = reduce(DataFrame.union, history).unionByName(offers, allowMissingColumns=True)
+        latest, tasks = _save(_advance(graph.blocks, labels, tasks, step, limit), graph.n_blocks)
+        history.append(latest)
+        step += 1
+
+    # A label is only ever replaced by a better one, so the last is the best.
+    reached = reduce(DataFrame.union, history).filter(F.col("first_block").isNull())
+    best = [F.max_by(name, "step").alias(name) for name in ("cost", "predecessor", "origin", "route")]
+    return reached.select("search", "step", F.inline("labels")).groupBy("search", "node").agg(*best)
+
+
+def _save(labels: DataFrame, n_blocks: int) -> tuple[DataFrame, list[int]]:
+    """Checkpoint a step's labels, and tell among how many tasks each block shares the searches offered to it."""
+    home = F.sequence("first_block", "last_block")
+    searches = F.approx_count_distinct("search", 0.2)
+    labels, seen = measured(labels, pin, homes=F.collect_set(home), n_searches=searches)
+    if seen["n_searches"] < SEARCHES_PER_TASK:
+        offered = {block: 1 for blocks in seen["homes"] for block in blocks}
+    else:
+        offered = dict(labels.select(F.explode(home), "search").groupBy("col").agg(searches).collect())
+    return labels, [math.ceil(offered.get(block, 0) / SEARCHES_PER_TASK) for block in range(n_blocks)]
+
+
+def _advance(blocks: DataFrame, labels: DataFrame, tasks: list[int], step: int, limit: float) -> DataFrame:
     n_tasks = constant(tasks, "array<int>")[F.col("block")]
     labels = labels.filter(n_tasks > 0).withColumn("task", F.pmod(F.hash("search"), n_tasks))
-    edges = edges.filter(n_tasks > 0).withColumn("task", F.explode(F.sequence(F.lit(0), n_tasks - 1)))
-    both = labels.groupBy("block", "task").cogroup(edges.groupBy("block", "task"))
-    return both.applyInArrow(lambda labels, edges: relax_block(labels, edges, step, limit), LABEL_SCHEMA)
-
-
-def _latest(labels: DataFrame, *key: str) -> DataFrame:
-    """A label is only ever replaced by a better one, so the last is the best."""
-    latest = [F.max_by(name, "step").alias(name) for name in labels.columns if name not in key]
-    return labels.groupBy(*key).agg(*latest).select(*labels.columns)
+    blocks = blocks.filter(n_tasks > 0).withColumn("task", F.explode(F.sequence(F.lit(0), n_tasks - 1)))
+    both = labels.groupBy("block", "task").cogroup(blocks.groupBy("block", "task"))
+    return both.applyInArrow(lambda labels, block: relax_block(labels, block, step, limit), LABELS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.geo import cartesian_m, haversine_m, on_earth
 from shoplake.operators.joins import lookup
-from shoplake.runtime import checkpoint, checkpoint_counted
+from shoplake.runtime import checkpoint, counted
 
 AXES = ("x", "y", "z")
 POINTS_PER_CELL = 128
@@ -40,7 +40,7 @@ def nearest_within(
     met = []
     while side > FINEST_CELL_M:
         counts = spots.groupBy("cell").count()
-        crowded, n_crowded = checkpoint_counted(counts.filter(F.col("count") > points_per_cell).select("cell"))
+        crowded, n_crowded = counted(counts.filter(F.col("count") > points_per_cell).select("cell"))
         if not n_crowded:
             break
         met.append(lookup(visits, lookup(spots, crowded, "cell", "left_anti"), "cell"))

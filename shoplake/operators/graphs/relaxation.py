@@ -4,112 +4,117 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A label is the best known way to a node. One with a home (first_block, last_block) is for a node
-# beyond its block, and records what the block has offered there. An offer is a label without a step.
-LABEL_SCHEMA = """
-    block int, step int, search bigint, node bigint, cost double, edge_id bigint, predecessor bigint,
-    origin bigint, route array<bigint>, first_block int, last_block int
-"""
+from shoplake.operators.graphs.blocks import unpacked
+
+# A label is the best known way to a node.
+LABEL = "struct<node bigint, cost double, edge_id bigint, predecessor bigint, origin bigint, route array<bigint>>"
+
+# The labels that a block found in one step of one search. Those with a home (first_block, last_block)
+# are for nodes beyond the block. They are offered there in the next step, in rows without a step.
+LABELS = f"block int, step int, search bigint, first_block int, last_block int, labels array<{LABEL}>"
 
 NO_EDGE = np.iinfo(np.int64).min
 
 
-class _Block:
-    """A block's edges as arrays, over its own nodes followed by the nodes beyond it that they lead to."""
-
-    def __init__(self, number: int, edges: pa.Table, labelled: np.ndarray):
-        self.edges = edges.sort_by("src")
-        src, dst, first, last = (self.edges[name].to_numpy() for name in ("src", "dst", "first_block", "last_block"))
-        self.edge_id, self.cost = self.edges["edge_id"].to_numpy(), self.edges["cost"].to_numpy()
-        self.leaves = (first != number) | (last != number)
-        self._own = np.unique(np.concatenate([src, dst[~self.leaves], labelled]))
-        self._beyond = np.unique(dst[self.leaves])
-        self.nodes = np.concatenate([self._own, self._beyond])
-        self.tail, self.head = self._own.searchsorted(src), self.index(dst, self.leaves)
-        self._starts = self.tail.searchsorted(np.arange(len(self.nodes) + 1))
-
-    def index(self, nodes: np.ndarray, beyond: np.ndarray) -> np.ndarray:
-        return np.where(beyond, len(self._own) + self._beyond.searchsorted(nodes), self._own.searchsorted(nodes))
-
-    def edges_from(self, indexes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every outgoing edge of the nodes: its node's place in ``indexes``, and its own index."""
-        starts, degrees = self._starts[indexes], self._starts[indexes + 1] - self._starts[indexes]
-        owner = np.repeat(np.arange(len(indexes)), degrees)
-        return owner, np.arange(len(owner)) + (starts - np.cumsum(degrees) + degrees)[owner]
-
-
-def relax_block(labels: pa.Table, edges: pa.Table, step: int, limit: float) -> pa.Table:
-    """Follow the offers among ``labels`` through one block's ``edges``, and return the labels that change."""
-    offers = labels.filter(pc.is_null(labels["step"]))
-    if not offers.num_rows:
-        return offers.drop_columns("task")
-    searches = np.unique(offers["search"].to_numpy())
-    known = labels.filter(pc.and_(pc.is_valid(labels["step"]), pc.is_in(labels["search"], pa.array(searches))))
-    own = labels["node"].filter(pc.is_null(labels["first_block"]))
-    block = _Block(offers["block"][0].as_py(), edges, own.to_numpy())
-    width = len(block.nodes)
-
-    def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        node = block.index(table["node"].to_numpy(), pc.is_valid(table["first_block"]).to_numpy())
-        slot = searches.searchsorted(table["search"].to_numpy()) * width + node
-        return slot, table["cost"].to_numpy(), table["edge_id"].fill_null(NO_EDGE).to_numpy()
-
-    # Per slot, a pair of search and node: the cost, the last edge's id and its index here, and the offer followed.
-    best = np.full(len(searches) * width, np.inf)
-    via, arc_to, offer_of = (np.zeros(len(best), dtype) for dtype in (np.int64, np.int32, np.int32))
-    slot, cost, edge_id = unpack(known.sort_by("step"))
-    best[slot], via[slot] = cost, edge_id
-
-    slot, cost, edge_id = unpack(offers)
-    arc, offer, changed = np.full(len(slot), -1), np.arange(len(slot)), []
-    while len(slot):
-        # A slightly better predecessor can give the same sum. Its news is taken anyway, so that origins and
-        # routes stay true to the predecessors. Any other edge must be strictly better, which rules out cycles.
-        better = (cost < best[slot]) | ((cost == best[slot]) & (edge_id == via[slot]))
-        taken = np.flatnonzero(better & (cost <= limit))
-        taken = taken[np.lexsort((edge_id[taken], cost[taken], slot[taken]))]
-        taken = taken[np.diff(slot[taken], prepend=-1) > 0]
-        won = slot[taken]
-        best[won], via[won], arc_to[won], offer_of[won] = cost[taken], edge_id[taken], arc[taken], offer[taken]
-        changed.append(won)
-
-        owner, arc = block.edges_from(won % width)
-        tail = won[owner]
-        slot, cost = tail - tail % width + block.head[arc], best[tail] + block.cost[arc]
-        edge_id, offer = block.edge_id[arc], offer_of[tail]
-
-    slot = np.unique(np.concatenate(changed))
-    arc = arc_to[slot]
-    followed = offers.drop_columns("route").take(offer_of[slot])
-    last_edge = block.edges.take(pa.array(arc, mask=arc < 0))
-    beyond = np.append(block.leaves, False)[arc]
-    label = {
-        "block": followed["block"],
-        "step": np.full(len(slot), step, np.int32),
-        "search": followed["search"],
-        "node": block.nodes[slot % width],
-        "cost": best[slot],
-        "edge_id": pc.coalesce(last_edge["edge_id"], followed["edge_id"]),
-        "predecessor": pc.coalesce(last_edge["src"], followed["predecessor"]),
-        "origin": followed["origin"],
-        "route": pa.nulls(len(slot), offers["route"].type),
-        "first_block": pc.if_else(beyond, last_edge["first_block"], None),
-        "last_block": pc.if_else(beyond, last_edge["last_block"], None),
-    }
-    if "to_target" in edges.column_names:
-        wanted = beyond | (arc < 0) | pc.is_valid(last_edge["to_target"]).to_numpy()
-        routes = [None] * len(slot)
-        for row in np.flatnonzero(wanted):
-            earlier = offers["route"][offer_of[slot[row]]].as_py() or []
-            routes[row] = earlier + _route_within(block, arc_to, slot[row])
-        label["route"] = pa.array(routes, offers["route"].type)
-    return pa.table(label)
-
-
-def _route_within(block: _Block, arc_to: np.ndarray, slot: int) -> list[int]:
-    """The edges from where the path entered the block to ``slot``."""
-    first_slot, route = slot - slot % len(block.nodes), []
-    while (arc := arc_to[slot]) >= 0:
-        route.append(block.edge_id[arc])
-        slot = first_slot + block.tail[arc]
-    return route[::-1]
+def relax_block(labels: pa.Table, block: pa.Table, step: int, limit: float) -> pa.Table:
+    """Follow the offers among ``labels`` through the edges of ``block``, and return the labels that change."""
+    offered = labels["search"].filter(pc.is_null(labels["step"]))
+    labels = labels.drop_columns("task").filter(pc.is_in(labels["search"], offered))
+    if not labels.num_rows:
+        return labels
+    searches = _Searches(unpacked(labels, "labels"), unpacked(block.select(["edges"]), "edges").sort_by("src"))
+    return searches.labels_of(searches.follow_offers(limit), step)
+
+
+class _Searches:
+    """The state of some searches in one block, in arrays with a slot per search and node.
+
+    The nodes are the block's own, followed by the nodes beyond it that its edges lead to.
+    """
+
+    def __init__(self, labels: pa.Table, edges: pa.Table):
+        self.edges, self.offers = edges, labels.filter(pc.is_null(labels["step"]))
+        number = labels["block"][0].as_py()
+        src, dst, first, last = (edges[name].to_numpy() for name in ("src", "dst", "first_block", "last_block"))
+        leaves = (first != number) | (last != number)
+        labelled = labels["node"].filter(pc.is_null(labels["first_block"])).to_numpy()
+        self.own, self.beyond = _distinct(np.concatenate([src, dst[~leaves], labelled])), _distinct(dst[leaves])
+        self.searches, self.width = _distinct(labels["search"].to_numpy()), len(self.own) + len(self.beyond)
+        self.tail, self.head = self.own.searchsorted(src), self._index(dst, leaves)
+        self.edge_id, self.cost = edges["edge_id"].to_numpy(), edges["cost"].to_numpy()
+
+        # Per slot: the cost, the last edge's id and its row in ``edges``, and the row of the offer followed.
+        self.best = np.full(len(self.searches) * self.width, np.inf)
+        self.via, self.arc, self.offer = (np.zeros(len(self.best), dtype) for dtype in (np.int64, np.int32, np.int32))
+        slot, cost, edge_id = self._read(labels.filter(pc.is_valid(labels["step"])).sort_by("step"))
+        self.best[slot], self.via[slot] = cost, edge_id
+
+    def follow_offers(self, limit: float) -> np.ndarray:
+        """Relax edges until nothing improves, and return the slots that changed."""
+        starts = self.tail.searchsorted(np.arange(self.width + 1))
+        slot, cost, edge_id = self._read(self.offers)
+        arc, offer, changed = np.full(len(slot), -1), np.arange(len(slot)), []
+        while len(slot):
+            # A slightly better predecessor can give the same sum. Its news is taken anyway, so that origins and
+            # routes stay true to the predecessors. Any other edge must be strictly better, which rules out cycles.
+            better = (cost < self.best[slot]) | ((cost == self.best[slot]) & (edge_id == self.via[slot]))
+            taken = np.flatnonzero(better & (cost <= limit))
+            taken = taken[np.lexsort((edge_id[taken], cost[taken], slot[taken]))]
+            taken = taken[np.diff(slot[taken], prepend=-1) > 0]
+            won = slot[taken]
+            self.best[won], self.via[won] = cost[taken], edge_id[taken]
+            self.arc[won], self.offer[won] = arc[taken], offer[taken]
+            changed.append(won)
+
+            first_arc = starts[won % self.width]
+            degree = starts[won % self.width + 1] - first_arc
+            tail = np.repeat(won, degree)
+            arc = np.arange(len(tail)) + np.repeat(first_arc - degree.cumsum() + degree, degree)
+            slot, cost = tail - tail % self.width + self.head[arc], self.best[tail] + self.cost[arc]
+            edge_id, offer = self.edge_id[arc], self.offer[tail]
+        return _distinct(np.concatenate(changed))
+
+    def labels_of(self, slots: np.ndarray, step: int) -> pa.Table:
+        """The labels in ``slots``, as one row per search and home."""
+        arc, beyond = self.arc[slots], slots % self.width >= len(self.own)
+        followed = self.offers.drop_columns("route").take(self.offer[slots])
+        last_edge = self.edges.take(pa.array(arc, mask=arc < 0))
+        routes = [None] * len(slots)
+        if "to_target" in last_edge.column_names:
+            for row in np.flatnonzero(beyond | (arc < 0) | pc.is_valid(last_edge["to_target"]).to_numpy()):
+                routes[row] = self._route(slots[row])
+        label = {
+            "node": np.concatenate([self.own, self.beyond])[slots % self.width],
+            "cost": self.best[slots],
+            "edge_id": pc.coalesce(last_edge["edge_id"], followed["edge_id"]),
+            "predecessor": pc.coalesce(last_edge["src"], followed["predecessor"]),
+            "origin": followed["origin"],
+            "route": pa.array(routes, self.offers["route"].type),
+        }
+        home = {name: pc.if_else(beyond, last_edge[name], None) for name in ("first_block", "last_block")}
+        key = {"block": followed["block"], "step": np.full(len(slots), step, np.int32), "search": followed["search"]}
+        groups = pa.table({**key, **home, "row": np.arange(len(slots))}).group_by([*key, *home], use_threads=False)
+        groups = groups.aggregate([("row", "list")])
+        rows = groups["row_list"].combine_chunks()
+        labels = pa.table(label).to_struct_array().combine_chunks().take(rows.values)
+        return groups.drop_columns("row_list").append_column("labels", pa.ListArray.from_arrays(rows.offsets, labels))
+
+    def _index(self, nodes: np.ndarray, beyond: np.ndarray) -> np.ndarray:
+        return np.where(beyond, len(self.own) + self.beyond.searchsorted(nodes), self.own.searchsorted(nodes))
+
+    def _read(self, labels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        node = self._index(labels["node"].to_numpy(), pc.is_valid(labels["first_block"]).to_numpy())
+        slot = self.searches.searchsorted(labels["search"].to_numpy()) * self.width + node
+        return slot, labels["cost"].to_numpy(), labels["edge_id"].fill_null(NO_EDGE).to_numpy()
+
+    def _route(self, slot: int) -> list[int]:
+        """The route by which the path entered the block, and its edges from there."""
+        entry, within = self.offers["route"][self.offer[slot]].as_py() or [], []
+        while (arc := self.arc[slot]) >= 0:
+            within.append(self.edge_id[arc])
+            slot = slot - slot % self.width + self.tail[arc]
+        return entry + within[::-1]
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    return np.sort(pc.unique(values).to_numpy())

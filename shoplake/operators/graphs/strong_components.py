@@ -1,16 +1,18 @@
 """Strongly connected components by repeated contraction."""
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.graphs.blocks import EDGES_PER_BLOCK, cut_into_blocks
+from shoplake.operators.graphs.blocks import EDGES_PER_BLOCK, cut_into_blocks, unpacked
 from shoplake.operators.graphs.components import ROOTS, renamed
 from shoplake.operators.graphs.paths import least_paths
 from shoplake.operators.joins import lookup
-from shoplake.runtime import checkpoint, checkpoint_counted, in_parallel, share_count
+from shoplake.runtime import checkpoint, counted, in_parallel, share_count
 
 
 def strong_components(nodes: DataFrame, edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -21,12 +23,11 @@ def strong_components(nodes: DataFrame, edges: DataFrame, edges_per_block: int =
     graph, a pass over the whole graph splits it by reachability.
     """
     levels = []
-    edges, n_edges = checkpoint_counted(edges.select("src", "dst"))
+    edges, n_edges = counted(edges.select("src", "dst"))
     needs_blocks = share_count(edges.sparkSession, n_edges, edges_per_block) > 1
     while needs_blocks:
         graph = cut_into_blocks(nodes, edges, edges_per_block)
-        inside = graph.edges.filter((F.col("first_block") == F.col("block")) & (F.col("last_block") == F.col("block")))
-        levels.append(checkpoint(inside.groupBy("block").applyInArrow(_local_roots, ROOTS)))
+        levels.append(checkpoint(graph.blocks.mapInArrow(_roots_within_blocks, ROOTS)))
         edges, n_edges = _contract(edges, levels[-1])
         if n_edges > max(graph.n_edges / 2, edges_per_block):
             roots, edges = _split_by_reach(nodes, edges, edges_per_block, seed=len(levels))
@@ -42,7 +43,7 @@ def strong_components(nodes: DataFrame, edges: DataFrame, edges_per_block: int =
 
 def _contract(edges: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
     contracted = renamed(renamed(edges, "src", roots), "dst", roots)
-    return checkpoint_counted(contracted.filter(F.col("src") != F.col("dst")).distinct())
+    return counted(contracted.filter(F.col("src") != F.col("dst")).distinct())
 
 
 def _split_by_reach(nodes: DataFrame, edges: DataFrame, edges_per_block: int, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -72,6 +73,14 @@ def _split_by_reach(nodes: DataFrame, edges: DataFrame, edges_per_block: int, se
     return checkpoint(roots.filter(F.col("node") != F.col("root"))), checkpoint(alike)
 
 
+def _roots_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            edges = unpacked(pa.table(batch.slice(row, 1)), "edges")
+            inside = pc.and_(*(pc.equal(edges[end], edges["block"]) for end in ("first_block", "last_block")))
+            yield from _local_roots(edges.filter(inside)).to_batches()
+
+
 def _local_roots(edges: pa.Table) -> pa.Table:
     """The components among one block's edges, by Kosaraju's two searches."""
     ahead, behind = defaultdict(list), defaultdict(list)

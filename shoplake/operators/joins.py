@@ -48,14 +48,15 @@ def lookup(
 def pair_up(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The inner join of two tables that may both repeat a key many times.
 
-    The work grows with the square of a key's rows rather than with their bytes, so ``left`` is
-    always shared among all tasks, however small it is.
+    The work grows with the square of a key's rows rather than with their bytes, so the keys are
+    always shared among all tasks, however small the tables are.
     """
     keys = [on] if isinstance(on, str) else list(on)
     salts = _salts_per_key(left, keys, cost_exponent=2)
     if salts is not None:
         left, right, keys = _salted(left, salts), _copied(right, salts), [*keys, SALT]
-    return left.repartition(parallelism(left.sparkSession), *keys).join(right, keys).drop(SALT)
+    n_tasks = parallelism(left.sparkSession)
+    return left.repartition(n_tasks, *keys).join(right.repartition(n_tasks, *keys).hint("merge"), keys).drop(SALT)
 
 
 def _salts_per_key(rows: DataFrame, keys: list[str], cost_exponent: int) -> Column | None:

@@ -39,18 +39,21 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, key: str, order_by: Se
     return target.unionByName(absent_rows(target, batch, key, order_by).select(*target.columns))
 
 
+def rows_keyed_like(target: DataFrame, rows: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows of ``target`` whose ``key`` is among ``rows`` or, with ``left_anti``, is not. Null equals null."""
+    keys = rows.select(*key).toDF(*(f"__{name}" for name in key))
+    return target.join(keys, [F.col(name).eqNullSafe(F.col(f"__{name}")) for name in key], how)
+
+
 def upsert_rows(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``target`` with ``rows`` in place of those with the same ``key``, null being a key like any other."""
-    keys = rows.select(F.struct(*key).alias("__key"))
-    return target.join(keys, F.struct(*key) == F.col("__key"), "left_anti").unionByName(rows)
+    """``target`` with ``rows`` in place of those with the same ``key``."""
+    return rows_keyed_like(target, rows, key, "left_anti").unionByName(rows)
 
 
-def changed_totals(stored: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new value of the totals that ``increments`` touches; every column outside ``key`` is summed."""
-    keys = increments.select(F.struct(*key).alias("__key"))
-    touched = stored.join(keys, F.struct(*key) == F.col("__key"), "left_semi")
-    sums = [F.sum(name).cast(dtype).alias(name) for name, dtype in stored.dtypes if name not in key]
-    return touched.unionByName(increments).groupBy(*key).agg(*sums)
+def add_totals(totals: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``totals`` after adding ``increments``; every column outside ``key`` is summed."""
+    sums = [F.sum(name).cast(dtype).alias(name) for name, dtype in totals.dtypes if name not in key]
+    return totals.unionByName(increments).groupBy(*key).agg(*sums)
 
 
 def net_changes(log: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

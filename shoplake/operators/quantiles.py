@@ -23,7 +23,8 @@ def quartiles(df: DataFrame, value: str, by: str) -> DataFrame:
         df.filter(F.col(value).isNotNull())
         .groupBy(F.struct(by).alias("group"), F.col(value).alias("value"))
         .agg(F.count("*").alias("n_equal"))
-        .withColumn("band", F.floor(F.col("value").cast("double") / BAND_WIDTH))
+        # Declared non-null, the band adds no filter to one of the two uses below, so they share one shuffle.
+        .withColumn("band", F.coalesce(F.floor(F.col("value").cast("double") / BAND_WIDTH), F.lit(0)))
     )
     in_group = Window.partitionBy("group")
     bands = (

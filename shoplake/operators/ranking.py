@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.constants import constant
-from shoplake.runtime import checkpoint
+from shoplake.runtime import pin
 
 Order = Sequence[Column | str]
 
@@ -20,7 +20,7 @@ def number_rows(df: DataFrame, order: Order, name: str = "position", start: int
     only one count per partition is collected. The checkpoint pins the numbers against retries.
     """
     marks = {name: F.monotonically_increasing_id(), RUN: F.spark_partition_id()}
-    runs = checkpoint(df.orderBy(*order).withColumns(marks), keep_order=True)
+    runs = pin(df.orderBy(*order).withColumns(marks))
     shifts = [start] * max(runs.rdd.getNumPartitions(), 1)
     if len(shifts) > 1:
         for run, first, n_rows in sorted(runs.groupBy(RUN).agg(F.min(name), F.count("*")).collect()):

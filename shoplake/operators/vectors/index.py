@@ -17,7 +17,7 @@ from shoplake.operators.ranking import top_k_per_group
 from shoplake.operators.vectors.embeddings import as_matrix, pieces, unit_rows
 from shoplake.operators.vectors.kmeans import lloyd_pass, nearest_centre, sample_vectors
 from shoplake.operators.vectors.nearest import top_k_in_cells, vector_top_k
-from shoplake.runtime import checkpoint, checkpoint_counted, checkpoint_measured, in_parallel, spread
+from shoplake.runtime import checkpoint, counted, in_parallel, measured, spread
 from shoplake.schemas import VECTOR_SIZE
 
 MAX_CELLS = 1 << 16
@@ -39,7 +39,7 @@ class VectorIndex:
 
 def build_index(vectors: DataFrame, k: int, recall: float = 0.98) -> VectorIndex:
     """Index usable vectors so that a search finds about ``recall`` of the true ``k`` nearest."""
-    vectors, n_vectors = checkpoint_counted(spread(vectors.select("id", "embedding"), "id"))
+    vectors, n_vectors = counted(spread(vectors.select("id", "embedding"), "id"))
     if not n_vectors:
         return VectorIndex(vectors.withColumn("cell", F.lit(0)), np.ones((1, VECTOR_SIZE)), np.zeros(1, np.int64), 1)
     n_cells = min(MAX_CELLS, math.isqrt(n_vectors))
@@ -82,7 +82,7 @@ def search_index(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     asked = queries.select("query_id", "embedding").filter(F.lit(len(filled) > 0))
     chosen = asked.mapInArrow(choose_cells, "query_id bigint, embedding array<float>, cells array<int>")
     probes = chosen.select("query_id", "embedding", F.explode("cells").alias("cell"))
-    probes, seen = checkpoint_measured(probes, cells=F.collect_set("cell"))
+    probes, seen = measured(probes, cells=F.collect_set("cell"))
     members = index.members
     if 2 * len(seen["cells"]) < len(filled):
         # A stored index is sorted by cell, so this filter skips the files and row groups of the other cells.

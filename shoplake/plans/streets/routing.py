@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.graphs import street_map
-from shoplake.operators.graphs.blocks import BlockGraph, cut_into_blocks
-from shoplake.operators.graphs.paths import least_paths
+from shoplake.operators.graphs.blocks import cut_into_blocks
+from shoplake.operators.graphs.paths import least_paths, mark_targets
 from shoplake.operators.ranking import number_rows
-from shoplake.runtime import small_table
+from shoplake.runtime import checkpoint, small_table
 from shoplake.schemas import STREET_EDGES, STREET_NODES
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.tables import read_table
@@ -26,7 +26,7 @@ def shortest_paths(spark: SparkSession, data_dir: str, output_dir: str | None =
     How many edges were left out, for an unknown end or time, is logged and written as ``edge_report``.
     """
     nodes, edges = read_table(spark, data_dir, STREET_NODES), read_table(spark, data_dir, STREET_EDGES)
-    graph = _timed_graph(nodes, edges)
+    graph = cut_into_blocks(street_map.placed(nodes), _timed(edges))
     counts = {"n_used": graph.n_edges, "n_left_out": edges.count() - graph.n_edges}
     log.info("routing over %(n_used)d street edges; %(n_left_out)d were left out", counts)
     report = small_table(spark, [counts], "n_used bigint, n_left_out bigint")
@@ -39,16 +39,18 @@ def shortest_paths(spark: SparkSession, data_dir: str, output_dir: str | None =
 def depot_reach(spark: SparkSession, data_dir: str, minutes: float = 10.0) -> DataFrame:
     """For each depot, every node it reaches within ``minutes``."""
     nodes, edges = read_table(spark, data_dir, STREET_NODES), read_table(spark, data_dir, STREET_EDGES)
-    paths = least_paths(_timed_graph(nodes, edges), _sources(nodes, "depot", F.col("id")), minutes + ROUNDING_ROOM)
+    graph = cut_into_blocks(street_map.placed(nodes), _timed(edges))
+    paths = least_paths(graph, _sources(nodes, "depot", F.col("id")), minutes + ROUNDING_ROOM)
     return paths.select("search", "node", "cost").toDF("depot_id", "node_id", "minutes")
 
 
 def plan_hub_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest route from every hub to every depot over the completed weights; nulls where there is none."""
     nodes, edges = read_table(spark, data_dir, STREET_NODES), read_table(spark, data_dir, STREET_EDGES)
-    graph = _timed_graph(nodes, street_map.edge_weights(edges, nodes))
     hubs, depots = _of_kind(nodes, "hub"), _of_kind(nodes, "depot")
-    paths = least_paths(graph, _sources(nodes, "hub", F.col("id")), targets=depots).dropna(subset="route")
+    completed = checkpoint(mark_targets(_timed(street_map.edge_weights(edges, nodes)), depots))
+    graph = cut_into_blocks(street_map.placed(nodes), completed)
+    paths = least_paths(graph, _sources(nodes, "hub", F.col("id"))).dropna(subset="route")
     routes = paths.select("search", "node", "cost", "route").toDF("hub_id", "depot_id", "minutes", "edge_ids")
 
     # Every depot has one row per hub, reachable or not.
@@ -57,9 +59,8 @@ def plan_hub_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return wanted.join(routes, ["hub_id", "depot_id"], "left")
 
 
-def _timed_graph(nodes: DataFrame, edges: DataFrame) -> BlockGraph:
-    timed = edges.select(F.col("id").alias("edge_id"), "src", "dst", street_map.usable("minutes").alias("cost"))
-    return cut_into_blocks(street_map.placed(nodes), timed.dropna())
+def _timed(edges: DataFrame) -> DataFrame:
+    return edges.select("id", "src", "dst", street_map.usable("minutes")).toDF("edge_id", "src", "dst", "cost").dropna()
 
 
 def _of_kind(nodes: DataFrame, kind: str) -> DataFrame:

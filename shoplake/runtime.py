@@ -45,32 +45,41 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame, keep_order: bool = False) -> DataFrame:
+def pin(df: DataFrame) -> DataFrame:
+    """Spark's own reliable checkpoint, which keeps the partitions of ``df`` and their order."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into the shared folder, and cut its lineage.
 
-    A result that may be large becomes a Parquet table, which is removed when the session ends.
-    That is compact, and shows the optimizer its true size, whereas Spark's own checkpoint hands on
-    an estimate that multiplies with every join. Only the latter keeps partitions and their order.
+    A result that may be large becomes a Parquet table, which is removed when the process ends.
+    That is compact, and shows the optimizer its true size, whereas ``pin`` hands on an estimate
+    that multiplies with every join.
     """
+    if fits_broadcast(df):
+        return pin(df)
     spark = df.sparkSession
     folder = scratch_folder(spark, "checkpoint")
-    if keep_order or fits_broadcast(df):
-        return df.checkpoint()
     df.write.parquet(folder)
-    own = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    own.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(own)
+    just_written = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    just_written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(just_written)
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def checkpoint_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def measured(
+    df: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``df`` and compute the aggregates ``metrics`` in the same pass."""
     observation = Observation()
-    saved = checkpoint(df.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    saved = save(df.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
     return saved, observation.get
 
 
-def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    saved, metrics = checkpoint_measured(df, n_rows=F.count("*"))
+def counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` and count its rows in the same pass."""
+    saved, metrics = measured(df, n_rows=F.count("*"))
     return saved, metrics["n_rows"]
 
 

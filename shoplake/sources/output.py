@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoplake.operators.merging import changed_totals, upsert_rows
-from shoplake.runtime import checkpoint, scratch_folder
+from shoplake.operators.merging import add_totals, rows_keyed_like, upsert_rows
+from shoplake.runtime import counted, scratch_folder
 from shoplake.sources import files
 
 FORMAT_OPTIONS = {
@@ -176,28 +176,12 @@ class Transaction:
         self._start(name, write)
 
     def upsert(self, name: str, df: DataFrame, key: Sequence[str]) -> None:
-        """Update rows by ``key`` and insert the others, without rewriting a large table for a few rows."""
-        stored = self.output.tables.get(name)
-        if stored is None:
-            return self.replace(name, df)
-        if stored.n_changes > MAX_CHANGED_SHARE * stored.n_rows:
-            return self.replace(name, upsert_rows(self.output.scan(stored), df, key), stored.format)
-
-        def write() -> Entry:
-            changes = df.to(StructType.fromJson(stored.schema))
-            if stored.changes:
-                earlier = self.output.scan(replace(stored, folders=[stored.changes], changes=None))
-                changes = upsert_rows(earlier, changes, key)
-            written = self._write(name, changes, stored.format)
-            return replace(stored, key=list(key), changes=written.folders[0], n_changes=written.n_rows)
-
-        self._start(name, write)
+        """Update rows by ``key`` and insert the others. ``df`` is computed once."""
+        self._merge(name, df, key, upsert_rows)
 
     def accumulate(self, name: str, increments: DataFrame, key: Sequence[str]) -> None:
         """Add ``increments`` to a table of running totals, in which every column outside ``key`` is a sum."""
-        if name in self.output:
-            increments = checkpoint(changed_totals(self.output.read(name), increments, key))
-        self.upsert(name, increments, key)
+        self._merge(name, increments, key, add_totals)
 
     def entry(self, name: str) -> Entry:
         """What the manifest will say about a table, once its write has finished."""
@@ -210,6 +194,25 @@ class Transaction:
         """A table as it will be after the commit, read back from its files."""
         return self.output.scan(self.entry(name))
 
+    def _merge(self, name: str, df: DataFrame, key: Sequence[str], merge: Callable[..., DataFrame]) -> None:
+        """Store ``merge(table, df, key)``, without rewriting a large table for a few rows."""
+        stored = self.output.tables.get(name)
+        if stored is None:
+            return self.replace(name, df)
+
+        def write() -> Entry:
+            rows, n_rows = counted(df)
+            if stored.n_changes + n_rows > MAX_CHANGED_SHARE * stored.n_rows:
+                return self._write(name, merge(self.output.scan(stored), rows, key), stored.format)
+            changes = merge(rows_keyed_like(self.output.scan(stored), rows, key), rows, key)
+            if stored.changes:
+                earlier = self.output.scan(replace(stored, folders=[stored.changes], changes=None))
+                changes = changes.unionByName(rows_keyed_like(earlier, rows, key, "left_anti"))
+            written = self._write(name, changes, stored.format)
+            return replace(stored, key=list(key), changes=written.folders[0], n_changes=written.n_rows)
+
+        self._start(name, write)
+
     def _start(self, name: str, write: Callable[[], Entry]) -> None:
         if name in self._writes:
             raise ValueError(f"{name!r} is written twice in one transaction")

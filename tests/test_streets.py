@@ -6,7 +6,7 @@ import pytest
 
 from shoplake.operators.graphs.blocks import cut_into_blocks
 from shoplake.operators.graphs.components import connected_components, with_component_sizes
-from shoplake.operators.graphs.paths import NotConverged, least_paths
+from shoplake.operators.graphs.paths import NotConverged, least_paths, mark_targets
 from shoplake.operators.graphs.proximity import nearest_within
 from shoplake.operators.graphs.strong_components import strong_components
 from shoplake.plans.duckdb_sql import duckdb_sql
@@ -118,7 +118,9 @@ def tangle(request, spark):
     ends = [(node, (node + dice.randrange(-9, 10)) % 150) for node in range(150) for _ in range(3)]
     edges = [(*pair, dice.choice([0.0, 0.1, 0.2, 0.3, 0.7])) for pair in ends]
     edges += [(*dice.sample([75, dice.randrange(150)], 2), dice.choice([0.9, 1.1, 4.0])) for _ in range(300)]
-    table = spark.createDataFrame([(id, *edge) for id, edge in enumerate(edges)], "edge_id long, src long, dst long, cost double")
+    rows = [(id, *edge) for id, edge in enumerate(edges)]
+    table = spark.createDataFrame(rows, "edge_id long, src long, dst long, cost double")
+    table = mark_targets(table, spark.range(0, 150, 5))
     return dict(enumerate(edges)), cut_into_blocks(spark.range(150).selectExpr("id", "id AS place"), table, 60)
 
 
@@ -130,7 +132,7 @@ def test_blocks_stay_bounded_around_a_hub(tangle):
     _, graph = tangle
     hub = graph.homes.filter("node = 75").first()
     assert hub.last_block > hub.first_block
-    assert max(row["count"] for row in graph.edges.groupBy("block").count().collect()) < 90
+    assert max(len(block.edges) for block in graph.blocks.collect()) < 90
 
 
 def test_competing_sources_across_blocks(spark, tangle):
@@ -142,7 +144,7 @@ def test_competing_sources_across_blocks(spark, tangle):
 def test_many_searches_with_routes_across_blocks(spark, tangle):
     edges, graph = tangle
     everyone = sources_of(spark, [(node, node) for node in range(150)])
-    rows = least_paths(graph, everyone, limit=1.05, targets=spark.range(0, 150, 5)).collect()
+    rows = least_paths(graph, everyone, limit=1.05).collect()
 
     ahead = outgoing(edges.values())
     expected = [(source, *reached) for source in range(150) for reached in dijkstra([source], ahead, 1.05).items()]
