@@ -99,4 +99,4 @@ def _named_value(text: str) -> tuple[str, Any]:
         name, _, type_name = key.partition(":")
         return name, VALUE_TYPES[type_name or "string"](value)
     except (ArithmeticError, KeyError, ValueError):
-        raise argparse.ArgumentTypeError(f"expected NAME[:TYPE]=VALUE with a type of {', '.join(VALUE_TYPES)}") from None
+        raise argparse.ArgumentTypeError(f"expected NAME[:TYPE]=VALUE; types: {', '.join(VALUE_TYPES)}") from None

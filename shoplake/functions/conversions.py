@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shoplake.functions.amounts import is_finite
-from shoplake.functions.strict_json import NUMBER_TYPES, json_type
 from shoplake.schemas import BIGINT, BOOLEAN, DOUBLE, INT, LOAD_TIME, MONEY, TEXT, TIME, Field
 
+NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
+
 # The JSON types that each column type accepts.
 JSON_TYPES = {
     TEXT: ("STRING",),
@@ -34,10 +35,15 @@ DEFAULT_WORD = "DEFAULT"
 
 
 class Converted(NamedTuple):
-    """A typed value, and why it is not acceptable: missing, bad_cast, overflow, too_long, or null if it is."""
+    """A typed value, and the test for each error it can have. The first that holds counts."""
 
     value: Column
-    error: Column
+    faults: dict[str, Column]
+
+
+def json_type(value: Column) -> Column:
+    """Of a variant: VOID, BOOLEAN, STRING, BIGINT (no point or exponent), DECIMAL, DOUBLE or a nested type."""
+    return F.substring_index(F.schema_of_variant(value), "(", 1)
 
 
 def default_of(field: Field, load_time: Column) -> Column:
@@ -46,22 +52,23 @@ def default_of(field: Field, load_time: Column) -> Column:
 
 def from_typed(value: Column, field: Field) -> Converted:
     """Check a value that has its column's type already."""
-    error = F.when(F.lit(field.required) & value.isNull(), "missing")
+    faults = {}
+    if field.required:
+        faults["missing"] = value.isNull()
     if field.max_length:
-        error = error.when(F.char_length(value) > field.max_length, "too_long")
-    return Converted(value, error)
+        faults["too_long"] = F.char_length(value) > field.max_length
+    return Converted(value, faults)
 
 
 def from_json(raw: Column, field: Field, load_time: Column) -> Converted:
     """Convert a variant. An absent key takes the default, while an explicit null stays null."""
-    kind = json_type(raw)
-    value = F.when(raw.isNull(), default_of(field, load_time)).otherwise(_cast(raw, field))
-    error = (
-        F.when(~kind.isin("VOID", *JSON_TYPES[field.dtype]), "bad_cast")
-        .when(raw.isNotNull() & ~F.is_variant_null(raw) & value.isNull(), "overflow")
-        .otherwise(from_typed(value, field).error)
-    )
-    return Converted(value, error)
+    value = _cast(raw, field)
+    faults = {"bad_cast": ~json_type(raw).isin("VOID", *JSON_TYPES[field.dtype])}
+    if field.dtype not in (TEXT, BOOLEAN):
+        faults["overflow"] = raw.isNotNull() & ~F.is_variant_null(raw) & value.isNull()
+    if field.default is not None:
+        value = F.when(raw.isNull(), default_of(field, load_time)).otherwise(value)
+    return Converted(value, faults | from_typed(value, field).faults)
 
 
 def from_text(raw: Column, field: Field, load_time: Column) -> Converted:
@@ -70,14 +77,12 @@ def from_text(raw: Column, field: Field, load_time: Column) -> Converted:
         return from_typed(raw, field)
     text = F.trim(raw)
     well_formed = text.rlike(rf"\A(?:{TEXT_PATTERNS[field.dtype]})\z")
-    defaulted = F.lit(field.default is not None) & (text == DEFAULT_WORD)
-    value = F.when(defaulted, default_of(field, load_time)).when(well_formed, _cast(text, field))
-    error = (
-        F.when(raw.isNull() | value.isNotNull(), from_typed(raw, field).error)
-        .when(well_formed & F.lit(field.dtype != TIME), "overflow")
-        .otherwise("bad_cast")
-    )
-    return Converted(value, error)
+    value = F.when(well_formed, _cast(text, field))
+    if field.default is not None:
+        value = value.when(text == DEFAULT_WORD, default_of(field, load_time))
+    unfit = raw.isNotNull() & value.isNull()
+    faults = {"bad_cast": unfit} if field.dtype == TIME else {"overflow": unfit & well_formed, "bad_cast": unfit}
+    return Converted(value, faults | from_typed(raw, field).faults)
 
 
 def _cast(raw: Column, field: Field) -> Column:

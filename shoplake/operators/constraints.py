@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from shoplake.functions import conversions
+from shoplake.functions.constants import constant
 from shoplake.operators.joins import lookup
 from shoplake.schemas import TEXT, TableSpec
 
+ERRORS = "array<struct<column_name string, error string>>"
+
 # Gives the table of a name that a foreign key refers to.
 Parents = Callable[[str], DataFrame]
 
@@ -44,7 +47,8 @@ def conform_types(df: DataFrame, spec: TableSpec, load_time: Column | None = Non
         elif dtype is not None:
             raise TypeError(f"{spec.name}.{field.name} cannot be loaded from {dtype.simpleString()}")
     values = {name: result.value for name, result in converted.items()}
-    return df.withColumns({**values, "errors": error_list({name: result.error for name, result in converted.items()})})
+    errors = F.concat(*(errors_of(name, result.faults) for name, result in converted.items()))
+    return df.withColumns({**values, "errors": errors})
 
 
 def flag_orphans(df: DataFrame, spec: TableSpec, parents: Parents, row_key: Sequence[str]) -> DataFrame:
@@ -67,13 +71,12 @@ def is_acceptable() -> Column:
     return F.size("errors") == 0
 
 
-def error_list(errors: Mapping[str, Column]) -> Column:
-    """The non-null ``errors``, each with its column's name."""
-    entries = [
-        F.when(error.isNotNull(), F.array(F.struct(F.lit(name).alias("column_name"), error.alias("error"))))
-        for name, error in errors.items()
-    ]
-    return F.concat(*(entry.otherwise(F.array()) for entry in entries))
+def errors_of(column: str, faults: Mapping[str, Column]) -> Column:
+    """An ``errors`` array with the first of a column's faults that holds, or an empty one."""
+    errors = F.array().cast(ERRORS)
+    for error, holds in reversed(faults.items()):
+        errors = F.when(holds, constant([{"column_name": column, "error": error}], ERRORS)).otherwise(errors)
+    return errors
 
 
 def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -98,4 +101,4 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, foreign_key: str, key
 
 
 def _flag(df: DataFrame, column: str, failed: Column, error: str) -> DataFrame:
-    return df.withColumn("errors", F.concat("errors", error_list({column: F.when(failed, error)})))
+    return df.withColumn("errors", F.concat("errors", errors_of(column, {error: failed})))

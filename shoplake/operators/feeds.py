@@ -9,16 +9,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.strict_json import allow_nested_repeats, parse_objects
 from shoplake.operators.constraints import (
     Parents,
     apply_defaults,
     conform_types,
-    error_list,
+    errors_of,
     flag_orphans,
     is_acceptable,
 )
-from shoplake.runtime import measured
+from shoplake.operators.strict_json import parse_objects
+from shoplake.runtime import counted, measured
 from shoplake.schemas import LOAD_TIME, SALES, TableSpec
 
 
@@ -41,9 +41,7 @@ def batch_objects(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     A batch without objects keeps one row with a null position; ``readable`` tells an empty array
     from a payload that is no strict JSON array of objects.
     """
-    allow_nested_repeats(batches.sparkSession)
-    parsed = batches.select("batch_id", "received_at", parse_objects(F.col("payload"), keys).alias("objects"))
-    exploded = parsed.select(
+    exploded = parse_objects(batches, "payload", keys, into="objects").select(
         "batch_id", "received_at", F.col("objects").isNotNull().alias("readable"), F.posexplode_outer("objects")
     )
     values = [F.col("col")[key].alias(key) for key in keys]
@@ -57,7 +55,7 @@ def validate_batches(batches: DataFrame, spec: TableSpec, parents: Parents) -> V
     received_at, is_object = F.col("received_at"), F.col("position").isNotNull()
 
     rows = apply_defaults(conform_types(batch_objects(batches, keys), spec, received_at), spec, received_at)
-    unreadable = error_list({"payload": F.when(~F.col("readable"), "malformed")})
+    unreadable = errors_of("payload", {"malformed": ~F.col("readable")})
     rows = rows.withColumn("errors", F.when(is_object, F.col("errors")).otherwise(unreadable))
     rows, counts = measured(
         flag_orphans(rows, spec, parents, ["batch_id", "position"]),
@@ -82,11 +80,9 @@ def conform_sales(inserts: DataFrame) -> DataFrame:
 def validate_sales(inserts: DataFrame, parents: Parents) -> Validated:
     """Type and check single-sale inserts."""
     rows = flag_orphans(conform_sales(inserts), SALES, parents, ["insert_id"])
-    rows, counts = measured(
-        rows.withColumn("raw", F.when(~is_acceptable(), F.col("raw"))), n_statements=F.count("*")
-    )
+    rows, n_statements = counted(rows.withColumn("raw", F.when(~is_acceptable(), F.col("raw"))))
     return Validated(
         rows.filter(is_acceptable()).drop("received_at", "raw", "errors"),
         rows.filter(~is_acceptable()).select("raw.*", "errors"),
-        counts["n_statements"],
+        n_statements,
     )

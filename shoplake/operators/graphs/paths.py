@@ -4,80 +4,112 @@ In each step a task follows paths as far as its block reaches and offers the nod
 their own blocks (Tian et al., "From 'think like a vertex' to 'think like a graph'", 2013). The
 number of Spark steps is thus the number of blocks a path crosses, not its number of edges, and only
 blocks that were offered something take part in a step.
+
+The graph's edges have a unique ``edge_id`` and a finite ``cost`` that is not negative. Sources have
+``search, node, cost``; the sources of one search compete for each node.
 """
 
 import math
 import sys
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from shoplake.functions.constants import constant
 from shoplake.operators.graphs.blocks import BlockGraph
-from shoplake.operators.graphs.relaxation import LABEL, LABELS, relax_block
-from shoplake.operators.joins import lookup
+from shoplake.operators.graphs.relaxation import LABEL, LABELS, WALKERS, relax_block, walk_back
 from shoplake.runtime import checkpoint, measured, pin
 
 SEARCHES_PER_TASK = 128
-STEPS_PER_COMPACTION = 16
+ROUTES_PER_TASK = 10_000
+STEPS_PER_COMPACTION = 8
+MAX_STEPS = 10_000
+NO_LIMIT = sys.float_info.max
 
 
 class NotConverged(RuntimeError):
     """Costs were still falling when the allowed steps ran out."""
 
 
-def mark_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """Ask, before the graph is cut, for the whole routes to a column of nodes."""
-    return lookup(edges, targets.toDF("dst").withColumn("to_target", F.lit(True)), "dst", "left", ["edge_id"])
-
-
 def least_paths(
-    graph: BlockGraph, sources: DataFrame, limit: float = sys.float_info.max, max_steps: int = 10_000
+    graph: BlockGraph, sources: DataFrame, limit: float = NO_LIMIT, max_steps: int = MAX_STEPS
 ) -> DataFrame:
-    """Per ``search`` and ``node`` reached within ``limit``: the least ``cost``, ``predecessor`` and ``origin``.
+    """Per ``search`` and ``node`` reached within ``limit``: the least ``cost``, ``predecessor`` and ``origin``."""
+    labels = _best(_settle(graph, sources, limit, max_steps), "search")
+    return labels.select("search", "node", "cost", "predecessor", "origin")
+
+
+def least_routes(graph: BlockGraph, sources: DataFrame, targets: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
+    """Per ``search`` and reached ``target`` out of a column of nodes: the least ``cost`` and its ``route`` of edge ids.
 
-    The edges have a unique ``edge_id`` and a finite ``cost`` that is not negative. ``sources`` has
-    ``search, node, cost``; the sources of one search compete for each node, and ``origin`` is the
-    one that wins. For marked targets, ``route`` lists the path's edge ids.
+    Once the costs are final, each route is traced back from its target, again a block at a time.
     """
-    start = F.struct("node", "cost", F.lit(None), F.lit(None), "node", F.lit(None)).cast(LABEL)
+    labels = _settle(graph, sources, NO_LIMIT, max_steps)
+    ends = _best(labels, "search").join(targets.toDF("node"), "node", "left_semi")
+    walkers = ends.select("search", "node", "cost", "block", "node", F.array().cast("array<bigint>"))
+    walkers, traced = walkers.toDF(*WALKERS.names), []
+    while True:
+        walkers, tasks = _save(walkers, F.array("block"), graph.n_blocks, "target", ROUTES_PER_TASK)
+        traced.append(walkers.filter(F.col("block").isNull()))
+        if not any(tasks):
+            return reduce(DataFrame.union, traced).drop("block", "node")
+        walkers = _meet_in_blocks(walkers, labels, tasks, "target", "search").applyInArrow(walk_back, WALKERS)
+
+
+def _settle(graph: BlockGraph, sources: DataFrame, limit: float, max_steps: int) -> DataFrame:
+    """Run steps until no block is offered anything, and return the labels of the blocks' own nodes."""
+    start = F.struct("node", "cost", "node", *[F.lit(None)] * 3).cast(LABEL)
     starts = sources.join(graph.homes, "node").groupBy("search", "first_block", "last_block")
-    latest, tasks = _save(starts.agg(F.collect_list(start).alias("labels")), graph.n_blocks)
-
-    history, step = [sources.sparkSession.createDataFrame([], LABELS).limit(0)], 0
-    while any(tasks):
-        if step == max_steps:
-            raise NotConverged(f"least paths are not final after {max_steps} steps")
-        if len(history) > STEPS_PER_COMPACTION:
-            history = [checkpoint(reduce(DataFrame.union, history))]
-        offers = latest.select(F.explode(F.sequence("first_block", "last_block")).alias("block"), "search", "labels")
-        labels = reduce(DataFrame.union, history).unionByName(offers, allowMissingColumns=True)
-        latest, tasks = _save(_advance(graph.blocks, labels, tasks, step, limit), graph.n_blocks)
-        history.append(latest)
-        step += 1
-
-    # A label is only ever replaced by a better one, so the last is the best.
-    reached = reduce(DataFrame.union, history).filter(F.col("first_block").isNull())
-    best = [F.max_by(name, "step").alias(name) for name in ("cost", "predecessor", "origin", "route")]
-    return reached.select("search", "step", F.inline("labels")).groupBy("search", "node").agg(*best)
-
-
-def _save(labels: DataFrame, n_blocks: int) -> tuple[DataFrame, list[int]]:
-    """Checkpoint a step's labels, and tell among how many tasks each block shares the searches offered to it."""
     home = F.sequence("first_block", "last_block")
-    searches = F.approx_count_distinct("search", 0.2)
-    labels, seen = measured(labels, pin, homes=F.collect_set(home), n_searches=searches)
-    if seen["n_searches"] < SEARCHES_PER_TASK:
-        offered = {block: 1 for blocks in seen["homes"] for block in blocks}
+    latest = starts.agg(F.collect_list(start).alias("labels"))
+    latest, tasks = _save(latest, home, graph.n_blocks, "search", SEARCHES_PER_TASK)
+
+    known = sources.sparkSession.createDataFrame([], LABELS).limit(0)
+    for step in range(1, max_steps + 1):
+        if not any(tasks):
+            break
+        if step % STEPS_PER_COMPACTION == 0:
+            known = _compacted(known)
+        offers = latest.select(F.explode(home).alias("block"), "search", "labels")
+        visits = _meet_in_blocks(known.unionByName(offers, allowMissingColumns=True), graph.blocks, tasks, "search")
+        latest = visits.applyInArrow(lambda labels, block: relax_block(labels, block, step, limit), LABELS)
+        latest, tasks = _save(latest, home, graph.n_blocks, "search", SEARCHES_PER_TASK)
+        known = known.union(latest)
+    if any(tasks):
+        raise NotConverged(f"least paths are not final after {max_steps} steps")
+    return known.filter(F.col("first_block").isNull())
+
+
+def _save(rows: DataFrame, bound_for: Column, n_blocks: int, item: str, per_task: int) -> tuple[DataFrame, list[int]]:
+    """Checkpoint rows that are ``bound_for`` some blocks, and tell how many tasks each block needs for them."""
+    n_items = F.approx_count_distinct(item, 0.2)
+    rows, seen = measured(rows, pin, destinations=F.collect_set(bound_for), n_items=n_items)
+    if seen["n_items"] < per_task:
+        items = {block: 1 for blocks in seen["destinations"] for block in blocks}
     else:
-        offered = dict(labels.select(F.explode(home), "search").groupBy("col").agg(searches).collect())
-    return labels, [math.ceil(offered.get(block, 0) / SEARCHES_PER_TASK) for block in range(n_blocks)]
+        items = dict(rows.select(F.explode(bound_for).alias("block"), item).groupBy("block").agg(n_items).collect())
+    return rows, [math.ceil(items.get(block, 0) / per_task) for block in range(n_blocks)]
 
 
-def _advance(blocks: DataFrame, labels: DataFrame, tasks: list[int], step: int, limit: float) -> DataFrame:
+def _meet_in_blocks(
+    visitors: DataFrame, residents: DataFrame, tasks: list[int], item: str, *by: str
+) -> PandasCogroupedOps:
+    """Share each block's visitors among its tasks by ``item``, and give every task the block's residents."""
     n_tasks = constant(tasks, "array<int>")[F.col("block")]
-    labels = labels.filter(n_tasks > 0).withColumn("task", F.pmod(F.hash("search"), n_tasks))
-    blocks = blocks.filter(n_tasks > 0).withColumn("task", F.explode(F.sequence(F.lit(0), n_tasks - 1)))
-    both = labels.groupBy("block", "task").cogroup(blocks.groupBy("block", "task"))
-    return both.applyInArrow(lambda labels, block: relax_block(labels, block, step, limit), LABELS)
+    visitors = visitors.filter(n_tasks > 0).withColumn("task", F.pmod(F.hash(item), n_tasks))
+    residents = residents.filter(n_tasks > 0).withColumn("task", F.explode(F.sequence(F.lit(0), n_tasks - 1)))
+    return visitors.groupBy("block", "task", *by).cogroup(residents.groupBy("block", "task", *by))
+
+
+def _best(known: DataFrame, *key: str) -> DataFrame:
+    """One row per ``key`` and node. A label is only ever replaced by a better one, so the last is the best."""
+    labels = known.select("*", F.inline("labels")).drop("labels")
+    last = [F.max_by(name, "step").alias(name) for name in labels.columns if name not in (*key, "node")]
+    return labels.groupBy(*key, "node").agg(*last)
+
+
+def _compacted(known: DataFrame) -> DataFrame:
+    key = ["block", "search", "first_block", "last_block"]
+    labels = F.collect_list(F.struct(*LABEL.names)).alias("labels")
+    return checkpoint(_best(known, *key).groupBy(*key).agg(F.max("step").alias("step"), labels).select(*LABELS.names))

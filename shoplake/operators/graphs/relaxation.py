@@ -1,17 +1,45 @@
-"""One task's part in a step of ``paths.least_paths``: relaxing the edges of a single block."""
+"""One task's part in a step of ``paths``: following paths through a single block, forwards or back."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.types import ArrayType, StructType
 
 from shoplake.operators.graphs.blocks import unpacked
 
-# A label is the best known way to a node.
-LABEL = "struct<node bigint, cost double, edge_id bigint, predecessor bigint, origin bigint, route array<bigint>>"
+# The best known way to a node. Its last edge lies in ``edge_block``; a source has no last edge.
+LABEL = (
+    StructType()
+    .add("node", "long")
+    .add("cost", "double")
+    .add("origin", "long")
+    .add("predecessor", "long")
+    .add("edge_id", "long")
+    .add("edge_block", "integer")
+)
 
 # The labels that a block found in one step of one search. Those with a home (first_block, last_block)
 # are for nodes beyond the block. They are offered there in the next step, in rows without a step.
-LABELS = f"block int, step int, search bigint, first_block int, last_block int, labels array<{LABEL}>"
+LABELS = (
+    StructType()
+    .add("block", "integer")
+    .add("step", "integer")
+    .add("search", "long")
+    .add("first_block", "integer")
+    .add("last_block", "integer")
+    .add("labels", ArrayType(LABEL))
+)
+
+# A route traced back from ``target`` as far as ``node``, which is in ``block``; in none once it is complete.
+WALKERS = (
+    StructType()
+    .add("search", "long")
+    .add("target", "long")
+    .add("cost", "double")
+    .add("block", "integer")
+    .add("node", "long")
+    .add("route", ArrayType(LABEL["edge_id"].dataType))
+)
 
 NO_EDGE = np.iinfo(np.int64).min
 
@@ -26,6 +54,24 @@ def relax_block(labels: pa.Table, block: pa.Table, step: int, limit: float) -> p
     return searches.labels_of(searches.follow_offers(limit), step)
 
 
+def walk_back(walkers: pa.Table, labels: pa.Table) -> pa.Table:
+    """Extend routes backwards through the ``labels`` of one block and search, until they leave it or are complete."""
+    walkers = walkers.drop_columns("task")
+    if not walkers.num_rows:
+        return walkers
+    labels = unpacked(labels, "labels").sort_by([("node", "ascending"), ("step", "descending")])
+    nodes, ways = labels["node"].to_numpy(), labels.select(["edge_id", "predecessor", "edge_block"]).columns
+    moved = walkers.to_pylist()
+    for walker in moved:
+        here = walker["block"]
+        while walker["block"] == here:
+            row = nodes.searchsorted(walker["node"])
+            edge_id, walker["node"], walker["block"] = (column[row].as_py() for column in ways)
+            if edge_id is not None:
+                walker["route"].insert(0, edge_id)
+    return pa.Table.from_pylist(moved, walkers.schema)
+
+
 class _Searches:
     """The state of some searches in one block, in arrays with a slot per search and node.
 
@@ -77,19 +123,14 @@ class _Searches:
     def labels_of(self, slots: np.ndarray, step: int) -> pa.Table:
         """The labels in ``slots``, as one row per search and home."""
         arc, beyond = self.arc[slots], slots % self.width >= len(self.own)
-        followed = self.offers.drop_columns("route").take(self.offer[slots])
-        last_edge = self.edges.take(pa.array(arc, mask=arc < 0))
-        routes = [None] * len(slots)
-        if "to_target" in last_edge.column_names:
-            for row in np.flatnonzero(beyond | (arc < 0) | pc.is_valid(last_edge["to_target"]).to_numpy()):
-                routes[row] = self._route(slots[row])
+        followed, last_edge = self.offers.take(self.offer[slots]), self.edges.take(pa.array(arc, mask=arc < 0))
         label = {
             "node": np.concatenate([self.own, self.beyond])[slots % self.width],
             "cost": self.best[slots],
-            "edge_id": pc.coalesce(last_edge["edge_id"], followed["edge_id"]),
-            "predecessor": pc.coalesce(last_edge["src"], followed["predecessor"]),
             "origin": followed["origin"],
-            "route": pa.array(routes, self.offers["route"].type),
+            "predecessor": pc.coalesce(last_edge["src"], followed["predecessor"]),
+            "edge_id": pc.coalesce(last_edge["edge_id"], followed["edge_id"]),
+            "edge_block": pc.if_else(arc < 0, followed["edge_block"], followed["block"]),
         }
         home = {name: pc.if_else(beyond, last_edge[name], None) for name in ("first_block", "last_block")}
         key = {"block": followed["block"], "step": np.full(len(slots), step, np.int32), "search": followed["search"]}
@@ -107,14 +148,6 @@ class _Searches:
         slot = self.searches.searchsorted(labels["search"].to_numpy()) * self.width + node
         return slot, labels["cost"].to_numpy(), labels["edge_id"].fill_null(NO_EDGE).to_numpy()
 
-    def _route(self, slot: int) -> list[int]:
-        """The route by which the path entered the block, and its edges from there."""
-        entry, within = self.offers["route"][self.offer[slot]].as_py() or [], []
-        while (arc := self.arc[slot]) >= 0:
-            within.append(self.edge_id[arc])
-            slot = slot - slot % self.width + self.tail[arc]
-        return entry + within[::-1]
-
 
 def _distinct(values: np.ndarray) -> np.ndarray:
     return np.sort(pc.unique(values).to_numpy())

@@ -30,7 +30,7 @@ def absent_rows(target: DataFrame, batch: DataFrame, key: str, order_by: Sequenc
     A stored row wins, then the first offer by ``order_by``. A null key never conflicts.
     """
     first_offers = top_k_per_group(batch.filter(F.col(key).isNotNull()), [key], order_by, 1, name="__offer")
-    new = first_offers.join(target.select(key), key, "left_anti").select(*batch.columns)
+    new = first_offers.join(target.select(key).distinct(), key, "left_anti").select(*batch.columns)
     return new.unionByName(batch.filter(F.col(key).isNull()))
 
 

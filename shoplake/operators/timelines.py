@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.constants import constant
-from shoplake.runtime import parallelism
+from shoplake.runtime import counted, in_parallel, parallelism
 
 SLICES_PER_TASK = 8
 SAMPLES_PER_SLICE = 10
@@ -31,10 +31,11 @@ def as_of_join(events: DataFrame, changes: DataFrame, key: str, time: str, tie_b
     order = [time, "__is_event", tie_break]
     values = F.struct(*(name for name in changes.columns if name not in (key, time, tie_break)))
     changes = changes.select(key, time, F.lit(False).alias("__is_event"), tie_break, values.alias("__change"))
+    (changes, n_changes), n_events = in_parallel(events.sparkSession, lambda: counted(changes), events.count)
     timeline = changes.unionByName(events.withColumn("__is_event", F.lit(True)), allowMissingColumns=True)
     timeline = timeline.filter(F.col(key).isNotNull())
 
-    slicer = _Slicer(timeline, key, order)
+    slicer = _Slicer(timeline, n_changes + n_events, key, order)
     so_far = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         slicer.label(timeline)
@@ -51,8 +52,8 @@ def value_periods(changes: DataFrame, key: str, time: str, tie_break: str, value
     Of simultaneous changes only the highest ``tie_break`` counts, and a change to the current
     value, null included, starts no period.
     """
-    slicer = _Slicer(changes, key, [time])
-    instants = changes.groupBy(key, time).agg(F.max_by(value, tie_break).alias(value))
+    instants, n_instants = counted(changes.groupBy(key, time).agg(F.max_by(value, tie_break).alias(value)))
+    slicer = _Slicer(instants, n_instants, key, [time])
     in_slice = Window.partitionBy(key, SLICE).orderBy(time)
     starts = (
         slicer.label(instants)
@@ -86,11 +87,11 @@ def value_periods(changes: DataFrame, key: str, time: str, tie_break: str, value
 class _Slicer:
     """Cuts the timelines of hot keys at points taken from a sample of fixed size per slice."""
 
-    def __init__(self, timeline: DataFrame, key: str, order: Sequence[str]):
+    def __init__(self, timeline: DataFrame, n_rows: int, key: str, order: Sequence[str]):
         self._key, self._order = key, list(order)
         self._point = F.struct(key, *order)
         points = timeline.select(self._point.alias("point"))
-        cuts = _even_cuts(points)
+        cuts = _even_cuts(points, n_rows)
         cuts_per_key = Counter(cut[key] for cut in cuts)
         cuts = [cut for cut in cuts if cuts_per_key[cut[key]] > 1]
         self._n_cuts = len(cuts)
@@ -120,9 +121,8 @@ class _Slicer:
         )
 
 
-def _even_cuts(points: DataFrame) -> list[dict]:
+def _even_cuts(points: DataFrame, n_points: int) -> list[dict]:
     """Sorted points that part the rest into slices of about equal size."""
-    n_points = points.count()
     n_slices = min(SLICES_PER_TASK * parallelism(points.sparkSession), n_points // MIN_ROWS_PER_SLICE)
     if n_slices < 2:
         return []

@@ -5,8 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.conversions import JSON_TYPES
-from shoplake.functions.strict_json import json_type
+from shoplake.functions.conversions import JSON_TYPES, json_type
 from shoplake.operators import constraints
 from shoplake.operators.feeds import batch_objects, batches_for, conform_sales
 from shoplake.schemas import (

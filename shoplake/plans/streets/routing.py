@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.graphs import street_map
 from shoplake.operators.graphs.blocks import cut_into_blocks
-from shoplake.operators.graphs.paths import least_paths, mark_targets
+from shoplake.operators.graphs.paths import least_paths, least_routes
 from shoplake.operators.ranking import number_rows
 from shoplake.runtime import checkpoint, small_table
 from shoplake.schemas import STREET_EDGES, STREET_NODES
@@ -48,15 +48,14 @@ def plan_hub_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest route from every hub to every depot over the completed weights; nulls where there is none."""
     nodes, edges = read_table(spark, data_dir, STREET_NODES), read_table(spark, data_dir, STREET_EDGES)
     hubs, depots = _of_kind(nodes, "hub"), _of_kind(nodes, "depot")
-    completed = checkpoint(mark_targets(_timed(street_map.edge_weights(edges, nodes)), depots))
-    graph = cut_into_blocks(street_map.placed(nodes), completed)
-    paths = least_paths(graph, _sources(nodes, "hub", F.col("id"))).dropna(subset="route")
-    routes = paths.select("search", "node", "cost", "route").toDF("hub_id", "depot_id", "minutes", "edge_ids")
+    completed = checkpoint(street_map.edge_weights(edges, nodes).select("id", "src", "dst", "minutes"))
+    graph = cut_into_blocks(street_map.placed(nodes), _timed(completed))
+    routes = least_routes(graph, _sources(nodes, "hub", F.col("id")), depots)
 
     # Every depot has one row per hub, reachable or not.
     turns = depots.toDF("depot_id").withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(hubs.count()))))
     wanted = turns.join(number_rows(hubs.toDF("hub_id"), ["hub_id"]), "position").drop("position")
-    return wanted.join(routes, ["hub_id", "depot_id"], "left")
+    return wanted.join(routes.toDF("hub_id", "depot_id", "minutes", "edge_ids"), ["hub_id", "depot_id"], "left")
 
 
 def _timed(edges: DataFrame) -> DataFrame:

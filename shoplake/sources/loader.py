@@ -1,6 +1,7 @@
 """Applying the feeds to the copies of the stored tables in an output folder."""
 
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +44,8 @@ class Loader:
         """Validate the new ``statements`` and append their rows. The tally is committed as ``note``."""
         seen_before = rejected_table(spec.name) in self.output
         statements = self._unseen(spec, statements) if seen_before else statements
-        stored = self._table(self.output, spec)
-        _, validated = in_parallel(self._spark, lambda: self.copy(spec), lambda: self._prepare(spec, statements, stored))
+        prepare = partial(self._prepare, spec, statements, self._table(self.output, spec))
+        validated, _ = in_parallel(self._spark, prepare, partial(self._copy, spec))
 
         n_stored, n_rejected = self.output.count(spec.name), self.output.count(rejected_table(spec.name))
         with self.output.transaction() as load:
@@ -77,16 +78,16 @@ class Loader:
             load.notes[note or "last_update"] = asdict(tally)
         return tally
 
-    def copy(self, spec: TableSpec) -> None:
-        """Give the output folder its copy of a table, unless it has one."""
-        if spec.name not in self.output:
-            self.output.publish(spec.name, self._table(self.output, spec))
-
     def added(self, spec: TableSpec) -> DataFrame:
         """The rows that came from statements, after the columns that say from which."""
         origin = list(origin_columns(spec))
         return self._table(self.output, spec).dropna(subset=origin[0]).select(*origin, *spec.columns)
 
+    def _copy(self, spec: TableSpec) -> None:
+        """Give the output folder its copy of a table, unless it has one."""
+        if spec.name not in self.output:
+            self.output.publish(spec.name, self._table(self.output, spec))
+
     def _table(self, folder: OutputFolder, spec: TableSpec) -> DataFrame:
         if spec.name in folder:
             return folder.read(spec.name)

@@ -144,7 +144,8 @@ def load_batches(shop, target):
             if row.get(unique) not in taken:
                 taken |= {row.get(unique)} - {None}
                 times = dict.fromkeys(["created_at", "updated_at", "registered_at"], batch.received_at)
-                added.append({"batch_id": batch.batch_id, "position": position, "id": next_id + len(added)} | times | row)
+                numbers = {"batch_id": batch.batch_id, "position": position, "id": next_id + len(added)}
+                added.append(numbers | times | row)
     return added, rejected
 
 

@@ -60,7 +60,7 @@ VALID_OBJECTS = {
     "products": {"name": "Nuevo", "category": "Gaming", "price": 1.5, "stock": 2, "description": "d"},
     "shop_customers": {"name": "Nuevo", "email": "n@x.test", "phone": "1", "address": "a", "active": False},
     "street_nodes": {"id": 900, "lat": 1.5, "lon": 2, "kind": "depot", "name": "n", "district": "d"},
-    "street_edges": {"src": 1, "dst": 7, "distance_m": 1, "max_speed": 3, "street": "s", "road_type": "r", "minutes": 1},
+    "street_edges": dict(src=1, dst=7, distance_m=1, max_speed=3, street="s", road_type="r", minutes=1),
 }
 
 TYPED_QUANTITIES = [None, "", " ", " +3 ", "-0", "007", "1.0", "1e1", "3\n", "\t3", "٣", *map(str, (INT_MAX, 2**31))]

@@ -75,8 +75,8 @@ def assert_same_rows(actual, expected):
 
 
 def _sort_key(row):
-    exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-    return [(known, str(value)) for known, value in exact], [f"{value:.6e}" for value in row if isinstance(value, float)]
+    exact = [(value is not None, str(value)) for value in row if not isinstance(value, float)]
+    return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
 
 
 def _same(got, wanted):
@@ -100,7 +100,8 @@ def stopped_at_commit(number):
             raise Stopped("stopped before a commit")
         create(*arguments)
 
-    with mock.patch.object(files, "create_text", create_until_stopped), pytest.raises(Exception, match="stopped before"):
+    stopping = mock.patch.object(files, "create_text", create_until_stopped)
+    with stopping, pytest.raises(Exception, match="stopped before a commit"):
         yield
 
 

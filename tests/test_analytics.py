@@ -32,7 +32,8 @@ def test_buyer_estimates_are_close(spark, shop):
         SELECT category, period, count(*), count(DISTINCT customer_email)
         FROM (SELECT category, customer_email, {periods} FROM {DETAIL}) GROUP BY ALL
     """).fetchall()
-    estimates = {row[:3]: row.n_customers for row in approximations.approx_category_customers(spark, shop.path).collect()}
+    rows = approximations.approx_category_customers(spark, shop.path).collect()
+    estimates = {row[:3]: row.n_customers for row in rows}
 
     assert estimates.keys() == {row[:3] for row in exact}
     for *key, true in exact:
@@ -54,7 +55,8 @@ def test_sketches_stay_small_and_ignore_repeats_and_order(spark):
 
 
 def test_quantile_estimates_are_close_in_rank(spark, shop):
-    query = f"SELECT category, list(total ORDER BY total) FROM {DETAIL} WHERE total NOTNULL AND category NOTNULL GROUP BY 1"
+    known = "total IS NOT NULL AND category IS NOT NULL"
+    query = f"SELECT category, list(total ORDER BY total) FROM {DETAIL} WHERE {known} GROUP BY category"
     exact = dict(shop.sql(query).fetchall())
     rows = approximations.approx_sale_quartiles(spark, shop.path).collect()
 
@@ -78,6 +80,6 @@ def test_heavy_hitters_are_all_found(spark, shop):
 
 
 def test_heavy_hitters_among_more_values_than_the_sketch_holds(spark):
-    values = spark.range(1_000_000).selectExpr("CASE WHEN id % 490 = 0 THEN -1 WHEN id % 1010 = 1 THEN -2 ELSE id END v")
+    values = spark.range(1_000_000).selectExpr("if(id % 490 = 0, -1, if(id % 1010 = 1, -2, id)) AS v")
     (hitter,) = sketches.heavy_hitters(values, ["v"]).collect()
     assert hitter.value == "-1" and abs(hitter["count"] - 2041) < 400

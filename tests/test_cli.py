@@ -13,7 +13,8 @@ def test_every_job_explains_its_options(capsys):
 
 
 def test_a_job_runs_with_its_options(spark, odd, tmp_path):
-    cli.main(["top_products", "--data-dir", odd.path, "--output-dir", str(tmp_path), "--n", "3", "--run-time", "2030-01-02"])
+    folders = ["--data-dir", odd.path, "--output-dir", str(tmp_path)]
+    cli.main(["top_products", *folders, "--n", "3", "--run-time", "2030-01-02"])
     output = OutputFolder(spark, tmp_path)
     assert (output.count("top_products"), output.notes["generated_at"]) == (3, "2030-01-02T00:00:00")
 

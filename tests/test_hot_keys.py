@@ -48,7 +48,10 @@ def skewed_shop(tmp_path_factory):
         tmp_path_factory.mktemp("skewed"),
         products=[(id, "p", f"c{key(9)}", amount(2)) for id in range(190)],
         shop_customers=[(id, "c", f"e{key(300)}", None, None, time()) for id in range(300)],
-        shop_sales=[(id, key(200), 1, amount(9), amount(10 ** (key(9) + 1)), time(), None, f"e{key(300)}") for id in range(15_000)],
+        shop_sales=[
+            (id, key(200), 1, amount(9), amount(10 ** (key(9) + 1)), time(), None, f"e{key(300)}")
+            for id in range(15_000)
+        ],
         product_updates=[(id, key(200), time(), ["price"], None, amount(1)) for id in range(15_000)],
     )
 

@@ -28,7 +28,7 @@ def groups_of(texts, threshold):
 
 
 @hypothesis_settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(strategies.lists(strategies.text("aAñÑ9 \n-_²́𠀀📦", max_size=12), min_size=40, max_size=40))
+@given(strategies.lists(strategies.text("aAñÑ9 \n-_²\u0301𠀀📦", max_size=12), min_size=40, max_size=40))
 def test_trigrams_of_any_text(spark, texts):
     rows = spark.createDataFrame(zip(texts), "text string").select(trigrams("text")).collect()
     assert [row[0] for row in rows] == [sorted(brute_force.trigrams(text)) for text in texts]
@@ -79,7 +79,8 @@ def test_buyers_are_linked(spark, shop):
 
 
 def test_products_are_grouped_through_chains(spark, shop):
-    assert_same_rows(names.group_duplicate_products(spark, shop.path), groups_of(texts_of(shop, "products", "name"), 0.7))
+    expected = groups_of(texts_of(shop, "products", "name"), 0.7)
+    assert_same_rows(names.group_duplicate_products(spark, shop.path), expected)
 
 
 def test_nearly_all_similar_customers_are_found(spark, shop):

@@ -39,7 +39,7 @@ def test_every_product_gets_a_positive_price(spark, shop):
 
 
 def test_price_model_beats_the_category_median_on_newer_products(spark, sample, tmp_path):
-    predicted = {row.id: row.predicted_price for row in prices.train_price_model(spark, sample.path, tmp_path).collect()}
+    predicted = dict(prices.train_price_model(spark, sample.path, tmp_path).select("id", "predicted_price").collect())
     priced = [row._replace(price=float(row.price)) for row in sample.rows("products") if (row.price or 0) > 0]
     train, test = [row for row in priced if not is_new(row)], [row for row in priced if is_new(row)]
     seen, everything = grouped((row.category, row.price) for row in train), [row.price for row in train]
@@ -128,7 +128,8 @@ def test_every_listed_category_is_forecast(spark, shop):
         expected += [(name, "forecast", month, None) for month in ("2025-06", "2025-07", "2025-08")]
     assert_same_rows([row[:4] for row in rows], expected)
     sold = {category for category, _ in counts}
-    assert all(0 <= row.predicted_sales < math.inf and (row.category in sold or not row.predicted_sales) for row in rows)
+    assert all(0 <= row.predicted_sales < math.inf for row in rows)
+    assert all(row.predicted_sales == 0 for row in rows if row.category not in sold)
 
 
 def test_forecast_beats_last_years_mean_without_seeing_the_future(spark, sample, make_shop, tmp_path):

@@ -56,7 +56,8 @@ def test_category_report(spark, corner_shop):
 
 
 def test_catalogue_report_breaks_ties_by_category(spark, corner_shop):
-    stats = reports.category_product_stats(spark, corner_shop).select("position", "category", "avg_price", "total_stock")
+    stats = reports.category_product_stats(spark, corner_shop)
+    stats = stats.select("position", "category", "avg_price", "total_stock")
     assert_same_rows(stats, [(1, "Accesorios", 54.99, 145), (2, "Electrónicos", 507.49, 70), (3, "Gaming", 87.49, 80)])
 
 

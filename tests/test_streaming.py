@@ -20,7 +20,8 @@ def responses(shop, _):
 def request_counts(shop, _):
     hours = defaultdict(list)
     for _, received_at, body in shop.rows("price_requests"):
-        hours[received_at.replace(minute=0, second=0, microsecond=0), brute_force.read_request(body)[0]] += [received_at]
+        status, _, _ = brute_force.read_request(body)
+        hours[received_at.replace(minute=0, second=0, microsecond=0), status].append(received_at)
     return [(*key, len(times), max(times)) for key, times in hours.items()]
 
 

@@ -4,9 +4,10 @@ import random
 import numpy as np
 import pytest
 
+from shoplake.operators.graphs import paths
 from shoplake.operators.graphs.blocks import cut_into_blocks
 from shoplake.operators.graphs.components import connected_components, with_component_sizes
-from shoplake.operators.graphs.paths import NotConverged, least_paths, mark_targets
+from shoplake.operators.graphs.paths import NotConverged, least_paths, least_routes
 from shoplake.operators.graphs.proximity import nearest_within
 from shoplake.operators.graphs.strong_components import strong_components
 from shoplake.plans.duckdb_sql import duckdb_sql
@@ -53,8 +54,8 @@ def assert_route(route, start, end, cost, edges):
 
 
 def test_times_from_the_nearest_depot(spark, shop, tmp_path):
-    edges = timed_edges(shop)
-    assert_least_path_forest(routing.shortest_paths(spark, shop.path, tmp_path).collect(), nodes_of(shop, "depot"), edges)
+    edges, rows = timed_edges(shop), routing.shortest_paths(spark, shop.path, tmp_path).collect()
+    assert_least_path_forest(rows, nodes_of(shop, "depot"), edges)
     report = OutputFolder(spark, tmp_path).read("edge_report")
     assert_same_rows(report, [(len(edges), len(shop.rows("street_edges")) - len(edges))])
 
@@ -120,7 +121,6 @@ def tangle(request, spark):
     edges += [(*dice.sample([75, dice.randrange(150)], 2), dice.choice([0.9, 1.1, 4.0])) for _ in range(300)]
     rows = [(id, *edge) for id, edge in enumerate(edges)]
     table = spark.createDataFrame(rows, "edge_id long, src long, dst long, cost double")
-    table = mark_targets(table, spark.range(0, 150, 5))
     return dict(enumerate(edges)), cut_into_blocks(spark.range(150).selectExpr("id", "id AS place"), table, 60)
 
 
@@ -137,21 +137,28 @@ def test_blocks_stay_bounded_around_a_hub(tangle):
 
 def test_competing_sources_across_blocks(spark, tangle):
     edges, graph = tangle
-    paths = least_paths(graph, sources_of(spark, [(0, node) for node in range(0, 150, 16)]))
-    assert_least_path_forest(paths.select("node", "cost", "predecessor", "origin").collect(), range(0, 150, 16), edges)
+    found = least_paths(graph, sources_of(spark, [(0, node) for node in range(0, 150, 16)]))
+    assert_least_path_forest(found.select("node", "cost", "predecessor", "origin").collect(), range(0, 150, 16), edges)
 
 
-def test_many_searches_with_routes_across_blocks(spark, tangle):
+def test_many_limited_searches_across_blocks(spark, tangle):
     edges, graph = tangle
-    everyone = sources_of(spark, [(node, node) for node in range(150)])
-    rows = least_paths(graph, everyone, limit=1.05).collect()
-
-    ahead = outgoing(edges.values())
+    ahead, everyone = outgoing(edges.values()), sources_of(spark, [(node, node) for node in range(150)])
     expected = [(source, *reached) for source in range(150) for reached in dijkstra([source], ahead, 1.05).items()]
-    assert_same_rows([row[:3] for row in rows], expected)
+    assert_same_rows(least_paths(graph, everyone, limit=1.05).select("search", "node", "cost"), expected)
+
+
+def test_routes_across_blocks_that_are_shared_among_tasks(spark, monkeypatch, tangle):
+    for name in ("SEARCHES_PER_TASK", "ROUTES_PER_TASK", "STEPS_PER_COMPACTION"):
+        monkeypatch.setattr(paths, name, 4)
+    edges, graph = tangle
+    starts = range(0, 150, 25)
+    rows = least_routes(graph, sources_of(spark, zip(starts, starts)), spark.range(0, 150, 5)).collect()
+
+    reached = [(start, *end) for start in starts for end in dijkstra([start], outgoing(edges.values())).items()]
+    assert_same_rows([row[:3] for row in rows], [row for row in reached if row[1] % 5 == 0])
     for row in rows:
-        if row.node % 5 == 0:
-            assert_route(row.route, row.search, row.node, row.cost, edges)
+        assert_route(row.route, row.search, row.target, row.cost, edges)
 
 
 def test_unfinished_times_are_never_returned(spark, tangle):
