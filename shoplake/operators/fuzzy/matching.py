@@ -7,7 +7,7 @@ of any ordered type, and ``text``. A text that is null or has no trigrams is sim
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import WORD, jaccard, trigrams
@@ -16,7 +16,7 @@ from shoplake.operators.graphs.components import connected_components, with_comp
 from shoplake.operators.joins import lookup, pair_up
 from shoplake.runtime import checkpoint, counted, in_parallel, measured, spread
 
-# A side with at most this many trigrams in all has no more signatures than that, and is broadcast.
+# A left side with at most this many trigrams in all has no more signatures than that, and is broadcast.
 MAX_BROADCAST_GRAMS = 100_000
 # From this many sets on both sides, paired signatures save more comparisons than they cost.
 MIN_SETS_TO_PAIR = 50_000
@@ -34,16 +34,14 @@ class _Sets:
 
 
 def trigram_match(left: DataFrame, right: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """Every pair ``left_id, right_id`` with a ``similarity`` of at least ``threshold``."""
-    sides = in_parallel(left.sparkSession, lambda: _save(_grams(left)), lambda: _save(_grams(right)))
-    return _join_sets(*sides, threshold)
+    """Every pair ``left_id, right_id`` with a ``similarity`` of at least ``threshold``; ``left`` is the smaller."""
+    return _join_sets(_grams(left), _grams(right), threshold)
 
 
 def best_match(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """For each ``left_id`` with a match, the most similar ``right_id``, the lowest among equals."""
-    sides = in_parallel(left.sparkSession, lambda: _save(_grams(left)), lambda: _save(_distinct(_grams(right))))
     best = F.min(F.struct(-F.col("similarity"), "right_id", "similarity")).alias("best")
-    matches = _join_sets(*sides, threshold).groupBy("left_id").agg(best)
+    matches = _join_sets(_grams(left), _distinct(_grams(right)), threshold).groupBy("left_id").agg(best)
     return matches.select("left_id", "best.right_id", "best.similarity")
 
 
@@ -68,8 +66,7 @@ def approx_similar_pairs(texts: DataFrame, threshold: float, miss_rate: float =
 def similar_groups(texts: DataFrame, threshold: float) -> DataFrame:
     """Per text: its integer id, and the lowest id and the size of the group that similar texts chain it to."""
     members, sets = _collapse(texts)
-    order = signatures.commonness(sets.rows)
-    keys = signatures.prefix_signatures(sets.rows, threshold, order, paired=sets.n_sets >= MIN_SETS_TO_PAIR)
+    keys = _keys(sets, threshold, signatures.commonness(sets.rows), paired=sets.n_sets >= MIN_SETS_TO_PAIR)
     links = _spanning_links(keys, sets, threshold).union(members)
     return with_component_sizes(texts.select("id"), connected_components(links.toDF("src", "dst")))
 
@@ -106,7 +103,8 @@ def _grams(texts: DataFrame) -> DataFrame:
 
 
 def _distinct(sets: DataFrame) -> DataFrame:
-    return sets.groupBy("grams").agg(F.min("id").alias("id"))
+    """Each set once, under the lowest id that has it."""
+    return spread(sets.groupBy("grams").agg(F.min("id").alias("id")), "id")
 
 
 def _save(sets: DataFrame) -> _Sets:
@@ -122,30 +120,38 @@ def _collapse(texts: DataFrame) -> tuple[DataFrame, _Sets]:
     return checkpoint(members.select("id", "set_id")), sets
 
 
-def _join_sets(left: _Sets, right: _Sets, threshold: float) -> DataFrame:
-    small, large = sorted((left, right), key=lambda side: side.n_grams)
-    broadcast = small.n_grams <= MAX_BROADCAST_GRAMS
-    sign = partial(
-        signatures.prefix_signatures,
-        threshold=threshold,
-        commonness=signatures.commonness(large.rows),
-        paired=small.n_sets >= MIN_SETS_TO_PAIR and not broadcast,
+def _join_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    probes = _save(left)
+    if probes.n_grams <= MAX_BROADCAST_GRAMS:
+        return _scan_for(probes.rows, right, threshold)
+    stock = _save(right)
+    order, paired = signatures.commonness(stock.rows), min(probes.n_sets, stock.n_sets) >= MIN_SETS_TO_PAIR
+    keys = in_parallel(left.sparkSession, *(partial(_keys, side, threshold, order, paired) for side in (probes, stock)))
+    return _verify(_meet(*keys, threshold), probes, stock, threshold)
+
+
+def _scan_for(few: DataFrame, many: DataFrame, threshold: float) -> DataFrame:
+    """Broadcast a small left side, and find its matches in one pass over the right one."""
+    order = signatures.commonness(few)
+    few, many = (
+        signatures.prefix_signatures(signatures.with_prefixes(side, threshold, order), threshold)
+        for side in (few, many)
     )
-    left_keys, right_keys = in_parallel(left.rows.sparkSession, partial(sign, left.rows), partial(sign, right.rows))
-    if not broadcast:
-        return _verify(_meet(left_keys, right_keys, threshold), left, right, threshold)
-    left_keys, right_keys = _prefixed(left_keys, "left"), _prefixed(right_keys, "right")
-    small_keys, large_keys = (left_keys, right_keys) if small is left else (right_keys, left_keys)
-    candidates = large_keys.join(F.broadcast(small_keys), "signature").filter(signatures.may_be_similar(threshold))
-    return _verify(candidates, left, right, threshold)
+    met = _as_side(many, "right").join(F.broadcast(_as_side(few, "left")), "signature")
+    return _similar(met.filter(signatures.may_be_similar(threshold)), threshold).distinct()
+
+
+def _keys(sets: _Sets, threshold: float, order: Column, paired: bool) -> DataFrame:
+    prefixed = checkpoint(signatures.with_prefixes(sets.rows, threshold, order).drop("grams"))
+    return signatures.prefix_signatures(prefixed, threshold, paired)
 
 
 def _meet(left_keys: DataFrame, right_keys: DataFrame, threshold: float) -> DataFrame:
-    met = pair_up(_prefixed(left_keys, "left"), _prefixed(right_keys, "right"), "signature")
+    met = pair_up(_as_side(left_keys, "left"), _as_side(right_keys, "right"), "signature")
     return met.filter(signatures.may_be_similar(threshold))
 
 
-def _prefixed(keys: DataFrame, side: str) -> DataFrame:
+def _as_side(keys: DataFrame, side: str) -> DataFrame:
     return keys.toDF(*(name if name == "signature" else f"{side}_{name}" for name in keys.columns))
 
 
@@ -153,7 +159,10 @@ def _verify(candidates: DataFrame, left: _Sets, right: _Sets, threshold: float)
     """The distinct candidates that really reach ``threshold``, with their exact similarity."""
     pair = ["left_id", "right_id"]
     pairs = checkpoint(candidates.select(*pair).distinct())
-    pairs = lookup(pairs, _prefixed(left.rows, "left"), "left_id", spread_by=pair)
-    pairs = lookup(pairs, _prefixed(right.rows, "right"), "right_id", spread_by=pair)
-    similarity = jaccard(F.col("left_grams"), F.col("right_grams"))
-    return pairs.select(*pair, similarity.alias("similarity")).filter(F.col("similarity") >= threshold)
+    pairs = lookup(pairs, _as_side(left.rows, "left"), "left_id", spread_by=pair)
+    return _similar(lookup(pairs, _as_side(right.rows, "right"), "right_id", spread_by=pair), threshold)
+
+
+def _similar(pairs: DataFrame, threshold: float) -> DataFrame:
+    similarity = jaccard(F.col("left_grams"), F.col("right_grams")).alias("similarity")
+    return pairs.select("left_id", "right_id", similarity).filter(F.col("similarity") >= threshold)

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.constants import constant
-from shoplake.runtime import checkpoint, spread
+from shoplake.runtime import checkpoint
 
 FINGERPRINT = ("bits_0", "bits_1", "bits_2", "bits_3")
-RARITY_SLOTS = 1 << 14
+RARITY_SLOTS = 1 << 13
 
 # Paired signatures combine two elements of the same class; more classes mean fewer pairs but longer prefixes.
 CLASSES = 3
@@ -35,24 +35,26 @@ def commonness(sets: DataFrame) -> Column:
     return constant(levels, "array<bigint>")
 
 
-def prefix_signatures(sets: DataFrame, threshold: float, commonness: Column, paired: bool) -> DataFrame:
-    """Signatures that miss no pair of sets with a similarity of ``threshold`` or more.
-
-    With elements in one global order, rarest first, two such sets share an element near the start
-    of both (Chaudhuri, Ganti and Kaushik, 2006). In a large table no trigram is rare, so with
-    ``paired`` a signature is two elements: slightly longer prefixes share ``CLASSES + 1`` elements,
-    two of which fall into one class. Sets too small to share that many, or so large that their
-    pairs would be too many, fall back on single elements.
-    """
+def with_prefixes(sets: DataFrame, threshold: float, commonness: Column) -> DataFrame:
+    """Add each set's ``prefix``: its first elements, as numbers, in one global order that has the rarest first."""
 
     def rank(gram: Column) -> Column:
         return F.shiftleft(commonness[_slot(gram)], 32) + F.shiftrightunsigned(F.xxhash64(gram), 32)
 
-    size = F.col("size")
-    may_differ = (size - F.ceil(size * threshold - SLACK)).cast("int")
-    prefix = F.slice(F.sort_array(F.transform("grams", rank)), 1, may_differ + 1 + CLASSES)
-    prefixed = checkpoint(_fingerprinted(sets).withColumn("prefix", prefix).drop("grams"))
-    singles = prefixed.withColumn("signature", F.explode(F.slice("prefix", 1, may_differ + 1))).drop("prefix")
+    prefix = F.slice(F.sort_array(F.transform("grams", rank)), 1, _unshared(threshold) + 1 + CLASSES)
+    return _fingerprinted(sets).withColumn("prefix", prefix)
+
+
+def prefix_signatures(prefixed: DataFrame, threshold: float, paired: bool = False) -> DataFrame:
+    """Signatures that miss no pair of sets with a similarity of ``threshold`` or more.
+
+    Two such sets share an element of their prefixes (Chaudhuri, Ganti and Kaushik, 2006). In a
+    large table no trigram is rare, so with ``paired`` a signature is two elements: slightly longer
+    prefixes share ``CLASSES + 1`` elements, two of which fall into one class. Sets too small to
+    share that many, or so large that their pairs would be too many, fall back on single elements.
+    """
+    size, first_elements = F.col("size"), F.slice("prefix", 1, _unshared(threshold) + 1)
+    singles = prefixed.withColumn("signature", F.explode(first_elements)).drop("prefix")
     if not paired:
         return singles
 
@@ -101,6 +103,11 @@ def may_be_similar(threshold: float) -> Column:
     return (differing <= allowed) & (F.abs(left - right) <= allowed)
 
 
+def _unshared(threshold: float) -> Column:
+    """How many of a set's elements may be missing from a similar one."""
+    return (F.col("size") - F.ceil(F.col("size") * threshold - SLACK)).cast("int")
+
+
 def _slot(gram: Column) -> Column:
     return F.pmod(F.hash(gram), F.lit(RARITY_SLOTS))
 
@@ -115,5 +122,4 @@ def _fingerprinted(sets: DataFrame) -> DataFrame:
 
     places = F.transform("grams", lambda gram: F.shiftrightunsigned(F.hash(gram), 24))
     words = {name: word(number) for number, name in enumerate(FINGERPRINT)}
-    placed = spread(sets, "id").withColumn("places", places)
-    return placed.withColumns({"size": F.size("grams"), **words}).drop("places")
+    return sets.withColumn("places", places).withColumns({"size": F.size("grams"), **words}).drop("places")

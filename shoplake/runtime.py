@@ -17,6 +17,7 @@ from shoplake.functions.constants import constant
 # An input below this size per core is read by too few tasks to keep every core busy.
 BYTES_PER_CORE = 64 << 20
 MIN_ROWS_PER_SHARE = 15_000
+MAX_PINNED_BYTES = 1 << 20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -58,7 +59,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     That is compact, and shows the optimizer its true size, whereas ``pin`` hands on an estimate
     that multiplies with every join.
     """
-    if fits_broadcast(df):
+    if estimated_bytes(df) <= MAX_PINNED_BYTES:
         return pin(df)
     spark = df.sparkSession
     folder = scratch_folder(spark, "checkpoint")
