@@ -1,5 +1,6 @@
 """Telling a product's category from its name and description, with naive Bayes over words."""
 
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from shoplake.runtime import measured
 from shoplake.sources.output import OutputFolder
 
 NAME = "category_model"
-VOCABULARY_SIZE = 1 << 14
+VOCABULARY_SIZE = 1 << 18
 
 # A name's first word usually says what the product is, while the others name a brand or a model.
 FIRST_WORD_WEIGHT = 8
@@ -32,12 +33,16 @@ class CategoryModel:
     @classmethod
     def train(cls, examples: DataFrame) -> "CategoryModel":
         """Learn from rows of ``name, description`` and a listed ``category``."""
-        examples, seen = measured(examples.select("category", _terms()), names=F.collect_set("category"))
+        examples, seen = measured(
+            examples.select("category", _terms()), names=F.collect_set("category"), n_terms=F.sum(F.size("terms"))
+        )
         categories = sorted(seen["names"])
         if not categories:
             return cls(None, [])
         label = F.array_position(constant(categories, "array<string>"), F.col("category")) - 1
-        counts = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
+        # No more terms than fit can be this common, so the vocabulary is never cut among ties, by chance.
+        common = math.ceil(seen["n_terms"] / VOCABULARY_SIZE)
+        counts = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=common)
         classifier = Pipeline(stages=[counts, NaiveBayes(smoothing=0.1)]).fit(examples.withColumn("label", label))
         return cls(classifier, categories)
 

@@ -64,10 +64,14 @@ def build_index(vectors: DataFrame, k: int, recall: float = 0.98) -> VectorIndex
     return VectorIndex(members, centres, sizes, n_probes)
 
 
-def search_index(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
-    """``k`` near members for each query ``query_id, embedding``, with their true cosine and ``position``."""
+def search_index(index: VectorIndex, queries: DataFrame, k: int, effort: int = 3) -> DataFrame:
+    """``k`` near members for each query ``query_id, embedding``, with their true cosine and ``position``.
+
+    The number of probes was measured with members as queries. Other queries tend to lie between
+    the cells, and get ``effort`` times as many.
+    """
     filled = np.flatnonzero(index.sizes).astype(np.int32)
-    centres, sizes, n_probes = index.centres[filled], index.sizes[filled], index.n_probes
+    centres, sizes, n_probes = index.centres[filled], index.sizes[filled], effort * index.n_probes
 
     def choose_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +100,7 @@ def approx_neighbours(vectors: DataFrame, k: int, recall: float = 0.96) -> DataF
     queries = index.members.withColumnRenamed("id", "query_id")
     # Of identical vectors only the lowest ids can be anyone's neighbours, however many copies there are.
     eligible = top_k_per_group(index.members, ["cell", "embedding"], ["id"], k + 1).drop("position")
-    found = search_index(replace(index, members=checkpoint(eligible)), queries, k + 1)
+    found = search_index(replace(index, members=checkpoint(eligible)), queries, k + 1, effort=1)
     others = found.filter(F.col("id") != F.col("query_id"))
     return top_k_per_group(others, ["query_id"], [F.desc("similarity"), "id"], k)
 

@@ -32,9 +32,10 @@ def init_database(
 ) -> DataFrame:
     """Publish the six tables under their constraints, add the three views, and count what is there.
 
-    Rows with over-long text, a repeated unique value or a reference to no published row go to the
-    ``rejected_`` tables in the database's folder. A restart publishes only what is missing.
-    Without a name, the database gets a new one and lies in the shared scratch space.
+    Rows with over-long text, a repeated email or a reference to no published row go to the
+    ``rejected_`` tables in the database's folder; ids and category names arrive unique. A restart
+    publishes only what is missing. Without a name, the database gets a new one and lies in the
+    shared scratch space.
     """
     if database is None:
         database, location = f"shop_{uuid.uuid4().hex}", location or scratch_folder(spark, "database")
@@ -58,7 +59,7 @@ def init_database(
 
 def _write_checked(output: OutputFolder, spec: TableSpec, rows: DataFrame) -> None:
     checked = flag_orphans(conform_types(rows, spec), spec, output.read, [spec.key])
-    if spec.unique not in (None, spec.key):
+    if spec is CUSTOMERS:
         checked = flag_repeats(checked, spec.unique, spec.key)
     with output.transaction() as publication:
         publication.replace(spec.name, checked.filter(is_acceptable()).drop("errors"))

@@ -16,6 +16,7 @@ from shoplake.functions.constants import constant
 
 # An input below this size per core is read by too few tasks to keep every core busy.
 BYTES_PER_CORE = 64 << 20
+# Fewer rows than this are not worth a task of their own, nor fewer bytes a Parquet table.
 MIN_ROWS_PER_SHARE = 15_000
 MAX_PINNED_BYTES = 1 << 20
 

@@ -11,13 +11,14 @@ the restarted job what is done. Nothing is overwritten or deleted. One process m
 output folder at a time; a second one fails when it commits.
 """
 
+import dataclasses
 import json
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -142,7 +143,7 @@ class OutputFolder:
     def _commit(self, entries: Mapping[str, Entry], notes: Mapping[str, Any]) -> None:
         with self._lock:
             version, tables, notes = self.version + 1, {**self.tables, **entries}, {**self.notes, **notes}
-            listed = {name: asdict(entry) for name, entry in tables.items()}
+            listed = {name: dataclasses.asdict(entry) for name, entry in tables.items()}
             manifest = json.dumps({"version": version, "notes": notes, "tables": listed})
             files.create_text(self.spark, self._manifest_path(version), manifest)
             self.version, self.tables, self.notes = version, tables, notes
@@ -171,7 +172,8 @@ class Transaction:
             added = self._write(name, df.to(StructType.fromJson(stored.schema)), stored.format)
             if not added.n_rows:
                 return stored
-            return replace(stored, folders=stored.folders + added.folders, n_rows=stored.n_rows + added.n_rows)
+            folders, n_rows = stored.folders + added.folders, stored.n_rows + added.n_rows
+            return dataclasses.replace(stored, folders=folders, n_rows=n_rows)
 
         self._start(name, write)
 
@@ -206,10 +208,10 @@ class Transaction:
                 return self._write(name, merge(self.output.scan(stored), rows, key), stored.format)
             changes = merge(rows_keyed_like(self.output.scan(stored), rows, key), rows, key)
             if stored.changes:
-                earlier = self.output.scan(replace(stored, folders=[stored.changes], changes=None))
+                earlier = self.output.scan(dataclasses.replace(stored, folders=[stored.changes], changes=None))
                 changes = changes.unionByName(rows_keyed_like(earlier, rows, key, "left_anti"))
             written = self._write(name, changes, stored.format)
-            return replace(stored, key=list(key), changes=written.folders[0], n_changes=written.n_rows)
+            return dataclasses.replace(stored, key=list(key), changes=written.folders[0], n_changes=written.n_rows)
 
         self._start(name, write)
 

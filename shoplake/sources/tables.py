@@ -33,11 +33,14 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec, columns: Seq
 
 def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec, max_files: int | None = None) -> DataFrame:
     """Read a table's files as they arrive, at most ``max_files`` in one micro-batch."""
+    path = table_path(data_dir, spec)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
     reader = spark.readStream.schema(spec.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # By default Spark passes over files stamped a week before the newest one, which would lose late deliveries.
     reader = reader.option("maxFileAge", "36500d")
     # The file source takes a folder or a pattern; written as a pattern, the path may also be a single file.
-    folder, name = table_path(data_dir, spec).rsplit("/", 1)
+    folder, name = path.rsplit("/", 1)
     return reader.parquet(f"{folder}/{{{name}}}")

@@ -32,6 +32,15 @@ def test_answers_are_nested_json_and_refusals_lie_apart(spark, make_shop, tmp_pa
     assert (answer["body"], refusal["status"], refusal["prediction"]) == (body, "empty", None)
 
 
+def test_no_body_makes_the_job_fail(spark, make_shop):
+    # Made up to strain the parser.
+    values = ["[" * 900 + "]" * 900, '{"a":' * 900 + "1" + "}" * 900, "[" * 100_000, "9" * 5000]
+    values += ["-1e400", "1e99999999999", '"\\ud800"', '"\x00"', f'"{"x" * 1_000_000}"']
+    bodies = [f'{{"categoria": {value}, "stock": {value}}}' for value in values]
+    shop = make_shop(price_requests=[(id, RUN_TIME, body) for id, body in enumerate(bodies)])
+    assert_same_rows(estimates.score_price_requests(spark, shop.path).select("request_id", "body"), enumerate(bodies))
+
+
 def test_absent_columns_take_the_rules_defaults(spark):
     assert_same_rows(pricing.score_prices(spark.range(1)), [(0, 200, 0.9, 380.0, 0.85)])
 

@@ -51,6 +51,11 @@ def test_one_arrival_gives_the_batch_result(spark, shop, job, expected):
     assert_same_rows(result, expected(shop, result.columns))
 
 
+def test_a_missing_feed_fails_the_job(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        requests.score_price_stream(spark, tmp_path)
+
+
 def forget_last_acknowledgement(output_dir):
     """As if the process had died after handling its last micro-batch, before Spark noted that."""
     (commits,) = output_dir.glob("_streams/*/commits")
