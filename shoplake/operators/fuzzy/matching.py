@@ -1,22 +1,24 @@
 """Fuzzy joins. Two texts are as similar as the share of their trigrams that they have in common.
 
-Only texts that share a signature are compared. Inputs have the columns ``id``, which is unique and
-of any ordered type, and ``text``. A text that is null or has no trigrams is similar to nothing.
+Between large tables, only texts that share a signature are compared. Inputs have the columns ``id``,
+which is unique and of any ordered type, and ``text``. A text that is null or has no trigrams is
+similar to nothing.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import WORD, jaccard, trigrams
 from shoplake.operators.fuzzy import signatures
+from shoplake.operators.fuzzy.scan import scan_for
 from shoplake.operators.graphs.components import connected_components, with_component_sizes
 from shoplake.operators.joins import lookup, pair_up
 from shoplake.runtime import checkpoint, counted, in_parallel, measured, spread
 
-# A left side with at most this many trigrams in all has no more signatures than that, and is broadcast.
+# A left side with at most this many trigrams in all is broadcast.
 MAX_BROADCAST_GRAMS = 100_000
 # From this many sets on both sides, paired signatures save more comparisons than they cost.
 MIN_SETS_TO_PAIR = 50_000
@@ -66,36 +68,43 @@ def approx_similar_pairs(texts: DataFrame, threshold: float, miss_rate: float =
 def similar_groups(texts: DataFrame, threshold: float) -> DataFrame:
     """Per text: its integer id, and the lowest id and the size of the group that similar texts chain it to."""
     members, sets = _collapse(texts)
-    keys = _keys(sets, threshold, signatures.commonness(sets.rows), paired=sets.n_sets >= MIN_SETS_TO_PAIR)
-    links = _spanning_links(keys, sets, threshold).union(members)
-    return with_component_sizes(texts.select("id"), connected_components(links.toDF("src", "dst")))
+    links = _spanning_links(sets, threshold).union(members)
+    return with_component_sizes(texts.select("id"), connected_components(links))
 
 
-def _spanning_links(keys: DataFrame, sets: _Sets, threshold: float) -> DataFrame:
-    """Enough similar pairs to connect every group, without comparing all members of a large family.
+def _spanning_links(sets: _Sets, threshold: float) -> DataFrame:
+    """Enough similar pairs ``src, dst`` to connect every group, without comparing all members of a large family.
 
     The sets of a crowded signature are first compared with one of them. Those that this connects
-    need no comparing with each other, so the largest family of each signature only answers probes.
+    form a family, and the members of a signature's largest family never meet each other.
     """
+    prefixed = signatures.prefixes(sets.rows, threshold, signatures.commonness(sets.rows))
+    sign = partial(signatures.prefix_signatures, threshold=threshold, paired=sets.n_sets >= MIN_SETS_TO_PAIR)
+    smaller_first = F.struct("left_size", "left_id") < F.struct("right_size", "right_id")
 
     def links(candidates: DataFrame) -> DataFrame:
-        return _verify(candidates, sets, sets, threshold).drop("similarity")
+        return _verify(candidates, sets, sets, threshold).drop("similarity").toDF("src", "dst")
 
-    ascending = F.col("left_id") < F.col("right_id")
-    buckets = keys.groupBy("signature").agg(F.count("*").alias("n"), F.min_by("id", "size").alias("left_id"))
+    left = sign(prefixed, smaller=True)
+    buckets = left.groupBy("signature").agg(F.count("*").alias("n"), F.min_by("id", "size").alias("right_id"))
     crowded, n_crowded = counted(buckets.filter(F.col("n") > CROWD).drop("n"))
-    if not n_crowded:
-        return links(_meet(keys, keys, threshold).filter(ascending))
-
-    stars = checkpoint(links(lookup(keys.select("signature", F.col("id").alias("right_id")), crowded, "signature")))
-    families = connected_components(stars.toDF("src", "dst")).toDF("id", "family")
-    keys = checkpoint(keys.join(families, "id", "left"))
-    largest = keys.dropna().groupBy("signature", "family").count()
-    largest = checkpoint(largest.groupBy("signature").agg(F.max_by("family", "count").alias("largest")))
-    settled = F.coalesce(F.col("family") == F.col("largest"), F.lit(False))
-    keys = lookup(keys, largest, "signature", "left", ["id"]).withColumn("settled", settled).drop("family", "largest")
-    rest = _meet(keys.filter(~F.col("settled")), keys, threshold)
-    return stars.union(links(rest.filter(ascending | F.col("right_settled"))))
+    members = left.select("signature", F.col("id").alias("left_id"))
+    stars, n_stars = counted(links(lookup(members, crowded, "signature"))) if n_crowded else (None, 0)
+    if n_stars < CROWD:
+        return links(_meet(left, sign(prefixed), threshold).filter(smaller_first))
+
+    prefixed = checkpoint(prefixed.join(connected_components(stars).toDF("id", "family"), "id", "left"))
+    sizes = sign(prefixed.dropna(subset="family")).groupBy("signature", "family").count()
+    largest = checkpoint(sizes.groupBy("signature").agg(F.max_by("family", "count").alias("largest")))
+    in_largest = F.coalesce(F.col("family") == F.col("largest"), F.lit(False))
+    left, right = (
+        checkpoint(lookup(sign(prefixed, smaller=smaller), largest, "signature", "left", ["id"]))
+        for smaller in (True, False)
+    )
+    rest = _meet(left.filter(~in_largest), right, threshold)
+    rest = rest.union(_meet(left.filter(in_largest), right.filter(~in_largest).dropna(subset="largest"), threshold))
+    unrelated = F.coalesce(F.col("left_family") != F.col("right_family"), F.lit(True))
+    return stars.union(links(rest.filter(smaller_first & unrelated)))
 
 
 def _grams(texts: DataFrame) -> DataFrame:
@@ -123,27 +132,13 @@ def _collapse(texts: DataFrame) -> tuple[DataFrame, _Sets]:
 def _join_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     probes = _save(left)
     if probes.n_grams <= MAX_BROADCAST_GRAMS:
-        return _scan_for(probes.rows, right, threshold)
-    stock = _save(right)
-    order, paired = signatures.commonness(stock.rows), min(probes.n_sets, stock.n_sets) >= MIN_SETS_TO_PAIR
-    keys = in_parallel(left.sparkSession, *(partial(_keys, side, threshold, order, paired) for side in (probes, stock)))
-    return _verify(_meet(*keys, threshold), probes, stock, threshold)
-
-
-def _scan_for(few: DataFrame, many: DataFrame, threshold: float) -> DataFrame:
-    """Broadcast a small left side, and find its matches in one pass over the right one."""
-    order = signatures.commonness(few)
-    few, many = (
-        signatures.prefix_signatures(signatures.with_prefixes(side, threshold, order), threshold)
-        for side in (few, many)
-    )
-    met = _as_side(many, "right").join(F.broadcast(_as_side(few, "left")), "signature")
-    return _similar(met.filter(signatures.may_be_similar(threshold)), threshold).distinct()
-
-
-def _keys(sets: _Sets, threshold: float, order: Column, paired: bool) -> DataFrame:
-    prefixed = checkpoint(signatures.with_prefixes(sets.rows, threshold, order).drop("grams"))
-    return signatures.prefix_signatures(prefixed, threshold, paired)
+        return scan_for(probes.rows, right, threshold)
+    others = _save(right)
+    prefixes = partial(signatures.prefixes, threshold=threshold, commonness=signatures.commonness(others.rows))
+    sides = in_parallel(left.sparkSession, partial(prefixes, probes.rows), partial(prefixes, others.rows))
+    paired = min(probes.n_sets, others.n_sets) >= MIN_SETS_TO_PAIR
+    left_keys, right_keys = (signatures.prefix_signatures(side, threshold, paired) for side in sides)
+    return _verify(_meet(left_keys, right_keys, threshold), probes, others, threshold)
 
 
 def _meet(left_keys: DataFrame, right_keys: DataFrame, threshold: float) -> DataFrame:

@@ -35,31 +35,34 @@ def commonness(sets: DataFrame) -> Column:
     return constant(levels, "array<bigint>")
 
 
-def with_prefixes(sets: DataFrame, threshold: float, commonness: Column) -> DataFrame:
-    """Add each set's ``prefix``: its first elements, as numbers, in one global order that has the rarest first."""
+def prefixes(sets: DataFrame, threshold: float, commonness: Column) -> DataFrame:
+    """Each set's ``prefix``: its first elements, as numbers, in one global order that has the rarest first."""
 
     def rank(gram: Column) -> Column:
         return F.shiftleft(commonness[_slot(gram)], 32) + F.shiftrightunsigned(F.xxhash64(gram), 32)
 
     prefix = F.slice(F.sort_array(F.transform("grams", rank)), 1, _unshared(threshold) + 1 + CLASSES)
-    return _fingerprinted(sets).withColumn("prefix", prefix)
+    return checkpoint(_fingerprinted(sets).withColumn("prefix", prefix).drop("grams"))
 
 
-def prefix_signatures(prefixed: DataFrame, threshold: float, paired: bool = False) -> DataFrame:
+def prefix_signatures(prefixed: DataFrame, threshold: float, paired: bool = False, smaller: bool = False) -> DataFrame:
     """Signatures that miss no pair of sets with a similarity of ``threshold`` or more.
 
     Two such sets share an element of their prefixes (Chaudhuri, Ganti and Kaushik, 2006). In a
     large table no trigram is rare, so with ``paired`` a signature is two elements: slightly longer
     prefixes share ``CLASSES + 1`` elements, two of which fall into one class. Sets too small to
     share that many, or so large that their pairs would be too many, fall back on single elements.
+
+    The ``smaller`` set of a pair shares more of its elements, and so needs a shorter prefix.
     """
-    size, first_elements = F.col("size"), F.slice("prefix", 1, _unshared(threshold) + 1)
-    singles = prefixed.withColumn("signature", F.explode(first_elements)).drop("prefix")
+    size, unshared = F.col("size"), _unshared(2 * threshold / (1 + threshold) if smaller else threshold)
+    singles = prefixed.withColumn("signature", F.explode(F.slice("prefix", 1, unshared + 1))).drop("prefix")
     if not paired:
         return singles
 
     pairs = (
         prefixed.filter(size <= MAX_PAIRED_SIZE)
+        .withColumn("prefix", F.slice("prefix", 1, unshared + 1 + CLASSES))
         .select("*", F.posexplode("prefix").alias("place", "first"))
         .withColumn("second", F.explode(F.slice("prefix", F.col("place") + 2, size)))
         .filter(F.col("first") % CLASSES == F.col("second") % CLASSES)
@@ -103,9 +106,9 @@ def may_be_similar(threshold: float) -> Column:
     return (differing <= allowed) & (F.abs(left - right) <= allowed)
 
 
-def _unshared(threshold: float) -> Column:
-    """How many of a set's elements may be missing from a similar one."""
-    return (F.col("size") - F.ceil(F.col("size") * threshold - SLACK)).cast("int")
+def _unshared(share: float) -> Column:
+    """How many of a set's elements may be missing from one that holds at least ``share`` of them."""
+    return (F.col("size") - F.ceil(F.col("size") * share - SLACK)).cast("int")
 
 
 def _slot(gram: Column) -> Column:

@@ -116,8 +116,10 @@ def test_signatures_of_large_tables_miss_no_pair(spark, monkeypatch, no_broadcas
     assert_same_rows(matching.trigram_match(texts, texts, threshold), expected)
 
 
-def test_crowded_signatures_change_no_group(spark, monkeypatch, variants):
+@pytest.mark.parametrize("paired", [False, True])
+def test_crowded_signatures_change_no_group(spark, monkeypatch, variants, paired):
     monkeypatch.setattr(matching, "CROWD", 3)
+    monkeypatch.setattr(matching, "MIN_SETS_TO_PAIR", 0 if paired else math.inf)
     texts = spark.createDataFrame(variants.items(), "id bigint, text string")
     assert_same_rows(matching.similar_groups(texts, 0.85), groups_of(variants, 0.85))
 
