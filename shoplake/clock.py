@@ -1,4 +1,4 @@
-"""Default clocks. Jobs never read the wall clock, so a rerun reproduces its first result."""
+"""Default clocks. Batch jobs never read the wall clock, so a rerun reproduces its first result."""
 
 from datetime import date, datetime
 

@@ -13,9 +13,11 @@ from pyspark.sql.types import VariantType
 from shoplake.functions import conversions
 from shoplake.functions.constants import constant
 from shoplake.operators.joins import lookup
+from shoplake.runtime import checkpoint, fits_broadcast
 from shoplake.schemas import TEXT, TableSpec
 
 ERRORS = "array<struct<column_name string, error string>>"
+ORPHAN = "__orphan"
 
 # Gives the table of a name that a foreign key refers to.
 Parents = Callable[[str], DataFrame]
@@ -54,9 +56,8 @@ def conform_types(df: DataFrame, spec: TableSpec, load_time: Column | None = Non
 def flag_orphans(df: DataFrame, spec: TableSpec, parents: Parents, row_key: Sequence[str]) -> DataFrame:
     """Add to ``errors`` every non-null foreign key that names no row. ``row_key`` identifies a row of ``df``."""
     for field in spec.foreign_keys:
-        known = parents(field.references).select(F.col("id").alias(field.name), F.lit(True).alias("__known"))
-        orphan = F.col(field.name).isNotNull() & F.col("__known").isNull()
-        df = _flag(lookup(df, known, field.name, "left", row_key), field.name, orphan, "unknown").select(*df.columns)
+        marked = _mark_orphans(df, parents(field.references), field.name, row_key)
+        df = _flag(marked, field.name, F.col(ORPHAN), "unknown").select(*df.columns)
     return df
 
 
@@ -94,10 +95,19 @@ def check_unique(df: DataFrame, key: Sequence[str], *figures: Column) -> DataFra
     return counts.filter(F.col("count") > 1)
 
 
-def check_foreign_key(child: DataFrame, parent: DataFrame, foreign_key: str, key: str = "id") -> DataFrame:
-    """The rows of ``child`` that refer to no row of ``parent``. A null reference passes."""
-    known = parent.select(F.col(key).alias(foreign_key))
-    return lookup(child.filter(F.col(foreign_key).isNotNull()), known, foreign_key, "left_anti").select(*child.columns)
+def check_foreign_key(child: DataFrame, parent: DataFrame, foreign_key: str) -> DataFrame:
+    """The rows of ``child`` that refer to no ``id`` of ``parent``. A null reference passes."""
+    return _mark_orphans(child, parent, foreign_key).filter(ORPHAN).select(*child.columns)
+
+
+def _mark_orphans(child: DataFrame, parent: DataFrame, foreign_key: str, row_key: Sequence[str] = ()) -> DataFrame:
+    known = parent.select(F.col("id").alias(foreign_key))
+    if fits_broadcast(known):
+        found = child.join(known.withColumn(ORPHAN, F.lit(False)), foreign_key, "left")
+        return found.withColumn(ORPHAN, F.col(ORPHAN).isNull() & F.col(foreign_key).isNotNull())
+    # The unknown keys are usually few. Finding them first spares the child's rows a shuffle.
+    unknown = checkpoint(child.select(foreign_key).distinct().join(known, foreign_key, "left_anti"))
+    return lookup(child, unknown.withColumn(ORPHAN, F.lit(True)), foreign_key, "left", row_key)
 
 
 def _flag(df: DataFrame, column: str, failed: Column, error: str) -> DataFrame:

@@ -57,12 +57,10 @@ def validate_batches(batches: DataFrame, spec: TableSpec, parents: Parents) -> V
     rows = apply_defaults(conform_types(batch_objects(batches, keys), spec, received_at), spec, received_at)
     unreadable = errors_of("payload", {"malformed": ~F.col("readable")})
     rows = rows.withColumn("errors", F.when(is_object, F.col("errors")).otherwise(unreadable))
-    rows, counts = measured(
-        flag_orphans(rows, spec, parents, ["batch_id", "position"]),
-        n_statements=F.count_if(~is_object | (F.col("position") == 1)),
-    )
+    rows, counts = measured(rows, n_statements=F.count_if(~is_object | (F.col("position") == 1)))
 
-    faults = rows.filter(~is_acceptable()).select("batch_id", "position", F.inline("errors"))
+    faulty = flag_orphans(rows, spec, parents, ["batch_id", "position"]).filter(~is_acceptable())
+    faults = faulty.select("batch_id", "position", F.inline("errors"))
     reasons = F.sort_array(F.collect_list(F.struct("position", "column_name", "error")))
     return Validated(
         rows.filter(is_object).join(faults, "batch_id", "left_anti").drop("received_at", "readable", "errors"),

@@ -23,6 +23,7 @@ from shoplake.runtime import checkpoint, measured, pin
 
 SEARCHES_PER_TASK = 128
 ROUTES_PER_TASK = 10_000
+# This often, state is rewritten as a table, which drops superseded labels and resets size estimates.
 STEPS_PER_COMPACTION = 8
 MAX_STEPS = 10_000
 NO_LIMIT = sys.float_info.max
@@ -54,6 +55,8 @@ def least_routes(graph: BlockGraph, sources: DataFrame, targets: DataFrame, max_
         traced.append(walkers.filter(F.col("block").isNull()))
         if not any(tasks):
             return reduce(DataFrame.union, traced).drop("block", "node")
+        if len(traced) % STEPS_PER_COMPACTION == 0:
+            walkers = checkpoint(walkers)
         walkers = _meet_in_blocks(walkers, labels, tasks, "target", "search").applyInArrow(walk_back, WALKERS)
 
 

@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.uuids import uuid5
 from shoplake.operators.ranking import number_rows, top_k_per_group
+from shoplake.runtime import fits_broadcast
 
 
-def assign_ids(batch: DataFrame, existing: DataFrame, order_by: Sequence[str], key: str = "id") -> DataFrame:
-    """Give ``batch`` consecutive ids in the order ``order_by``, above every id in ``existing``."""
-    largest = existing.agg(F.max(key)).first()[0] or 0
-    return number_rows(batch, order_by, key, start=largest + 1)
+def last_id(table: DataFrame) -> int:
+    """The highest ``id``, 0 in an empty table."""
+    return table.agg(F.max("id")).first()[0] or 0
+
+
+def assign_ids(batch: DataFrame, after: int, order_by: Sequence[str]) -> DataFrame:
+    """Give ``batch`` the consecutive ids that follow ``after``, in the order ``order_by``."""
+    return number_rows(batch, order_by, "id", start=after + 1)
 
 
 def assign_uuids(df: DataFrame, name: str | None = None, namespace: uuid.UUID = uuid.NAMESPACE_DNS) -> DataFrame:
@@ -24,14 +29,22 @@ def assign_uuids(df: DataFrame, name: str | None = None, namespace: uuid.UUID =
     return df.withColumn("uuid", F.coalesce(uuid5(F.col(name), namespace), F.uuid()) if name else F.uuid())
 
 
+def not_yet_in(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Those of ``rows``, whose keys are distinct, with a ``key`` that is not in ``table``."""
+    taken = table.select(key)
+    if not fits_broadcast(taken) and fits_broadcast(rows.select(key)):
+        # An anti-join alone would shuffle the whole table for the sake of a few rows.
+        taken = taken.join(rows.select(key), key, "left_semi")
+    return rows.join(taken.distinct(), key, "left_anti").select(*rows.columns)
+
+
 def absent_rows(target: DataFrame, batch: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` that a unique ``key`` lets in.
 
     A stored row wins, then the first offer by ``order_by``. A null key never conflicts.
     """
     first_offers = top_k_per_group(batch.filter(F.col(key).isNotNull()), [key], order_by, 1, name="__offer")
-    new = first_offers.join(target.select(key).distinct(), key, "left_anti").select(*batch.columns)
-    return new.unionByName(batch.filter(F.col(key).isNull()))
+    return not_yet_in(target, first_offers.drop("__offer"), key).unionByName(batch.filter(F.col(key).isNull()))
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ def price_changes(products: DataFrame, updates: DataFrame) -> DataFrame:
         F.lit(0).cast(BIGINT).alias("update_id"),
         "price",
     )
-    logged = updates.filter(F.array_contains("set_columns", "price")).select(*opening.columns)
+    logged = updates.filter(F.array_contains("set_columns", "price")).select(*opening.columns).distinct()
     return opening.unionByName(lookup(logged, opening.select("product_id"), "product_id", "left_semi"))
 
 
@@ -28,7 +28,7 @@ def product_price_history(products: DataFrame, updates: DataFrame) -> DataFrame:
 def sales_against_list_price(sales: DataFrame, products: DataFrame, updates: DataFrame) -> DataFrame:
     """Every dated sale of a known product, with the list price of its moment and the discount given."""
     events = sales.select("id", "product_id", "sold_at", "unit_price", "quantity").dropna(subset="sold_at")
-    changes = price_changes(products, updates).distinct().toDF("product_id", "sold_at", "id", "list_price")
+    changes = price_changes(products, updates).toDF("product_id", "sold_at", "id", "list_price")
     return as_of_join(events, changes, "product_id", "sold_at", "id").select(
         F.col("id").alias("sale_id"),
         "product_id",

@@ -93,26 +93,32 @@ def publish_reports(
     replaces an earlier one only when every report has been written and read back.
     """
     sales, products = read_table(spark, data_dir, SALES), read_table(spark, data_dir, PRODUCTS)
-    builders = {
-        "product_list": partial(reports.product_list, products),
-        "category_product_stats": partial(reports.category_product_stats, products),
-        "category_sales_summary": partial(reports.category_sales_report, sales, products),
-        "top_products": partial(reports.top_products, products, sales),
-        "dashboard": partial(reports.dashboard, sales, products, report_date),
-    }
     output = OutputFolder(spark, output_dir)
     with output.transaction() as bundle:
-
-        def write(name: str) -> DataFrame:
-            bundle.replace(name, builders[name](), "json")
-            return bundle.read(name).agg(
-                F.lit(name).alias("report"),
-                F.count("*").alias("n_rows"),
-                sum_or_zero(CONTROL_COLUMNS[name]).cast("decimal(30,2)").alias("control_total"),
-                moment(run_time).alias("generated_at"),
-            )
-
-        controls = in_parallel(spark, *(partial(write, name) for name in builders))
-        bundle.replace("manifest", reduce(DataFrame.unionByName, controls), "json")
+        export = partial(bundle.replace, format="json")
+        export("top_products", reports.top_products(products, sales))
+        in_parallel(
+            spark,
+            lambda: export("product_list", reports.product_list(products)),
+            lambda: export("category_product_stats", reports.category_product_stats(products)),
+            lambda: export("category_sales_summary", reports.category_sales_report(sales, products)),
+            lambda: export("dashboard", _dashboard_from(sales, bundle.read("top_products"), report_date)),
+        )
+        controls = [_control_total(name, bundle.read(name), run_time) for name in CONTROL_COLUMNS]
+        export("manifest", reduce(DataFrame.unionByName, controls))
         bundle.notes.update(generated_at=run_time.isoformat(), report_date=report_date.isoformat())
     return output.read("manifest")
+
+
+def _dashboard_from(sales: DataFrame, ranking: DataFrame, report_date: date) -> DataFrame:
+    best_sellers = ranking.filter(F.col("position") <= reports.DASHBOARD_PRODUCTS)
+    return reports.dashboard_sections(reports.monthly_sales(sales, report_date), best_sellers)
+
+
+def _control_total(name: str, report: DataFrame, run_time: datetime) -> DataFrame:
+    return report.agg(
+        F.lit(name).alias("report"),
+        F.count("*").alias("n_rows"),
+        sum_or_zero(CONTROL_COLUMNS[name]).cast("decimal(30,2)").alias("control_total"),
+        moment(run_time).alias("generated_at"),
+    )

@@ -1,14 +1,13 @@
 """Applying the feeds to the copies of the stored tables in an output folder."""
 
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.constraints import check_foreign_key
 from shoplake.operators.feeds import Validated, validate_batches, validate_sales
-from shoplake.operators.joins import lookup
-from shoplake.operators.merging import absent_rows, assign_ids, net_changes, update_rows
+from shoplake.operators.merging import absent_rows, assign_ids, last_id, net_changes, not_yet_in, update_rows
 from shoplake.runtime import in_parallel
 from shoplake.schemas import BIGINT, INT, PRODUCTS, SALES, STORED_TABLES, UPDATABLE_COLUMNS, TableSpec
 from shoplake.sources.output import OutputFolder
@@ -42,21 +41,24 @@ class Loader:
 
     def insert(self, spec: TableSpec, statements: DataFrame, note: str | None = None) -> Tally:
         """Validate the new ``statements`` and append their rows. The tally is committed as ``note``."""
-        seen_before = rejected_table(spec.name) in self.output
-        statements = self._unseen(spec, statements) if seen_before else statements
-        prepare = partial(self._prepare, spec, statements, self._table(self.output, spec))
-        validated, _ = in_parallel(self._spark, prepare, partial(self._copy, spec))
+        rejects, counter = rejected_table(spec.name), f"last_id/{spec.name}"
+        stored, order = self._table(self.output, spec), list(origin_columns(spec))
+        validated, highest, _ = in_parallel(
+            self._spark,
+            lambda: self._validate(spec, statements),
+            lambda: self.output.notes.get(counter) or last_id(stored),
+            lambda: self._copy(spec),
+        )
+        rows = absent_rows(stored, validated.accepted, spec.unique, order) if spec.unique else validated.accepted
 
-        n_stored, n_rejected = self.output.count(spec.name), self.output.count(rejected_table(spec.name))
         with self.output.transaction() as load:
-            load.append(spec.name, validated.accepted)
-            load.append(rejected_table(spec.name), validated.rejected)
-            tally = Tally(
-                validated.n_statements,
-                load.entry(rejected_table(spec.name)).n_rows - n_rejected,
-                load.entry(spec.name).n_rows - n_stored,
-            )
+            load.append(rejects, validated.rejected)
+            load.append(spec.name, assign_ids(rows, highest, order) if spec.serial else rows)
+            gains = (load.entry(table).n_rows - self.output.count(table) for table in (rejects, spec.name))
+            tally = Tally(validated.n_statements, *gains)
             load.notes[note or f"last_insert/{spec.name}"] = asdict(tally)
+            if spec.serial:
+                load.notes[counter] = highest + tally.n_written
         return tally
 
     def update_products(self, log: DataFrame, note: str | None = None) -> Tally:
@@ -64,11 +66,12 @@ class Loader:
         products = self._table(self.output, PRODUCTS)
         changes = net_changes(log.withColumnRenamed("product_id", "id"), "id", UPDATABLE_COLUMNS)
         known = products.select(F.col("id").alias("product_id"))
-        unmatched = lookup(log, known, "product_id", "left_anti", ["update_id"]).dropDuplicates(["update_id"])
-        reason = F.when(F.col("product_id").isNull(), "no product").otherwise("unknown product")
+        no_product = F.col("product_id").isNull()
+        unmatched = check_foreign_key(log, products, "product_id").union(log.filter(no_product))
+        reason = F.when(no_product, "no product").otherwise("unknown product")
         with self.output.transaction() as load:
             load.replace(PRODUCTS.name, update_rows(products, changes))
-            load.replace("unmatched_updates", unmatched.select(*log.columns, reason.alias("reason")))
+            load.replace("unmatched_updates", unmatched.dropDuplicates(["update_id"]).withColumn("reason", reason))
             n_statements, n_stamped = in_parallel(
                 self._spark,
                 log.select("update_id").distinct().count,
@@ -103,20 +106,14 @@ class Loader:
         low, high = statements.agg(F.min(key), F.max(key)).first()
         loaded, rejected = (self.output.read(name).select(key) for name in (spec.name, rejected_table(spec.name)))
         seen = loaded.union(rejected).filter(F.col(key).between(low, high))
-        return statements.dropDuplicates([key]).join(seen, key, "left_anti")
+        return not_yet_in(seen, statements.dropDuplicates([key]), key)
 
-    def _prepare(self, spec: TableSpec, statements: DataFrame, stored: DataFrame) -> Validated:
-        """Validate, then narrow the accepted rows to those that are added, with their ids."""
+    def _validate(self, spec: TableSpec, statements: DataFrame) -> Validated:
+        if rejected_table(spec.name) in self.output:
+            statements = self._unseen(spec, statements)
         if spec is SALES:
-            validated = validate_sales(statements, self._parent)
-        else:
-            validated = validate_batches(statements, spec, self._parent)
-        rows, order = validated.accepted, list(origin_columns(spec))
-        if spec.unique:
-            rows = absent_rows(stored, rows, spec.unique, order)
-        if spec.serial:
-            rows = assign_ids(rows, stored, order)
-        return validated._replace(accepted=rows)
+            return validate_sales(statements, self._parent)
+        return validate_batches(statements, spec, self._parent)
 
 
 def origin_columns(spec: TableSpec) -> dict:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplake.clock import REPORT_DATE
 from shoplake.operators import reports
+from shoplake.operators.merging import not_yet_in
 from shoplake.operators.ranking import top_k
 from shoplake.runtime import checkpoint
 from shoplake.schemas import PRODUCTS, SALES
@@ -62,10 +63,11 @@ def stream_category_sales_summary(
         )
         new_buyers = per_buyer.select("buyer").filter(F.col("buyer.customer_email").isNotNull())
         if "category_buyers" in output:
-            new_buyers = checkpoint(new_buyers.join(output.read("category_buyers"), "buyer", "left_anti"))
+            new_buyers = checkpoint(not_yet_in(output.read("category_buyers"), new_buyers, "buyer"))
         update.append("category_buyers", new_buyers)
 
-        figures = per_buyer.unionByName(new_buyers.withColumn("n_customers", F.lit(1).cast("bigint")), True)
+        firsts = new_buyers.withColumn("n_customers", F.lit(1).cast("bigint"))
+        figures = per_buyer.withColumn("n_customers", F.lit(0)).unionByName(firsts, allowMissingColumns=True)
         sums = [F.sum(name).cast(dtype).alias(name) for name, dtype in figures.drop("buyer").dtypes]
         update.accumulate("category_totals", figures.groupBy("buyer.category").agg(*sums), ["category"])
 

@@ -95,12 +95,13 @@ def tables(seed=0):
             (id, *map(pick, (NAMES, CATEGORIES, AMOUNTS, STOCKS, [None, "", "a\\b\r\n\u2028", "larga " * 6000])))
             + (pick(TIMES), pick(TIMES))
             for id in product_ids
-        ],
+        ]
+        + [(500, "Sin datos", "Sin datos")],
         "shop_customers": [
             (id, *map(pick, (NAMES, EMAILS, [None, "1 ", "9" * 21], [None, "O'Hara\n1"], TIMES, [None, True, False])))
             for id in range(5, 45)
         ],
-        "shop_sales": sales + [(1000 + id, *pick(sales[:5])[1:]) for id in range(20)],
+        "shop_sales": sales + [(1000 + id, *pick(sales[:5])[1:]) for id in range(20)] + [(2000, 500, 1)],
         "street_nodes": nodes,
         "street_edges": edges,
         "insert_batches": _redelivered([(id, moment(), *batch) for id, batch in enumerate(_batches())], dice),

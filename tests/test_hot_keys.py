@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import baskets
 from shoplake.operators.joins import lookup, pair_up
+from shoplake.operators.merging import not_yet_in
 from shoplake.operators.ranking import number_rows, top_k_per_group
 from shoplake.plans.analytics import customers
 from shoplake.plans.duckdb_sql import duckdb_sql
+from shoplake.plans.loading import database
 from shoplake.plans.pricing import history
 from shoplake.plans.quality import audits, constraints
 from shoplake.plans.reporting import reports, views
@@ -76,6 +78,13 @@ def test_pair_up_spreads_a_hot_group(spark):
     assert largest_share(pairs) < 0.5
 
 
+def test_a_few_keys_are_checked_without_shuffling_the_table(spark, settings, skewed):
+    settings("spark.sql.autoBroadcastJoinThreshold", "1000")
+    new = not_yet_in(skewed, spark.range(4998, 5002).toDF("key"), "key")
+    assert_same_rows(new, [(5000,), (5001,)])
+    assert "LeftSemi, BuildRight" in executed_plan(new)
+
+
 def test_rows_are_numbered_across_many_tasks(skewed):
     numbered = number_rows(skewed, [F.desc_nulls_first("key"), "id"], start=5)
     rows = sorted(numbered.collect(), key=lambda row: (row.key is not None, -(row.key or 0), row.id))
@@ -97,6 +106,7 @@ def test_top_k_is_cut_before_the_shuffle(skewed):
         (audits.sale_total_outliers, "sale_total_outliers"),
         (audits.reconcile_revenue, "revenue_reconciliation"),
         (constraints.check_foreign_key, "orphan_rows"),
+        (database.init_database, "published_counts"),
         (customers.customer_purchase_summary, "customer_purchase_summary"),
         (customers.customer_cohorts, "customer_cohorts"),
     ],

@@ -119,7 +119,7 @@ def test_export_is_ordered_json_with_every_key(spark, make_shop, tmp_path):
 
 def test_a_failing_report_leaves_the_earlier_bundle(spark, corner_shop, odd, tmp_path):
     earlier = reports.publish_reports(spark, corner_shop, tmp_path).collect()
-    with mock.patch("shoplake.operators.reports.dashboard", side_effect=OSError), pytest.raises(OSError):
+    with mock.patch("shoplake.operators.reports.dashboard_sections", side_effect=OSError), pytest.raises(OSError):
         reports.publish_reports(spark, odd.path, tmp_path)
 
     bundle = OutputFolder(spark, tmp_path)
