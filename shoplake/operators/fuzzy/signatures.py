@@ -77,7 +77,7 @@ def minhash_signatures(sets: DataFrame, threshold: float, n_sets: int, miss_rate
 
     Bands lengthen with the table, so that chance matches grow more slowly than its pairs.
     """
-    band_length = min(7, max(3, round(math.log10(max(n_sets, 1))) - 1))
+    band_length = min(7, max(3, int(math.log10(max(n_sets, 1))) - 1))
     n_bands = math.ceil(math.log(miss_rate) / math.log1p(-min(threshold**band_length, 1 - SLACK)))
     multipliers = np.random.default_rng(0).integers(1 << 64, size=(n_bands, band_length), dtype=np.uint64) | 1
 

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.constants import constant
-from shoplake.runtime import fits_broadcast, parallelism
+from shoplake.runtime import estimated_bytes, fits_broadcast, parallelism
 
 SAMPLE_FRACTION = 0.01
 # A key outside the commonest thousand holds under 0.1% of the rows, and is left to adaptive execution.
 MAX_HOT_KEYS = 1000
 MIN_ROWS_PER_SALT = 500
+# A task hashes its part of a table of up to this size, which saves sorting the rows that look it up.
+MAX_HASHED_BYTES = 10 << 20
 
 SALT = "__salt"
 
@@ -40,9 +42,11 @@ def lookup(
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, keys, how)
     salts = _salts_per_key(rows, keys, cost_exponent=1)
-    if salts is None:
-        return rows.join(table, keys, how)
-    return _salted(rows, salts, spread_by).join(_copied(table, salts), [*keys, SALT], how).drop(SALT)
+    if salts is not None:
+        rows, table, keys = _salted(rows, salts, spread_by), _copied(table, salts), [*keys, SALT]
+    if estimated_bytes(table) <= MAX_HASHED_BYTES * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        table = table.hint("shuffle_hash")
+    return rows.join(table, keys, how).drop(SALT)
 
 
 def pair_up(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

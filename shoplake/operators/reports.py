@@ -58,7 +58,7 @@ def with_sold(products: DataFrame, sold: DataFrame) -> DataFrame:
 
 
 def category_sales_summary(detail: DataFrame) -> DataFrame:
-    """Sales, units, revenue, average ticket and distinct buyers per category of ``sales_detail``."""
+    """Sales, units, revenue, average ticket and distinct buyers per category, from sales beside their product's."""
     return detail.groupBy("category").agg(
         F.count("*").alias("n_sales"),
         F.sum("quantity").alias("units_sold"),
@@ -87,7 +87,7 @@ def newest_first(time: str, key: str) -> Order:
 
 def category_sales_report(sales: DataFrame, products: DataFrame) -> DataFrame:
     """``category_sales_summary`` with each category's position by revenue."""
-    return _rank_categories(category_sales_summary(sales_detail(sales, products)), "revenue")
+    return _rank_categories(category_sales_summary(with_product(sales, products, "category")), "revenue")
 
 
 def category_product_stats(products: DataFrame) -> DataFrame:

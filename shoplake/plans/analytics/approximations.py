@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import sketches
-from shoplake.operators.reports import sales_detail
+from shoplake.operators.reports import with_product
 from shoplake.schemas import PRODUCTS, SALES
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.tables import read_table
@@ -12,14 +12,14 @@ from shoplake.sources.tables import read_table
 
 def approx_category_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of the buyers per category and month, and estimate each month and ``all`` from those."""
-    detail = sales_detail(read_table(spark, data_dir, SALES), read_table(spark, data_dir, PRODUCTS))
+    detail = with_product(read_table(spark, data_dir, SALES), read_table(spark, data_dir, PRODUCTS), "category")
     months = OutputFolder(spark, output_dir).publish("buyer_sketches", sketches.buyer_sketches(detail))
     return sketches.estimate_buyers(months.unionByName(sketches.merge_periods(months, F.lit("all"))))
 
 
 def approx_sale_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 99th percentile of the sale totals per category."""
-    detail = sales_detail(read_table(spark, data_dir, SALES), read_table(spark, data_dir, PRODUCTS))
+    detail = with_product(read_table(spark, data_dir, SALES), read_table(spark, data_dir, PRODUCTS), "category")
     return sketches.approx_sale_quartiles(detail)
 
 

@@ -52,7 +52,7 @@ def stream_category_sales_summary(
 
     def merge(update: Transaction, sales: DataFrame) -> None:
         per_buyer = checkpoint(
-            reports.sales_detail(sales, products)
+            reports.with_product(sales, products, "category")
             .groupBy(F.struct("category", "customer_email").alias("buyer"))
             .agg(
                 F.count("*").alias("n_sales"),
