@@ -8,7 +8,7 @@ from shoplake.runtime import checkpoint, counted
 
 PURCHASE = ["customer_email", "sold_at"]
 
-# Only purchases of up to this many rows are ever expanded into their pairs.
+# Purchases of up to this many rows are expanded into their pairs.
 MAX_EXPANDED = 200
 
 
@@ -20,7 +20,7 @@ def products_bought_together(sales: DataFrame, max_expanded: int = MAX_EXPANDED)
     """
     bought = sales.dropna(subset=["product_id", "sold_at"])
     bought = bought.filter((F.col("quantity") > 0) & (F.col("customer_email") != ""))
-    large, n_large = counted(bought.groupBy(*PURCHASE).count().filter(F.col("count") > max_expanded))
+    large, n_large = _large_purchases(bought, max_expanded)
     small = lookup(bought, large, PURCHASE, "left_anti") if n_large else bought
     basket = F.sort_array(F.collect_set("product_id")).alias("products")
     baskets, n_small = counted(small.repartition(*PURCHASE).groupBy(*PURCHASE).agg(basket).select("products"))
@@ -38,6 +38,19 @@ def products_bought_together(sales: DataFrame, max_expanded: int = MAX_EXPANDED)
     return pairs.select("product_a", "product_b", "n_both", "n_a", "n_b", lift.alias("lift"))
 
 
+def _large_purchases(bought: DataFrame, bound: int) -> tuple[DataFrame, int]:
+    """The purchases that are cheaper to intersect with each other than to expand, and their number.
+
+    The bound on their size rises until it also bounds their number. Either way, a row then meets
+    no more than ``bound`` others.
+    """
+    large, n_large = counted(bought.groupBy(*PURCHASE).count().filter(F.col("count") > bound))
+    while n_large > bound:
+        bound *= 2
+        large, n_large = counted(large.filter(F.col("count") > bound))
+    return large, n_large
+
+
 def _count_pairs(baskets: DataFrame) -> DataFrame:
     """In how many of the sorted arrays of ``products``, all of bounded size, each pair occurs."""
     later = F.slice("products", F.col("place") + 2, F.size("products"))

@@ -126,6 +126,15 @@ def test_large_purchases_count_without_being_expanded(spark, odd, max_expanded):
     assert_same_rows(pairs, odd.sql(duckdb_sql("products_bought_together")).fetchall())
 
 
+def test_pairs_that_only_large_purchases_share_are_found(spark, make_shop):
+    dice, noon = random.Random(2), datetime(2025, 1, 1, 12)
+    items = [(f"e{buyer}", dice.randrange(90)) for buyer, size in enumerate([40] * 4 + [3] * 60) for _ in range(size)]
+    sales = [(id, product, 1, None, None, noon, None, email) for id, (email, product) in enumerate(items)]
+    shop = make_shop(shop_sales=sales)
+    pairs = baskets.products_bought_together(read_table(spark, shop.path, SALES), max_expanded=5)
+    assert_same_rows(pairs, shop.sql(duckdb_sql("products_bought_together")).fetchall())
+
+
 def test_a_giant_purchase_costs_no_more_than_its_rows(spark):
     giant = spark.range(200_000).selectExpr("id AS product_id", "'wholesaler' AS customer_email")
     sales = giant.union(spark.range(3).selectExpr("id", "'ana'")).selectExpr("*", "1 AS quantity", "0 AS sold_at")
