@@ -18,7 +18,7 @@ from shoplake.operators.constraints import (
     is_acceptable,
 )
 from shoplake.operators.strict_json import parse_objects
-from shoplake.runtime import counted, measured
+from shoplake.runtime import counted, measured, spread
 from shoplake.schemas import LOAD_TIME, SALES, TableSpec
 
 
@@ -41,7 +41,7 @@ def batch_objects(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     A batch without objects keeps one row with a null position; ``readable`` tells an empty array
     from a payload that is no strict JSON array of objects.
     """
-    exploded = parse_objects(batches, "payload", keys, into="objects").select(
+    exploded = parse_objects(spread(batches, "batch_id"), "payload", keys, into="objects").select(
         "batch_id", "received_at", F.col("objects").isNotNull().alias("readable"), F.posexplode_outer("objects")
     )
     values = [F.col("col")[key].alias(key) for key in keys]
