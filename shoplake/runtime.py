@@ -4,15 +4,19 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.constants import constant
+from shoplake.sources import files
 
 # An input below this size per core is read by too few tasks to keep every core busy.
 BYTES_PER_CORE = 64 << 20
@@ -20,6 +24,10 @@ BYTES_PER_CORE = 64 << 20
 MIN_ROWS_PER_SHARE = 15_000
 MAX_PINNED_BYTES = 1 << 20
 
+# The folder of each checkpoint made here, and the checkpoints of the innermost ``scratch_scope``.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own process."""
@@ -50,24 +58,70 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def pin(df: DataFrame) -> DataFrame:
     """Spark's own reliable checkpoint, which keeps the partitions of ``df`` and their order."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    pinned = df.checkpoint()
+    return _tracked(pinned, pinned._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+
+
+def scratch_table(df: DataFrame, compression: str | None = None) -> DataFrame:
+    """``df`` as a new Parquet table in the shared folder, which is removed when the process ends, if not before."""
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "checkpoint")
+    df.write.parquet(folder, compression=compression)
+    fs, just_written = files.locate(spark, folder)
+    if _scope.get() is None:
+        fs.deleteOnExit(just_written)
+    return _tracked(spark.read.schema(df.schema).parquet(folder), folder)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into the shared folder, and cut its lineage.
 
-    A result that may be large becomes a Parquet table, which is removed when the process ends.
-    That is compact, and shows the optimizer its true size, whereas ``pin`` hands on an estimate
-    that multiplies with every join.
+    A result that may be large becomes a Parquet table. That is compact, and shows the optimizer its
+    true size, whereas ``pin`` hands on an estimate that multiplies with every join.
     """
-    if estimated_bytes(df) <= MAX_PINNED_BYTES:
-        return pin(df)
-    spark = df.sparkSession
-    folder = scratch_folder(spark, "checkpoint")
-    df.write.parquet(folder)
-    just_written = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    just_written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(just_written)
-    return spark.read.schema(df.schema).parquet(folder)
+    return pin(df) if estimated_bytes(df) <= MAX_PINNED_BYTES else scratch_table(df)
+
+
+def release(*checkpoints: DataFrame) -> None:
+    """Remove the files of checkpoints that nothing will read again. Any other DataFrame is left alone."""
+    for saved in checkpoints:
+        if folder := _folders.pop(saved, None):
+            fs, made_here = files.locate(saved.sparkSession, folder)
+            fs.cancelDeleteOnExit(made_here)
+            fs.delete(made_here, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release every checkpoint made inside the block when it ends."""
+    made: list[DataFrame] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        release(*made)
+
+
+def _tracked(saved: DataFrame, folder: str) -> DataFrame:
+    _folders[saved] = folder
+    if (made := _scope.get()) is not None:
+        made.append(saved)
+    return saved
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a session setting at ``value`` for the length of the block."""
+    earlier = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
 
 
 def measured(
@@ -121,5 +175,5 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -5,32 +5,33 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, so that every process reads it the same way."""
-    fs, location = _locate(spark, path)
+    fs, location = locate(spark, path)
     return fs.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, location = _locate(spark, path)
+    fs, location = locate(spark, path)
     return fs.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    fs, location = _locate(spark, folder)
+    fs, location = locate(spark, folder)
     if not fs.exists(location):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    fs, location = _locate(spark, path)
+    fs, location = locate(spark, path)
     stream = fs.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -40,7 +41,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file that appears whole or not at all. Fails if ``path`` is taken."""
-    fs, location = _locate(spark, path)
+    fs, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = fs.create(draft, False)
     try:
