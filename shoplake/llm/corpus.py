@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from shoplake.runtime import scratch_table, setting
@@ -68,15 +68,22 @@ def with_notes(docs: DataFrame, notes: DataFrame, result: Callable[[Column], Col
     return with_fields(noted, result(F.col(note))).drop(note)
 
 
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows and texts that ``step`` leaves of ``docs``, with every other column as it was, whatever its name."""
+    whole = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
+    columns = (F.col(name) if name == "text" else F.col("others")[name].alias(name) for name in docs.columns)
+    return step(whole).select(*columns)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder, and free the shuffle files that led to it, which no retry can need again."""
     with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         return scratch_table(df, compression="zstd")
 
 
-def text_function(kernel: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(kernel: Callable[..., pa.Array], returns: str | pa.DataType) -> Callable[..., Column]:
     """A column function from a kernel over Arrow arrays, the first of which holds texts."""
-    spark_type = DataType.fromDDL(returns)
+    spark_type = DataType.fromDDL(returns) if isinstance(returns, str) else from_arrow_type(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def over_texts(*columns: pa.Array) -> pa.Array:

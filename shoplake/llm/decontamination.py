@@ -9,7 +9,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.corpus import KEY, keyed, saved, unused_name, with_notes
+from shoplake.llm.corpus import KEY, keeping_columns, keyed, saved, with_notes
 from shoplake.operators.joins import lookup
 from shoplake.runtime import release
 
@@ -61,18 +61,16 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, n: int = 10, remove: st
     """
     if remove not in ("documents", "spans"):
         raise ValueError('remove is "documents" or "spans"')
-    row = unused_name(docs, "row")
-    marked = mark_contamination(docs.select("doc_id", "text", F.struct("*").alias(row)), benchmark, n)
     if remove == "documents":
-        return marked.filter(~F.col("contaminated")).select(f"{row}.*")
+        return keeping_columns(docs, lambda texts: mark_contamination(texts, benchmark, n).filter("not contaminated"))
 
     chunks = F.regexp_extract_all(_text(), F.lit(f"{WORD}[{SEPARATORS}]*"), 0)
     kept = F.array_except(F.sequence(F.lit(0), F.col("n_words").cast("int") - 1), "hit_words")
     # As the variable of a lambda, the chunks are split once and not for every word.
     remains = F.transform(F.array(chunks), lambda split: F.transform(kept, lambda position: split[position]))[0]
     cut = F.concat(F.regexp_extract(_text(), f"^[{SEPARATORS}]*", 0), F.array_join(remains, ""))
-    cleaned = F.col(row).withField("text", F.when(F.col("contaminated"), cut).otherwise(F.col("text")))
-    return marked.select(cleaned.alias(row)).select(f"{row}.*")
+    cleaned = F.when(F.col("contaminated"), cut).otherwise(F.col("text"))
+    return keeping_columns(docs, lambda texts: mark_contamination(texts, benchmark, n).withColumn("text", cleaned))
 
 
 def _text() -> Column:
