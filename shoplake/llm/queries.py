@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.corpus import KEY, saved
 from shoplake.llm.decontamination import mark_contamination
+from shoplake.llm.lines import remove_repeated_lines
+from shoplake.llm.packing import pack_documents
 from shoplake.llm.quality import assess_quality
 from shoplake.llm.simhash import mark_near_duplicates
 from shoplake.llm.substrings import remove_repeated_passages
 from shoplake.llm.suffixes import remove_repeated_bytes
+from shoplake.llm.tokens import Tokenizer
+from shoplake.llm.warc.reader import read_warc, resolve_revisits
+from shoplake.llm.warc.writer import PAGE_ID_FIELD, write_warc
+from shoplake.runtime import scratch_folder
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +60,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     assessed = assess_quality(read_corpus_table(spark, data_dir, "documents"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return assessed.select("doc_id", *measures, "base_failed", "kept", F.array_join("reasons", ",").alias("reasons"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text less the blocks of lines that an earlier one has, and where each block came from."""
+    cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", "blocks")
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Where each piece of each document goes in sequences of 2,048 tokens that repeat no source and no near copy."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    grouped = mark_near_duplicates(docs.withColumn("n_tokens", Tokenizer(vocabulary).count()))
+    return pack_documents(grouped, F.col("n_tokens"), F.col("source"), F.col("component_id")).drop(*KEY)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive all pages and read them back: per page, its whole payload's size and digest, and what it revisits."""
+    archive_dir = archive_dir or scratch_folder(spark, "archive")
+    write_warc(read_corpus_table(spark, data_dir, "pages"), archive_dir)
+    described = {
+        "page_id": F.col("fields")[PAGE_ID_FIELD.lower()].cast("long"),
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha1("payload"),
+    }
+    records = read_warc(spark, archive_dir).withColumns(described)
+    records = resolve_revisits(saved(records.select(*described, "record_type", "record_id", "refers_to")), *described)
+    full = (F.coalesce(F.col("original")[name], name).alias(name) for name in ("payload_bytes", "payload_digest"))
+    return records.select("page_id", *full, "record_type", F.col("original.page_id").alias("refers_to"))

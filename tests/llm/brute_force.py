@@ -98,7 +98,7 @@ def simhash_groups(docs, max_distance=2):
     for start in set(prints):
         queue = [start] if start not in group else []
         for value in queue:
-            near = [other for other in set(prints) if other not in group and (other ^ value).bit_count() <= max_distance]
+            near = [other for other in set(prints) - group.keys() if (other ^ value).bit_count() <= max_distance]
             group.update(dict.fromkeys(near, start))
             queue += near
     ids = defaultdict(list)

@@ -20,7 +20,8 @@ def marks(spark, docs, items, **options):
 def test_marks_equal_brute_force(spark, no_broadcast, max_broadcast_hashes):
     docs = patchwork(1, 120, 40) + awkward()
     items = [*docs[:12], (9, "WORD!"), (10, "word"), (None, "École"), (11, None), (12, "?!"), (9, "one-line")]
-    assert marks(spark, docs, items, max_broadcast_hashes=max_broadcast_hashes) == bag(brute_force.contamination(docs, items))
+    found = marks(spark, docs, items, max_broadcast_hashes=max_broadcast_hashes)
+    assert found == bag(brute_force.contamination(docs, items))
 
 
 def test_a_very_long_text_is_scanned_to_its_end(spark):
@@ -34,7 +35,8 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 
 def test_documents_or_spans_are_removed(spark):
-    docs = frame(spark, [(1, "» Say: Red, green; BLUE!\nThen stop."), (2, "red green"), (3, None), (4, "- red green blue")])
+    texts = ["» Say: Red, green; BLUE!\nThen stop.", "red green", None, "- red green blue"]
+    docs = frame(spark, list(enumerate(texts, 1)))
     items = frame(spark, [(1, "red green blue")], ITEMS)
     assert dict(decontaminate(docs, items).collect()) == {2: "red green", 3: None}
     cut = decontaminate(docs, items, remove="spans")

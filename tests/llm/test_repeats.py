@@ -8,7 +8,7 @@ from shoplake.llm.multikey import multikey_order
 from shoplake.llm.substrings import remove_repeated_passages
 from shoplake.llm.suffixes import remove_repeated_bytes
 from tests.llm import brute_force
-from tests.llm.brute_force import runs, sha256, without
+from tests.llm.brute_force import runs, sha256, without, words
 from tests.llm.corpora import awkward, bag, frame, patchwork, prose, sample_rows
 
 
@@ -16,7 +16,7 @@ def assert_passages_removed(spark, docs, n):
     found = remove_repeated_passages(frame(spark, docs), n).collect()
     expected = list(brute_force.repeated_passages(docs, n))
     assert any(gone for _, _, gone in expected)
-    assert bag((r.doc_id, r.n_words, r.n_removed, [*map(tuple, r.spans)], brute_force.words(r.text)) for r in found) == bag(
+    assert bag((r.doc_id, r.n_words, r.n_removed, [*map(tuple, r.spans)], words(r.text)) for r in found) == bag(
         (doc_id, len(own), len(gone), runs(gone), without(own, gone)) for doc_id, own, gone in expected
     )
 
