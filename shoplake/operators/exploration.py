@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.amounts import exact_mean, sum_or_zero
+from shoplake.functions.amounts import sum_or_zero
 from shoplake.operators.quantiles import box_stats, outliers
 from shoplake.operators.ranking import top_k
 from shoplake.operators.reports import newest_first
@@ -99,34 +99,23 @@ def stock_price_points(products: DataFrame) -> DataFrame:
     return products.select("stock", "price").dropna().groupBy("stock", "price").agg(F.count("*").alias("n_products"))
 
 
-def sales_totals(detail: DataFrame) -> DataFrame:
-    """Count, units, revenue and average ticket of all of ``sales_detail``; one row even without sales."""
-    return detail.agg(*_sales_figures())
+def sales_totals(sums: DataFrame) -> DataFrame:
+    """Count, units, revenue and average ticket over all of ``reports.sums_by_category``; one row even without sales."""
+    figures = sums.drop("category").dtypes
+    return _with_ticket(sums.agg(*(sum_or_zero(name).cast(dtype).alias(name) for name, dtype in figures)))
 
 
-def category_sales_totals(detail: DataFrame) -> DataFrame:
+def category_sales_totals(sums: DataFrame) -> DataFrame:
     """The same figures per category."""
-    return detail.dropna(subset="category").groupBy("category").agg(*_sales_figures())
+    return _with_ticket(sums.dropna(subset="category"))
 
 
-def sales_figures(detail: DataFrame) -> DataFrame:
+def sales_figures(sums: DataFrame) -> DataFrame:
     """``sales_totals`` (level ``all``) and ``category_sales_totals`` (level ``category``) in one pass."""
-    sums = ("n_sales", "units_sold", "revenue", "n_totals")
-    groups = checkpoint(detail.groupBy("category").agg(*_sales_figures(), F.count("total").alias("n_totals")))
-    overall = groups.agg(*(sum_or_zero(name).cast(groups.schema[name].dataType).alias(name) for name in sums))
-    overall = overall.withColumn("avg_ticket", F.try_divide(F.col("revenue").cast("double"), "n_totals"))
-    return (
-        groups.dropna(subset="category")
-        .select(F.lit("category").alias("level"), "*")
-        .unionByName(overall.withColumn("level", F.lit("all")), allowMissingColumns=True)
-        .drop("n_totals")
-    )
+    sums = checkpoint(sums)
+    categories = category_sales_totals(sums).select(F.lit("category").alias("level"), "*")
+    return categories.unionByName(sales_totals(sums).withColumn("level", F.lit("all")), allowMissingColumns=True)
 
 
-def _sales_figures() -> list[Column]:
-    return [
-        F.count("*").alias("n_sales"),
-        sum_or_zero("quantity").alias("units_sold"),
-        sum_or_zero("total").alias("revenue"),
-        exact_mean("total").alias("avg_ticket"),
-    ]
+def _with_ticket(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("avg_ticket", F.try_divide(F.col("revenue").cast("double"), "n_totals")).drop("n_totals")

@@ -5,7 +5,7 @@ of them. Hot keys are found in a sample; the sample steers rows to tasks and nev
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ MAX_HASHED_BYTES = 10 << 20
 
 SALT = "__salt"
 
+# By the ``xxhash64`` of a key, over how many salts its rows are spread.
+HotKeys = Mapping[int, int]
+
 
 def lookup(
     rows: DataFrame,
@@ -29,20 +32,21 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one or a few rows per key.
 
     ``how`` is inner, left, left_semi or left_anti. If either side is within the broadcast
-    threshold this is a plain join. Otherwise the keys of ``rows`` are sampled at once, and a hot
-    key's rows are told apart by the columns ``spread_by``, by default all.
+    threshold this is a plain join. Otherwise the keys of ``rows`` are sampled at once, unless the
+    ``hot`` ones are given, and a hot key's rows are told apart by the columns ``spread_by``, by default all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table) or fits_broadcast(rows):
+    if fits_broadcast(table) or (hot is None and fits_broadcast(rows)):
         return rows.join(table, keys, how)
-    salts = _salts_per_key(rows, keys, cost_exponent=1)
-    if salts is not None:
+    if hot := hot_keys(rows, keys) if hot is None else hot:
+        salts = _salts_per_key(hot, keys)
         rows, table, keys = _salted(rows, salts, spread_by), _copied(table, salts), [*keys, SALT]
     if estimated_bytes(table) <= MAX_HASHED_BYTES * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         table = table.hint("shuffle_hash")
@@ -56,18 +60,17 @@ def pair_up(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataF
     always shared among all tasks, however small the tables are.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    salts = _salts_per_key(left, keys, cost_exponent=2)
-    if salts is not None:
+    if hot := hot_keys(left, keys, cost_exponent=2):
+        salts = _salts_per_key(hot, keys)
         left, right, keys = _salted(left, salts), _copied(right, salts), [*keys, SALT]
     n_tasks = parallelism(left.sparkSession)
     return left.repartition(n_tasks, *keys).join(right.repartition(n_tasks, *keys).hint("merge"), keys).drop(SALT)
 
 
-def _salts_per_key(rows: DataFrame, keys: list[str], cost_exponent: int) -> Column | None:
-    """Over how many salts each key is spread, in proportion to its cost; None if no key is hot."""
-    digest = F.xxhash64(*keys)
+def hot_keys(rows: DataFrame, keys: Sequence[str], cost_exponent: int = 1) -> HotKeys:
+    """The keys that need several salts, each in proportion to its cost. Runs a job over a sample."""
     commonest = (
-        rows.select(digest.alias("digest"))
+        rows.select(F.xxhash64(*keys).alias("digest"))
         .sample(SAMPLE_FRACTION, seed=0)
         .groupBy("digest")
         .agg((F.count("*") / SAMPLE_FRACTION).alias("n_rows"))
@@ -77,9 +80,11 @@ def _salts_per_key(rows: DataFrame, keys: list[str], cost_exponent: int) -> Colu
     )
     cost_per_salt = sum(n_rows**cost_exponent for _, n_rows in commonest) / (8 * parallelism(rows.sparkSession))
     salts = {key: math.ceil(min(n**cost_exponent / cost_per_salt, n / MIN_ROWS_PER_SALT)) for key, n in commonest}
-    hot = {key: count for key, count in salts.items() if count > 1}
-    if not hot:
-        return None
+    return {key: count for key, count in salts.items() if count > 1}
+
+
+def _salts_per_key(hot: HotKeys, keys: Sequence[str]) -> Column:
+    digest = F.xxhash64(*keys)
     counts = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<bigint>"))
     return F.when(digest.isin(*hot), counts[digest]).otherwise(1)
 

@@ -16,11 +16,12 @@ RUN = "__run"
 def number_rows(df: DataFrame, order: Order, name: str = "position", start: int = 1) -> DataFrame:
     """Sort ``df`` and number its rows from ``start`` without gaps. ``order`` should leave no ties.
 
-    Every partition of the sort is numbered on its own and then shifted by the rows before it, so
-    only one count per partition is collected. The checkpoint pins the numbers against retries.
+    Without an ``order``, rows are numbered as they come. Every partition is numbered on its own and
+    then shifted by the rows before it, so only one count per partition is collected. The checkpoint
+    pins the numbers against retries.
     """
     marks = {name: F.monotonically_increasing_id(), RUN: F.spark_partition_id()}
-    runs = pin(df.orderBy(*order).withColumns(marks))
+    runs = pin((df.orderBy(*order) if order else df).withColumns(marks))
     shifts = [start] * max(runs.rdd.getNumPartitions(), 1)
     if len(shifts) > 1:
         for run, first, n_rows in sorted(runs.groupBy(RUN).agg(F.min(name), F.count("*")).collect()):

@@ -6,25 +6,50 @@ and emails compare exactly, and a null category is a group of its own.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.amounts import exact_mean
+from shoplake.functions.amounts import exact_mean, sum_or_zero
 from shoplake.functions.dates import month_label, month_number, months_before
-from shoplake.operators.joins import lookup
+from shoplake.operators.joins import HotKeys, hot_keys, lookup
 from shoplake.operators.ranking import Order, number_rows, top_k
+from shoplake.runtime import fits_broadcast
 
 DASHBOARD_PRODUCTS = 5
 
 
-def with_product(sales: DataFrame, products: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def with_product(
+    sales: DataFrame, products: DataFrame, *columns: str, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Each sale beside the named ``columns`` of its product."""
-    return lookup(sales, products.select(F.col("id").alias("product_id"), *columns), "product_id", how, ["id"])
+    return lookup(sales, products.select(F.col("id").alias("product_id"), *columns), "product_id", how, ["id"], hot)
 
 
-def sales_detail(sales: DataFrame, products: DataFrame) -> DataFrame:
+def hot_products(sales: DataFrame, products: DataFrame) -> HotKeys:
+    """The best sellers whose sales a join has to spread; none while the products can be broadcast."""
+    return {} if fits_broadcast(products) else hot_keys(sales, ["product_id"])
+
+
+def sums_by_category(sales: DataFrame, products: DataFrame, **keys: Column) -> DataFrame:
+    """``n_sales, units_sold, revenue`` and ``n_totals`` of the sales with a product, per category and ``keys``.
+
+    Sales are summed per product first, so they are neither sampled nor shuffled one by one. Sums of nothing are 0.
+    """
+    figures = {
+        "n_sales": F.count("*"),
+        "units_sold": sum_or_zero("quantity"),
+        "revenue": sum_or_zero("total"),
+        "n_totals": F.count("total"),
+    }
+    groups = sales.groupBy(F.col("product_id").alias("id"), *(key.alias(name) for name, key in keys.items()))
+    sold = groups.agg(*(figure.alias(name) for name, figure in figures.items()))
+    sums = (F.sum(name).cast(sold.schema[name].dataType).alias(name) for name in figures)
+    return sold.join(products.select("id", "category"), "id").groupBy("category", *keys).agg(*sums)
+
+
+def sales_detail(sales: DataFrame, products: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Every sale that has a product, with the subtotal computed beside the stored total."""
-    return with_product(sales, products, "name", "category").select(
+    return with_product(sales, products, "name", "category", hot=hot).select(
         F.col("id").alias("sale_id"),
         "sold_at",
         "customer_name",
@@ -68,12 +93,12 @@ def category_sales_summary(detail: DataFrame) -> DataFrame:
     )
 
 
-def register_views(products: DataFrame, sales: DataFrame) -> None:
-    """Make the three views queryable by name in the session."""
-    detail = sales_detail(sales, products)
+def register_views(products: DataFrame, sales: DataFrame, hot: HotKeys | None = None) -> None:
+    """Make the three views queryable by name in the session. The two summaries come highest first."""
+    detail = sales_detail(sales, products, hot)
     detail.createOrReplaceTempView("sales_detail")
-    category_sales_summary(detail).createOrReplaceTempView("category_sales_summary")
-    product_sales(products, sales).createOrReplaceTempView("product_sales")
+    category_sales_summary(detail).orderBy(*_highest_first("revenue")).createOrReplaceTempView("category_sales_summary")
+    product_sales(products, sales).orderBy(*best_selling_first()).createOrReplaceTempView("product_sales")
 
 
 def best_selling_first() -> Order:
@@ -123,17 +148,18 @@ def top_products_brief(products: DataFrame, sales: DataFrame, n: int = DASHBOARD
     return top_products(products, sales, n).select("position", "name", "units_sold", "revenue")
 
 
-def recent_sales(sales: DataFrame, as_of: date, months: int = 12) -> DataFrame:
-    """Sales from midnight ``months`` before ``as_of`` onward, future-dated ones included.
-
-    Over the clustered layout, which has ``sale_month``, older months are not read at all.
-    """
-    bound = months_before(as_of, months)
+def sales_since(sales: DataFrame, bound: Column) -> DataFrame:
+    """Sales from the time ``bound`` on. With the clustered layout's ``sale_month``, older folders are not opened."""
     if "sale_month" in sales.columns:
-        sales = sales.filter(F.col("sale_month") >= F.trunc(bound.cast("date"), "month"))
+        sales = sales.filter(F.col("sale_month") >= F.trunc(bound.cast("date"), "month")).drop("sale_month")
     return sales.filter(F.col("sold_at") >= bound)
 
 
+def recent_sales(sales: DataFrame, as_of: date, months: int = 12) -> DataFrame:
+    """Sales from midnight ``months`` before ``as_of`` onward, future-dated ones included."""
+    return sales_since(sales, months_before(as_of, months))
+
+
 def monthly_sales(sales: DataFrame, as_of: date, months: int = 12) -> DataFrame:
     """Number and revenue of the ``recent_sales`` per month that has any, with or without a product."""
     return (
@@ -160,7 +186,11 @@ def dashboard_sections(months: DataFrame, best_sellers: DataFrame) -> DataFrame:
     )
 
 
+def _highest_first(measure: str) -> Order:
+    return [F.desc_nulls_first(measure), F.asc_nulls_last("category")]
+
+
 def _rank_categories(report: DataFrame, measure: str) -> DataFrame:
     # Categories are free text, so there may be too many for a window in one task.
-    ranked = number_rows(report, [F.desc_nulls_first(measure), F.asc_nulls_last("category")])
+    ranked = number_rows(report, _highest_first(measure))
     return ranked.withColumn("position", F.col("position").cast("int"))

@@ -9,18 +9,22 @@ from shoplake.functions.amounts import sum_or_zero
 from shoplake.functions.dates import moment, month_label, month_number
 from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import top_k_per_group
-from shoplake.operators.reports import best_selling_first, product_sales, with_product
+from shoplake.operators.reports import best_selling_first, product_sales, sales_since, sums_by_category
 from shoplake.runtime import checkpoint
 
 
 def monthly_product_sales(sales: DataFrame) -> DataFrame:
     """Sales, units and revenue per product and month, null being a value of its own in both."""
-    return _per_month(sales, "product_id").withColumn("month", month_label(F.col("month")))
+    months = sales.groupBy("product_id", month_number("sold_at").alias("month")).agg(
+        F.count("*").alias("n_sales"), F.sum("quantity").alias("units_sold"), sum_or_zero("total").alias("revenue")
+    )
+    return months.withColumn("month", month_label(F.col("month")))
 
 
 def monthly_category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales per category and month, with its share of the month and its revenue a month and a year earlier."""
-    months = checkpoint(_per_month(with_product(sales.dropna(subset="sold_at"), products, "category"), "category"))
+    months = sums_by_category(sales.dropna(subset="sold_at"), products, month=month_number("sold_at"))
+    months = checkpoint(months.drop("n_totals"))
     whole_shop = months.groupBy("month").agg(F.sum("revenue").cast("double").alias("shop_revenue"))
 
     def revenue_earlier(n_months: int) -> Column:
@@ -45,7 +49,7 @@ def top_products_per_category(products: DataFrame, sales: DataFrame, n: int = 10
 def stock_cover(products: DataFrame, sales: DataFrame, as_of: date, days: int = 365) -> DataFrame:
     """How many days each product's stock lasts at its sales rate of the ``days`` before ``as_of``."""
     end = datetime.combine(as_of, time.min)
-    period = sales.filter((F.col("sold_at") >= moment(end - timedelta(days))) & (F.col("sold_at") < moment(end)))
+    period = sales_since(sales, moment(end - timedelta(days))).filter(F.col("sold_at") < moment(end))
     stock, units = F.col("stock"), F.col("units_sold")
     status = F.when(stock.isNull(), "unknown").when(stock <= 0, "out_of_stock").when(units <= 0, "idle")
     return product_sales(products, period).select(
@@ -56,9 +60,3 @@ def stock_cover(products: DataFrame, sales: DataFrame, as_of: date, days: int =
         status.otherwise("selling").alias("status"),
         F.when(stock <= 0, 0.0).when(units > 0, stock.cast("double") * days / units).alias("days_of_cover"),
     )
-
-
-def _per_month(sales: DataFrame, by: str) -> DataFrame:
-    return sales.groupBy(by, month_number("sold_at").alias("month")).agg(
-        F.count("*").alias("n_sales"), F.sum("quantity").alias("units_sold"), sum_or_zero("total").alias("revenue")
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import exploration
-from shoplake.operators.reports import sales_detail
+from shoplake.operators.reports import sales_detail, sums_by_category
 from shoplake.schemas import PRODUCTS, SALES
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.tables import read_table
@@ -11,23 +11,23 @@ from shoplake.sources.tables import read_table
 
 def explore_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the five newest sales and the overall and per-category figures; return the figures."""
-    detail = _read_detail(spark, data_dir)
+    tables = _read_tables(spark, data_dir)
     output = OutputFolder(spark, output_dir)
     with output.transaction() as analysis:
-        analysis.replace("newest_sales", exploration.preview(detail, "sold_at", "sale_id"))
-        analysis.replace("sales_figures", exploration.sales_figures(detail))
+        analysis.replace("newest_sales", exploration.preview(sales_detail(*tables), "sold_at", "sale_id"))
+        analysis.replace("sales_figures", exploration.sales_figures(sums_by_category(*tables)))
     return output.read("sales_figures")
 
 
 def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, units, revenue and average ticket of all sales that have a product."""
-    return exploration.sales_totals(_read_detail(spark, data_dir))
+    return exploration.sales_totals(sums_by_category(*_read_tables(spark, data_dir)))
 
 
 def category_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, units, revenue and average ticket per named category."""
-    return exploration.category_sales_totals(_read_detail(spark, data_dir))
+    return exploration.category_sales_totals(sums_by_category(*_read_tables(spark, data_dir)))
 
 
-def _read_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_detail(read_table(spark, data_dir, SALES), read_table(spark, data_dir, PRODUCTS))
+def _read_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, SALES), read_table(spark, data_dir, PRODUCTS)

@@ -62,15 +62,16 @@ def pin(df: DataFrame) -> DataFrame:
     return _tracked(pinned, pinned._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
 
 
-def scratch_table(df: DataFrame, compression: str | None = None) -> DataFrame:
+def scratch_table(df: DataFrame, compression: str | None = None, partition_by: str | None = None) -> DataFrame:
     """``df`` as a new Parquet table in the shared folder, which is removed when the process ends, if not before."""
     spark = df.sparkSession
     folder = scratch_folder(spark, "checkpoint")
-    df.write.parquet(folder, compression=compression)
+    df.write.parquet(folder, partitionBy=partition_by, compression=compression)
     fs, just_written = files.locate(spark, folder)
     if _scope.get() is None:
         fs.deleteOnExit(just_written)
-    return _tracked(spark.read.schema(df.schema).parquet(folder), folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    return _tracked(table.select(*df.columns) if partition_by else table, folder)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
