@@ -13,6 +13,7 @@ from decimal import Decimal
 from typing import Any
 
 from shoplake import plans, streaming
+from shoplake.models.price import PriceLimits
 from shoplake.session import build_session
 from shoplake.streaming.runner import Pace
 
@@ -49,6 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "max_files" in options:
         options["pace"] = Pace(options.pop("max_files"), options.pop("interval"))
     options = {name: dict(value) if isinstance(value, list) else value for name, value in options.items()}
+    if "limits" in options:
+        options["limits"] = PriceLimits(**options["limits"] or {})
 
     logging.basicConfig()
     logging.getLogger("shoplake").setLevel(logging.INFO)
@@ -85,7 +88,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is Pace:
         command.add_argument("--max-files", type=int, help="files per micro-batch")
         command.add_argument("--interval", help="keep running, and look for new files this often")
-    elif typing.get_origin(kind) is Mapping:
+    elif kind is PriceLimits or typing.get_origin(kind) is Mapping:
         command.add_argument(flag, type=_named_value, nargs="+", metavar="NAME[:TYPE]=VALUE")
     elif parameter.default is parameter.empty:
         command.add_argument(flag, type=PARSERS[kind], required=True)

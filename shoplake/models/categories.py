@@ -1,83 +1,79 @@
-"""Telling a product's category from its name and description, with naive Bayes over words."""
+"""Telling a product's category from its name and description, with a decision list (Yarowsky, 1994).
+
+Every word seen in training gives a rule: the category it most often came with, and how reliably.
+A product follows its strongest rule. The rules are a table and are applied by a join, so the
+vocabulary has no limit and no word is too rare to count.
+"""
 
-import math
-import uuid
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.constants import constant
 from shoplake.functions.text import words
 from shoplake.operators.joins import lookup
-from shoplake.runtime import measured
+from shoplake.runtime import scratch_table
 from shoplake.sources.output import OutputFolder
 
 NAME = "category_model"
-VOCABULARY_SIZE = 1 << 18
 
 # A name's first word usually says what the product is, while the others name a brand or a model.
-FIRST_WORD_WEIGHT = 8
+FIRST_WORD_WEIGHT = 4
+FIRST_WORD_MARK = "^"
+# Every product has this term, so its rule is the commonest category. Any other rule comes before it.
+ANY_PRODUCT = ""
+# A rule's share is taken over this many more examples than there are, so that a word seen once counts for little.
+DOUBT = 2
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """A classifier and the categories it knows; without examples it has neither."""
+    """``rules`` has a ``category`` and its ``strength`` for every ``term``."""
 
-    classifier: PipelineModel | None
-    categories: list[str]
+    rules: DataFrame
 
     @classmethod
     def train(cls, examples: DataFrame) -> "CategoryModel":
         """Learn from rows of ``name, description`` and a listed ``category``."""
-        examples, seen = measured(
-            examples.select("category", _terms()), names=F.collect_set("category"), n_terms=F.sum(F.size("terms"))
-        )
-        categories = sorted(seen["names"])
-        if not categories:
-            return cls(None, [])
-        label = F.array_position(constant(categories, "array<string>"), F.col("category")) - 1
-        # No more terms than fit can be this common, so the vocabulary is never cut among ties, by chance.
-        common = math.ceil(seen["n_terms"] / VOCABULARY_SIZE)
-        counts = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=common)
-        classifier = Pipeline(stages=[counts, NaiveBayes(smoothing=0.1)]).fit(examples.withColumn("label", label))
-        return cls(classifier, categories)
+        counts, term = examples.select(_term(), "category").groupBy("term", "category").count(), F.col("term")
+        weight = F.when(term == ANY_PRODUCT, 0).when(term.startswith(FIRST_WORD_MARK), FIRST_WORD_WEIGHT).otherwise(1)
+        strength = weight * F.max("count") / (F.sum("count") + DOUBT)
+        rules = counts.groupBy("term").agg(_commonest().alias("category"), strength.alias("strength"))
+        return cls(scratch_table(rules))
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Add ``predicted_category``."""
-        if self.classifier is None:
-            return df.withColumn("predicted_category", F.lit(None).cast("string"))
-        predicted = constant(self.categories, "array<string>")[F.col("prediction").cast("int")]
-        scored = self.classifier.transform(df.select("*", _terms()))
-        return scored.select(*df.columns, predicted.alias("predicted_category"))
+        """Add ``predicted_category`` to rows with a unique ``id``; null if the model had no examples."""
+        applying = lookup(df.select("id", _term()), self.rules, "term", spread_by=["id"])
+        strongest = F.min(F.struct(-F.col("strength"), "category"))["category"].alias("predicted_category")
+        return df.join(applying.groupBy("id").agg(strongest), "id", "left").select(*df.columns, "predicted_category")
 
     def save(self, output: OutputFolder) -> None:
-        folder = self.classifier and f"{NAME}/{uuid.uuid4().hex}"
-        if folder:
-            self.classifier.save(f"{output.root}/{folder}")
-        with output.transaction() as saved:
-            saved.notes[NAME] = {"folder": folder, "categories": self.categories}
+        output.publish(NAME, self.rules)
 
     @classmethod
     def load(cls, output: OutputFolder) -> "CategoryModel":
-        saved = output.notes[NAME]
-        return cls(saved["folder"] and PipelineModel.load(f"{output.root}/{saved['folder']}"), saved["categories"])
+        return cls(output.read(NAME))
 
 
 def first_word_baseline(examples: DataFrame, df: DataFrame) -> DataFrame:
     """Add ``baseline_category``: the commonest among the examples whose name starts alike, or else among all."""
-    first_word = F.lower(F.substring_index("name", " ", 1))
-    commonest = F.min(F.struct(-F.col("count"), "category"))["category"].alias("baseline_category")
+    first_word = _first_word()
+    commonest = _commonest().alias("baseline_category")
     per_word = examples.groupBy(first_word.alias("first_word"), "category").count().groupBy("first_word").agg(commonest)
     overall = examples.groupBy("category").count().agg(commonest).scalar()
     guessed = lookup(df.withColumn("first_word", first_word), per_word, "first_word", "left")
     return guessed.select(*df.columns, F.coalesce("baseline_category", overall).alias("baseline_category"))
 
 
-def _terms() -> Column:
-    first_word = F.concat_ws("", F.lit("^"), F.get(words("name"), 0))
-    all_words = F.array_distinct(words(F.concat_ws(" ", "name", "description")))
-    return F.concat(F.array_repeat(first_word, FIRST_WORD_WEIGHT), all_words).alias("terms")
+def _commonest() -> Column:
+    return F.min(F.struct(-F.col("count"), "category"))["category"]
+
+
+def _first_word() -> Column:
+    return F.lower(F.substring_index("name", " ", 1))
+
+
+def _term() -> Column:
+    """One row for each distinct term of a product."""
+    marked = F.array(F.lit(ANY_PRODUCT), F.concat_ws("", F.lit(FIRST_WORD_MARK), _first_word()))
+    return F.explode(F.concat(marked, F.array_distinct(words(F.concat_ws(" ", "name", "description"))))).alias("term")

@@ -1,23 +1,32 @@
-"""Forecasting monthly sales per category from trend and season.
+"""Forecasting monthly sales per category from trend and season, with one model for a history of any length.
 
-A month's forecast is the category's sales of the last year, times their growth over the year
-before, times that calendar month's share of both years. A small category's growth and shares are
-mostly noise, so they are drawn towards those of the whole shop.
+A month's forecast is the category's sales of the last twelve months, times that calendar month's share
+of them, times the shop's growth. Each factor moves away from the plain monthly mean only as far as the
+sales bear it out, so a short history or a stray old sale needs no case of its own.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.amounts import sum_or_zero
+from shoplake.functions.constants import constant
 from shoplake.functions.dates import month_label, month_number
-from shoplake.operators.reports import with_product
+from shoplake.operators.reports import sums_by_category
+from shoplake.runtime import checkpoint
 
-# The number of sales at which a category's own figure weighs as much as the whole shop's.
-GROWTH_PRIOR = 2000
+# The number of sales at which the measured growth weighs as much as no growth, and a category's own
+# season as much as the whole shop's.
+GROWTH_PRIOR = 200
 SEASON_PRIOR = 200
-MAX_GROWTH = 2.0
+
+OUTLOOKS = """array<struct<
+    run string, start int, target int,
+    growth double, shop_share double, seasonality double, was_open double, usual_share double
+>>"""
 
 
 def forecast_category_sales(
@@ -31,38 +40,37 @@ def forecast_category_sales(
     if not 1 <= horizon <= 12:
         raise ValueError("the horizon must be 1 to 12 months")
     now = as_of.year * 12 + as_of.month - 1
-    targets = [
-        F.struct(F.lit(run).alias("run"), F.lit(start).alias("start"), F.lit(start + ahead).alias("target"))
+    listed = categories.select(F.col("name").alias("category")).distinct()
+    # All months before the two years that a run looks at count as one, so few totals are collected.
+    months = F.greatest(month_number("sold_at"), F.lit(now - horizon - 25))
+    counts = sums_by_category(sales.filter(month_number("sold_at") < now), products, month=months)
+    counts = checkpoint(listed.join(counts.select("category", "month", "n_sales"), "category", "left"))
+    shop = dict(counts.dropna().groupBy("month").sum("n_sales").collect())
+    outlooks = [
+        {"run": run, "start": start, "target": start + ahead, **_outlook(shop, start, ahead)}
         for run, start in (("backtest", now - horizon), ("forecast", now))
         for ahead in range(horizon)
     ]
-    categorised = with_product(sales, products, "category")
-    counts = categorised.groupBy("category", month_number("sold_at").alias("month")).count()
-    listed = categories.select(F.col("name").alias("category")).distinct()
-    month, start, target = F.col("month"), F.col("start"), F.col("target")
+    month, start, target = F.col("month"), F.col("outlook.start"), F.col("outlook.target")
 
-    def sales_in(months: Column) -> Column:
-        return sum_or_zero(F.when(months, F.col("count")))
+    def sales_in(period: Column) -> Column:
+        return sum_or_zero(F.when(period, F.col("n_sales")))
 
     history = (
-        listed.join(counts, "category", "left")
-        .select("*", F.inline(F.array(*targets)))
-        .groupBy("category", "run", "target")
+        counts.withColumn("outlook", F.explode(constant(outlooks, OUTLOOKS)))
+        .groupBy("category", "outlook")
         .agg(
             sales_in(month.between(start - 12, start - 1)).alias("last_year"),
-            sales_in(month.between(start - 24, start - 13)).alias("year_before"),
-            sales_in(month.isin(target - 12, target - 24)).alias("in_season"),
-            sales_in(month.between(start - 3, start - 1)).alias("last_quarter"),
+            sales_in(month == target - 12).alias("in_season"),
             sales_in(month == target).alias("actual"),
-            F.max(start - month).alias("age"),
         )
     )
     return history.select(
         "category",
-        "run",
+        "outlook.run",
         month_label(target).alias("month"),
-        F.when(F.col("run") == "backtest", F.col("actual")).alias("actual_sales"),
-        _prediction().alias("predicted_sales"),
+        F.when(F.col("outlook.run") == "backtest", F.col("actual")).alias("actual_sales"),
+        _prediction(F.col("last_year"), F.col("in_season"), F.col("outlook")).alias("predicted_sales"),
         (F.col("last_year") / 12).alias("baseline_sales"),
     )
 
@@ -77,18 +85,27 @@ def backtest_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _prediction() -> Column:
-    # The window holds one row per listed category.
-    shop = Window.partitionBy("run", "target")
-    last_year, year_before, in_season = F.col("last_year"), F.col("year_before"), F.col("in_season")
-    months_of_trade = F.max("age").over(shop)
-
-    def drawn_to_shop(part: Column, whole: Column, prior: int, neutral: float) -> Column:
-        overall = F.coalesce(F.try_divide(F.sum(part).over(shop), F.sum(whole).over(shop)), F.lit(neutral))
-        return (part + prior * overall) / (whole + prior)
-
-    growth = F.least(drawn_to_shop(last_year, year_before, GROWTH_PRIOR, 1.0), F.lit(MAX_GROWTH))
-    share = drawn_to_shop(in_season, last_year + year_before, SEASON_PRIOR, 1 / 12)
-    # A younger shop has no two years to compare, and is expected to go on as in its last months.
-    recent_mean = F.col("last_quarter") / F.greatest(F.least(months_of_trade, F.lit(3)), F.lit(1))
-    return F.when(months_of_trade >= 24, last_year * growth * share).otherwise(recent_mean)
+def _outlook(shop: Mapping[int, int], start: int, ahead: int) -> dict[str, float]:
+    """What the whole shop's sales by month before ``start`` say about the month that lies ``ahead`` of it."""
+    before, last = np.array([shop.get(month, 0) for month in range(start - 24, start)], float).reshape(2, 12)
+    if not last.any():
+        return dict.fromkeys(["growth", "shop_share", "seasonality", "was_open", "usual_share"], 0.0)
+    # A month tells of growth as far as both years cover it. One with far fewer sales in a year is not covered.
+    fewer, more = np.minimum(before, last), np.maximum(before, last).clip(1)
+    evidence = fewer * (fewer / more) ** 4
+    sales_until_then = sum(count for month, count in shop.items() if month <= start + ahead - 12)
+    return {
+        "growth": np.exp(evidence @ np.log(last.clip(1) / before.clip(1)) / (evidence.sum() + GROWTH_PRIOR)),
+        "shop_share": last[ahead] / last.sum(),
+        # By chance alone, counts vary as much as their mean; the rest is season.
+        "seasonality": 1 - last.mean() / max(last.var(), last.mean()),
+        "was_open": min(1.0, sales_until_then / (last.mean() / 2)),
+        # The share of the month in which the average sale falls, to which months without trade add nothing.
+        "usual_share": last @ last / last.sum() ** 2,
+    }
+
+
+def _prediction(last_year: Column, in_season: Column, outlook: Column) -> Column:
+    own_share = (in_season + SEASON_PRIOR * outlook["shop_share"]) / (last_year + SEASON_PRIOR)
+    seasonal = outlook["growth"] * (1 / 12 + outlook["seasonality"] * (own_share - 1 / 12))
+    return last_year * (outlook["was_open"] * seasonal + (1 - outlook["was_open"]) * outlook["usual_share"])

@@ -2,10 +2,10 @@
 
 A category is encoded by the quartiles of its prices, kept as a table because categories are free
 text. A linear regression learns by what factor stock and season move a price away from its
-category's median, and a prediction never leaves the middle half of the category's prices.
+category's median, within the ``PriceLimits`` that are saved with the model.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -19,10 +19,22 @@ from shoplake.sources.output import OutputFolder
 
 NAME = "price_model"
 
-# Stock beyond this tells nothing more about a price.
-AMPLE_STOCK = 200
-# A mistyped price counts as at most this far from its category's median, in natural logarithms.
-MAX_LOG_RATIO = 1.5
+
+@dataclass(frozen=True)
+class PriceLimits:
+    """What keeps a few wild values from bending the model. No row is left out, and infinity lifts a limit.
+
+    Stock counts from 0 to ``ample_stock``. In training, a price counts as at most ``max_log_ratio`` from
+    its category's median, in natural logarithms. With ``within_quartiles``, a prediction never leaves
+    the middle half of its category's prices.
+    """
+
+    ample_stock: float = 200.0
+    max_log_ratio: float = 1.5
+    within_quartiles: bool = True
+
+
+USUAL_LIMITS = PriceLimits()
 
 
 @dataclass(frozen=True)
@@ -34,9 +46,10 @@ class PriceModel:
     overall: dict[str, float | None]
     intercept: float
     weights: dict[str, float]
+    limits: PriceLimits
 
     @classmethod
-    def train(cls, examples: DataFrame, version: str) -> "PriceModel":
+    def train(cls, examples: DataFrame, version: str, limits: PriceLimits = USUAL_LIMITS) -> "PriceModel":
         """Learn from rows of ``category, stock, season`` and a positive ``price``."""
         scoped = examples.withColumn("category_key", F.explode(F.array(_category_key(), F.lit(None))))
         levels = quartiles(scoped, "price", "category_key")
@@ -44,33 +57,35 @@ class PriceModel:
         encoding = levels.filter(F.col("category_key").isNotNull())
         overall = levels.filter(F.col("category_key").isNull()).select(*QUARTERS).first()
         if overall is None:
-            return cls(version, encoding, dict.fromkeys(QUARTERS), 0.0, {})
+            return cls(version, encoding, dict.fromkeys(QUARTERS), 0.0, {}, limits)
 
-        features = _features()
+        features, furthest = _features(limits), limits.max_log_ratio
         ratios = lookup(examples.withColumn("category_key", _category_key()), encoding, "category_key").select(
             array_to_vector(F.array(*features.values())).alias("features"),
-            _clipped(F.log(F.col("price") / F.col("median")), -MAX_LOG_RATIO, MAX_LOG_RATIO).alias("label"),
+            _clipped(F.log(F.col("price") / F.col("median")), -furthest, furthest).alias("label"),
         )
         fit = LinearRegression(solver="normal", regParam=0.01).fit(ratios)
         weights = dict(zip(features, fit.coefficients.toArray().tolist()))
-        return cls(version, encoding, overall.asDict(), fit.intercept, weights)
+        return cls(version, encoding, overall.asDict(), fit.intercept, weights, limits)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted_price`` and, to compare it with, ``baseline_price``, the category's median."""
-        features = _features()
+        features = _features(self.limits)
         factor = F.exp(sum((features[name] * weight for name, weight in self.weights.items()), F.lit(self.intercept)))
         q1, median, q3 = (F.coalesce(name, F.lit(self.overall[name])) for name in QUARTERS)
+        price = _clipped(median * factor, q1, q3) if self.limits.within_quartiles else median * factor
         return lookup(df.withColumn("category_key", _category_key()), self.encoding, "category_key", "left").select(
-            *df.columns, _clipped(median * factor, q1, q3).alias("predicted_price"), median.alias("baseline_price")
+            *df.columns, price.alias("predicted_price"), median.alias("baseline_price")
         )
 
     def save(self, output: OutputFolder) -> None:
         settings = {name: getattr(self, name) for name in ("version", "overall", "intercept", "weights")}
-        output.publish(NAME, self.encoding, **{NAME: settings})
+        output.publish(NAME, self.encoding, **{NAME: settings | {"limits": asdict(self.limits)}})
 
     @classmethod
     def load(cls, output: OutputFolder) -> "PriceModel":
-        return cls(encoding=output.read(NAME), **output.notes[NAME])
+        saved = output.notes[NAME]
+        return cls(encoding=output.read(NAME), **saved | {"limits": PriceLimits(**saved.get("limits", {}))})
 
 
 def _category_key() -> Column:
@@ -78,8 +93,8 @@ def _category_key() -> Column:
     return F.struct("category")
 
 
-def _features() -> dict[str, Column]:
-    stock = _clipped(F.coalesce(F.col("stock").cast("double"), F.lit(0.0)), 0, AMPLE_STOCK)
+def _features(limits: PriceLimits) -> dict[str, Column]:
+    stock = _clipped(F.coalesce(F.col("stock").cast("double"), F.lit(0.0)), 0, limits.ample_stock)
     flags = {f"season_{quarter}": F.col("season").eqNullSafe(quarter) for quarter in (1, 2, 3, 4)}
     flags["stock_unknown"] = F.col("stock").isNull()
     return {"stock": stock, "log_stock": F.log1p(stock), **{name: flag.cast("double") for name, flag in flags.items()}}

@@ -10,7 +10,7 @@ from shoplake.models import forecast
 from shoplake.models.categories import CategoryModel, first_word_baseline
 from shoplake.models.holdout import split_by_age
 from shoplake.operators.joins import lookup
-from shoplake.runtime import in_parallel, spread
+from shoplake.runtime import checkpoint, in_parallel, spread
 from shoplake.schemas import CATEGORIES, PRODUCTS, SALES
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.tables import read_table
@@ -27,17 +27,18 @@ def predict_product_categories(
     products = spread(read_table(spark, data_dir, PRODUCTS), "id")
     products = lookup(products, listed.withColumn("listed", F.lit(True)), "category", "left", ["id"])
     products = products.withColumn("split", split_by_age(F.col("listed"), test_from))
-    train, test = (products.filter(F.col("split") == split) for split in ("train", "test"))
-    model = CategoryModel.train(train)
+    model = CategoryModel.train(products.filter(F.col("split") == "train"))
+    predicted = checkpoint(model.predict(products).select("id", "name", "split", "category", "predicted_category"))
 
-    accuracy = model.predict(first_word_baseline(train, test)).agg(
+    train, test = (predicted.filter(F.col("split") == split) for split in ("train", "test"))
+    accuracy = first_word_baseline(train, test).agg(
         F.count("*").alias("n_test"),
         F.avg((F.col("predicted_category") == F.col("category")).cast("int")).alias("model_accuracy"),
         F.avg((F.col("baseline_category") == F.col("category")).cast("int")).alias("baseline_accuracy"),
     )
     output = OutputFolder(spark, model_dir)
     in_parallel(spark, lambda: model.save(output), lambda: output.publish("test_accuracy", accuracy, "json"))
-    return model.predict(products).select("id", "split", "category", "predicted_category")
+    return predicted.drop("name")
 
 
 def forecast_category_sales(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.clock import RUN_TIME, YEAR_START
 from shoplake.models.holdout import split_by_age
-from shoplake.models.price import PriceModel
+from shoplake.models.price import USUAL_LIMITS, PriceLimits, PriceModel
 from shoplake.operators.pricing import is_valid, validate_price_requests
 from shoplake.runtime import spread
 from shoplake.schemas import PRICE_REQUESTS, PRODUCTS
@@ -22,11 +22,12 @@ def train_price_model(
     model_dir: str | None = None,
     test_from: datetime = YEAR_START,
     run_time: datetime = RUN_TIME,
+    limits: PriceLimits = USUAL_LIMITS,
 ) -> DataFrame:
     """Train and save the model on the older products, test it on the newer ones, and predict for all."""
     products = _products(spark, data_dir).withColumn("split", split_by_age(F.col("price") > 0, test_from))
     output = OutputFolder(spark, model_dir)
-    PriceModel.train(products.filter(F.col("split") == "train"), _version(run_time)).save(output)
+    PriceModel.train(products.filter(F.col("split") == "train"), _version(run_time), limits).save(output)
 
     predictions = PriceModel.load(output).predict(products)
     errors = predictions.filter(F.col("split") == "test").agg(
@@ -39,11 +40,15 @@ def train_price_model(
 
 
 def score_requests_with_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    limits: PriceLimits = USUAL_LIMITS,
 ) -> DataFrame:
     """Train and save the model on all priced products, then answer the price requests with it."""
     output = OutputFolder(spark, output_dir)
-    PriceModel.train(_products(spark, data_dir).filter(F.col("price") > 0), _version(run_time)).save(output)
+    PriceModel.train(_products(spark, data_dir).filter(F.col("price") > 0), _version(run_time), limits).save(output)
     return score_with_saved_model(spark, data_dir, output.root, output.root)
 
 

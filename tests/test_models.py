@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from shoplake.models.categories import CategoryModel
+from shoplake.models.price import PriceLimits
 from shoplake.plans.learning import categories, prices
 from shoplake.schemas import PRODUCTS
 from shoplake.sources.output import OutputFolder
@@ -154,3 +155,32 @@ def test_a_young_shop_is_expected_to_go_on_as_lately(spark, make_shop):
     shop = make_shop(shop_sales=sales, products=[(1, "a", "x")], categories=[(1, "x")])
     forecasts = categories.forecast_category_sales(spark, shop.path).select("run", "predicted_sales").distinct()
     assert_same_rows(forecasts, [("backtest", 0.0), ("forecast", 5.0)])
+
+
+def test_rare_words_decide_however_large_the_catalogue(spark, make_shop):
+    created = [None] * 4 + [datetime(2025, 2, 1)]
+    products = [(id, f"w{id // 5} for home", f"c{id // 5 % 4}", None, 1, "", created[id % 5]) for id in range(200_000)]
+    shop = make_shop(products=products, categories=[(id, f"c{id}") for id in range(4)])
+    assert categories.predict_product_categories(spark, shop.path).filter("predicted_category != category").isEmpty()
+
+
+@pytest.mark.parametrize("first_month", [(2024, 3), (2024, 1), (2023, 9), (2023, 1)])
+def test_forecast_holds_for_any_length_of_history_and_a_stray_sale(spark, sample, make_shop, tmp_path, first_month):
+    sales = [sale for sale in sample.rows("shop_sales") if sale.sold_at and sale.sold_at >= datetime(*first_month, 1)]
+    shop = make_shop(shop_sales=sales, products=sample.rows("products"), categories=sample.rows("categories"))
+
+    def errors():
+        categories.forecast_category_sales(spark, shop.path, tmp_path)
+        return OutputFolder(spark, tmp_path).read("backtest_errors").first()
+
+    plain = errors()
+    assert plain.model_error <= plain.baseline_error
+    shop.deliver("shop_sales", [(-year, 1, 1, None, None, datetime(year, 4, 1)) for year in (2020, 2023)])
+    assert errors().model_error == pytest.approx(plain.model_error, rel=0.01)
+
+
+def test_the_price_models_limits_can_be_lifted(spark, make_shop):
+    shop = make_shop(products=[(id, "p", "x", Decimal(2**id), 1000 * id) for id in range(12)])
+    lifted = PriceLimits(math.inf, math.inf, within_quartiles=False)
+    usual, free = (prices.train_price_model(spark, shop.path, **options) for options in ({}, {"limits": lifted}))
+    assert max(row[-1] for row in usual.collect()) < 512 < 1500 < max(row[-1] for row in free.collect())
