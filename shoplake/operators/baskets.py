@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup, pair_up
+from shoplake.operators.ranking import number_rows
 from shoplake.runtime import checkpoint, counted
 
 PURCHASE = ["customer_email", "sold_at"]
+PAIR = ["product_a", "product_b"]
 
 # Purchases of up to this many rows are expanded into their pairs.
 MAX_EXPANDED = 200
@@ -26,9 +28,11 @@ def products_bought_together(sales: DataFrame, max_expanded: int = MAX_EXPANDED)
     baskets, n_small = counted(small.repartition(*PURCHASE).groupBy(*PURCHASE).agg(basket).select("products"))
     pairs, items = _count_pairs(baskets), baskets.select(F.explode("products").alias("product_id"))
     if n_large:
-        in_large = lookup(bought.select(*PURCHASE, "product_id"), large, PURCHASE, "left_semi").distinct()
-        in_large = checkpoint(in_large.select(F.struct(*PURCHASE).alias("purchase"), "product_id"))
-        pairs, items = _add_large_purchases(checkpoint(pairs), in_large), items.union(in_large.select("product_id"))
+        numbered = number_rows(large, ["count", *PURCHASE], "purchase")
+        in_large = lookup(bought.select(*PURCHASE, "product_id"), numbered, PURCHASE).groupBy("product_id")
+        holders = checkpoint(in_large.agg(F.sort_array(F.collect_set("purchase")).alias("purchases")))
+        pairs = _add_large_purchases(pairs, holders)
+        items = items.union(holders.withColumn("purchase", F.explode("purchases")).select("product_id"))
 
     pairs = checkpoint(pairs.filter(F.col("n_both") >= 2))
     support = items.groupBy("product_id").count()
@@ -39,10 +43,9 @@ def products_bought_together(sales: DataFrame, max_expanded: int = MAX_EXPANDED)
 
 
 def _large_purchases(bought: DataFrame, bound: int) -> tuple[DataFrame, int]:
-    """The purchases that are cheaper to intersect with each other than to expand, and their number.
+    """The purchases that are too large to expand, and their number.
 
-    The bound on their size rises until it also bounds their number. Either way, a row then meets
-    no more than ``bound`` others.
+    The bound on their size rises until it also bounds their number, and so the list of them that a product carries.
     """
     large, n_large = counted(bought.groupBy(*PURCHASE).count().filter(F.col("count") > bound))
     while n_large > bound:
@@ -62,19 +65,36 @@ def _count_pairs(baskets: DataFrame) -> DataFrame:
     )
 
 
-def _add_large_purchases(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Complete the counts of the small purchases with the large ones, without listing their pairs.
+def _add_large_purchases(pairs: DataFrame, holders: DataFrame) -> DataFrame:
+    """Complete the counts of the small purchases, given the large ``purchases`` of each product, smallest first.
 
     A pair that occurs twice either occurs in a small purchase, and is then only looked up in the
-    large ones, or lies in the overlap of two large ones, whose every pair belongs to the result.
+    large ones, or lies in two large ones.
     """
-    pair = ["product_a", "product_b"]
-    overlaps = pair_up(items.toDF("first", "product_id"), items.toDF("second", "product_id"), "product_id")
-    overlaps = checkpoint(overlaps.filter(F.col("first") < F.col("second")).select("first", "second", "product_id"))
-    in_overlap = pair_up(*(overlaps.toDF("first", "second", name) for name in pair), ["first", "second"])
-    in_overlap = in_overlap.filter(F.col("product_a") < F.col("product_b"))
-
-    candidates = checkpoint(pairs.select(*pair).union(in_overlap.select(*pair)).distinct())
-    holding_a = checkpoint(pair_up(candidates, items.toDF("purchase", "product_a"), "product_a"))
-    holding_both = lookup(holding_a, items.toDF("purchase", "product_b"), ["purchase", "product_b"], "left_semi")
-    return pairs.union(holding_both.select(*pair, F.lit(1))).groupBy(*pair).agg(F.sum("n_both").alias("n_both"))
+    for product in PAIR:
+        pairs = lookup(pairs, holders.toDF(product, f"of_{product}"), product, "left", PAIR)
+    in_large = F.coalesce(F.array_size(F.array_intersect("of_product_a", "of_product_b")), F.lit(0))
+    looked_up = pairs.select(*PAIR, (F.col("n_both") + in_large).alias("n_both"))
+    return looked_up.union(_pairs_in_two(holders)).groupBy(*PAIR).agg(F.max("n_both").alias("n_both"))
+
+
+def _pairs_in_two(holders: DataFrame) -> DataFrame:
+    """The pairs that share two or more ``purchases``, with that number. Each is made once.
+
+    Products with the same purchases form a group, and only groups are compared, which is never more work
+    than expanding the purchases. Two that share two purchases share one that is the largest of neither.
+    """
+    repeated = holders.filter(F.size("purchases") >= 2)
+    groups = checkpoint(repeated.groupBy("purchases").agg(F.min("product_id").alias("group")))
+    members = checkpoint(lookup(repeated, groups, "purchases").select("group", "product_id"))
+    places = groups.select("group", F.explode(F.slice("purchases", 1, F.size("purchases") - 1)))
+    met = pair_up(places.toDF("a", "purchase"), places.toDF("b", "purchase"), "purchase")
+    met = met.filter(F.col("a") <= F.col("b")).select("a", "b").distinct()
+    for side in ("a", "b"):
+        met = lookup(met, groups.toDF(f"of_{side}", side), side, spread_by=["a", "b"])
+    shared = met.select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("n_both"))
+
+    halves = pair_up(members.toDF("a", "product_a"), checkpoint(shared.filter(F.col("n_both") >= 2)), "a")
+    pairs = pair_up(checkpoint(halves), members.toDF("b", "product_b"), "b")
+    once = (F.col("a") != F.col("b")) | (F.col("product_a") < F.col("product_b"))
+    return pairs.filter(once).select(F.least(*PAIR), F.greatest(*PAIR), "n_both")
