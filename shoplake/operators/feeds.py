@@ -3,12 +3,13 @@
 A statement is one batch or one single-sale insert, and is accepted whole or not at all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.conversions import json_type
 from shoplake.operators.constraints import (
     Parents,
     apply_defaults,
@@ -17,9 +18,9 @@ from shoplake.operators.constraints import (
     flag_orphans,
     is_acceptable,
 )
-from shoplake.operators.strict_json import parse_objects
+from shoplake.operators.strict_json import exact_amounts, parse_objects
 from shoplake.runtime import counted, measured, spread
-from shoplake.schemas import LOAD_TIME, SALES, TableSpec
+from shoplake.schemas import LOAD_TIME, MONEY, SALES, TableSpec
 
 
 class Validated(NamedTuple):
@@ -35,26 +36,41 @@ def batches_for(batches: DataFrame, spec: TableSpec) -> DataFrame:
     return batches.filter(F.col("target") == spec.name).dropDuplicates(["batch_id"])
 
 
-def batch_objects(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
+def batch_objects(batches: DataFrame, keys: Sequence[str], amounts: Sequence[str] = ()) -> DataFrame:
     """One row per object of each payload, with its ``position`` from 1 and a variant per key.
 
     A batch without objects keeps one row with a null position; ``readable`` tells an empty array
-    from a payload that is no strict JSON array of objects.
+    from a payload that is no strict JSON array of objects. Numbers under the keys ``amounts`` never
+    pass through a double on their way to cents.
     """
-    exploded = parse_objects(spread(batches, "batch_id"), "payload", keys, into="objects").select(
+    parsed = parse_objects(spread(batches, "batch_id"), "payload", keys, into="objects")
+    for key in amounts:
+        exact = F.zip_with("objects", exact_amounts("payload", key, MONEY.scale), _with_exact(key))
+        parsed = parsed.withColumn("objects", F.coalesce(exact, "objects"))
+    exploded = parsed.select(
         "batch_id", "received_at", F.col("objects").isNotNull().alias("readable"), F.posexplode_outer("objects")
     )
     values = [F.col("col")[key].alias(key) for key in keys]
     return exploded.select("batch_id", "received_at", "readable", (F.col("pos") + 1).alias("position"), *values)
 
 
+def _with_exact(key: str) -> Callable[[Column, Column], Column]:
+    def replace(item: Column, exact: Column) -> Column:
+        # If the last of repeated keys is too large for any decimal, ``exact`` is that of an earlier one.
+        is_inexact = (json_type(item[key]) == "DOUBLE") & (F.abs(item[key].try_cast("double") - exact) < 1)
+        return item.withField(key, F.when(is_inexact, exact.cast("variant")).otherwise(item[key]))
+
+    return replace
+
+
 def validate_batches(batches: DataFrame, spec: TableSpec, parents: Parents) -> Validated:
     """Type and check the batches aimed at ``spec``. One faulty object rejects its whole batch."""
     batches = batches_for(batches, spec)
     keys = [field.name for field in spec.supplied_fields if field.default is not LOAD_TIME]
     received_at, is_object = F.col("received_at"), F.col("position").isNotNull()
 
-    rows = apply_defaults(conform_types(batch_objects(batches, keys), spec, received_at), spec, received_at)
+    objects = batch_objects(batches, keys, amounts=[field.name for field in spec.fields if field.dtype == MONEY])
+    rows = apply_defaults(conform_types(objects, spec, received_at), spec, received_at)
     unreadable = errors_of("payload", {"malformed": ~F.col("readable")})
     rows = rows.withColumn("errors", F.when(is_object, F.col("errors")).otherwise(unreadable))
     rows, counts = measured(rows, n_statements=F.count_if(~is_object | (F.col("position") == 1)))

@@ -3,15 +3,33 @@
 Each wanted key is parsed to a variant: SQL null when the key is absent, variant null when it
 holds ``null``. Of repeated keys the last counts; so that this holds inside nested values too, the
 session's ``spark.sql.variant.allowDuplicateKeys`` is switched on.
+
+Numbers and keys may have any length. Two limits remain, as RFC 8259 allows: a text nested more than
+``MAX_NESTING`` deep counts as malformed, because deeper values would overflow the stack, and so does
+a wanted value beyond the 128 MiB of a variant.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
-
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StructField, StructType, VariantType
+
+MAX_NESTING = 1000
+STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(MAX_NESTING + 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
+
+# The parser's limit on keys cannot be raised. No wanted key is near it, so long ones are emptied first.
+LONG_KEY_CHARACTERS = 20_000
+CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+UP_TO_LONG_KEY = rf'\G((?:[^"]++|"{CHARACTER}{{0,{LONG_KEY_CHARACTERS}}}+"|"{CHARACTER}*+"(?!\s*:))*+)"{CHARACTER}*+"'
+# Rounding takes time in proportion to the exponent, and from six digits on it gives 0 or an overflow anyway.
+LONG_EXPONENT = r"([eE][+-]?)0*+[0-9]{6,}"
 
 PAIR = "__pair"
 SEAL = "__seal"
@@ -32,6 +50,22 @@ def parse_objects(df: DataFrame, text: str, keys: Sequence[str], into: str) -> D
     return parsed.withColumn(into, F.when(_is_intact(seal, text) & only_objects, value)).drop(PAIR)
 
 
+def exact_amounts(text: str, key: str, scale: int) -> Column:
+    """For each object of a JSON array, the number under ``key`` rounded from its written digits.
+
+    A variant holds a number with an exponent or over 38 digits as a double, which may round the other
+    way. A text without such a number is not parsed again, and gives null.
+    """
+    bounded = F.regexp_replace(_without_long_keys(text), LONG_EXPONENT, r"$1\99999")
+    amounts = F.from_json(bounded, ArrayType(StructType().add(key, DecimalType(38, scale))), STRICT)[key]
+    return F.when(F.col(text).rlike(r"[0-9][eE][-+0-9]|[0-9]{19}"), amounts)
+
+
+def _without_long_keys(text: str) -> Column:
+    may_have_one = F.octet_length(text) > LONG_KEY_CHARACTERS
+    return F.when(may_have_one, F.regexp_replace(text, UP_TO_LONG_KEY, '$1""')).otherwise(F.col(text))
+
+
 def _object_type(keys: Sequence[str]) -> StructType:
     return StructType([StructField(key, VariantType()) for key in keys]).add(SEAL, "long")
 
@@ -42,7 +76,8 @@ def _parse_sealed(df: DataFrame, text: str, dtype: DataType, opening: str, closi
     Spark's parser ignores whatever follows the first value. It reaches this seal only if nothing does.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = F.concat(F.lit("["), text, F.lit(f",{opening}"), F.xxhash64(text).cast("string"), F.lit(f"{closing}]"))
+    seal = F.concat(F.lit(opening), F.xxhash64(text).cast("string"), F.lit(closing))
+    sealed = F.concat(F.lit("["), _without_long_keys(text), F.lit(","), seal, F.lit("]"))
     # Behind a generator the text is parsed once, whereas a filter pushed into a projection would parse it per use.
     return df.withColumn(PAIR, F.explode(F.array(F.from_json(sealed, ArrayType(dtype), STRICT))))
 

@@ -1,6 +1,6 @@
 """Keeping the monthly sales per product current without recomputing them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.trends import monthly_product_sales
@@ -19,16 +19,31 @@ def refresh_product_sales(spark: SparkSession, data_dir: str, output_dir: str |
 def merge_instalment(output: OutputFolder, sales: DataFrame) -> DataFrame:
     """Add an instalment of sales to the stored table, and return the table.
 
-    Ids rise in the order of entry, so the id range of each instalment, committed with its sums,
-    tells which sales are merged already. A late sale has a new id and corrects its old month.
+    An instalment holds all sales of a range of ids. The ranges, committed with the sums, tell which
+    sales are merged already, and those outside them are merged in whatever order they come. A late
+    sale has a new id and corrects its old month.
     """
     merged = output.notes.get("instalments", [])
-    if merged:
-        sales = sales.filter(F.col("id") > merged[-1]["last_id"])
-    first_id, last_id = sales.agg(F.min("id"), F.max("id")).first()
-    if last_id is not None or TABLE not in output:
+    gaps = [F.col("id").between(first, last) for first, last in _gaps(merged)]
+    sales = sales.filter(_any_of(gaps))
+    gap = F.array_position(F.array(F.lit(False), *gaps), True)
+    ranges = sales.groupBy(gap).agg(F.min("id"), F.max("id")).collect()
+    if ranges or TABLE not in output:
         with output.transaction() as merge:
             merge.accumulate(TABLE, monthly_product_sales(sales), ["product_id", "month"])
-            if last_id is not None:
-                merge.notes["instalments"] = [*merged, {"first_id": first_id, "last_id": last_id}]
+            merge.notes["instalments"] = merged + [{"first_id": first, "last_id": last} for _, first, last in ranges]
     return output.read(TABLE)
+
+
+def _gaps(merged: list[dict[str, int]]) -> list[tuple[int, int]]:
+    """The ranges of ids before, between and after those that are merged."""
+    firsts = [-(2**63), *sorted(instalment["last_id"] + 1 for instalment in merged)]
+    lasts = [*sorted(instalment["first_id"] - 1 for instalment in merged), 2**63 - 1]
+    return [(first, last) for first, last in zip(firsts, lasts) if first <= last]
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced OR, which stays shallow and still reaches the file scan."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

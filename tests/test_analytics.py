@@ -83,3 +83,10 @@ def test_heavy_hitters_among_more_values_than_the_sketch_holds(spark):
     values = spark.range(1_000_000).selectExpr("if(id % 490 = 0, -1, if(id % 1010 = 1, -2, id)) AS v")
     (hitter,) = sketches.heavy_hitters(values, ["v"]).collect()
     assert hitter.value == "-1" and abs(hitter["count"] - 2041) < 400
+
+
+def test_instalments_may_come_in_any_order(spark, odd, make_shop, tmp_path):
+    sales = sorted(odd.rows("shop_sales"))
+    for instalment in (sales[400:410], sales[:100] + sales[500:], sales[100:400], sales):
+        stored = refresh.refresh_product_sales(spark, make_shop(shop_sales=instalment).path, tmp_path)
+    assert_same_rows(stored, odd.sql(duckdb_sql("monthly_product_sales")).fetchall())

@@ -48,3 +48,18 @@ def test_absent_columns_take_the_rules_defaults(spark):
 def test_a_body_is_parsed_once_and_in_the_jvm(spark, odd):
     plan = executed_plan(estimates.validate_price_requests(spark, odd.path).filter(pricing.is_valid()))
     assert plan.count("from_json") == 1 and "Python" not in plan
+
+
+def test_only_nesting_limits_what_counts_as_json(spark, make_shop):
+    # Made up to strain the parser.
+    statuses = {
+        f'"stock": {"9" * 1200}': "ok",
+        f'"{"k" * 60_000}": "{"v" * 60_000}", "\\n{"é" * 60_000}" : 1': "ok",
+        f'"{"k" * 60_000}": 1, "stock": null': "bad_stock",
+        f'"{"k" * 60_000}\\x": 1': "malformed",
+        f'"other": {"[" * 999}{"]" * 999}': "ok",
+        f'"other": {"[" * 1000}{"]" * 1000}': "malformed",
+    }
+    shop = make_shop(price_requests=[(id, RUN_TIME, f'{{"categoria": 1, {rest}}}') for id, rest in enumerate(statuses)])
+    found = estimates.score_price_requests(spark, shop.path).select("request_id", "status")
+    assert_same_rows(found, enumerate(statuses.values()))
