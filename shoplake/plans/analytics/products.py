@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.clock import REPORT_DATE
 from shoplake.operators import baskets, trends
 from shoplake.schemas import PRODUCTS, SALES
-from shoplake.sources.tables import read_table
+from shoplake.sources.tables import read_dated_sales, read_table
 
 
 def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str, n: int = 10) -
 
 def stock_cover(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """How many days each product's stock lasts at the sales rate of the last year."""
-    return trends.stock_cover(read_table(spark, data_dir, PRODUCTS), read_table(spark, data_dir, SALES), report_date)
+    return trends.stock_cover(read_table(spark, data_dir, PRODUCTS), read_dated_sales(spark, data_dir), report_date)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from shoplake.runtime import in_parallel
 from shoplake.schemas import PRODUCTS, SALES
 from shoplake.sources.exports import export_json
 from shoplake.sources.output import OutputFolder
-from shoplake.sources.tables import read_table
+from shoplake.sources.tables import read_dated_sales, read_table
 
 # The column of each report whose sum lets a consumer check that it received every record.
 CONTROL_COLUMNS = {
@@ -65,7 +65,7 @@ def top_products_brief(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
 
 def monthly_sales(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, months: int = 12) -> DataFrame:
     """Number of sales and revenue per month, from ``months`` before the report date onward."""
-    return reports.monthly_sales(read_table(spark, data_dir, SALES), report_date, months).orderBy("month")
+    return reports.monthly_sales(read_dated_sales(spark, data_dir), report_date, months).orderBy("month")
 
 
 def dashboard(
@@ -76,7 +76,7 @@ def dashboard(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Publish the monthly sales of the last twelve months and the five best sellers."""
-    report = reports.dashboard(read_table(spark, data_dir, SALES), read_table(spark, data_dir, PRODUCTS), report_date)
+    report = reports.dashboard(read_dated_sales(spark, data_dir), read_table(spark, data_dir, PRODUCTS), report_date)
     return export_json(report, "dashboard", output_dir, run_time)
 
 
@@ -92,7 +92,7 @@ def publish_reports(
     The input files are listed once, so all reports see the same state of the tables. The bundle
     replaces an earlier one only when every report has been written and read back.
     """
-    sales, products = read_table(spark, data_dir, SALES), read_table(spark, data_dir, PRODUCTS)
+    sales, products = read_dated_sales(spark, data_dir), read_table(spark, data_dir, PRODUCTS)
     output = OutputFolder(spark, output_dir)
     with output.transaction() as bundle:
         export = partial(bundle.replace, format="json")

@@ -11,7 +11,7 @@ from shoplake.clock import REPORT_DATE
 from shoplake.functions.dates import moment
 from shoplake.operators import reports
 from shoplake.schemas import PRODUCTS, SALES, STORED_TABLES
-from shoplake.sources.tables import has_table, read_table
+from shoplake.sources.tables import has_table, read_dated_sales, read_table
 
 LARGE_SALES_BY_PRODUCT = """
 SELECT product_name, count(*) AS n_sales, sum(total) AS revenue, max(sold_at) AS last_sold_at
@@ -42,8 +42,9 @@ def sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and sales of every product, best sellers first; also the view ``product_sales``."""
     totals = reports.product_sales(read_table(spark, data_dir, PRODUCTS), read_table(spark, data_dir, SALES))
-    totals.createOrReplaceTempView("product_sales")
-    return totals.orderBy(*reports.best_selling_first())
+    ranked = totals.orderBy(*reports.best_selling_first())
+    ranked.createOrReplaceTempView("product_sales")
+    return ranked
 
 
 def latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_sales(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, months: int = 12) -> DataFrame:
     """All sales from ``months`` before the report date onward."""
-    return reports.recent_sales(read_table(spark, data_dir, SALES), report_date, months)
+    return reports.recent_sales(read_dated_sales(spark, data_dir), report_date, months)
 
 
 def run_sql(
@@ -70,6 +71,9 @@ def run_sql(
     for name, spec in STORED_TABLES.items():
         if has_table(spark, data_dir, spec):
             read_table(spark, data_dir, spec).createOrReplaceTempView(name)
-    reports.register_views(read_table(spark, data_dir, PRODUCTS), read_table(spark, data_dir, SALES))
+    sales, products = read_table(spark, data_dir, SALES), read_table(spark, data_dir, PRODUCTS)
+    # Finding the best sellers takes a job, which only the views that join single sales repay.
+    joins_sales = any(view in f"{statement} {params}".lower() for view in ("sales_detail", "category_sales_summary"))
+    reports.register_views(products, sales, reports.hot_products(sales, products) if joins_sales else {})
     bound = {name: moment(value) if isinstance(value, datetime) else value for name, value in (params or {}).items()}
     return spark.sql(statement, args=bound)

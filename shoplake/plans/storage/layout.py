@@ -1,5 +1,6 @@
 """Rewriting tables for access: clustered for lookups, or keyed by UUID."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,11 +8,25 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.uuids import uuid_version
 from shoplake.operators import merging
+from shoplake.plans.reporting.views import run_sql
 from shoplake.schemas import CUSTOMERS, PRODUCTS, SALES
 from shoplake.sources import clustered
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.tables import read_table
 
+MONTHLY_REPORT = """
+    SELECT '{name}' AS report, date_format(date(sold_at), 'yyyy-MM') AS month,
+           count(*) AS n_sales, sum(quantity) AS units_sold, sum(total) AS revenue
+    FROM {sales}
+    GROUP BY month
+"""
+LOOKUPS = {
+    "recent": "shop_sales WHERE sold_at >= :since",
+    "category": "sales_detail WHERE sold_at >= :since AND category = :category",
+    "product": "shop_sales WHERE product_id = :product_id",
+    "buyer": "shop_sales WHERE customer_email = :email",
+}
+
 
 def write_clustered(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay sales and products out for lookups by month, product, email and category.
@@ -35,6 +50,27 @@ def write_clustered(spark: SparkSession, data_dir: str, output_dir: str | None =
     return reduce(DataFrame.unionByName, paths)
 
 
+def report_from_clustered(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: datetime = datetime(2024, 6, 15),
+    category: str = "Electrónicos",
+    product_id: int = 1,
+    email: str = "compras@durvelo.example",
+) -> DataFrame:
+    """Store the clustered layout, and answer four monthly reports from that copy alone.
+
+    They cover the sales from ``since`` on, those among them of a ``category``, and all of one product and of
+    one buyer. Each is a plain statement for ``run_sql``, which takes an existing copy as its data folder.
+    """
+    output = OutputFolder(spark, output_dir)
+    clustered.write_clustered(output, read_table(spark, data_dir, SALES), read_table(spark, data_dir, PRODUCTS))
+    statement = " UNION ALL ".join(MONTHLY_REPORT.format(name=name, sales=sales) for name, sales in LOOKUPS.items())
+    params = {"since": since, "category": category, "product_id": product_id, "email": email}
+    return run_sql(spark, output.root, statement, params)
+
+
 def assign_uuids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the customers with a UUID key: repeatable from the email, or random where there is none.
 

@@ -4,6 +4,9 @@ Sales lie in one folder per month and are sorted by product within it, so a prod
 files, row groups and pages by their statistics; a Bloom filter does the same for an email. Products
 lie in one folder per category. Range partitioning spreads a hot month, product or category over
 as many tasks as its size calls for.
+
+Spark skips no Parquet data by a time without a zone. So ``sold_at`` is stored as that time in UTC and
+cast back on reading; the optimizer sees through the cast, and any bound on it skips the other months.
 """
 
 from datetime import date
@@ -11,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.runtime import parallelism
+from shoplake.runtime import parallelism, setting
 from shoplake.schemas import PRODUCTS, SALES
 from shoplake.sources.output import Layout, OutputFolder
 
@@ -30,14 +33,25 @@ PRODUCTS_LAYOUT = Layout(partition_by=["category_key"], sort_by=["id"])
 
 def write_clustered(output: OutputFolder, sales: DataFrame, products: DataFrame) -> None:
     """Replace both tables in ``output``."""
-    sales = sales.withColumn("sale_month", F.trunc(F.col("sold_at").cast("date"), "month"))
+    spark, month = output.spark, F.trunc(F.col("sold_at").cast("date"), "month")
+    sales = _with_time_as(sales.withColumn("sale_month", month), "timestamp_ltz")
     products = products.withColumn("category_key", _category_key(F.col("category")))
-    with output.transaction() as copy:
+    with setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"), output.transaction() as copy:
         for name, df, layout in ((SALES.name, sales, SALES_LAYOUT), (PRODUCTS.name, products, PRODUCTS_LAYOUT)):
-            ranges = df.repartitionByRange(parallelism(output.spark), *layout.partition_by, *layout.sort_by)
+            ranges = df.repartitionByRange(parallelism(spark), *layout.partition_by, *layout.sort_by)
             copy.replace(name, ranges, layout=layout)
 
 
+def as_declared(stored: DataFrame) -> DataFrame:
+    """A table with its declared types, such that plain filters on its columns skip data if it is in this layout."""
+    if "sale_month" in stored.columns:
+        return _with_time_as(stored, "timestamp_ntz")
+    if "category_key" in stored.columns:
+        # This holds for every row. Beside a filter on one category, the optimizer turns it into one on the folder.
+        return stored.filter(F.col("category_key") == _category_key(F.col("category")))
+    return stored
+
+
 def sales_of_month(output: OutputFolder, month: date) -> DataFrame:
     return _sales_where(output, F.col("sale_month") == month.replace(day=1))
 
@@ -56,7 +70,13 @@ def products_of_category(output: OutputFolder, category: str | None) -> DataFram
 
 
 def _sales_where(output: OutputFolder, wanted: Column) -> DataFrame:
-    return output.read(SALES.name).filter(wanted).select(*SALES.columns)
+    return as_declared(output.read(SALES.name)).filter(wanted).select(*SALES.columns)
+
+
+def _with_time_as(sales: DataFrame, dtype: str) -> DataFrame:
+    """The cast keeps the zone under which it is resolved, so no time is shifted whatever the session's."""
+    with setting(sales.sparkSession, "spark.sql.session.timeZone", "UTC"):
+        return sales.withColumn("sold_at", F.col("sold_at").cast(dtype))
 
 
 def _category_key(category: Column) -> Column:

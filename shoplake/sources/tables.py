@@ -1,15 +1,15 @@
 """Input tables.
 
 A data folder holds each table as a Parquet file or folder ``<name>.parquet``. The output folder of
-a load or a snapshot serves as a data folder too, so jobs can be chained.
+a load, a snapshot or the clustered layout serves as a data folder too, so batch jobs can be chained.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.schemas import TableSpec
-from shoplake.sources import files
+from shoplake.schemas import SALES, TableSpec
+from shoplake.sources import clustered, files
 from shoplake.sources.output import OutputFolder
 
 
@@ -23,12 +23,20 @@ def has_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec, columns: Sequence[str] = ()) -> DataFrame:
     """Scan a table with its declared schema: all columns, or just ``columns``."""
+    return _scan(spark, data_dir, spec).select(*(columns or spec.columns))
+
+
+def read_dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales, with ``sale_month`` if they lie in the clustered layout, for ``reports.sales_since`` to prune by."""
+    sales = _scan(spark, data_dir, SALES)
+    return sales.select(*SALES.columns, *{"sale_month"}.intersection(sales.columns))
+
+
+def _scan(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     path = table_path(data_dir, spec)
     if files.exists(spark, path):
-        table = spark.read.schema(spec.schema).parquet(path)
-    else:
-        table = OutputFolder(spark, data_dir).read(spec.name).select(*spec.columns)
-    return table.select(*columns) if columns else table
+        return spark.read.schema(spec.schema).parquet(path)
+    return clustered.as_declared(OutputFolder(spark, data_dir).read(spec.name))
 
 
 def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec, max_files: int | None = None) -> DataFrame:

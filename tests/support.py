@@ -1,6 +1,7 @@
 """Data folders for tests, and comparing results."""
 
 import math
+import uuid
 from collections import namedtuple
 from contextlib import contextmanager
 from functools import cache, cached_property
@@ -116,3 +117,24 @@ def rows_scanned(df):
     df.collect()
     scans = df._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(scans.apply(i).metrics().apply("numOutputRows").value() for i in range(scans.size()))
+
+
+@contextmanager
+def jobs_started(spark):
+    """Yields a list that ends up with the ids of the Spark jobs which the block started."""
+    context, tag, ids = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield ids
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    ids += context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+
+
+def rows_read(spark, job):
+    """How many rows all tasks read from files while ``job()`` is built and collected."""
+    with jobs_started(spark) as ids:
+        job().collect()
+    stages = {stage for id in ids for stage in spark.sparkContext.statusTracker().getJobInfo(id).stageIds}
+    return sum(spark._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -45,6 +45,7 @@ STATED_IN_SQL = {
     audits.find_repeated_sales: "repeated_sales",
     audits.sale_total_outliers: "sale_total_outliers",
     layout.write_clustered: "access_path_totals",
+    layout.report_from_clustered: "monthly_lookups",
     estimates.score_prices: "price_estimates",
     estimates.price_rule_backtest: "price_rule_backtest",
     history.product_price_history: "product_price_history",

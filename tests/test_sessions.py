@@ -1,5 +1,7 @@
 """Results depend neither on the session's settings nor on work being lost and redone."""
 
+from datetime import datetime
+
 import pytest
 
 from shoplake.plans.analytics import customers, products
@@ -7,6 +9,7 @@ from shoplake.plans.duckdb_sql import duckdb_sql
 from shoplake.plans.loading import feeds
 from shoplake.plans.pricing import history
 from shoplake.plans.reporting import reports, views
+from shoplake.plans.storage import layout
 from tests import brute_force
 from tests.support import assert_same_rows
 
@@ -25,6 +28,16 @@ def test_reported_times_are_never_shifted(spark, odd, other_settings, job):
     assert_same_rows(job(spark, odd.path), odd.sql(duckdb_sql(job.__name__)).fetchall())
 
 
+def test_clustered_times_are_never_shifted(spark, make_shop, tmp_path, other_settings, settings):
+    # Clocks in Santiago skipped the first of these times and showed the second twice.
+    times = [datetime(2024, 9, 8, 0, 30), datetime(2024, 4, 6, 23, 30), datetime(1500, 1, 1), datetime(2024, 5, 1)]
+    layout.write_clustered(spark, make_shop(shop_sales=[(1, 1, 1, None, None, time) for time in times]).path, tmp_path)
+    for zone, since in zip(["America/Santiago", "Asia/Tokyo"] * 2, times):
+        settings("spark.sql.session.timeZone", zone)
+        found = views.run_sql(spark, tmp_path, "SELECT sold_at FROM shop_sales WHERE sold_at >= :t", {"t": since})
+        assert_same_rows(found, [(time,) for time in times if time >= since])
+
+
 def test_loaded_times_are_never_shifted(spark, odd, other_settings, no_broadcast):
     added = feeds.load_sales(spark, odd.path)
     assert_same_rows(added, [[row[name] for name in added.columns] for row in brute_force.load_sales(odd)[0]])

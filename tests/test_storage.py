@@ -7,13 +7,16 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from shoplake.operators.reports import recent_sales
+from shoplake.plans.analytics.products import stock_cover
+from shoplake.plans.duckdb_sql import duckdb_sql
+from shoplake.plans.reporting import reports, views
 from shoplake.plans.storage import backups, layout, relational
 from shoplake.schemas import CUSTOMERS, PRODUCTS, STORED_TABLES
 from shoplake.sources import clustered, jdbc
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.snapshots import latest_snapshot
 from shoplake.sources.tables import read_table
-from tests.support import assert_same_rows, rows_scanned, stopped_at_commit
+from tests.support import assert_same_rows, rows_read, rows_scanned, stopped_at_commit
 
 JANUARY, FEBRUARY, MARCH, APRIL = (datetime(2025, month, 1) for month in (1, 2, 3, 4))
 
@@ -149,3 +152,33 @@ def test_database_errors_fail_the_job(spark, database):
         relational.read_jdbc(spark, database.url)
     with pytest.raises(Exception, match="not found|FAILED_JDBC"):
         relational.read_jdbc(spark, "jdbc:derby:memory:absent")
+
+
+def test_reports_over_the_clustered_layout_skip_what_their_filters_rule_out(spark, sample, tmp_path):
+    layout.write_clustered(spark, sample.path, tmp_path)
+    n_sales, n_products = len(sample.rows("shop_sales")), len(sample.rows("products"))
+    (n_recent,) = sample.sql("SELECT count(*) FROM shop_sales WHERE sold_at >= '2024-06-01'").fetchall()[0]
+    n_gaming = sum(product.category == "Gaming" for product in sample.rows("products"))
+
+    def read_by(job, *arguments):
+        return rows_read(spark, lambda: job(spark, tmp_path, *arguments))
+
+    assert 0 < read_by(views.recent_sales) == read_by(reports.monthly_sales) <= n_recent
+    assert read_by(stock_cover) <= n_recent + n_products
+    assert read_by(reports.dashboard) <= n_recent + n_sales + n_products + 100
+    params = {"since": datetime(2024, 6, 15), "category": "Gaming"}
+    for rows, most in {
+        "shop_sales WHERE sold_at >= :since": n_recent,
+        "sales_detail WHERE sold_at >= :since AND category = :category": n_recent + n_gaming,
+        "product_sales WHERE category = :category": n_sales + n_gaming,
+        "category_sales_summary WHERE category = :category": n_sales + n_gaming,
+    }.items():
+        assert read_by(views.run_sql, f"SELECT count(*) FROM {rows}", params) <= most
+
+
+def test_views_deliver_their_order(spark, sample):
+    ranking = sample.sql(duckdb_sql("product_sales")).fetchall()
+    assert views.run_sql(spark, sample.path, "SELECT * FROM product_sales LIMIT 10").collect() == ranking[:10]
+    categories = sample.sql(f"SELECT category FROM ({duckdb_sql('category_sales_summary')}) ORDER BY position")
+    statement = "SELECT category FROM category_sales_summary"
+    assert views.run_sql(spark, sample.path, statement).collect() == categories.fetchall()
