@@ -7,8 +7,9 @@ manifest, written last, names the folders that make up each table::
     <root>/_manifests/00000002.json
 
 A job that stops midway leaves the previous manifest in force, and the notes in that manifest tell
-the restarted job what is done. Nothing is overwritten or deleted. One process may write to an
-output folder at a time; a second one fails when it commits.
+the restarted job what is done. Nothing is overwritten, and only streams delete anything: folders that
+they wrote and have since superseded. One process may write to an output folder at a time; a second one
+fails when it commits.
 """
 
 import dataclasses
@@ -18,11 +19,13 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,11 +44,16 @@ FORMAT_OPTIONS = {
 
 # Upserted rows are folded into their table once they number this share of it.
 MAX_CHANGED_SHARE = 0.25
+# A table with more folders than this has its smaller ones merged.
+MAX_FOLDERS = 8
 
 
 @dataclass(frozen=True)
 class Entry:
-    """One table in a manifest. Rows in ``changes`` supersede those in ``folders`` with the same ``key``."""
+    """One table in a manifest. Rows in ``changes`` supersede those in ``folders`` with the same ``key``.
+
+    ``appended_rows`` has the sizes of the last folders.
+    """
 
     format: str
     schema: dict
@@ -54,6 +62,7 @@ class Entry:
     key: list[str] | None = None
     changes: str | None = None
     n_changes: int = 0
+    appended_rows: list[int] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -81,6 +90,8 @@ class OutputFolder:
         self.notes: dict[str, Any] = {}
         self.version = self._latest_version() if version is None else version
         self._lock = threading.Lock()
+        # The folders written through this object, each with the last version that needed it.
+        self._written: dict[str, int] = {}
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
             self.tables = {name: Entry(**entry) for name, entry in manifest["tables"].items()}
@@ -90,7 +101,7 @@ class OutputFolder:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
-        """A table as it is now. The result stays valid whatever is committed later."""
+        """A table as it is now. The result stays valid after later commits, until its folders are removed."""
         if name not in self:
             raise LookupError(f"{self.root} holds no table {name!r}")
         return self.scan(self.tables[name])
@@ -125,7 +136,7 @@ class OutputFolder:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned data folders, for a retention job to remove while no writer runs."""
-        used = {folder for entry in self.tables.values() for folder in (*entry.folders, entry.changes)}
+        used = self._used_folders()
         return [
             f"{self.root}/{table}/{name}"
             for table in self.tables
@@ -133,6 +144,24 @@ class OutputFolder:
             if f"{table}/{name}" not in used
         ]
 
+    def remove_superseded(self, keep_versions: int) -> None:
+        """Between transactions, delete what was written through this object and none of the last versions needs."""
+        for folder in [folder for folder, version in self._written.items() if version <= self.version - keep_versions]:
+            fs, written_here = files.locate(self.spark, f"{self.root}/{folder}")
+            fs.delete(written_here, True)
+            del self._written[folder]
+
+    def new_folder(self, table: str) -> str:
+        """A place under ``root`` for data that the next version may name."""
+        folder = f"{table}/{uuid.uuid4().hex}"
+        with self._lock:
+            self._written[folder] = self.version
+        return folder
+
+    def _used_folders(self) -> set[str]:
+        named = (path for entry in self.tables.values() for path in (*entry.folders, entry.changes) if path)
+        return {"/".join(path.split("/")[:2]) for path in named}
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:08d}.json"
 
@@ -147,6 +176,7 @@ class OutputFolder:
             manifest = json.dumps({"version": version, "notes": notes, "tables": listed})
             files.create_text(self.spark, self._manifest_path(version), manifest)
             self.version, self.tables, self.notes = version, tables, notes
+            self._written.update(dict.fromkeys(self._used_folders() & self._written.keys(), version))
 
 
 class Transaction:
@@ -162,18 +192,34 @@ class Transaction:
         """Make ``df`` the whole table."""
         self._start(name, lambda: self._write(name, df, format, layout))
 
+    def divide(self, df: DataFrame, table_of_row: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables in one pass. Each row goes to the one it names, which has its own ``columns``."""
+        folder, counter = self.output.new_folder(next(iter(columns))), Observation()
+        rows = df.withColumn("table", table_of_row)
+        rows = rows.observe(counter, *(F.count_if(F.col("table") == name).alias(name) for name in columns))
+        rows.write.partitionBy("table").parquet(f"{self.output.root}/{folder}")
+        for name, kept in columns.items():
+            part = f"{folder}/table={name}"
+            fs, even_if_empty = files.locate(self.output.spark, f"{self.output.root}/{part}")
+            fs.mkdirs(even_if_empty)
+            schema = df.select(*kept).schema.toNullable().jsonValue()
+            self._start(name, partial(Entry, "parquet", schema, [part], counter.get[name]))
+
     def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a table, creating it if need be. Stored files are not rewritten."""
+        """Add rows to a table, creating it if need be. Columns that are new are null in the stored rows."""
         stored = self.output.tables.get(name)
         if stored is None:
             return self.replace(name, df)
+        schema = StructType.fromJson(stored.schema)
+        schema = StructType([*schema, *(column for column in df.schema if column.name not in schema.names)])
 
         def write() -> Entry:
-            added = self._write(name, df.to(StructType.fromJson(stored.schema)), stored.format)
+            added = self._write(name, df.to(schema), stored.format)
+            grown = dataclasses.replace(stored, schema=schema.toNullable().jsonValue())
             if not added.n_rows:
-                return stored
-            folders, n_rows = stored.folders + added.folders, stored.n_rows + added.n_rows
-            return dataclasses.replace(stored, folders=folders, n_rows=n_rows)
+                return grown
+            grown = _with_last_folders(grown, 0, added)
+            return self._compacted(name, grown) if len(grown.appended_rows) >= MAX_FOLDERS else grown
 
         self._start(name, write)
 
@@ -215,13 +261,20 @@ class Transaction:
 
         self._start(name, write)
 
+    def _compacted(self, name: str, entry: Entry) -> Entry:
+        """Merge from the first appended folder that those after it outweigh, so a row is rewritten only log n times."""
+        sizes = entry.appended_rows
+        n_merged = next((len(sizes) - at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), 2)
+        rows = self.output.scan(dataclasses.replace(entry, folders=entry.folders[-n_merged:], changes=None))
+        return _with_last_folders(entry, n_merged, self._write(name, rows, entry.format))
+
     def _start(self, name: str, write: Callable[[], Entry]) -> None:
         if name in self._writes:
             raise ValueError(f"{name!r} is written twice in one transaction")
-        self._writes[name] = self._pool.submit(inheritable_thread_target(self.output.spark)(write))
+        self._writes[name] = self._pool.submit(copy_context().run, inheritable_thread_target(self.output.spark)(write))
 
     def _write(self, name: str, df: DataFrame, format: str, layout: Layout = UNARRANGED) -> Entry:
-        folder = f"{name}/{uuid.uuid4().hex}"
+        folder = self.output.new_folder(name)
         counter = Observation()
         rows = df.observe(counter, F.count("*").alias("n_rows"))
         if layout.sort_by:
@@ -229,3 +282,11 @@ class Transaction:
         writer = rows.write.partitionBy(*layout.partition_by).options(**FORMAT_OPTIONS[format], **layout.options)
         writer.save(f"{self.output.root}/{folder}", format)
         return Entry(format, df.schema.toNullable().jsonValue(), [folder], counter.get["n_rows"])
+
+
+def _with_last_folders(entry: Entry, n_replaced: int, written: Entry) -> Entry:
+    """``entry`` with what was ``written`` in place of its last ``n_replaced`` folders."""
+    sizes = [*entry.appended_rows[: len(entry.appended_rows) - n_replaced], written.n_rows]
+    folders = entry.folders[: len(entry.folders) - n_replaced] + written.folders
+    n_rows = entry.n_rows - sum(entry.appended_rows) + sum(sizes)
+    return dataclasses.replace(entry, folders=folders, n_rows=n_rows, appended_rows=sizes)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from shoplake.clock import REPORT_DATE
 from shoplake.operators import reports
-from shoplake.operators.merging import not_yet_in
+from shoplake.operators.merging import add_totals
 from shoplake.operators.ranking import top_k
-from shoplake.runtime import checkpoint
+from shoplake.runtime import measured, pin
 from shoplake.schemas import PRODUCTS, SALES
 from shoplake.sources.output import OutputFolder, Transaction
 from shoplake.sources.tables import read_stream, read_table
@@ -28,16 +28,24 @@ def stream_dashboard(
 ) -> DataFrame:
     """Publish the monthly sales and the five best sellers together after each arrival."""
     products = read_table(spark, data_dir, PRODUCTS)
+    output = OutputFolder(spark, output_dir)
 
     def merge(update: Transaction, sales: DataFrame) -> None:
+        sold = reports.sold_per_product(sales).withColumn("listed", F.lit(0))
+        if "product_totals" not in output:
+            # Every product starts with a row of its own, so the totals alone can be ranked, unsold products too.
+            unsold = {"units_sold": F.lit(0), "revenue": F.lit(0), "n_sales": F.lit(0), "listed": F.lit(1)}
+            sold = add_totals(sold, products.select("id").withColumns(unsold), ["id"])
         update.accumulate("month_totals", reports.monthly_sales(sales, report_date), ["month"])
-        update.accumulate("product_totals", reports.sold_per_product(sales), ["id"])
-        totals = reports.with_sold(products, update.read("product_totals"))
-        best_sellers = top_k(totals, reports.best_selling_first(), reports.DASHBOARD_PRODUCTS)
+        update.accumulate("product_totals", sold, ["id"])
+        listed = update.read("product_totals").filter(F.col("listed") > 0)
+        leaders = top_k(listed, reports.best_selling_first(), reports.DASHBOARD_PRODUCTS)
+        leaders, seen = measured(leaders, pin, ids=F.collect_list("id"))
+        best_sellers = leaders.join(F.broadcast(products.filter(F.col("id").isin(seen["ids"]))), "id")
         update.replace("dashboard", reports.dashboard_sections(update.read("month_totals"), best_sellers), "json")
 
     arrivals = read_stream(spark, data_dir, SALES, pace.max_files)
-    return merge_once(arrivals, OutputFolder(spark, output_dir), "dashboard", pace, merge)
+    return merge_once(arrivals, output, "dashboard", pace, merge)
 
 
 def stream_category_sales_summary(
@@ -45,35 +53,30 @@ def stream_category_sales_summary(
 ) -> DataFrame:
     """Publish the main sales report after each arrival.
 
-    The pairs of category and buyer seen so far are stored, so distinct buyers are counted exactly.
+    The pairs of category and buyer seen so far are the stream's keyed state, so distinct buyers are counted
+    exactly and an arrival touches only its own. Best sellers are told from the sales that are there at the start.
     """
     products = read_table(spark, data_dir, PRODUCTS)
-    output = OutputFolder(spark, output_dir)
+    arrivals = read_stream(spark, data_dir, SALES, pace.max_files)
+    hot = reports.hot_products(read_table(spark, data_dir, SALES), products)
+    sales = reports.with_product(arrivals, products, "category", hot=hot)
+    # A stream's clock stands still for a micro-batch, and is set back for one that comes again.
+    buyers = sales.dropna(subset="customer_email").withColumn("arrived", F.current_timestamp())
+    buyers = buyers.groupBy("category", "customer_email").agg((F.min("arrived") == F.max("arrived")).alias("is_new"))
+    events = sales.select("category", "quantity", "total").unionByName(buyers.drop("customer_email"), True)
 
-    def merge(update: Transaction, sales: DataFrame) -> None:
-        per_buyer = checkpoint(
-            reports.with_product(sales, products, "category")
-            .groupBy(F.struct("category", "customer_email").alias("buyer"))
-            .agg(
-                F.count("*").alias("n_sales"),
-                F.sum("quantity").alias("units_sold"),
-                F.sum("total").alias("revenue"),
-                F.count("total").alias("n_totals"),
-            )
+    def merge(update: Transaction, arrival: DataFrame) -> None:
+        increments = arrival.groupBy("category").agg(
+            F.count_if(F.col("is_new").isNull()).alias("n_sales"),
+            F.sum("quantity").alias("units_sold"),
+            F.sum("total").alias("revenue"),
+            F.count("total").alias("n_totals"),
+            F.count_if("is_new").alias("n_customers"),
         )
-        new_buyers = per_buyer.select("buyer").filter(F.col("buyer.customer_email").isNotNull())
-        if "category_buyers" in output:
-            new_buyers = checkpoint(not_yet_in(output.read("category_buyers"), new_buyers, "buyer"))
-        update.append("category_buyers", new_buyers)
-
-        firsts = new_buyers.withColumn("n_customers", F.lit(1).cast("bigint"))
-        figures = per_buyer.withColumn("n_customers", F.lit(0)).unionByName(firsts, allowMissingColumns=True)
-        sums = [F.sum(name).cast(dtype).alias(name) for name, dtype in figures.drop("buyer").dtypes]
-        update.accumulate("category_totals", figures.groupBy("buyer.category").agg(*sums), ["category"])
+        update.accumulate("category_totals", increments, ["category"])
 
         avg_ticket = F.try_divide(F.col("revenue").cast("double"), "n_totals").alias("avg_ticket")
         columns = "category", "n_sales", "units_sold", "revenue", avg_ticket, "n_customers"
         update.replace("category_sales_summary", update.read("category_totals").select(*columns), "json")
 
-    arrivals = read_stream(spark, data_dir, SALES, pace.max_files)
-    return merge_once(arrivals, output, "category_sales_summary", pace, merge)
+    return merge_once(events, OutputFolder(spark, output_dir), "category_sales_summary", pace, merge)

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from shoplake import runtime
-from shoplake.sources.output import OutputFolder
+from shoplake.sources.output import MAX_FOLDERS, OutputFolder
 from tests.support import assert_same_rows
 
 
@@ -57,3 +57,16 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_appended_folders_are_merged_and_only_those_of_this_run_are_removed(spark, tmp_path):
+    OutputFolder(spark, tmp_path).publish("a", spark.range(5))
+    output = OutputFolder(spark, tmp_path)
+    output.publish("a", spark.range(1))
+    for row in range(1, 30):
+        with output.transaction() as load:
+            load.append("a", spark.range(row, row + 1, numPartitions=1))
+        output.remove_superseded(keep_versions=1)
+        assert len(output.tables["a"].folders) <= MAX_FOLDERS and len(output.unused_folders()) == 1
+    assert_same_rows(output.read("a"), zip(range(output.count("a"))))
+    assert (output.count("a"), OutputFolder(spark, tmp_path, version=1).read("a").count()) == (30, 5)

@@ -2,11 +2,13 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from shoplake.plans.duckdb_sql import duckdb_sql
-from shoplake.sources.output import OutputFolder
+from shoplake.runtime import shared_folder
+from shoplake.sources.output import MAX_FOLDERS, OutputFolder
 from shoplake.streaming import live_reports, loads, requests
 from shoplake.streaming.runner import Pace
 from tests import brute_force
@@ -108,3 +110,22 @@ def test_written_rows_never_change_and_rejects_are_kept_once(spark, odd, make_sh
     assert sorted(row.id for row in final) == list(range(71, 71 + len(final)))
     rejected = OutputFolder(spark, tmp_path).read("rejected_shop_sales").select("insert_id")
     assert_same_rows(rejected, zip(brute_force.load_sales(shop)[1]))
+
+
+@pytest.mark.parametrize(
+    ("job", "n_arrivals"), [(loads.stream_load_sales, 12), (live_reports.stream_category_sales_summary, 30)]
+)
+def test_a_long_run_leaves_no_scratch_data_and_few_folders(spark, odd, make_shop, tmp_path, job, n_arrivals):
+    feed, expected, open_columns = STREAMS[job]
+    shop = make_shop(**{name: odd.rows(name) for name in SPECS if name != feed})
+    for arrival in range(n_arrivals):
+        shop.deliver(feed, odd.rows(feed)[arrival::n_arrivals])
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("part-*"))
+
+    result = job(spark, shop.path, tmp_path, Pace(max_files=1, keep_versions=1)).drop(*open_columns)
+
+    assert_same_rows(result, expected(shop, result.columns))
+    output = OutputFolder(spark, tmp_path)
+    assert set(scratch.rglob("part-*")) <= before and output.unused_folders() == []
+    assert output.version >= n_arrivals and all(len(table.folders) <= MAX_FOLDERS for table in output.tables.values())
