@@ -1,4 +1,4 @@
-"""Setting up the database."""
+"""Setting up the database, and loading into it."""
 
 import uuid
 from functools import partial, reduce
@@ -6,8 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.amounts import sum_or_zero
 from shoplake.operators.constraints import conform_types, flag_orphans, flag_repeats, is_acceptable
-from shoplake.runtime import in_parallel, scratch_folder
+from shoplake.operators.ranking import number_rows
+from shoplake.plans.loading.feeds import load_all_feeds
+from shoplake.runtime import checkpoint, in_parallel, scratch_folder
 from shoplake.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -19,13 +22,21 @@ from shoplake.schemas import (
     TableSpec,
 )
 from shoplake.sources import catalog
-from shoplake.sources.loader import rejected_table
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.tables import read_table
 
 # Each chain is published in its order, because a table is checked against the one before it.
 CHAINS = ((CATEGORIES,), (CUSTOMERS,), (PRODUCTS, SALES), (STREET_NODES, STREET_EDGES))
 
+# The money column whose sum tells one state of a table or view from another.
+AMOUNTS = {
+    "products": "price",
+    "shop_sales": "total",
+    "sales_detail": "total",
+    "category_sales_summary": "revenue",
+    "product_sales": "revenue",
+}
+
 
 def init_database(
     spark: SparkSession, data_dir: str, database: str | None = None, location: str | None = None
@@ -33,12 +44,11 @@ def init_database(
     """Publish the six tables under their constraints, add the three views, and count what is there.
 
     Rows with over-long text, a repeated email or a reference to no published row go to the
-    ``rejected_`` tables in the database's folder; ids and category names arrive unique. A restart
+    ``left_out_`` tables in the database's folder; ids and category names arrive unique. A restart
     publishes only what is missing. Without a name, the database gets a new one and lies in the
     shared scratch space.
     """
-    if database is None:
-        database, location = f"shop_{uuid.uuid4().hex}", location or scratch_folder(spark, "database")
+    database, location = _named(spark, database, location)
     output = catalog.create_database(spark, database, location)
 
     def publish(chain: tuple[TableSpec, ...]) -> None:
@@ -57,10 +67,68 @@ def init_database(
     return reduce(DataFrame.union, counts).toDF("name", "kind", "n_rows")
 
 
+def load_feeds_into(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
+    """Load the feeds in ``data_dir`` into an existing database, whose tables and views then show them.
+
+    It is ``load_all_feeds`` on the database's folder, and returns that ledger. A run that was stopped is
+    finished; otherwise a new one takes the statements that no run has seen, and continues the ids.
+    """
+    output = catalog.database_folder(spark, database)
+    if missing := [name for name in STORED_TABLES if name not in output]:
+        raise LookupError(f"{database} has not been published in full: it lacks {', '.join(missing)}")
+    number = output.notes.get("finished_loads", 0) + 1
+    ledger = load_all_feeds(spark, data_dir, output.root, run_id=f"load-{number}")
+
+    output = catalog.database_folder(spark, database)
+    for spec in sum(CHAINS, ()):
+        catalog.create_table(output, database, spec)
+    catalog.create_views(spark, database)
+    with output.transaction() as end:
+        end.notes["finished_loads"] = number
+    return ledger
+
+
+def load_into_database(
+    spark: SparkSession, data_dir: str, database: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Publish a database, load all feeds into it, and report what its names show before and after.
+
+    The feeds are offered twice, which must change nothing. Each stage has a row per table and view with
+    its count and its sum of money, and from ``position`` 1 all categories and the ten best sellers.
+    """
+    database, location = _named(spark, database, location)
+    init_database(spark, data_dir, database, location)
+    before = _contents(spark, database, "before")
+    for _ in range(2):
+        load_feeds_into(spark, data_dir, database)
+    return before.union(_contents(spark, database, "after"))
+
+
+def _named(spark: SparkSession, database: str | None, location: str | None) -> tuple[str, str | None]:
+    if database is None:
+        return f"shop_{uuid.uuid4().hex}", location or scratch_folder(spark, "database")
+    return database, location
+
+
 def _write_checked(output: OutputFolder, spec: TableSpec, rows: DataFrame) -> None:
     checked = flag_orphans(conform_types(rows, spec), spec, output.read, [spec.key])
     if spec is CUSTOMERS:
         checked = flag_repeats(checked, spec.unique, spec.key)
+    left_out = f"left_out_{spec.name}"
+    table_of_row = F.when(is_acceptable(), spec.name).otherwise(left_out)
     with output.transaction() as publication:
-        publication.replace(spec.name, checked.filter(is_acceptable()).drop("errors"))
-        publication.replace(rejected_table(spec.name), checked.filter(~is_acceptable()))
+        publication.divide(checked, table_of_row, {spec.name: spec.columns, left_out: checked.columns})
+
+
+def _contents(spark: SparkSession, database: str, stage: str) -> DataFrame:
+    """As read by name now: each table's and view's size and control total, and the leading rows of the summaries."""
+    parts = []
+    for name in (*STORED_TABLES, *catalog.VIEWS):
+        amount = sum_or_zero(AMOUNTS[name]) if name in AMOUNTS else F.lit(None)
+        figures = F.lit(0), F.lit(None).cast("string"), F.count("*"), amount.cast("decimal(30,2)")
+        parts.append(spark.table(f"{database}.{name}").agg(F.lit(name), *figures))
+    for name, label, limit in (("category_sales_summary", "category", "ALL"), ("product_sales", "name", 10)):
+        as_delivered = number_rows(spark.sql(f"SELECT * FROM {database}.{name} LIMIT {limit}"), order=[])
+        parts.append(as_delivered.select(F.lit(name), F.col("position").cast("int"), label, "units_sold", "revenue"))
+    contents = reduce(DataFrame.union, parts).toDF("name", "position", "label", "n", "amount")
+    return checkpoint(contents.select(F.lit(stage).alias("stage"), "*"))

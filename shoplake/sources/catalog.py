@@ -5,6 +5,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from shoplake.operators.reports import hot_products
 from shoplake.schemas import TableSpec
 from shoplake.sources.output import OutputFolder
 
@@ -13,7 +14,7 @@ VIEWS = {
     "sales_detail": """
         SELECT s.id AS sale_id, s.sold_at, s.customer_name, s.customer_email, p.name AS product_name, p.category,
                s.quantity, s.unit_price, s.total, s.unit_price * s.quantity AS computed_subtotal
-        FROM {database}.shop_sales s JOIN {database}.products p ON p.id = s.product_id
+        FROM {database}.shop_sales s JOIN {products_by_id}
     """,
     "category_sales_summary": """
         SELECT category, count(*) AS n_sales, sum(quantity) AS units_sold, sum(total) AS revenue,
@@ -21,6 +22,7 @@ VIEWS = {
                count(DISTINCT customer_email) AS n_customers
         FROM {database}.sales_detail
         GROUP BY category
+        ORDER BY revenue DESC NULLS FIRST, category NULLS LAST
     """,
     "product_sales": """
         WITH sold AS (
@@ -31,30 +33,57 @@ VIEWS = {
         SELECT id, name, category, price, stock, coalesce(units_sold, 0) AS units_sold,
                coalesce(revenue, 0) AS revenue, coalesce(n_sales, 0) AS n_sales
         FROM {database}.products LEFT JOIN sold USING (id)
+        ORDER BY coalesce(sold.units_sold, 0) DESC, id
     """,
 }
 
+PLAIN_JOIN = "{database}.products p ON p.id = s.product_id"
+# As in ``operators.joins``: a best seller's row is copied once per salt, and its sales are spread over the copies.
+SALTED_JOIN = """
+    (SELECT *, explode(sequence(0, coalesce({salts}[xxhash64(id)], 1) - 1)) AS salt FROM {database}.products) p
+    ON p.id = s.product_id AND p.salt = pmod(xxhash64(s.id), coalesce({salts}[xxhash64(s.product_id)], 1))
+"""
+
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> OutputFolder:
     """Create a database unless it exists, by default in the warehouse, and return the folder of its data."""
-    if not re.fullmatch(r"\w+", database, re.ASCII):
-        raise ValueError(f"not a plain database name: {database!r}")
-    place = f"LOCATION {str(location)!r}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {place}")
-    return OutputFolder(spark, unquote(spark.catalog.getDatabase(database).locationUri))
+    place = f"LOCATION {_literal(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_plain(database)} {place}")
+    return database_folder(spark, database)
+
+
+def database_folder(spark: SparkSession, database: str) -> OutputFolder:
+    """The folder of an existing database's data."""
+    return OutputFolder(spark, unquote(spark.catalog.getDatabase(_plain(database)).locationUri))
 
 
 def create_table(output: OutputFolder, database: str, spec: TableSpec) -> None:
-    """Declare a written table, with its types and comments, unless the database has it.
+    """Declare a written table with its types and comments, or point one that exists at its current folders.
 
-    The data comes first, so a table that can be found by name is complete.
+    The data comes first and the location changes in one step, so a reader by name sees a load whole or not at all.
     """
-    catalog, name = output.spark.catalog, f"{database}.{spec.name}"
-    if not catalog.tableExists(name):
-        (folder,) = output.tables[spec.name].folders
-        catalog.createTable(name, f"{output.root}/{folder}", "parquet", spec.schema, spec.comment)
+    spark, name, folders = output.spark, f"{database}.{spec.name}", output.tables[spec.name].folders
+    location = f"{output.root}/{folders[0]}" if len(folders) == 1 else f"{output.root}/{{{','.join(folders)}}}"
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+    else:
+        spark.catalog.createTable(name, location, "parquet", spec.schema, spec.comment)
 
 
 def create_views(spark: SparkSession, database: str) -> None:
+    """Define the three views, with the join spread over the products that now sell best."""
+    hot = hot_products(spark.table(f"{database}.shop_sales"), spark.table(f"{database}.products"))
+    salts = f"map({', '.join(f'{digest}L, {count}' for digest, count in hot.items())})"
+    join = (SALTED_JOIN if hot else PLAIN_JOIN).format(database=database, salts=salts)
     for name, query in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query.format(database=database)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query.format(database=database, products_by_id=join)}")
+
+
+def _plain(database: str) -> str:
+    if not re.fullmatch(r"\w+", database, re.ASCII):
+        raise ValueError(f"not a plain database name: {database!r}")
+    return database
+
+
+def _literal(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", str(text)) + "'"

@@ -5,14 +5,16 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.constraints import check_foreign_key
 from shoplake.operators.feeds import Validated, validate_batches, validate_sales
+from shoplake.operators.joins import lookup
 from shoplake.operators.merging import absent_rows, assign_ids, last_id, net_changes, not_yet_in, update_rows
-from shoplake.runtime import in_parallel
+from shoplake.runtime import in_parallel, measured
 from shoplake.schemas import BIGINT, INT, PRODUCTS, SALES, STORED_TABLES, UPDATABLE_COLUMNS, TableSpec
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.tables import read_table
 
+APPLIED, UNMATCHED = "applied_updates", "unmatched_updates"
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -62,22 +64,29 @@ class Loader:
         return tally
 
     def update_products(self, log: DataFrame, note: str | None = None) -> Tally:
-        """Merge the whole change log into the catalogue, setting aside the updates that match no product."""
-        products = self._table(self.output, PRODUCTS)
-        changes = net_changes(log.withColumnRenamed("product_id", "id"), "id", UPDATABLE_COLUMNS)
-        known = products.select(F.col("id").alias("product_id"))
-        no_product = F.col("product_id").isNull()
-        unmatched = check_foreign_key(log, products, "product_id").union(log.filter(no_product))
-        reason = F.when(no_product, "no product").otherwise("unknown product")
+        """Merge the new changes of a log into the catalogue, setting aside for good those that match no product.
+
+        The applied ones are kept too, so that a change that comes late never undoes a later one.
+        """
+        products, log = self._table(self.output, PRODUCTS), log.dropDuplicates(["update_id"])
+        if APPLIED in self.output:
+            log = self._unseen(log, "update_id", APPLIED, UNMATCHED)
+        known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("is_known"))
+        log = lookup(log, known, "product_id", "left", ["update_id"]).select(*log.columns, "is_known")
+        log, seen = measured(log, n_statements=F.count("*"), n_matched=F.count("is_known"))
+        matched, unmatched = (log.filter(test).drop("is_known") for test in ("is_known", "is_known IS NULL"))
+        history, touched = matched, matched.select("product_id").distinct()
+        if APPLIED in self.output:
+            history = history.unionByName(lookup(self.output.read(APPLIED), touched, "product_id", "left_semi"))
+
+        changes = net_changes(history.withColumnRenamed("product_id", "id"), "id", UPDATABLE_COLUMNS)
+        reason = F.when(F.col("product_id").isNull(), "no product").otherwise("unknown product")
         with self.output.transaction() as load:
-            load.replace(PRODUCTS.name, update_rows(products, changes))
-            load.replace("unmatched_updates", unmatched.dropDuplicates(["update_id"]).withColumn("reason", reason))
-            n_statements, n_stamped = in_parallel(
-                self._spark,
-                log.select("update_id").distinct().count,
-                log.select("product_id").distinct().join(known, "product_id").count,
-            )
-            tally = Tally(n_statements, load.entry("unmatched_updates").n_rows, n_stamped)
+            if seen["n_matched"] or PRODUCTS.name not in self.output:
+                load.replace(PRODUCTS.name, update_rows(products, changes))
+            load.append(APPLIED, matched)
+            load.append(UNMATCHED, unmatched.withColumn("reason", reason))
+            tally = Tally(seen["n_statements"], seen["n_statements"] - seen["n_matched"], touched.count())
             load.notes[note or "last_update"] = asdict(tally)
         return tally
 
@@ -100,17 +109,15 @@ class Loader:
     def _parent(self, name: str) -> DataFrame:
         return self._table(self._baseline, STORED_TABLES[name])
 
-    def _unseen(self, spec: TableSpec, statements: DataFrame) -> DataFrame:
-        key = next(iter(origin_columns(spec)))
+    def _unseen(self, statements: DataFrame, key: str, loaded: str, rejected: str) -> DataFrame:
         # The range lets the scan skip the files of earlier loads by their statistics.
         low, high = statements.agg(F.min(key), F.max(key)).first()
-        loaded, rejected = (self.output.read(name).select(key) for name in (spec.name, rejected_table(spec.name)))
-        seen = loaded.union(rejected).filter(F.col(key).between(low, high))
-        return not_yet_in(seen, statements.dropDuplicates([key]), key)
+        seen = self.output.read(loaded).select(key).union(self.output.read(rejected).select(key))
+        return not_yet_in(seen.filter(F.col(key).between(low, high)), statements.dropDuplicates([key]), key)
 
     def _validate(self, spec: TableSpec, statements: DataFrame) -> Validated:
-        if rejected_table(spec.name) in self.output:
-            statements = self._unseen(spec, statements)
+        if (rejects := rejected_table(spec.name)) in self.output:
+            statements = self._unseen(statements, next(iter(origin_columns(spec))), spec.name, rejects)
         if spec is SALES:
             return validate_sales(statements, self._parent)
         return validate_batches(statements, spec, self._parent)

@@ -19,7 +19,8 @@ from shoplake.plans.quality import audits, constraints
 from shoplake.plans.reporting import reports, views
 from shoplake.schemas import SALES
 from shoplake.sources.tables import read_table
-from tests.support import Shop, assert_same_rows, executed_plan
+from shoplake.streaming import live_reports
+from tests.support import Shop, assert_same_rows, executed_plan, jobs_started
 
 
 @pytest.fixture(autouse=True)
@@ -109,6 +110,7 @@ def test_top_k_is_cut_before_the_shuffle(skewed):
         (database.init_database, "published_counts"),
         (customers.customer_purchase_summary, "customer_purchase_summary"),
         (customers.customer_cohorts, "customer_cohorts"),
+        (live_reports.stream_category_sales_summary, "category_sales_totals_to_date"),
     ],
 )
 def test_results_are_whole(spark, skewed_shop, job, sql):
@@ -140,3 +142,22 @@ def test_a_giant_purchase_costs_no_more_than_its_rows(spark):
     sales = giant.union(spark.range(3).selectExpr("id", "'ana'")).selectExpr("*", "1 AS quantity", "0 AS sold_at")
     pairs = baskets.products_bought_together(sales).select("product_a", "product_b", "n_both")
     assert_same_rows(pairs, [(0, 1, 2), (0, 2, 2), (1, 2, 2)])
+
+
+@pytest.mark.parametrize("n_products", [201, 1000])
+def test_repeat_orders_of_many_products_make_each_pair_once(spark, n_products):
+    items = spark.range(150 * n_products).selectExpr("id DIV 150 AS product_id", "id % 150 AS sold_at")
+    pairs = baskets.products_bought_together(items.selectExpr("*", "1 AS quantity", "'wholesaler' AS customer_email"))
+    assert_same_rows(pairs.groupBy("n_both", "lift").count(), [(150, 1.0, n_products * (n_products - 1) // 2)])
+
+
+def test_the_catalogs_view_spreads_the_best_seller(spark, skewed_shop, tmp_path):
+    database.init_database(spark, skewed_shop.path, "skewed", tmp_path)
+    assert largest_share(spark.table("skewed.sales_detail")) < 0.3
+    assert_same_rows(spark.table("skewed.sales_detail"), skewed_shop.sql(duckdb_sql("sales_detail")).fetchall())
+
+
+def test_a_statement_starts_no_job_for_a_view_it_does_not_use(spark, skewed_shop):
+    with jobs_started(spark) as jobs:
+        views.run_sql(spark, skewed_shop.path, "SELECT * FROM product_sales")
+    assert jobs == []

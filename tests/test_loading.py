@@ -1,3 +1,4 @@
+import uuid
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -9,16 +10,22 @@ from shoplake.functions.dates import moment
 from shoplake.operators import constraints, merging, reports
 from shoplake.plans.duckdb_sql import duckdb_sql
 from shoplake.plans.loading import feeds
-from shoplake.plans.loading.database import init_database
+from shoplake.plans.loading.database import init_database, load_feeds_into, load_into_database
 from shoplake.plans.reporting import views
 from shoplake.schemas import CUSTOMERS, PRODUCTS, STORED_TABLES
 from shoplake.sources.catalog import VIEWS
 from shoplake.sources.output import OutputFolder
 from tests import brute_force
-from tests.support import assert_same_rows, stopped_at_commit
+from tests.support import SPECS, assert_same_rows, stopped_at_commit
 
 NOON = datetime(2025, 6, 1, 12)
 
+# Per summary view, its label and the rows that the report of a load lists.
+LEADERS = {
+    "category_sales_summary": ("category", "position"),
+    "product_sales": ("name", "units_sold DESC, id LIMIT 10"),
+}
+
 BATCH_LOADS = {
     "products": feeds.load_products,
     "shop_customers": feeds.load_customers,
@@ -147,7 +154,7 @@ def test_database_is_completed_by_a_restart(spark, odd, tmp_path):
     output = OutputFolder(spark, location)
     for name, spec in STORED_TABLES.items():
         assert spark.catalog.getTable(f"restarted.{name}").description == spec.comment
-        left_out = output.read(f"rejected_{name}").drop("errors")
+        left_out = output.read(f"left_out_{name}").drop("errors")
         assert_same_rows(spark.table(f"restarted.{name}").union(left_out), odd.rows(name))
     assert "CLP" in spark.table("restarted.products").schema["price"].metadata["comment"]
     assert "CLP" in spark.table("restarted.shop_sales").schema["total"].metadata["comment"]
@@ -178,3 +185,59 @@ def test_insert_keeps_stored_rows_first_offers_and_all_nulls(spark):
     table = merging.insert_if_absent(stored, batch, "email", ["n"])
     assert_same_rows(table, [("old", 0), ("new", 2), (None, 4), (None, 5)])
     assert_same_rows(merging.insert_if_absent(table, batch.filter(F.col("email").isNotNull()), "email", ["n"]), table)
+
+
+def test_prices_are_rounded_from_their_written_digits(spark, make_shop):
+    prices = [f"1.004{'9' * 40}", "100499999999999999999e-20", "9.9999999994999999999e7", "1005E-3", "1e-99999999"]
+    prices += ["1e8", '"1e2"', "1e99999999", '"1e2", "price": 2.00499999999999999999e0']
+    payloads = [f'[{{"name": "a"}}, {{"name": "b", "price": {price}}}]' for price in prices]
+    shop = make_shop(insert_batches=[(id, NOON, "products", payload) for id, payload in enumerate(payloads)])
+    loaded = feeds.load_products(spark, shop.path).filter("position = 2").selectExpr("batch_id", "string(price)")
+    assert_same_rows(loaded, [(0, "1.00"), (1, "1.00"), (2, "99999999.99"), (3, "1.01"), (4, "0.00"), (8, "2.00")])
+
+
+def contents_by_name(shop, stage):
+    amounts = {"products": "price", "shop_sales": "total", "sales_detail": "total"} | dict.fromkeys(LEADERS, "revenue")
+    for name in (*STORED_TABLES, *VIEWS):
+        amount = f"coalesce(sum({amounts[name]}), 0)" if name in amounts else "NULL"
+        source = f"({duckdb_sql(name)})" if name in VIEWS else name
+        yield stage, name, 0, None, *shop.sql(f"SELECT count(*), {amount} FROM {source}").fetchall()[0]
+    for name, (label, order) in LEADERS.items():
+        rows = shop.sql(f"SELECT {label}, units_sold, revenue FROM ({duckdb_sql(name)}) ORDER BY {order}").fetchall()
+        yield from ((stage, name, position, *row) for position, row in enumerate(rows, 1))
+
+
+def test_loads_show_in_the_named_tables_and_ordered_views(spark, shop, make_shop, tmp_path):
+    name, location = f"loaded_{uuid.uuid4().hex}", tmp_path / "the shop's data"
+    contents = load_into_database(spark, shop.path, name, location)
+
+    left_out = {table: OutputFolder(spark, location).read(f"left_out_{table}").collect() for table in STORED_TABLES}
+    left_out = {table: {row.id for row in rows} for table, rows in left_out.items()}
+    tables = {table: [row for row in shop.rows(table) if row[0] not in left_out.get(table, ())] for table in SPECS}
+    before = make_shop(**tables)
+    tables["products"] = before.sql(duckdb_sql("updated_products")).fetchall()
+    for table, spec in STORED_TABLES.items():
+        added, _ = brute_force.load_sales(before) if table == "shop_sales" else brute_force.load_batches(before, table)
+        tables[table] += pick(added, spec.columns)
+        assert_same_rows(spark.table(f"{name}.{table}"), tables[table])
+        assert spark.catalog.getTable(f"{name}.{table}").description == spec.comment
+    assert_same_rows(contents, [*contents_by_name(before, "before"), *contents_by_name(make_shop(**tables), "after")])
+
+
+def test_later_feeds_build_on_the_database_and_rejected_statements_stay_rejected(spark, make_shop, tmp_path):
+    monday = make_shop(
+        products=[(1, "a")],
+        insert_batches=[(1, NOON, "products", '[{"name": "b"}]')],
+        sale_inserts=[(1, NOON, 2, "9")],
+        product_updates=[(1, 2, NOON, ["category"], "too early"), (2, 1, NOON, ["category"], "new")],
+    )
+    late = (3, 1, datetime(2025, 1, 1), ["category", "stock"], "old", None, 7)
+    tuesday = make_shop(sale_inserts=[(2, NOON, 2, "3")], product_updates=[late])
+    init_database(spark, monday.path, "growing", tmp_path)
+    with stopped_at_commit(4):
+        load_feeds_into(spark, monday.path, "growing")
+    assert spark.table("growing.products").count() == 1
+    for day in (monday, tuesday, monday):
+        load_feeds_into(spark, day.path, "growing")
+    ranking = spark.sql("SELECT id, category, stock, units_sold FROM growing.product_sales").collect()
+    assert ranking == [(2, None, None, 3), (1, "new", 7, 0)]
