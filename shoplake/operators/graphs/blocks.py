@@ -1,14 +1,16 @@
 """Cutting a map into blocks of neighbouring edges, each small enough for one task."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup
-from shoplake.runtime import checkpoint, measured, pin, share_count
+from shoplake.runtime import checkpoint, measured, pin, scratch_table, share_count
 
 EDGES_PER_BLOCK = 200_000
 
@@ -46,10 +48,18 @@ def cut_into_blocks(nodes: DataFrame, edges: DataFrame, edges_per_block: int = E
     addressed = lookup(rows.dropna(subset="dst"), homes.withColumnRenamed("node", "dst"), "dst")
     edge = F.struct(*edges.columns, "first_block", "last_block")
     blocks = addressed.groupBy("block").agg(F.collect_list(edge).alias("edges"))
-    blocks, size = measured(blocks, pin, n_edges=F.sum(F.size("edges")))
+    blocks, size = measured(blocks, saving_by_block(edges.sparkSession, n_blocks), n_edges=F.sum(F.size("edges")))
     return BlockGraph(blocks, homes, size["n_edges"] or 0, n_blocks)
 
 
+def saving_by_block(spark: SparkSession, n_blocks: int) -> Callable[[DataFrame], DataFrame]:
+    """A way to checkpoint rows such that a filter on their ``block`` reads only those blocks' files.
+
+    Blocks so few that one wave of tasks reads them all are not worth a folder each.
+    """
+    return pin if n_blocks <= spark.sparkContext.defaultParallelism else partial(scratch_table, partition_by="block")
+
+
 def unpacked(rows: pa.Table, column: str) -> pa.Table:
     """One row per element of an array of structs, beside the other columns."""
     elements = pa.Table.from_struct_array(pc.list_flatten(rows[column]).combine_chunks())

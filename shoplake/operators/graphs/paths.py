@@ -11,15 +11,16 @@ The graph's edges have a unique ``edge_id`` and a finite ``cost`` that is not ne
 
 import math
 import sys
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from shoplake.functions.constants import constant
-from shoplake.operators.graphs.blocks import BlockGraph
+from shoplake.operators.graphs.blocks import BlockGraph, saving_by_block
 from shoplake.operators.graphs.relaxation import LABEL, LABELS, WALKERS, relax_block, walk_back
-from shoplake.runtime import checkpoint, measured, pin
+from shoplake.runtime import checkpoint, measured, pin, scratch_table
 
 SEARCHES_PER_TASK = 128
 ROUTES_PER_TASK = 10_000
@@ -69,6 +70,7 @@ def _settle(graph: BlockGraph, sources: DataFrame, limit: float, max_steps: int)
     latest, tasks = _save(latest, home, graph.n_blocks, "search", SEARCHES_PER_TASK)
 
     known = sources.sparkSession.createDataFrame([], LABELS).limit(0)
+    by_block = saving_by_block(sources.sparkSession, graph.n_blocks)
     for step in range(1, max_steps + 1):
         if not any(tasks):
             break
@@ -77,17 +79,19 @@ def _settle(graph: BlockGraph, sources: DataFrame, limit: float, max_steps: int)
         offers = latest.select(F.explode(home).alias("block"), "search", "labels")
         visits = _meet_in_blocks(known.unionByName(offers, allowMissingColumns=True), graph.blocks, tasks, "search")
         latest = visits.applyInArrow(lambda labels, block: relax_block(labels, block, step, limit), LABELS)
-        latest, tasks = _save(latest, home, graph.n_blocks, "search", SEARCHES_PER_TASK)
+        latest, tasks = _save(latest, home, graph.n_blocks, "search", SEARCHES_PER_TASK, by_block)
         known = known.union(latest)
     if any(tasks):
         raise NotConverged(f"least paths are not final after {max_steps} steps")
     return known.filter(F.col("first_block").isNull())
 
 
-def _save(rows: DataFrame, bound_for: Column, n_blocks: int, item: str, per_task: int) -> tuple[DataFrame, list[int]]:
+def _save(
+    rows: DataFrame, bound_for: Column, n_blocks: int, item: str, per_task: int, save: Callable = pin
+) -> tuple[DataFrame, list[int]]:
     """Checkpoint rows that are ``bound_for`` some blocks, and tell how many tasks each block needs for them."""
     n_items = F.approx_count_distinct(item, 0.2)
-    rows, seen = measured(rows, pin, destinations=F.collect_set(bound_for), n_items=n_items)
+    rows, seen = measured(rows, save, destinations=F.collect_set(bound_for), n_items=n_items)
     if seen["n_items"] < per_task:
         items = {block: 1 for blocks in seen["destinations"] for block in blocks}
     else:
@@ -115,4 +119,5 @@ def _best(known: DataFrame, *key: str) -> DataFrame:
 def _compacted(known: DataFrame) -> DataFrame:
     key = ["block", "search", "first_block", "last_block"]
     labels = F.collect_list(F.struct(*LABEL.names)).alias("labels")
-    return checkpoint(_best(known, *key).groupBy(*key).agg(F.max("step").alias("step"), labels).select(*LABELS.names))
+    best = _best(known, *key).groupBy(*key).agg(F.max("step").alias("step"), labels)
+    return scratch_table(best.select(*LABELS.names), partition_by="block")

@@ -60,16 +60,35 @@ def walk_back(walkers: pa.Table, labels: pa.Table) -> pa.Table:
     if not walkers.num_rows:
         return walkers
     labels = unpacked(labels, "labels").sort_by([("node", "ascending"), ("step", "descending")])
-    nodes, ways = labels["node"].to_numpy(), labels.select(["edge_id", "predecessor", "edge_block"]).columns
-    moved = walkers.to_pylist()
-    for walker in moved:
-        here = walker["block"]
-        while walker["block"] == here:
-            row = nodes.searchsorted(walker["node"])
-            edge_id, walker["node"], walker["block"] = (column[row].as_py() for column in ways)
-            if edge_id is not None:
-                walker["route"].insert(0, edge_id)
-    return pa.Table.from_pylist(moved, walkers.schema)
+    nodes = labels["node"].to_numpy()
+    stays = pc.equal(labels["edge_block"], walkers["block"][0]).fill_null(False).to_numpy()
+    previous = np.where(stays, nodes.searchsorted(labels["predecessor"].fill_null(0).to_numpy()), np.arange(len(nodes)))
+    walker, rows = _chains(previous, nodes.searchsorted(walkers["node"].to_numpy()))
+    furthest = labels.take(rows[np.diff(walker, prepend=-1) > 0])
+
+    known = walkers["route"].combine_chunks()
+    edge_ids = pa.chunked_array([*labels["edge_id"].take(rows).chunks, known.flatten()]).combine_chunks()
+    owner = np.concatenate([walker, known.value_parent_indices()])[edge_ids.is_valid().to_numpy(zero_copy_only=False)]
+    bounds = np.append(0, np.bincount(owner, minlength=walkers.num_rows).cumsum())
+    routes = pa.ListArray.from_arrays(bounds, edge_ids.drop_null().take(np.argsort(owner, kind="stable")))
+    moved = [*walkers.columns[:3], furthest["edge_block"], furthest["predecessor"], routes]
+    return pa.table(moved, walkers.column_names).cast(walkers.schema)
+
+
+def _chains(previous: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that ``previous`` leads through from each start, far end first, each beside its start's number.
+
+    A chain ends in a row that points to itself. Jumps double in length, so there is a pass per bit of the longest.
+    """
+    jumps, length = [previous], (previous != np.arange(len(previous))).astype(np.int64)
+    while (onward := length[jumps[-1]]).any():
+        length += onward
+        jumps.append(jumps[-1][jumps[-1]])
+    chain = np.repeat(np.arange(len(starts)), length[starts] + 1)
+    rows, distance = starts[chain], (length[starts] + 1).cumsum()[chain] - 1 - np.arange(len(chain))
+    for bit, jump in enumerate(jumps):
+        rows = np.where(distance >> bit & 1, jump[rows], rows)
+    return chain, rows
 
 
 class _Searches:

@@ -1,8 +1,8 @@
 """Strongly connected components by repeated contraction."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -82,31 +82,25 @@ def _roots_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _local_roots(edges: pa.Table) -> pa.Table:
-    """The components among one block's edges, by Kosaraju's two searches."""
-    ahead, behind = defaultdict(list), defaultdict(list)
-    for src, dst in zip(edges["src"].to_numpy().tolist(), edges["dst"].to_numpy().tolist()):
-        ahead[src].append(dst)
-        behind[dst].append(src)
-
-    finished, unplaced = [], set()
-    for start in list(ahead):
-        path = [] if start in unplaced else [start]
-        unplaced.add(start)
-        while path:
-            if not ahead[path[-1]]:
-                finished.append(path.pop())
-            elif (following := ahead[path[-1]].pop()) not in unplaced:
-                unplaced.add(following)
-                path.append(following)
-
-    roots = {}
-    for start in reversed(finished):
-        members, waiting = [], [start]
-        while waiting:
-            if (node := waiting.pop()) in unplaced:
-                unplaced.remove(node)
-                members.append(node)
-                waiting.extend(behind[node])
-        members.sort()
-        roots.update((node, members[0]) for node in members[1:])
-    return pa.table({"node": pa.array(list(roots), pa.int64()), "root": pa.array(list(roots.values()), pa.int64())})
+    """The components among one block's edges, by the colouring of ``_split_by_reach`` over whole arrays."""
+    nodes, ends = np.unique([edges["src"].to_numpy(), edges["dst"].to_numpy()], return_inverse=True)
+    ends, root, random = ends.reshape(2, -1), np.arange(len(nodes)), np.random.default_rng(0)
+    while ends.size:
+        left, dense = np.unique(ends, return_inverse=True)
+        rank = random.permutation(len(left))
+        src, dst = rank[dense.reshape(2, -1)]
+        up, down = _first_reaching(src, dst, len(left)), _first_reaching(dst, src, len(left))
+        is_settled = (up == down)[rank]
+        _, lowest, component = np.unique(up[rank[is_settled]], return_index=True, return_inverse=True)
+        root[left[is_settled]] = left[is_settled][lowest[component]]
+        ends = ends[:, (up[src] == up[dst]) & (down[src] == down[dst]) & (up[src] != down[src])]
+    return pa.table({"node": nodes, "root": nodes[root]}).filter(nodes != nodes[root])
+
+
+def _first_reaching(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node, the lowest one that reaches it. Whatever reaches that one does too, which halves long ways."""
+    first = np.arange(n_nodes)
+    while (improves := first[src] < first[dst]).any():
+        np.minimum.at(first, dst[improves], first[src[improves]])
+        first = first[first]
+    return first

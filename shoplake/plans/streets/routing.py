@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shoplake.operators.graphs import street_map
 from shoplake.operators.graphs.blocks import cut_into_blocks
 from shoplake.operators.graphs.paths import least_paths, least_routes
-from shoplake.operators.ranking import number_rows
 from shoplake.runtime import checkpoint, small_table
 from shoplake.schemas import STREET_EDGES, STREET_NODES
 from shoplake.sources.output import OutputFolder
@@ -18,6 +17,7 @@ log = logging.getLogger(__name__)
 
 # Lets a sum of minutes that is on a limit, but for rounding error, count as within it.
 ROUNDING_ROOM = 0.000001
+MAX_BROADCAST_HUBS = 100_000
 
 
 def shortest_paths(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,8 +53,8 @@ def plan_hub_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     routes = least_routes(graph, _sources(nodes, "hub", F.col("id")), depots)
 
     # Every depot has one row per hub, reachable or not.
-    turns = depots.toDF("depot_id").withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(hubs.count()))))
-    wanted = turns.join(number_rows(hubs.toDF("hub_id"), ["hub_id"]), "position").drop("position")
+    starts = hubs.toDF("hub_id")
+    wanted = depots.toDF("depot_id").crossJoin(F.broadcast(starts) if hubs.count() <= MAX_BROADCAST_HUBS else starts)
     return wanted.join(routes.toDF("hub_id", "depot_id", "minutes", "edge_ids"), ["hub_id", "depot_id"], "left")
 
 
