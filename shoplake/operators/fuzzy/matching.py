@@ -85,7 +85,7 @@ def _spanning_links(sets: _Sets, threshold: float) -> DataFrame:
     def links(candidates: DataFrame) -> DataFrame:
         return _verify(candidates, sets, sets, threshold).drop("similarity").toDF("src", "dst")
 
-    left = sign(prefixed, smaller=True)
+    left = sign(prefixed, probing=True, smaller=True)
     buckets = left.groupBy("signature").agg(F.count("*").alias("n"), F.min_by("id", "size").alias("right_id"))
     crowded, n_crowded = counted(buckets.filter(F.col("n") > CROWD).drop("n"))
     members = left.select("signature", F.col("id").alias("left_id"))
@@ -98,8 +98,8 @@ def _spanning_links(sets: _Sets, threshold: float) -> DataFrame:
     largest = checkpoint(sizes.groupBy("signature").agg(F.max_by("family", "count").alias("largest")))
     in_largest = F.coalesce(F.col("family") == F.col("largest"), F.lit(False))
     left, right = (
-        checkpoint(lookup(sign(prefixed, smaller=smaller), largest, "signature", "left", ["id"]))
-        for smaller in (True, False)
+        checkpoint(lookup(sign(prefixed, probing=is_left, smaller=is_left), largest, "signature", "left", ["id"]))
+        for is_left in (True, False)
     )
     rest = _meet(left.filter(~in_largest), right, threshold)
     rest = rest.union(_meet(left.filter(in_largest), right.filter(~in_largest).dropna(subset="largest"), threshold))
@@ -137,8 +137,8 @@ def _join_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame
     prefixes = partial(signatures.prefixes, threshold=threshold, commonness=signatures.commonness(others.rows))
     sides = in_parallel(left.sparkSession, partial(prefixes, probes.rows), partial(prefixes, others.rows))
     paired = min(probes.n_sets, others.n_sets) >= MIN_SETS_TO_PAIR
-    left_keys, right_keys = (signatures.prefix_signatures(side, threshold, paired) for side in sides)
-    return _verify(_meet(left_keys, right_keys, threshold), probes, others, threshold)
+    sign = partial(signatures.prefix_signatures, threshold=threshold, paired=paired)
+    return _verify(_meet(sign(sides[0], probing=True), sign(sides[1]), threshold), probes, others, threshold)
 
 
 def _meet(left_keys: DataFrame, right_keys: DataFrame, threshold: float) -> DataFrame:

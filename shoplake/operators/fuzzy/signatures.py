@@ -21,6 +21,8 @@ RARITY_SLOTS = 1 << 13
 # Paired signatures combine two elements of the same class; more classes mean fewer pairs but longer prefixes.
 CLASSES = 3
 MAX_PAIRED_SIZE = 200
+# How many bands lie between a set's size and that of its largest partner.
+BANDS = 3
 
 # Keeps a threshold that lands exactly on a whole number of elements from being missed by rounding.
 SLACK = 1e-9
@@ -45,18 +47,34 @@ def prefixes(sets: DataFrame, threshold: float, commonness: Column) -> DataFrame
     return checkpoint(_fingerprinted(sets).withColumn("prefix", prefix).drop("grams"))
 
 
-def prefix_signatures(prefixed: DataFrame, threshold: float, paired: bool = False, smaller: bool = False) -> DataFrame:
-    """Signatures that miss no pair of sets with a similarity of ``threshold`` or more.
+def prefix_signatures(
+    prefixed: DataFrame, threshold: float, paired: bool = False, probing: bool = False, smaller: bool = False
+) -> DataFrame:
+    """Signatures that miss no pair of sets with a similarity of ``threshold`` or more, if one side is ``probing``.
 
     Two such sets share an element of their prefixes (Chaudhuri, Ganti and Kaushik, 2006). In a
     large table no trigram is rare, so with ``paired`` a signature is two elements: slightly longer
     prefixes share ``CLASSES + 1`` elements, two of which fall into one class. Sets too small to
     share that many, or so large that their pairs would be too many, fall back on single elements.
 
-    The ``smaller`` set of a pair shares more of its elements, and so needs a shorter prefix.
+    A signature also names a band of sizes: the set's own or, when probing, each that a partner can be in.
+    The later its elements come in a set, the fewer the set has left to share, and the smaller the largest
+    partner (Xiao et al., 2008). A probing set that is the ``smaller`` of its pairs so needs a shorter prefix.
     """
-    size, unshared = F.col("size"), _unshared(2 * threshold / (1 + threshold) if smaller else threshold)
-    singles = prefixed.withColumn("signature", F.explode(F.slice("prefix", 1, unshared + 1))).drop("prefix")
+    size, place = F.col("size"), F.col("place")
+    unshared = _unshared(2 * threshold / (1 + threshold) if smaller else threshold)
+
+    def banded(rows: DataFrame, elements: list[str], most_shared: Column) -> DataFrame:
+        band = _band(size, threshold)
+        if probing:
+            least = size if smaller else F.ceil(size * threshold - SLACK)
+            largest = F.floor(F.least(most_shared, size) * (1 + 1 / threshold) - size + SLACK)
+            band = F.explode(F.sequence(_band(least, threshold), _band(F.greatest(least, largest), threshold)))
+        signed = rows.withColumn("band", band).withColumn("signature", F.xxhash64(*elements, "band"))
+        return signed.select(*prefixed.drop("prefix").columns, "signature")
+
+    elements = prefixed.select("*", F.posexplode(F.slice("prefix", 1, unshared + 1)).alias("place", "first"))
+    singles = banded(elements, ["first"], size - place)
     if not paired:
         return singles
 
@@ -64,12 +82,13 @@ def prefix_signatures(prefixed: DataFrame, threshold: float, paired: bool = Fals
         prefixed.filter(size <= MAX_PAIRED_SIZE)
         .withColumn("prefix", F.slice("prefix", 1, unshared + 1 + CLASSES))
         .select("*", F.posexplode("prefix").alias("place", "first"))
-        .withColumn("second", F.explode(F.slice("prefix", F.col("place") + 2, size)))
+        .select("*", F.posexplode(F.slice("prefix", place + 2, size)).alias("gap", "second"))
         .filter(F.col("first") % CLASSES == F.col("second") % CLASSES)
-        .withColumn("signature", F.xxhash64("first", "second"))
     )
+    # Before the second element of their first such pair, two sets share one element of each class at most.
+    pairs = banded(pairs, ["first", "second"], CLASSES + size - (place + 1 + F.col("gap")))
     unpairable = (size * threshold <= CLASSES + SLACK) | (size >= MAX_PAIRED_SIZE * threshold)
-    return pairs.select(*singles.columns).union(singles.filter(unpairable))
+    return pairs.union(singles.filter(unpairable))
 
 
 def minhash_signatures(sets: DataFrame, threshold: float, n_sets: int, miss_rate: float) -> DataFrame:
@@ -106,6 +125,11 @@ def may_be_similar(threshold: float) -> Column:
     return (differing <= allowed) & (F.abs(left - right) <= allowed)
 
 
+def _band(size: Column, threshold: float) -> Column:
+    """Bands widen with the size, so that the partners of any set lie in a few of them."""
+    return F.floor(F.log1p(size) * (BANDS / -math.log(min(threshold, 0.9))))
+
+
 def _unshared(share: float) -> Column:
     """How many of a set's elements may be missing from one that holds at least ``share`` of them."""
     return (F.col("size") - F.ceil(F.col("size") * share - SLACK)).cast("int")
