@@ -6,26 +6,49 @@ depends on nothing but that text: products can be embedded as they are added, an
 land in the same space.
 """
 
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import trigrams, words
 from shoplake.schemas import VECTOR_SIZE
+from shoplake.sources.output import OutputFolder
+
+NAME = "text_model"
+
+
+@dataclass(frozen=True)
+class TextModel:
+    """All that a text's vector depends on, kept with a collection so that searches are embedded like it.
+
+    ``body_weight`` is that of a whole description, against 1 for the first word of a title.
+    """
+
+    body_weight: float = 0.35
+
+    def save(self, output: OutputFolder, table: str, vectors: DataFrame) -> DataFrame:
+        """Commit the model together with the ``vectors`` that it made."""
+        return output.publish(table, vectors, **{NAME: asdict(self)})
 
-# The weight of a whole description, against 1 for the first word of a title.
-BODY_WEIGHT = 0.35
+    @classmethod
+    def load(cls, output: OutputFolder) -> "TextModel":
+        return cls(**output.notes[NAME])
 
 
-def embed_texts(df: DataFrame, key: str, title: str, body: str | None = None) -> DataFrame:
+def embed_texts(
+    df: DataFrame, key: str, title: str, body: str | None = None, model: TextModel = TextModel()
+) -> DataFrame:
     """``key`` and a unit-length ``embedding`` for every row.
 
     A title's words count less the later they come: the first says what a product is, the next its
-    brand and model. A row without any word is embedded by its title as it is written.
+    brand and model. A text without a ``body`` is a search term, whose words come in any order and
+    count alike. A row without any word is embedded by its title as it is written.
     """
-    terms = F.transform(words(title), lambda word, place: _term(word, 1 / (place + 1)))
+    terms = F.transform(words(title), lambda word, place: _term(word, 1 / (place + 1) if body else F.lit(1.0)))
     if body:
         df = df.withColumn("__body", F.array_distinct(words(F.coalesce(body, F.lit("")))))
-        weight = BODY_WEIGHT / F.sqrt(F.size("__body"))
+        weight = model.body_weight / F.sqrt(F.size("__body"))
         terms = F.concat(F.coalesce(terms, F.array()), F.transform("__body", lambda word: _term(word, weight)))
 
     grams = df.select(key, title, F.inline_outer(terms)).fillna(1.0, "weight")

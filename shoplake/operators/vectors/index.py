@@ -1,7 +1,9 @@
-"""An inverted-file index for approximate search (Jégou, Douze and Schmid, 2011).
+"""An inverted-file index for approximate search (Jégou, Douze and Schmid, 2011), as a tree.
 
-Vectors are filed under the nearest of a bounded number of centres, and a query looks only into the
-cells of its own nearest centres. How many cells that takes is measured when the index is built.
+Vectors are filed in cells of a bounded average size, and a query looks only into the cells of its
+nearest centres. Centres too many to compare with are themselves vectors in such an index, so the work
+per vector grows with the depth of the tree, not with the collection. How many cells a query needs is
+measured when the index is built.
 """
 
 import math
@@ -20,20 +22,28 @@ from shoplake.operators.vectors.nearest import top_k_in_cells, vector_top_k
 from shoplake.runtime import checkpoint, counted, in_parallel, measured, spread
 from shoplake.schemas import VECTOR_SIZE
 
-MAX_CELLS = 1 << 16
+VECTORS_PER_CELL = 256
+MAX_TOP_CENTRES = 4096
 TRAINING_VECTORS_PER_CELL = 64
 TRAINING_PASSES = 2
 TRIAL_QUERIES = 256
 MIN_PROBES = 4
 
 
+@dataclass(frozen=True)
+class TopCentres:
+    """The few centres at the top of the tree, which every task holds: a row and a size per cell."""
+
+    vectors: np.ndarray
+    sizes: np.ndarray
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """``members`` has ``id, embedding, cell``; ``centres`` and ``sizes`` have one row per cell."""
+    """``members`` has ``id, embedding, cell``. If ``centres`` is an index, its members' ids are these cells."""
 
     members: DataFrame
-    centres: np.ndarray
-    sizes: np.ndarray
+    centres: "TopCentres | VectorIndex"
     n_probes: int
 
 
@@ -41,10 +51,45 @@ def build_index(vectors: DataFrame, k: int, recall: float = 0.98) -> VectorIndex
     """Index usable vectors so that a search finds about ``recall`` of the true ``k`` nearest."""
     vectors, n_vectors = counted(spread(vectors.select("id", "embedding"), "id"))
     if not n_vectors:
-        return VectorIndex(vectors.withColumn("cell", F.lit(0)), np.ones((1, VECTOR_SIZE)), np.zeros(1, np.int64), 1)
-    n_cells = min(MAX_CELLS, math.isqrt(n_vectors))
+        no_centres = TopCentres(np.ones((1, VECTOR_SIZE)), np.zeros(1, np.int64))
+        return VectorIndex(vectors.withColumn("cell", F.lit(0)), no_centres, 1)
+    n_cells = max(min(math.isqrt(n_vectors), MAX_TOP_CENTRES), n_vectors // VECTORS_PER_CELL)
+    build = _index_under_top if n_cells <= MAX_TOP_CENTRES else _index_under_tree
+    return build(vectors, n_vectors, n_cells, k, recall)
+
+
+def search_index(index: VectorIndex, queries: DataFrame, k: int, effort: int = 3) -> DataFrame:
+    """``k`` near members for each query ``query_id, embedding``, with their true cosine and ``position``.
+
+    The number of probes was measured with members as queries. Other queries tend to lie between
+    the cells, and get ``effort`` times as many.
+    """
+    queries, n_probes, members = queries.select("query_id", "embedding"), effort * index.n_probes, index.members
+    if isinstance(index.centres, VectorIndex):
+        # No cell is empty, so k of them hold k members.
+        cells = search_index(index.centres, queries, max(n_probes, k), effort).select("query_id", "id")
+        return top_k_in_cells(members, checkpoint(queries.join(cells.toDF("query_id", "cell"), "query_id")), k)
+    probes, seen = measured(_probes(index.centres, queries, n_probes, k), cells=F.collect_set("cell"))
+    if 2 * len(seen["cells"]) < np.count_nonzero(index.centres.sizes):
+        # A stored index is sorted by cell, so this filter skips the files and row groups of the other cells.
+        members = members.filter(F.col("cell").isin(seen["cells"]))
+    return top_k_in_cells(members, probes, k)
+
+
+def approx_neighbours(vectors: DataFrame, k: int, recall: float = 0.96) -> DataFrame:
+    """For every usable vector as ``query_id``, ``k`` near others."""
+    index = build_index(vectors, k, recall)
+    queries = index.members.withColumnRenamed("id", "query_id")
+    # Of identical vectors only the lowest ids can be anyone's neighbours, however many copies there are.
+    eligible = top_k_per_group(index.members, ["cell", "embedding"], ["id"], k + 1).drop("position")
+    found = search_index(replace(index, members=checkpoint(eligible)), queries, k + 1, effort=1)
+    others = found.filter(F.col("id") != F.col("query_id"))
+    return top_k_per_group(others, ["query_id"], [F.desc("similarity"), "id"], k)
+
+
+def _index_under_top(vectors: DataFrame, n_vectors: int, n_cells: int, k: int, recall: float) -> VectorIndex:
     drawn = _draw(vectors, n_vectors, n_cells + TRIAL_QUERIES)
-    centres = unit_rows(as_matrix(drawn.slice(0, n_cells)))
+    centres, trial = unit_rows(as_matrix(drawn.slice(0, n_cells))), drawn[-TRIAL_QUERIES:]
     training = sample_vectors(vectors, TRAINING_VECTORS_PER_CELL * n_cells / n_vectors, seed=1)
     for _ in range(TRAINING_PASSES):
         centres = unit_rows(lloyd_pass(training, centres).means)
@@ -54,24 +99,45 @@ def build_index(vectors: DataFrame, k: int, recall: float = 0.98) -> VectorIndex
             yield batch.append_column("cell", pa.array(nearest_centre(unit_rows(as_matrix(batch)), centres)))
 
     members = checkpoint(vectors.mapInArrow(file, "id bigint, embedding array<float>, cell int"))
-    counts, n_probes = in_parallel(
-        vectors.sparkSession,
-        members.groupBy("cell").count().toArrow,
-        lambda: _probes_needed(members, centres, drawn[-TRIAL_QUERIES:], k, recall),
+    counts, truth = in_parallel(
+        vectors.sparkSession, members.groupBy("cell").count().toArrow, lambda: _true_cells(members, trial, k)
     )
     sizes = np.zeros(len(centres), np.int64)
     sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    return VectorIndex(members, centres, sizes, n_probes)
-
-
-def search_index(index: VectorIndex, queries: DataFrame, k: int, effort: int = 3) -> DataFrame:
-    """``k`` near members for each query ``query_id, embedding``, with their true cosine and ``position``.
-
-    The number of probes was measured with members as queries. Other queries tend to lie between
-    the cells, and get ``effort`` times as many.
-    """
-    filled = np.flatnonzero(index.sizes).astype(np.int32)
-    centres, sizes, n_probes = index.centres[filled], index.sizes[filled], effort * index.n_probes
+    closeness = dict(zip(trial["query_id"].to_pylist(), as_matrix(trial) @ centres.T))
+    ranks = [(closeness[query] >= closeness[query][cell]).sum() for query, cell in truth]
+    n_probes = max(MIN_PROBES, math.ceil(np.quantile(ranks or [0], recall)))
+    return VectorIndex(members, TopCentres(centres, sizes), n_probes)
+
+
+def _index_under_tree(vectors: DataFrame, n_vectors: int, n_cells: int, k: int, recall: float) -> VectorIndex:
+    """File every vector under the nearest of a sample of them, and index the means of these cells."""
+    seeds = sample_vectors(vectors, n_cells / n_vectors, seed=n_vectors)
+    seeds = seeds.groupBy("embedding").agg(F.min("id").alias("id"))
+    nearest = search_index(build_index(seeds, 1, recall), vectors.toDF("query_id", "embedding"), 1, effort=1)
+    members = checkpoint(vectors.join(nearest.select("query_id", "id").toDF("id", "cell"), "id"))
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") ** 2))
+    mean = F.array(*(F.avg(F.col("embedding")[axis] / F.col("length")) for axis in range(VECTOR_SIZE)))
+    mean = mean.cast("array<float>")
+    centre = F.when(F.exists(mean, lambda value: value != 0), mean).otherwise(F.array_repeat(F.lit(1), VECTOR_SIZE))
+    means = members.withColumn("length", length).groupBy("cell").agg(centre.cast("array<float>"))
+    centres = build_index(means.toDF("id", "embedding"), 2 * MIN_PROBES, recall)
+
+    trial, n_asked = _draw(vectors, n_vectors, TRIAL_QUERIES), 16 * MIN_PROBES
+    queries, truth = vectors.sparkSession.createDataFrame(trial), _true_cells(members, trial, k)
+    while True:
+        found = search_index(centres, queries, n_asked, effort=1).select("query_id", "id", "position").collect()
+        rank = {(query, cell): position for query, cell, position in found}
+        needed = math.ceil(np.quantile([rank.get(pair, 2 * n_asked) for pair in truth], recall))
+        if needed <= n_asked:
+            return VectorIndex(members, centres, max(MIN_PROBES, needed))
+        centres, n_asked = replace(centres, n_probes=2 * centres.n_probes), 2 * n_asked
+
+
+def _probes(top: TopCentres, queries: DataFrame, n_probes: int, k: int) -> DataFrame:
+    """Each query once for every ``cell`` that it looks into."""
+    filled = np.flatnonzero(top.sizes).astype(np.int32)
+    centres, sizes = top.vectors[filled], top.sizes[filled]
 
     def choose_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,40 +149,21 @@ def search_index(index: VectorIndex, queries: DataFrame, k: int, effort: int = 3
                 cells = pa.ListArray.from_arrays(np.append(0, wanted.sum(axis=1).cumsum()), filled[nearest[wanted]])
                 yield batch[piece].append_column("cells", cells)
 
-    asked = queries.select("query_id", "embedding").filter(F.lit(len(filled) > 0))
+    asked = queries.filter(F.lit(len(filled) > 0))
     chosen = asked.mapInArrow(choose_cells, "query_id bigint, embedding array<float>, cells array<int>")
-    probes = chosen.select("query_id", "embedding", F.explode("cells").alias("cell"))
-    probes, seen = measured(probes, cells=F.collect_set("cell"))
-    members = index.members
-    if 2 * len(seen["cells"]) < len(filled):
-        # A stored index is sorted by cell, so this filter skips the files and row groups of the other cells.
-        members = members.filter(F.col("cell").isin(seen["cells"]))
-    return top_k_in_cells(members, probes, k)
-
-
-def approx_neighbours(vectors: DataFrame, k: int, recall: float = 0.96) -> DataFrame:
-    """For every usable vector as ``query_id``, ``k`` near others."""
-    index = build_index(vectors, k, recall)
-    queries = index.members.withColumnRenamed("id", "query_id")
-    # Of identical vectors only the lowest ids can be anyone's neighbours, however many copies there are.
-    eligible = top_k_per_group(index.members, ["cell", "embedding"], ["id"], k + 1).drop("position")
-    found = search_index(replace(index, members=checkpoint(eligible)), queries, k + 1, effort=1)
-    others = found.filter(F.col("id") != F.col("query_id"))
-    return top_k_per_group(others, ["query_id"], [F.desc("similarity"), "id"], k)
+    return chosen.select("query_id", "embedding", F.explode("cells").alias("cell"))
 
 
 def _draw(vectors: DataFrame, n_vectors: int, n: int) -> pa.Table:
-    """``n`` vectors in a repeatable random order, or all if there are fewer."""
-    return sample_vectors(vectors, 2 * n / n_vectors).orderBy(F.xxhash64("id")).limit(n).toArrow()
+    """``n`` vectors as queries, in a repeatable random order, or all if there are fewer."""
+    drawn = sample_vectors(vectors, 2 * n / n_vectors).orderBy(F.xxhash64("id")).limit(n)
+    return drawn.toDF("query_id", "embedding").toArrow()
 
 
-def _probes_needed(members: DataFrame, centres: np.ndarray, trial: pa.Table, k: int, recall: float) -> int:
-    """How many of their nearest cells hold ``recall`` of the true neighbours of the trial queries."""
-    queries = members.sparkSession.createDataFrame(trial).withColumnRenamed("id", "query_id")
-    truth = vector_top_k(members, queries, k + 1).filter(F.col("id") != F.col("query_id")).collect()
-    closeness = dict(zip(trial["id"].to_pylist(), as_matrix(trial) @ centres.T))
-    ranks = [(closeness[row.query_id] >= closeness[row.query_id][row.cell]).sum() for row in truth]
-    return max(MIN_PROBES, math.ceil(np.quantile(ranks or [0], recall)))
+def _true_cells(members: DataFrame, trial: pa.Table, k: int) -> list[tuple[int, int]]:
+    """For each trial query and each of its true ``k`` neighbours, the query's id and the neighbour's cell."""
+    truth = vector_top_k(members, members.sparkSession.createDataFrame(trial), k + 1)
+    return [(row.query_id, row.cell) for row in truth.collect() if row.id != row.query_id]
 
 
 def _nearest_first(closeness: np.ndarray, n: int) -> np.ndarray:

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import top_k_per_group
 from shoplake.operators.vectors.embeddings import as_matrix, pieces, unit_rows
-from shoplake.runtime import checkpoint
+from shoplake.runtime import counted
 
 VECTORS_PER_TASK = 8192
+MAX_BROADCAST_CELLS = 1 << 16
 
 # Wider than the rounding error of a matrix product, so that a shortlist loses no tie.
 SHORTLIST_MARGIN = 1e-12
@@ -48,17 +50,18 @@ def vector_top_k(corpus: DataFrame, queries: DataFrame, k: int, vectors_per_task
 def top_k_in_cells(corpus: DataFrame, probes: DataFrame, k: int, vectors_per_task: int = VECTORS_PER_TASK) -> DataFrame:
     """The ``k`` nearest rows for each query among the cells it probes.
 
-    Both inputs have a ``cell``, out of a bounded number. A crowded or popular cell is divided into
-    tiles with about ``vectors_per_task`` vectors a side at most.
+    Both inputs have a ``cell``. A crowded or popular cell is divided into tiles with about
+    ``vectors_per_task`` vectors a side at most.
     """
 
     def strips(side: DataFrame, direction: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / vectors_per_task).alias(direction))
 
-    grid = F.broadcast(checkpoint(strips(corpus, "across").join(strips(probes, "down"), "cell")))
+    grid, n_cells = counted(strips(corpus, "across").join(strips(probes, "down"), "cell"))
 
     def tiled(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        in_strip = side.join(grid, "cell").withColumn(own, F.pmod(F.xxhash64(key), F.col(own)))
+        placed = side.join(F.broadcast(grid), "cell") if n_cells <= MAX_BROADCAST_CELLS else lookup(side, grid, "cell")
+        in_strip = placed.withColumn(own, F.pmod(F.xxhash64(key), F.col(own)))
         return in_strip.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).groupBy(*TILE)
 
     tiles = tiled(probes, "query_id", "down", "across").cogroup(tiled(corpus, "id", "across", "down"))

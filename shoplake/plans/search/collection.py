@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.models.text_embedding import embed_texts
+from shoplake.models.text_embedding import TextModel, embed_texts
 from shoplake.operators.vectors.kmeans import assign_clusters, fit_clusters
 from shoplake.runtime import small_table, spread
 from shoplake.schemas import PRODUCT_VECTORS, PRODUCTS
@@ -14,8 +14,9 @@ from shoplake.sources.vectors import read_vectors
 def embed_product_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a vector collection with an embedding of every product's name and whole description."""
     products = spread(read_table(spark, data_dir, PRODUCTS, ["id", "name", "description"]), "id")
-    vectors = embed_texts(products, "id", "name", "description").toDF(*PRODUCT_VECTORS.columns)
-    return OutputFolder(spark, output_dir).publish(PRODUCT_VECTORS.name, vectors)
+    model = TextModel()
+    vectors = embed_texts(products, "id", "name", "description", model).toDF(*PRODUCT_VECTORS.columns)
+    return model.save(OutputFolder(spark, output_dir), PRODUCT_VECTORS.name, vectors)
 
 
 def cluster_product_vectors(

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.text import WORD
+from shoplake.models.text_embedding import TextModel, embed_texts
 from shoplake.operators.vectors import nearest
 from shoplake.operators.vectors.embeddings import usable_vectors
 from shoplake.operators.vectors.index import approx_neighbours, build_index, search_index
+from shoplake.plans.search.collection import embed_product_text
+from shoplake.runtime import checkpoint
 from shoplake.schemas import PRODUCT_SEARCHES, PRODUCTS
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.tables import read_table
@@ -43,6 +47,32 @@ def approx_similar_products(spark: SparkSession, data_dir: str, k: int = 5) -> D
     return neighbours.toDF("product_id", "position", "neighbour_id", "similarity")
 
 
+def search_products_by_text(
+    spark: SparkSession, data_dir: str, collection_dir: str | None = None, k: int = 10
+) -> DataFrame:
+    """Embed all products, and answer the typed terms of the searches from that collection."""
+    collection_dir = OutputFolder(spark, collection_dir).root
+    embed_product_text(spark, data_dir, collection_dir)
+    return search_saved_collection(spark, data_dir, collection_dir, k)
+
+
+def search_saved_collection(spark: SparkSession, data_dir: str, collection_dir: str, k: int = 10) -> DataFrame:
+    """The exact nearest products for each typed term, from a collection that ``embed_product_text`` wrote.
+
+    A term is embedded with the collection's own model; one without a word gets no answer. Each row has
+    the product's ``name`` and ``embedding`` and the ``term_embedding``.
+    """
+    model = TextModel.load(OutputFolder(spark, collection_dir))
+    typed = read_table(spark, data_dir, PRODUCT_SEARCHES, ["search_id", "term"]).filter(F.col("term").rlike(WORD))
+    terms = checkpoint(embed_texts(typed, "search_id", "term", model=model).toDF("query_id", "embedding"))
+    corpus = read_vectors(spark, collection_dir).withColumn("vector", F.col("embedding"))
+    found = checkpoint(nearest.vector_top_k(corpus, terms, k).withColumnRenamed("vector", "embedding"))
+    named = found.join(read_table(spark, data_dir, PRODUCTS, ["id", "name"]), "id")
+    named = named.join(terms.toDF("query_id", "term_embedding"), "query_id")
+    hits = _hits(named, "name", "term_embedding", "embedding")
+    return hits.select("search_id", "position", "product_id", "name", "similarity", "term_embedding", "embedding")
+
+
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
     searches = read_table(spark, data_dir, PRODUCT_SEARCHES, ["search_id", "embedding", "category"])
     return usable_vectors(searches).toDF("query_id", "embedding", "label")

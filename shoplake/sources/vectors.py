@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators.vectors.embeddings import as_lists, as_matrix, usable_vectors
-from shoplake.operators.vectors.index import VectorIndex
+from shoplake.operators.vectors.index import TopCentres, VectorIndex
 from shoplake.schemas import PRODUCT_VECTORS
 from shoplake.sources.output import Layout, OutputFolder
 from shoplake.sources.tables import read_table
@@ -19,14 +19,22 @@ def read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_index(output: OutputFolder, index: VectorIndex) -> None:
-    """Write the vectors sorted by cell, so that a search reads only the cells it probes."""
-    cells = pa.table({"cell": range(len(index.sizes)), "size": index.sizes, "embedding": as_lists(index.centres)})
+    """Write every level of the tree sorted by cell, so that a search reads only the cells it probes."""
+    levels = [index]
+    while isinstance(top := levels[-1].centres, VectorIndex):
+        levels.append(top)
+    cells = pa.table({"cell": range(len(top.sizes)), "size": top.sizes, "embedding": as_lists(top.vectors)})
     with output.transaction() as saved:
-        saved.replace(MEMBERS, index.members.repartitionByRange("cell", "id"), layout=Layout(sort_by=["cell"]))
+        for height, level in enumerate(levels):
+            in_order = level.members.repartitionByRange("cell", "id")
+            saved.replace(f"{MEMBERS}_{height}", in_order, layout=Layout(sort_by=["cell"]))
         saved.replace(CELLS, output.spark.createDataFrame(cells).coalesce(1))
-        saved.notes["n_probes"] = index.n_probes
+        saved.notes["n_probes"] = [level.n_probes for level in levels]
 
 
 def load_index(output: OutputFolder) -> VectorIndex:
     cells = output.read(CELLS).toArrow().sort_by("cell")
-    return VectorIndex(output.read(MEMBERS), as_matrix(cells), cells["size"].to_numpy(), output.notes["n_probes"])
+    index = TopCentres(as_matrix(cells), cells["size"].to_numpy())
+    for height, n_probes in reversed(list(enumerate(output.notes["n_probes"]))):
+        index = VectorIndex(output.read(f"{MEMBERS}_{height}"), index, n_probes)
+    return index

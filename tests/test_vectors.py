@@ -2,9 +2,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import regex
+from pyspark.sql import Row
 
 from shoplake.models.text_embedding import embed_texts
-from shoplake.operators.vectors import nearest
+from shoplake.operators.vectors import index, nearest
 from shoplake.plans.search import collection, neighbours
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.vectors import read_vectors
@@ -130,3 +132,31 @@ def test_embeddings_forgive_misspellings_and_read_whole_descriptions(spark):
     df = spark.createDataFrame([(id, *text) for id, text in enumerate(texts)], "id int, name string, about string")
     _, (kettle, misspelt, kite, longer) = directions(embed_texts(df, "id", "name", "about").collect())
     assert kettle @ kite < 0.6 < kettle @ misspelt < kettle @ longer < 0.9999
+
+
+def test_an_index_of_several_levels_finds_neighbours_and_can_be_stored(spark, sample, monkeypatch, tmp_path):
+    monkeypatch.setattr(index, "VECTORS_PER_CELL", 12)
+    monkeypatch.setattr(index, "MAX_TOP_CENTRES", 10)
+    monkeypatch.setattr(nearest, "MAX_BROADCAST_CELLS", 10)
+    corpus = directions(sample.rows("product_vectors"))
+    assert_mostly_hits(neighbours.approx_similar_products(spark, sample.path).collect(), corpus, corpus, 5, True)
+    found = neighbours.approx_vector_top_k(spark, sample.path, tmp_path)
+    assert_mostly_hits(found.collect(), directions(sample.rows("product_searches")), corpus, 10)
+    assert len(OutputFolder(spark, tmp_path).notes["n_probes"]) == 2
+
+
+def test_typed_terms_find_the_nearest_products_which_mostly_share_a_word(spark, shop, tmp_path):
+    def words(text):
+        return set(regex.findall(r"[\p{L}\p{Nd}]+", (text or "").lower()))
+
+    rows = neighbours.search_products_by_text(spark, shop.path, tmp_path).collect()
+    stored = dict(OutputFolder(spark, tmp_path).read("product_vectors").collect())
+    terms = {search.search_id: words(search.term) for search in shop.rows("product_searches") if words(search.term)}
+    asked = {row.search_id: row.term_embedding for row in rows}
+    assert asked.keys() == terms.keys() and all(row.embedding == stored[row.product_id] for row in rows)
+    queries, corpus = (directions([Row(id=id, embedding=v) for id, v in side.items()]) for side in (asked, stored))
+    assert_same_rows([(*row[:3], row.similarity) for row in rows], exact_hits(queries, corpus, 10))
+
+    offered = {product.id: words(product.name) | words(product.description) for product in shop.rows("products")}
+    possible = sum(min(10, sum(bool(term & known) for known in offered.values())) for term in terms.values())
+    assert possible < 500 or sum(bool(terms[row.search_id] & offered[row.product_id]) for row in rows) >= 0.7 * possible
