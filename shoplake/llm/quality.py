@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import MULTIPLIER, Words, bounds_of, owners, struct_array, sums, within
@@ -22,10 +22,15 @@ MAX_NGRAM_SHARES = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a text must keep. A text exactly at a limit keeps it."""
+    """The limits that a text must keep. A text exactly at a limit keeps it.
+
+    Repeats of up to ``harmless_chars``, such as one line at both top and bottom, break no rule however short the text.
+    """
 
     min_words: int = 50
     max_repeat_word_share: float = 0.5
+    max_symbols_per_word: float = 0.25
+    harmless_chars: int = 100
     max_line_share: float = 0.2
     max_ngram_shares: Mapping[int, float] = field(default_factory=MAX_NGRAM_SHARES.copy)
 
@@ -51,14 +56,16 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     returns = ", ".join([*(f"{name} long" for name in COUNTS), "dup_ngram_chars map<int,long>"])
     measured = with_fields(docs, text_function(partial(_measure, lengths=lengths), returns)(text_bytes()))
 
-    words, chars = F.col("n_words"), F.col("word_chars")
+    def cover_over(share: float, chars: Column) -> Column:
+        return (chars > rules.harmless_chars) & (F.try_divide(chars, "word_chars") > share)
+
     broken = {
-        "too_short": words < rules.min_words,
-        "repeated_words": F.try_divide("n_repeat_words", words) > rules.max_repeat_word_share,
-        "repeated_lines": F.try_divide("dup_line_chars", chars) > rules.max_line_share,
+        "too_short": F.col("n_words") < rules.min_words,
+        "repeated_words": F.try_divide("n_repeat_words", "n_words") > rules.max_repeat_word_share,
+        "repeated_lines": cover_over(rules.max_line_share, F.col("dup_line_chars")),
+        **{f"repeated_{n}grams": cover_over(rules.max_ngram_shares[n], F.col("dup_ngram_chars")[n]) for n in lengths},
+        "symbols": F.try_divide("n_symbols", "n_words") > rules.max_symbols_per_word,
     }
-    for n in lengths:
-        broken[f"repeated_{n}grams"] = F.try_divide(F.col("dup_ngram_chars")[n], chars) > rules.max_ngram_shares[n]
     reasons = F.array_compact(F.array(*(F.when(test, name) for name, test in broken.items())))
     base_failed = F.coalesce(broken["too_short"] | broken["repeated_words"], F.lit(False))
     return measured.withColumns({"reasons": reasons, "base_failed": base_failed, "kept": F.size(reasons) == 0})

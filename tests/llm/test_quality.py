@@ -24,6 +24,8 @@ def test_each_rule_names_itself(spark):
         5: clean + "".join(f" {phrase} filler{i}" for i in range(15)),
         6: " ".join(f"to and fro filler{i}" for i in range(30)),
         7: prose(1, 50),
+        8: f"{prose(3, 12)}\n{prose(1, 50)}\n{prose(3, 12)}",
+        9: clean.replace(" ", " | "),
     }
     rows = assess_quality(frame(spark, list(docs.items()))).collect()
     assert {row.doc_id: (row.reasons, row.base_failed, row.kept) for row in rows} == {
@@ -34,6 +36,8 @@ def test_each_rule_names_itself(spark):
         5: (["repeated_5grams"], False, False),
         6: (["repeated_words"], True, False),
         7: ([], False, True),
+        8: ([], False, True),
+        9: (["symbols"], False, False),
     }
 
 
@@ -51,5 +55,7 @@ def test_report_equals_brute_force_and_keeps_good_documents(spark, sample):
         expected = brute_force.repetition(texts[doc_id], lengths=[])
         assert list(row[1:6]) == list(expected.values())[:5]
         assert row.base_failed == (row.n_words < 50 or 100 * row.n_repeat_words > 50 * row.n_words)
-    good = [rows[doc_id] for doc_id, quality in sample_rows(sample, "labels", "doc_id, quality") if quality]
-    assert sum(row.kept for row in good) >= 0.98 * sum(not row.base_failed for row in good)
+    labels = sample_rows(sample, "labels", "doc_id, quality")
+    bad, good = ([rows[doc_id] for doc_id, quality in labels if quality == label] for label in (0, 1))
+    assert sum(row.kept for row in good) >= 0.99 * sum(not row.base_failed for row in good)
+    assert sum(row.kept for row in bad) <= 0.25 * len(bad)
