@@ -1,7 +1,9 @@
 """What the model sees of each block: its ancestors, its text, and its place on the page."""
 
+import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from shoplake.llm.extraction.crf import Observation
@@ -24,7 +26,7 @@ PART_WORDS = {
 PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in words.split()}
 CONTENT_PARTS = frozenset(["article", "main"])
 PART_TAGS = frozenset("article aside dialog fieldset footer form header main menu nav search".split())
-DIVISIONS = frozenset(["article", "div", "section"])
+DIVISIONS = frozenset(["article", "div", "section", "td"])
 # Words of notices, adverts and footers.
 CUE_WORDS = ["©", "advertisement", "cookie", "copyright", "newsletter", "rights reserved", "sponsored", "subscribe"]
 
@@ -42,49 +44,70 @@ class Context(NamedTuple):
     names: tuple[str, ...] = ()
 
 
+class Place(NamedTuple):
+    """Where a block lies, seen from the page's core: its ``zone``, and the ``setting`` that zone and markup make."""
+
+    zone: str
+    setting: str
+
+
 def observations(page: Page) -> list[Observation]:
     """For each block, how it is related to the block before, and its features."""
     if not page.blocks:
         return []
     contexts = _contexts(page)
-    core = _core(page, contexts)
-    below_core, article = _steps_below(page, core), contexts[core].region
+    sizes, linked = _text_sizes(page)
+    core = _core(page, contexts, sizes)
+    branches = _branches(page, core)
+    places = list(_places(page, contexts, core, branches))
     marked = {context.inner for block in page.blocks if (context := contexts[block.element]).parts <= CONTENT_PARTS}
     headed = {contexts[block.element].region for block in page.blocks if block.element.box.tag == "h1"}
-
-    found, previous, side = [], None, "before"
-    for block in page.blocks:
-        context, box, steps = contexts[block.element], block.element.box, below_core.get(block.element)
-        side = side if steps is None else "after"
-        zone = side if steps is None else f"core{min(steps, 2)}"
-        # The shape of a text counts for more where markup and place say little, so it is weighed per setting.
-        if not context.parts <= CONTENT_PARTS:
-            setting = "furniture"
-        elif context.inner == "article" and context.region is article:
-            setting = "article"
-        else:
-            setting = "core" if steps == 0 else "unclear"
+    rivals = "rivals" if any(place.setting == "unclear" for place in places) else "no rivals"
+
+    found, previous = [], None
+    for block, (zone, setting) in zip(page.blocks, places):
+        context, box, branch = contexts[block.element], block.element.box, branches[block.element.box]
+        shape = [zone, rivals, f"tag:{box.tag}", f"{context.inner}/headed:{context.region in headed}"]
+        shape += [*_text_features(block), *[f"outside:{part}" for part in (marked & CONTENT_PARTS) - context.parts]]
+        if zone != "core":
+            shape += [f"{zone}/{box.tag}", f"branch links:{min(math.ceil(10 * linked[branch] / sizes[branch]), 4)}"]
+            shape += [f"branch depth:{min(box.depth - branch.depth, 3)}/{box.tag}"]
         features = [
             "bias",
             f"part:{context.inner}",
             f"part:{context.outer}>{context.inner}",
             f"part:{context.inner}/{box.tag}",
-            f"zone:{zone}/{context.inner}",
+            f"part:{context.inner}/{zone}",
             *[f"under:{part}" for part in context.parts],
             *context.tags,
             *context.names,
             setting,
-            f"{setting}/{zone}",
-            f"{setting}/tag:{box.tag}",
-            f"{setting}/{context.inner}/{'headed' if context.region in headed else 'headless'}",
-            *[f"{setting}/outside:{part}" for part in (marked & CONTENT_PARTS) - context.parts],
-            *[f"{setting}/{feature}" for feature in _text_features(block)],
+            # The shape of a block counts for more where markup and place say little, so it is weighed per setting.
+            *[f"{setting}/{feature}" for feature in shape],
         ]
-        found.append((_relation(previous, block.element, contexts), features))
+        found.append((_relation(previous, block.element, contexts, branches), features))
         previous = block.element
     return found
 
 
+def _places(
+    page: Page, contexts: dict[Element, Context], core: Element, branches: dict[Element, Element]
+) -> Iterator[Place]:
+    side = "before"
+    for block in page.blocks:
+        context, box, branch = contexts[block.element], block.element.box, branches[block.element.box]
+        if branch is core or branch.parent is core:
+            side, zone = "after", "core" if box is branch or branch.tag not in DIVISIONS else "within"
+        else:
+            zone = f"{side}{min(core.depth - branch.depth, 2)}"
+        if not context.parts <= CONTENT_PARTS:
+            yield Place(zone, "furniture")
+        elif context.inner == "article" and context.region is contexts[core].region:
+            yield Place(zone, "article")
+        else:
+            yield Place(zone, zone if zone in ("core", "within") else "unclear")
+
+
 def _contexts(page: Page) -> dict[Element, Context]:
     contexts, frames = {None: Context()}, _frames(page)
     for element in page.elements:
@@ -113,41 +136,52 @@ def _frames(page: Page) -> set[Element]:
         articles[element] = element if element.tag == "article" else articles[element.parent]
         if inner := inner or (articles[element] if element.tag == "h1" else None):
             break
-    frames = set()
-    while inner:
-        frames.add(inner)
-        inner = inner.parent
-    return frames
+    return _with_ancestors(inner)
 
 
-def _core(page: Page, contexts: dict[Element, Context]) -> Element:
-    """The container that holds the most prose, favouring one that is marked as content or has the headline."""
-    prose, headline = Counter(), None
+def _text_sizes(page: Page) -> tuple[Counter, Counter]:
+    """For each element that has text, its characters and those of them in links."""
+    sizes, linked = Counter(), Counter()
+    for block in page.blocks:
+        sizes[block.element] += len(block.text)
+        linked[block.element] += len(block.text) * block.link_share
+    for element in reversed(page.elements):
+        if element in sizes:
+            sizes[element.parent] += sizes[element]
+            linked[element.parent] += linked[element]
+    return sizes, linked
+
+
+def _core(page: Page, contexts: dict[Element, Context], sizes: Counter) -> Element:
+    """The container that holds the most prose, favouring prose that is marked as content or follows a headline."""
+    prose, since_headline = Counter(), math.inf
     for block in page.blocks:
         context, box = contexts[block.element], block.element.box
-        plain = context.parts <= CONTENT_PARTS
-        weight = (len(block.text) * (1 - block.link_share)) ** 0.5 * (1 if plain else 0.02)
-        weight *= 4 if context.inner in CONTENT_PARTS else 1
-        container = box.parent.box if box.parent else box
+        since_headline = 0 if box.tag == "h1" and not block.link_share else since_headline + 1 + 3 * block.link_share
+        weight = math.sqrt(len(block.text)) * (1 - block.link_share) * (1 + 6 / (1 + since_headline))
+        weight *= (4 if context.inner else 1) if context.parts <= CONTENT_PARTS else 0.02
+        is_container = box is context.region or (box.tag in DIVISIONS and 2 * sizes[box] > sizes[None])
+        container = box.parent.box if box.parent and not is_container else box
         prose[container] += weight
         if container.parent:
             prose[container.parent.box] += weight / 2
-        if plain and box.tag == "h1" and not block.link_share:
-            headline = headline or container
-    if headline:
-        prose[headline] *= 3
     return max(prose, key=prose.get)
 
 
-def _steps_below(page: Page, core: Element) -> dict[Element, int]:
-    """The elements inside ``core``, with the number of divisions in between."""
-    steps = {core: 0}
+def _branches(page: Page, core: Element) -> dict[Element, Element]:
+    """For each element, where its subtree leaves the path from the root to ``core``; on that path, itself."""
+    trunk, branches = _with_ancestors(core), {}
     for element in page.elements:
-        if element.parent in steps:
-            above = element.parent.box
-            is_subdivided = element.box is element and above is not core and above.tag in DIVISIONS
-            steps[element] = steps[element.parent] + is_subdivided
-    return steps
+        branches[element] = element if element in trunk or element.parent in trunk else branches[element.parent]
+    return branches
+
+
+def _with_ancestors(element: Element | None) -> set[Element]:
+    path = set()
+    while element:
+        path.add(element)
+        element = element.parent
+    return path
 
 
 def _text_features(block: Block) -> list[str]:
@@ -161,9 +195,13 @@ def _text_features(block: Block) -> list[str]:
     return features
 
 
-def _relation(previous: Element | None, element: Element, contexts: dict[Element, Context]) -> str:
+def _relation(
+    previous: Element | None, element: Element, contexts: dict[Element, Context], branches: dict[Element, Element]
+) -> str:
     if previous is None:
         return "first"
     if contexts[previous].region is not contexts[element].region:
         return "other part"
-    return "sibling" if previous.box.parent is element.box.parent else "same part"
+    if previous.box.parent is element.box.parent:
+        return "sibling"
+    return "same branch" if branches[previous] is branches[element] else "other branch"
