@@ -57,7 +57,7 @@ def prefix_signatures(
     prefixes share ``CLASSES + 1`` elements, two of which fall into one class. Sets too small to
     share that many, or so large that their pairs would be too many, fall back on single elements.
 
-    A signature also names a band of sizes: the set's own or, when probing, each that a partner can be in.
+    There, a signature also names a band of sizes: the set's own or, when probing, each that a partner can be in.
     The later its elements come in a set, the fewer the set has left to share, and the smaller the largest
     partner (Xiao et al., 2008). A probing set that is the ``smaller`` of its pairs so needs a shorter prefix.
     """
@@ -74,9 +74,8 @@ def prefix_signatures(
         return signed.select(*prefixed.drop("prefix").columns, "signature")
 
     elements = prefixed.select("*", F.posexplode(F.slice("prefix", 1, unshared + 1)).alias("place", "first"))
-    singles = banded(elements, ["first"], size - place)
     if not paired:
-        return singles
+        return elements.select(*prefixed.drop("prefix").columns, F.col("first").alias("signature"))
 
     pairs = (
         prefixed.filter(size <= MAX_PAIRED_SIZE)
@@ -88,7 +87,7 @@ def prefix_signatures(
     # Before the second element of their first such pair, two sets share one element of each class at most.
     pairs = banded(pairs, ["first", "second"], CLASSES + size - (place + 1 + F.col("gap")))
     unpairable = (size * threshold <= CLASSES + SLACK) | (size >= MAX_PAIRED_SIZE * threshold)
-    return pairs.union(singles.filter(unpairable))
+    return pairs.union(banded(elements.filter(unpairable), ["first"], size - place))
 
 
 def minhash_signatures(sets: DataFrame, threshold: float, n_sets: int, miss_rate: float) -> DataFrame:
