@@ -23,8 +23,8 @@ from shoplake.runtime import scratch_table, setting
 KEY = ["doc", "version"]
 NO_ID = 2**63 - 1
 
-# Kernels see about this much text at a time, which bounds their working arrays.
-SLICE_BYTES = 1 << 20
+# Kernels see about this much text at a time, which keeps their working arrays in the processor's cache.
+SLICE_BYTES = 1 << 18
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -81,14 +81,16 @@ def saved(df: DataFrame) -> DataFrame:
         return scratch_table(df, compression="zstd")
 
 
-def text_function(kernel: Callable[..., pa.Array], returns: str | pa.DataType) -> Callable[..., Column]:
+def text_function(
+    kernel: Callable[..., pa.Array], returns: str | pa.DataType, slice_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function from a kernel over Arrow arrays, the first of which holds texts."""
     spark_type = DataType.fromDDL(returns) if isinstance(returns, str) else from_arrow_type(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def over_texts(*columns: pa.Array) -> pa.Array:
-        parts = [kernel(*(column[rows] for column in columns)).cast(arrow_type) for rows in _slices(columns[0])]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+        parts = (kernel(*(column[rows] for column in columns)) for rows in _slices(columns[0], slice_bytes))
+        return pa.chunked_array([part.cast(arrow_type) for part in parts], arrow_type).combine_chunks()
 
     # Unless it is told otherwise, the optimizer runs the kernel again for each filter on its result.
     return F.arrow_udf(over_texts, spark_type).asNondeterministic()
@@ -107,7 +109,7 @@ def map_texts(df: DataFrame, column: str, kernel: Callable[[pa.RecordBatch], Ite
     return df.mapInArrow(over_texts, schema)
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
+def _slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = [*np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1)).tolist(), len(texts)]
+    cuts = [*np.flatnonzero(np.diff(ends // slice_bytes, prepend=-1)).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])

@@ -6,7 +6,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from shoplake.functions.constants import constant
 from shoplake.llm import golay
 from shoplake.llm.arrays import Words, bounds_of, is_space, ranges
 from shoplake.llm.corpus import KEY, NO_ID, keyed, row_key, saved, text_bytes, text_function, unused_name, with_notes
+from shoplake.llm.xxh64 import xxh64
 from shoplake.operators.graphs.components import connected_components
 from shoplake.operators.joins import lookup
 from shoplake.runtime import release
@@ -115,9 +115,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     n_words = words.end - words.begin
     n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
     text, first = ranges(words.begin, n_shingles)
-    spans = zip(memoryview(starts[first]), memoryview(starts[np.minimum(first + shingle_words, words.end[text])] - 1))
-    digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(spaced[a:b], SEED) for a, b in spans), "<u8", len(first))
+    hashes = xxh64(spaced, starts[first], starts[np.minimum(first + shingle_words, words.end[text])] - 1, SEED)
 
     # Counting the values of a byte of the hashes counts its eight bits at once.
     slots = text * 256

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,12 +16,15 @@ from shoplake.llm.arrays import Texts, binary_array, bounds_of
 from shoplake.llm.corpus import text_bytes, text_function
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# How these vocabularies split a text before they merge its bytes.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How these vocabularies split a text before they merge its bytes. White space is taken in bounded
+# runs, because a longer one would overflow the matcher's stack.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
 # The bytes with which white space can begin in UTF-8.
 MAY_BEGIN_SPACE = np.isin(np.arange(256), [*b" \t\n\v\f\r", 0xC2, 0xE1, 0xE2, 0xE3])
-MAX_REMEMBERED_WORDS = 1 << 19
-MAX_REMEMBERED_BYTES = 32
+# Parts words that are encoded in one call. No word holds it, because texts are cut before each such space.
+SEPARATOR = " \x00 \x01"
+# The more text is counted at once, the more of its words repeat.
+COUNTING_BYTES = 4 << 20
 
 
 class Tokenizer:
@@ -38,8 +42,8 @@ class Tokenizer:
         return text_function(self._encoder.ids, "array<int>")(_valid_text())
 
     def count(self) -> Column:
-        """The size of ``ids()``, at a fraction of its cost."""
-        return text_function(self._encoder.counts, "long")(_valid_text())
+        """The size of ``ids()``, found with less work."""
+        return text_function(self._encoder.counts, "long", COUNTING_BYTES)(_valid_text())
 
 
 def _valid_text() -> Column:
@@ -49,16 +53,17 @@ def _valid_text() -> Column:
 class _Encoder:
     def __init__(self, ranks: bytes):
         self.ranks = ranks
-        self.known: dict[bytes, int] = {}
+        self.end_of_text = len(ranks.splitlines())
 
     @cached_property
     def encoding(self) -> tiktoken.Encoding:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
-        return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        special = {SEPARATOR: self.end_of_text}
+        return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, texts: pa.Array) -> pa.Array:
-        encode, end_of_text = self.encoding.encode_ordinary, self.encoding.n_vocab
-        return pa.array([[*encode(text), end_of_text] for text in texts.to_pylist()], pa.list_(pa.int32()))
+        encode = self.encoding.encode_ordinary
+        return pa.array([[*encode(text), self.end_of_text] for text in texts.to_pylist()], pa.list_(pa.int32()))
 
     def counts(self, batch: pa.Array) -> pa.Array:
         """No token reaches back over the space before a word, so each distinct word is encoded only once."""
@@ -68,13 +73,9 @@ class _Encoder:
         is_cut[spaces] = ~MAY_BEGIN_SPACE[texts.data[spaces + 1]]
         is_cut[texts.begin] = is_cut[texts.end] = True
         cuts = np.flatnonzero(is_cut)
-        words, known = binary_array(texts.data, cuts).dictionary_encode(), self.known.get
-        counts = [known(word) or self._count(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        before = bounds_of(np.array(counts, np.int64)[words.indices.to_numpy()])
+        words = binary_array(texts.data, cuts).dictionary_encode()
+        parted = pc.binary_join_element_wise(words.dictionary.cast(pa.binary()), b"", SEPARATOR.encode())
+        tokens = self.encoding.encode_to_numpy(parted.buffers()[2].to_pybytes().decode(), allowed_special="all")
+        counts = np.diff(np.flatnonzero(tokens == self.end_of_text), prepend=-1) - 1
+        before = bounds_of(counts[words.indices.to_numpy()])
         return pa.array(before[np.searchsorted(cuts, texts.end)] - before[np.searchsorted(cuts, texts.begin)] + 1)
-
-    def _count(self, word: bytes) -> int:
-        count = len(self.encoding.encode_ordinary(word.decode()))
-        if len(self.known) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_BYTES:
-            self.known[word] = count
-        return count

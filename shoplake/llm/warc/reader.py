@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shoplake.llm.corpus import SLICE_BYTES, saved
+from shoplake.llm.corpus import saved
 from shoplake.llm.warc.records import GZIP_MAGIC, MAGIC, gzip_successor, parse_records, plain_successor
 from shoplake.operators.joins import lookup
 from shoplake.runtime import release
 
 SPLIT_BYTES = 8 << 20
 SPLITS_PER_TASK = 8
+BUFFER_BYTES = 1 << 20
 
 OFFSETS = pa.list_(pa.int64())
 CANDIDATES = pa.schema(
@@ -102,7 +103,7 @@ def _open(uri: str) -> tuple[BinaryIO, bool]:
     """A file, and whether it is gzipped."""
     fs, path = FileSystem.from_uri(uri)
     file = fs.open_input_file(path)
-    return io.BufferedReader(file, SLICE_BYTES), file.read_at(len(GZIP_MAGIC), 0) == GZIP_MAGIC
+    return io.BufferedReader(file, BUFFER_BYTES), file.read_at(len(GZIP_MAGIC), 0) == GZIP_MAGIC
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +138,7 @@ def _read(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.Record
                 row |= {"http_headers": block[: gap.start()].decode("latin-1"), "payload": block[gap.end() :]}
             rows.append(row)
             n_bytes += len(block) + sum(map(len, fields.values()))
-            if n_bytes >= SLICE_BYTES:
+            if n_bytes >= BUFFER_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, RECORDS)
                 rows, n_bytes = [], 0
     yield pa.RecordBatch.from_pylist(rows, RECORDS)

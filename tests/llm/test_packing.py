@@ -74,8 +74,9 @@ def test_a_hot_source_and_a_hot_cluster_are_spread_and_the_plan_is_repeatable(sp
 def test_counts_and_ids_equal_those_of_another_library(spark, encode):
     rng = random.Random(1)
     alphabet = [" ", " ", "\n", " ", " ", "　", "\x85", "\x1c", "a", "'s", "7", "é", "!", "€", "<|endoftext|>"]
+    alphabet += [" \x00", " \x01", "\x00"]
     docs = [*awkward(), (0, prose(1, 100_000)), *((i, "".join(rng.choices(alphabet, k=20))) for i in range(500))]
-    tokenizer = Tokenizer()
+    docs, tokenizer = [*docs, (0, "\n" * 1_100_000 + "far down")], Tokenizer()
     for text, ids, count in frame(spark, docs).select("text", tokenizer.ids(), tokenizer.count()).collect():
         assert ids == encode(text) and count == len(ids)
 
