@@ -28,13 +28,15 @@ from shoplake.llm.anchors import SPANS, Winnowing, gathered, maximal_spans, shar
 from shoplake.llm.arrays import Bytes, Texts, struct_array, sums
 from shoplake.llm.corpus import KEY, saved, text_bytes, text_function, with_notes
 from shoplake.llm.multikey import multikey_order
-from shoplake.runtime import release, share_count
+from shoplake.runtime import release, setting, share_count
 
 # These steer the work and change no result: the length of an anchor as a share of a window, and how
 # many times closer the starts of suffixes lie in each further sort.
 ANCHOR_SHARE = 0.3
 REFINEMENT = 12
-SUFFIXES_PER_BUCKET = 40_000
+SUFFIXES_PER_BUCKET = 64_000
+# Suffixes are long keys, and this many per bucket place the splitters well enough.
+SAMPLES_PER_BUCKET = "15"
 
 COMPARED = "doc long, version long, places array<int>, start int, end int, lead int, n_unsettled int, piece binary"
 
@@ -57,7 +59,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, bucket_size: in
     suffixes, stride, sorts = shared_pieces(docs, winnowing, within_document=True), winnowing.choices, []
     while (n_suffixes := suffixes.count()) or not sorts:
         n_buckets = share_count(docs.sparkSession, n_suffixes, bucket_size)
-        sorts.append(saved(_compared(suffixes, n_buckets, min_bytes)))
+        with setting(docs.sparkSession, "spark.sql.execution.rangeExchange.sampleSizePerPartition", SAMPLES_PER_BUCKET):
+            sorts.append(saved(_compared(suffixes, n_buckets, min_bytes)))
         release(suffixes)
         stride = math.ceil(stride / REFINEMENT)
         suffixes = _unsettled(sorts[-1], stride, min_bytes)
