@@ -1,9 +1,9 @@
 """An inverted-file index for approximate search (Jégou, Douze and Schmid, 2011), as a tree.
 
 Vectors are filed in cells of a bounded average size, and a query looks only into the cells of its
-nearest centres. Centres too many to compare with are themselves vectors in such an index, so the work
-per vector grows with the depth of the tree, not with the collection. How many cells a query needs is
-measured when the index is built.
+nearest centres. Centres too many to compare with are themselves vectors in such an index, so no task
+holds or compares more as the collection grows. How many cells a query needs depends on how well the
+vectors cluster, and is measured when the index is built.
 """
 
 import math
@@ -111,17 +111,15 @@ def _index_under_top(vectors: DataFrame, n_vectors: int, n_cells: int, k: int, r
 
 
 def _index_under_tree(vectors: DataFrame, n_vectors: int, n_cells: int, k: int, recall: float) -> VectorIndex:
-    """File every vector under the nearest of a sample of them, and index the means of these cells."""
+    """k-means with the centres as a table, found in each pass through an index of their own."""
     seeds = sample_vectors(vectors, n_cells / n_vectors, seed=n_vectors)
-    seeds = seeds.groupBy("embedding").agg(F.min("id").alias("id"))
-    nearest = search_index(build_index(seeds, 1, recall), vectors.toDF("query_id", "embedding"), 1, effort=1)
-    members = checkpoint(vectors.join(nearest.select("query_id", "id").toDF("id", "cell"), "id"))
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") ** 2))
-    mean = F.array(*(F.avg(F.col("embedding")[axis] / F.col("length")) for axis in range(VECTOR_SIZE)))
-    mean = mean.cast("array<float>")
-    centre = F.when(F.exists(mean, lambda value: value != 0), mean).otherwise(F.array_repeat(F.lit(1), VECTOR_SIZE))
-    means = members.withColumn("length", length).groupBy("cell").agg(centre.cast("array<float>"))
-    centres = build_index(means.toDF("id", "embedding"), 2 * MIN_PROBES, recall)
+    means = seeds.groupBy("embedding").agg(F.min("id").alias("id"))
+    training = sample_vectors(vectors, TRAINING_VECTORS_PER_CELL * n_cells / n_vectors, seed=n_vectors + 1)
+    for rows in [*[training] * TRAINING_PASSES, vectors]:
+        nearest = search_index(build_index(means, 1, recall), rows.toDF("query_id", "embedding"), 1, effort=1)
+        members = checkpoint(rows.join(nearest.select("query_id", "id").toDF("id", "cell"), "id"))
+        means = _cell_means(members)
+    centres = build_index(means, 2 * MIN_PROBES, recall)
 
     trial, n_asked = _draw(vectors, n_vectors, TRIAL_QUERIES), 16 * MIN_PROBES
     queries, truth = vectors.sparkSession.createDataFrame(trial), _true_cells(members, trial, k)
@@ -134,6 +132,16 @@ def _index_under_tree(vectors: DataFrame, n_vectors: int, n_cells: int, k: int,
         centres, n_asked = replace(centres, n_probes=2 * centres.n_probes), 2 * n_asked
 
 
+def _cell_means(members: DataFrame) -> DataFrame:
+    """Each cell as an ``id`` with its members' mean direction, or with any direction if theirs cancel out."""
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") ** 2))
+    axes = ", ".join(f"float(avg(embedding[{axis}] / length))" for axis in range(VECTOR_SIZE))
+    means = members.withColumn("length", length).groupBy("cell").agg(F.expr(f"array({axes})").alias("mean"))
+    any_direction = F.array_repeat(F.lit(1).cast("float"), VECTOR_SIZE)
+    centre = F.when(F.exists("mean", lambda value: value != 0), F.col("mean")).otherwise(any_direction)
+    return means.select("cell", centre).toDF("id", "embedding")
+
+
 def _probes(top: TopCentres, queries: DataFrame, n_probes: int, k: int) -> DataFrame:
     """Each query once for every ``cell`` that it looks into."""
     filled = np.flatnonzero(top.sizes).astype(np.int32)
