@@ -9,12 +9,14 @@ import math
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.corpus import KEY, keyed, saved
 
+CAPACITY = 2048
 PIECES_PER_SHARD = 8192
 
 PLACED = """
@@ -28,7 +30,7 @@ def pack_documents(
     n_tokens: Column,
     source: Column,
     cluster: Column,
-    capacity: int = 2048,
+    capacity: int = CAPACITY,
     pieces_per_shard: int = PIECES_PER_SHARD,
 ) -> DataFrame:
     """The packing plan: one row per piece, with its ``sequence_id`` and its ``offset`` in that sequence.
@@ -41,18 +43,27 @@ def pack_documents(
     A null source or cluster conflicts with nothing, so ``lit(None)`` lifts that constraint. A row with
     no tokens, or a null number of them, has no piece. Repeated rows and null ids are packed like any other.
     """
+    sized = keyed(docs, doc_id=F.col("doc_id"), source=source, cluster=cluster, length=n_tokens)
+    return pack_lengths(sized, capacity, pieces_per_shard)
+
+
+def pack_lengths(sized: DataFrame, capacity: int = CAPACITY, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
+    """The same plan without the texts, from each row's key, ``doc_id``, ``source``, ``cluster`` and ``length``."""
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
-    labels, length = {"source": source.cast("string"), "cluster": cluster.cast("string")}, F.col("length")
-    sized = keyed(docs, doc_id=F.col("doc_id").cast("long"), **labels, length=n_tokens.cast("long"))
+    length, start, count, turn = F.col("length").cast("long"), F.col("token_start"), F.col("count"), F.col("turn")
     starts = F.when(length > 0, F.sequence(F.lit(0), length - 1, F.lit(capacity)))
-    pieces = sized.withColumn("token_start", F.explode(starts))
-    pieces = pieces.withColumn("n_tokens", F.least(length - F.col("token_start"), F.lit(capacity)).cast("int"))
-    pieces = saved(pieces.drop("length"))
-
+    labels = F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("cluster").cast("string")
+    n_tokens = F.least(length - start, F.lit(capacity)).cast("int").alias("n_tokens")
+    pieces = saved(sized.withColumn("token_start", F.explode(starts)).select(*KEY, *labels, start, n_tokens))
     n_shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
-    shards = pieces.withColumn("shard", F.pmod(F.xxhash64(*KEY, "token_start"), F.lit(n_shards)))
-    return shards.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, capacity), PLACED)
+
+    # Pieces that are alike in everything would hash alike, so they are counted and dealt out in turn.
+    alike = pieces.groupBy(*pieces.columns).count()
+    dealt = alike.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(count, F.lit(n_shards)) - 1)))
+    shard = (F.pmod(F.xxhash64(*KEY, start), F.lit(n_shards)) + turn) % n_shards
+    shards = dealt.withColumns({"shard": shard, "count": F.ceil((count - turn) / n_shards)}).drop("turn")
+    return shards.groupBy("shard").applyInArrow(lambda rows: _pack_shard(rows, capacity), PLACED)
 
 
 def assemble_sequences(docs: DataFrame, plan: DataFrame, tokens: Column) -> DataFrame:
@@ -126,7 +137,8 @@ class Bins:
 
 def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
     ties = [(name, "ascending") for name in [*KEY, "token_start", "source", "cluster"]]
-    pieces = shard.drop_columns("shard").sort_by([("n_tokens", "descending"), *ties])
+    pieces = shard.drop_columns(["count", "shard"]).take(np.repeat(np.arange(len(shard)), shard["count"]))
+    pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
     sizes, sources, clusters = (pieces[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
     numbers, offsets = zip(*map(Bins(capacity).place, sizes, _bits(sources), _bits(clusters)))
     first_id = shard["shard"][0].as_py() << 32

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.corpus import KEY, saved
+from shoplake.llm.corpus import KEY, keyed, saved
 from shoplake.llm.decontamination import mark_contamination
 from shoplake.llm.lines import remove_repeated_lines
-from shoplake.llm.packing import pack_documents
+from shoplake.llm.packing import pack_lengths
 from shoplake.llm.quality import assess_quality
-from shoplake.llm.simhash import mark_near_duplicates
+from shoplake.llm.simhash import mark_near_duplicates, near_duplicate_groups
 from shoplake.llm.substrings import remove_repeated_passages
 from shoplake.llm.suffixes import remove_repeated_bytes
 from shoplake.llm.tokens import Tokenizer
@@ -70,9 +70,10 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Where each piece of each document goes in sequences of 2,048 tokens that repeat no source and no near copy."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    grouped = mark_near_duplicates(docs.withColumn("n_tokens", Tokenizer(vocabulary).count()))
-    return pack_documents(grouped, F.col("n_tokens"), F.col("source"), F.col("component_id")).drop(*KEY)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sized = keyed(docs, doc_id=F.col("doc_id"), source=F.col("source"), length=Tokenizer(vocabulary).count())
+    clusters = near_duplicate_groups(docs).withColumnRenamed("component_id", "cluster")
+    return pack_lengths(sized.join(clusters, KEY)).drop(*KEY)
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:

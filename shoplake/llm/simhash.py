@@ -31,9 +31,13 @@ def mark_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     are grouped by their own texts; a group of null ids alone has a null ``component_id``. Columns
     with these two names are replaced.
     """
-    groups = _groups(docs, shingle_words, max_distance)
+    return with_notes(docs, near_duplicate_groups(docs, shingle_words, max_distance), lambda note: note)
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """The same two columns once for each row key, to be joined to something narrower than the texts."""
     component_id = F.nullif(F.col("keeper.doc"), F.lit(NO_ID)).alias("component_id")
-    return with_notes(docs, groups.select(*KEY, "fingerprint", component_id), lambda note: note)
+    return _groups(docs, shingle_words, max_distance).select(*KEY, "fingerprint", component_id)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

@@ -1,6 +1,6 @@
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 import tokenizers
@@ -71,6 +71,12 @@ def test_a_hot_source_and_a_hot_cluster_are_spread_and_the_plan_is_repeatable(sp
     assert bag(plan_of(dealt_anew, capacity=256, pieces_per_shard=1000)) == bag(plan)
 
 
+def test_a_row_repeated_many_times_is_spread_over_all_shards(spark):
+    plan = plan_of(frame(spark, [(None, None, 3, None, None)] * 999, SIZED), capacity=30, pieces_per_shard=100)
+    assert assert_valid(plan, [(None, 3)] * 999, 30) > 0.99
+    assert sorted(Counter(piece.sequence_id >> 32 for piece in plan).values()) == [99] + [100] * 9
+
+
 def test_counts_and_ids_equal_those_of_another_library(spark, encode):
     rng = random.Random(1)
     alphabet = [" ", " ", "\n", " ", " ", "　", "\x85", "\x1c", "a", "'s", "7", "é", "!", "€", "<|endoftext|>"]
