@@ -109,34 +109,38 @@ def _places(
 
 
 def _contexts(page: Page) -> dict[Element, Context]:
-    contexts, frames = {None: Context()}, _frames(page)
+    words = {element: _name_words(element) for element in page.elements if element.names or element.tag in PART_TAGS}
+    parts = {element: {PART_OF_WORD[word] for word in own if word in PART_OF_WORD} for element, own in words.items()}
+    contexts, frames = {None: Context()}, _frames(page, parts)
     for element in page.elements:
-        context, tag = contexts[element.parent], element.tag
-        if tag in BLOCK_LEVEL:
-            context = Context(context.tags | {f"in:{tag}"}, *context[1:])
-        if element.names or tag in PART_TAGS:
-            words = [word.lower() for word in NAME_WORD.findall(element.names)]
-            context = context._replace(names=tuple({f"name:{word}" for word in words}))
-            named = {PART_OF_WORD.get(word) for word in [*words, *PART_TAGS & {tag}]} - {None}
-            if named := named & CONTENT_PARTS if element in frames else named:
+        context = contexts[element.parent]
+        if element.tag in BLOCK_LEVEL:
+            context = Context(context.tags | {f"in:{element.tag}"}, *context[1:])
+        if element in words:
+            context = context._replace(names=tuple(f"name:{word}" for word in words[element]))
+            if named := parts[element] & CONTENT_PARTS if element in frames else parts[element]:
                 part = next(part for part in PART_WORDS if part in named)
                 context = Context(context.tags, context.parts | {part}, part, context.inner, element, context.names)
         contexts[element] = context
     return contexts
 
 
-def _frames(page: Page) -> set[Element]:
-    """The ``main`` element or else the ``article`` with the headline, and all around it.
+def _name_words(element: Element) -> list[str]:
+    return sorted({word.lower() for word in NAME_WORD.findall(element.names)} | PART_TAGS & {element.tag})
+
+
+def _frames(page: Page, parts: dict[Element, set[str]]) -> set[Element]:
+    """The ``main`` element, the first article with a headline, and all around them.
 
     Whatever these are called, say a form around the page or a wrapper "with-sidebar", they are no furniture.
     """
-    inner = next((element for element in page.elements if element.tag == "main"), None)
     articles: dict[Element | None, Element | None] = {None: None}
     for element in page.elements:
-        articles[element] = element if element.tag == "article" else articles[element.parent]
-        if inner := inner or (articles[element] if element.tag == "h1" else None):
-            break
-    return _with_ancestors(inner)
+        is_article = element.tag == "article" or {"article"} <= parts.get(element, set()) <= CONTENT_PARTS
+        articles[element] = element if is_article else articles[element.parent]
+    headed = next(filter(None, (articles[element] for element in page.elements if element.tag == "h1")), None)
+    main = next((element for element in page.elements if element.tag == "main"), None)
+    return _with_ancestors(headed) | _with_ancestors(main)
 
 
 def _text_sizes(page: Page) -> tuple[Counter, Counter]:
