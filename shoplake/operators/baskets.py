@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup, pair_up
 from shoplake.operators.ranking import number_rows
-from shoplake.runtime import checkpoint, counted
+from shoplake.runtime import checkpoint, counted, measured
 
 PURCHASE = ["customer_email", "sold_at"]
 PAIR = ["product_a", "product_b"]
@@ -46,8 +46,11 @@ def _large_purchases(bought: DataFrame, bound: int) -> tuple[DataFrame, int]:
     """The purchases that are too large to expand, and their number.
 
     The bound on their size rises until it also bounds their number, and so the list of them that a product carries.
+    None counts as large while expanding them all costs less than the further steps would.
     """
-    large, n_large = counted(bought.groupBy(*PURCHASE).count().filter(F.col("count") > bound))
+    large = bought.groupBy(*PURCHASE).count().filter(F.col("count") > bound)
+    large, sizes = measured(large, n_large=F.count("*"), n_pairs=F.sum(F.col("count") ** 2 / 2))
+    n_large = sizes["n_large"] if (sizes["n_pairs"] or 0) > 2 * bound**3 else 0
     while n_large > bound:
         bound *= 2
         large, n_large = counted(large.filter(F.col("count") > bound))
