@@ -8,12 +8,12 @@ the stretch of text under the consecutive windows that chose one anchor.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import MULTIPLIER, Bytes, Words, list_array, merged, owners, struct_array, within
@@ -22,6 +22,8 @@ from shoplake.operators.joins import lookup
 from shoplake.runtime import release
 
 PIECES = "doc long, version long, anchor long, piece binary, lead int, places array<int>"
+# A match marks the tokens from start to end of a piece, at each of its places in a text.
+MATCH = [*KEY, "places", "start", "end"]
 SPANS = "array<struct<start:int,end:int>>"
 
 WINDOWS_PER_STEP = 1 << 15
@@ -68,29 +70,45 @@ class Winnowing:
         return Runs(text[inside], start, end, at, tokens.fingerprints(at, self.anchor))
 
 
-def shared_pieces(docs: DataFrame, winnowing: Winnowing, within_document: bool) -> DataFrame:
-    """A saved table of the pieces whose anchor occurs under another id too, or, if ``within_document``, anywhere else.
+def narrowed(docs: DataFrame, winnowing: Winnowing, every_occurrence: bool) -> tuple[DataFrame, DataFrame]:
+    """Two saved tables: the pieces whose anchor is shared, and a ``MATCH`` for each text that is a copy as a whole.
 
-    ``lead`` counts the tokens of ``piece`` before its anchor. A piece that a text repeats is listed
-    once, with all the ``places`` where it starts, so that a periodic text makes few rows.
+    What counts is a repeat of something under a smaller id or, with ``every_occurrence``, of anything anywhere.
+    Of equal texts only the first is searched. ``lead`` counts the tokens of ``piece`` before its anchor. A piece that
+    a text repeats is listed once, with all the ``places`` where it starts, so that a periodic text makes few rows.
     """
-    anchors_of = text_function(partial(_anchors, winnowing=winnowing), "array<long>")
-    sketches = saved(keyed(docs, anchors=anchors_of(text_bytes())))
-    anchors = sketches.select(*KEY, F.explode("anchors").alias("anchor"))
-    is_shared = F.count("*") > 1 if within_document else F.min("doc") < F.max("doc")
+    is_shared = F.count("*") > 1 if every_occurrence else F.min("doc") < F.max("doc")
+    sketch = text_function(partial(_sketches, winnowing=winnowing), "digest long, n_tokens int, anchors array<long>")
+    sketches = keyed(docs, sketch=sketch(text_bytes())).select(*KEY, "sketch.*")
+    sketches = saved(sketches.filter(F.col("n_tokens") >= winnowing.window))
+    copies, originals = _copies_and_originals(sketches, is_shared)
+
+    anchors = originals.select(*KEY, F.explode("anchors").alias("anchor"))
     shared = saved(anchors.groupBy("anchor").agg(is_shared.alias("shared")).filter("shared").select("anchor"))
     occurrences = lookup(anchors, shared, "anchor", "left_semi")
     wanted = saved(occurrences.groupBy(*KEY).agg(F.collect_set("anchor").alias("anchors")))
-    release(sketches, shared)
+    copies = saved((copies if every_occurrence else copies.filter(F.col("doc") > F.col("first_doc"))).select(*MATCH))
+    release(sketches, originals, shared)
 
-    texts = keyed(docs, text=text_bytes()).join(wanted, KEY)
+    texts = keyed(docs, text=text_bytes()).dropDuplicates(KEY).join(wanted, KEY)
     pieces = saved(map_texts(texts, "text", partial(_pieces, winnowing=winnowing), PIECES))
     release(wanted)
-    return pieces
+    return pieces, copies
+
 
+def _copies_and_originals(sketches: DataFrame, is_shared: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows whose whole text is shared, beside its ``first_doc``, and a saved sketch of each distinct text."""
+    same_text = ["version", "digest"]
+    figures = F.min("doc").alias("doc"), is_shared.alias("shared"), F.first("anchors").alias("anchors")
+    originals = saved(sketches.groupBy(*same_text).agg(*figures))
+    copied = originals.filter("shared").select(*same_text, F.col("doc").alias("first_doc"))
+    whole = {"places": F.array(F.lit(0)), "start": F.lit(0), "end": F.col("n_tokens")}
+    return lookup(sketches.drop("anchors"), copied, same_text).withColumns(whole), originals
 
-def gathered(matches: DataFrame) -> DataFrame:
-    """One list ``matches`` per text, from rows that each mark the tokens ``start`` to ``end`` of a piece."""
+
+def gathered(*tables: DataFrame) -> DataFrame:
+    """One list ``matches`` per text, from tables with the columns of a ``MATCH``."""
+    matches = reduce(DataFrame.union, [table.select(*MATCH) for table in tables])
     return matches.groupBy(*KEY).agg(F.collect_set(F.struct("places", "start", "end")).alias("matches"))
 
 
@@ -132,12 +150,17 @@ def _lowest(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(changes), np.concatenate(chosen)
 
 
-def _anchors(texts: pa.Array, winnowing: Winnowing) -> pa.Array:
-    """The anchors of each text; one that it repeats is listed just twice."""
-    runs = winnowing.runs(winnowing.tokens(texts))
+def _sketches(texts: pa.Array, winnowing: Winnowing) -> pa.StructArray:
+    """Of each text, a second hash, its length and its anchors; one that it repeats is listed just twice."""
+    tokens = winnowing.tokens(texts)
+    runs = winnowing.runs(tokens)
     _, first, counts = np.unique(within(runs.text, runs.anchor), return_index=True, return_counts=True)
     listed = np.sort(np.repeat(first, np.minimum(counts, 2)))
-    return list_array(runs.text[listed], runs.anchor[listed].view(np.int64), len(texts))
+    return struct_array(
+        digest=tokens.texts.hashes(tokens.texts.begin, tokens.texts.end).view(np.int64),
+        n_tokens=tokens.end - tokens.begin,
+        anchors=list_array(runs.text[listed], runs.anchor[listed].view(np.int64), len(texts)),
+    )
 
 
 def _pieces(batch: pa.RecordBatch, winnowing: Winnowing) -> Iterator[dict]:

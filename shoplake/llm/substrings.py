@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.anchors import SPANS, Winnowing, gathered, maximal_spans, shared_pieces, span_lists
+from shoplake.llm.anchors import SPANS, Winnowing, gathered, maximal_spans, narrowed, span_lists
 from shoplake.llm.arrays import Words, list_array, ranges, struct_array, sums
 from shoplake.llm.corpus import KEY, map_texts, saved, text_bytes, text_function, with_notes
 from shoplake.operators.joins import lookup
@@ -44,15 +44,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     a text from itself, and a null id comes last.
     """
     winnowing = Winnowing(Words, min_words, math.ceil(ANCHOR_SHARE * min_words))
-    pieces = shared_pieces(docs, winnowing, within_document=False)
+    pieces, copies = narrowed(docs, winnowing, every_occurrence=False)
     extended = saved(map_texts(_seeds(pieces), "piece", partial(_extend, min_words=min_words), EXTENDED))
     release(pieces)
 
-    is_later, match = F.col("doc") > F.col("first_doc"), [*KEY, "places", "start", "end"]
+    is_later = F.col("doc") > F.col("first_doc")
     with_earliest = extended.filter(is_later & (F.col("end") - F.col("start") >= min_words))
     among_later = _repeated_windows(extended).filter(is_later).withColumn("end", F.col("start") + min_words)
-    matches = saved(gathered(with_earliest.select(*match).union(among_later.select(*match))))
-    release(extended)
+    matches = saved(gathered(copies, with_earliest, among_later))
+    release(copies, extended)
 
     cut = text_function(_cut, f"text binary, n_words long, n_removed long, spans {SPANS}")
     cleaned = with_notes(docs, matches, lambda note: cut(text_bytes(), note["matches"]))

@@ -11,12 +11,12 @@ together, and at last each from its own first byte:
 - windows that agree with two more suffixes from the anchor on, but not with their neighbour before it;
 - the first and last suffix of every bucket, which are so compared across the boundaries.
 
-Equal suffixes are ordered by their document, so splitters also cut through a run of copies.
+Equal suffixes are ordered by their document, so splitters also cut through a passage that many share.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.anchors import SPANS, Winnowing, gathered, maximal_spans, shared_pieces, span_lists
+from shoplake.llm.anchors import SPANS, Winnowing, gathered, maximal_spans, narrowed, span_lists
 from shoplake.llm.arrays import Bytes, Texts, struct_array, sums
 from shoplake.llm.corpus import KEY, saved, text_bytes, text_function, with_notes
 from shoplake.llm.multikey import multikey_order
@@ -34,7 +34,7 @@ from shoplake.runtime import release, setting, share_count
 # many times closer the starts of suffixes lie in each further sort.
 ANCHOR_SHARE = 0.3
 REFINEMENT = 12
-SUFFIXES_PER_BUCKET = 64_000
+SUFFIXES_PER_BUCKET = 48_000
 # Suffixes are long keys, and this many per bucket place the splitters well enough.
 SAMPLES_PER_BUCKET = "15"
 
@@ -56,7 +56,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, bucket_size: in
     if bucket_size < 16:
         raise ValueError("a bucket must hold many more suffixes than the two at its boundaries")
     winnowing = Winnowing(Bytes, min_bytes, math.ceil(ANCHOR_SHARE * min_bytes))
-    suffixes, stride, sorts = shared_pieces(docs, winnowing, within_document=True), winnowing.choices, []
+    suffixes, copies = narrowed(docs, winnowing, every_occurrence=True)
+    stride, sorts = winnowing.choices, []
     while (n_suffixes := suffixes.count()) or not sorts:
         n_buckets = share_count(docs.sparkSession, n_suffixes, bucket_size)
         with setting(docs.sparkSession, "spark.sql.execution.rangeExchange.sampleSizePerPartition", SAMPLES_PER_BUCKET):
@@ -65,9 +66,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, bucket_size: in
         stride = math.ceil(stride / REFINEMENT)
         suffixes = _unsettled(sorts[-1], stride, min_bytes)
 
-    compared = reduce(DataFrame.union, sorts)
-    matches = saved(gathered(compared.filter(F.col("end") > F.col("start"))))
-    release(*sorts)
+    matches = saved(gathered(copies, *(compared.filter(F.col("end") > F.col("start")) for compared in sorts)))
+    release(copies, *sorts)
     cut = text_function(_cut, f"text string, kept_bytes binary, n_bytes long, n_removed long, spans {SPANS}")
     cleaned = with_notes(docs, matches, lambda note: cut(text_bytes(), note["matches"]))
     return cleaned.withColumn("kept_bytes", F.coalesce("kept_bytes", text_bytes()))
