@@ -1,4 +1,4 @@
-"""How the operators address the rows of a corpus, a DataFrame with ``doc_id`` and ``text``.
+"""How the operators address the rows of a corpus, a DataFrame with an integer ``doc_id`` and a ``text``.
 
 These rules hold for all of them:
 

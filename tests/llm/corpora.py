@@ -6,7 +6,7 @@ from collections import Counter
 DOCS = "doc_id long, text string"
 
 # Names that the operators use for their own working columns.
-WORKING_NAMES = ["doc", "VERSION", "note", "result", "others", "copy", "matches", "words", "start", "key", "a.b"]
+WORKING_NAMES = ["doc", "VERSION", "note", "result", "others", "stays", "matches", "words", "start", "key", "a.b"]
 
 
 def prose(seed, n_words, vocabulary=5000):

@@ -1,4 +1,4 @@
-"""What holds for every operator on documents: empty tables, and other columns of any name."""
+"""What holds for every operator on documents: empty tables, other columns of any name, and lost executors."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from shoplake.llm.quality import assess_quality
 from shoplake.llm.simhash import drop_near_duplicates, mark_near_duplicates
 from shoplake.llm.substrings import remove_repeated_passages
 from shoplake.llm.suffixes import remove_repeated_bytes
-from tests.llm.corpora import WORKING_NAMES, awkward, frame
+from tests.llm.corpora import WORKING_NAMES, awkward, bag, frame
 
 RESULT_NAMES = ["n_words", "n_removed", "kept", "fingerprint", "blocks", "contaminated", "n_tokens"]
 
@@ -42,9 +42,12 @@ def test_an_empty_table_gives_an_empty_result(spark, name):
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_other_columns_pass_through_or_are_replaced(spark, name):
+def test_other_columns_pass_through_and_lost_shuffle_files_change_nothing(spark, no_broadcast, name):
     docs = frame(spark, awkward()).withColumns(dict.fromkeys(WORKING_NAMES + RESULT_NAMES, F.lit("mine")))
     result = OPERATORS[name](docs)
     rows = result.collect()
     assert rows and len({column.lower() for column in result.columns}) == len(result.columns)
     assert name == "pack" or all(row[column] == "mine" for row in rows for column in WORKING_NAMES)
+    # Spark forgets an executor's shuffle files like this when the executor dies.
+    spark._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+    assert bag(result.collect()) == bag(rows)
