@@ -39,11 +39,12 @@ def mark_contamination(
     if n < 1:
         raise ValueError("an n-gram has at least one word")
     ngrams = saved(_ngrams(benchmark, n))
-    verified = lookup(_candidates(docs, ngrams, max_broadcast_hashes), ngrams.select("ngram", "item_ids"), "ngram")
+    candidates = saved(_candidates(docs, ngrams, max_broadcast_hashes))
+    verified = lookup(candidates, ngrams.select("ngram", "item_ids"), "ngram")
     covered = F.sequence(F.col("start") - 1, F.col("start") + F.col("length") - 2)
     hits = verified.groupBy(*KEY).agg(_union(covered).alias("hit_words"), _union(F.col("item_ids")).alias("item_ids"))
     hits = saved(hits)
-    release(ngrams)
+    release(ngrams, candidates)
 
     def marks(note: Column) -> Column:
         hit_words, item_ids = (F.coalesce(note[name], F.array()).alias(name) for name in ("hit_words", "item_ids"))
@@ -98,17 +99,22 @@ def _ngrams(benchmark: DataFrame, n: int) -> DataFrame:
 def _candidates(docs: DataFrame, ngrams: DataFrame, max_hashes: int) -> DataFrame:
     """The windows ``start, length, ngram`` whose hash is in the broadcast set.
 
-    The hash covers as many words as the shortest n-gram has, so one probe per position serves all lengths.
+    If n-grams differ in length, a position first probes with as many words as the shortest has, which
+    tells it the lengths worth hashing in full.
     """
     n_ngrams, shortest, n_lengths = ngrams.agg(F.count("*"), F.min("length"), F.size(F.collect_set("length"))).first()
+    words, start, length = F.col("words"), F.col("start"), F.col("length")
 
-    def probe(words: Column, start: Column | int) -> Column:
-        exact = F.xxhash64(F.slice(words, start, shortest or 1))
+    def hash_of(n_words: Column | int) -> Column:
+        exact = F.xxhash64(F.slice(words, start, n_words))
         return exact if n_ngrams <= max_hashes else F.pmod(exact, F.lit(max(max_hashes // n_lengths, 1)))
 
-    hashes = ngrams.select(probe(F.split("ngram", " "), 1).alias("hash"), "length").distinct()
-    words, start, length = F.col("words"), F.col("start"), F.col("length")
+    known = ngrams.withColumns({"words": F.split("ngram", " "), "start": F.lit(1)})
+    openings = known.select(hash_of(shortest or 1).alias("opening"), length).distinct()
     windows = keyed(docs, words=_words()).withColumn("start", F.explode(F.sequence(F.lit(1), F.size(words) + 1)))
-    hits = windows.join(F.broadcast(hashes), probe(words, start) == F.col("hash"))
+    hits = windows.join(F.broadcast(openings), hash_of(shortest or 1) == F.col("opening"))
+    if n_lengths > 1:
+        wholes = known.select(hash_of(length).alias("whole")).distinct()
+        hits = hits.join(F.broadcast(wholes), hash_of(length) == F.col("whole"), "left_semi")
     ngram = F.array_join(F.slice(words, start, length), " ")
     return hits.filter(start + length - 1 <= F.size(words)).select(*KEY, start, length, ngram.alias("ngram"))
