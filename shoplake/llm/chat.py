@@ -35,8 +35,9 @@ class ChatTemplate:
         return self.turn_start, self.text_start, self.turn_end
 
     def escape(self, text: Column) -> Column:
-        controls = "|".join(map(re.escape, (*self.markers, *self.reserved)))
-        return F.regexp_replace(text, rf"(?s)(?=\\|{controls})(.)", r"$1\\")
+        controls = ["\\", *self.markers, *self.reserved]
+        openings = re.escape("".join(sorted({control[0] for control in controls})))
+        return F.regexp_replace(text, f"(?s)(?=[{openings}])(?={'|'.join(map(re.escape, controls))}).", r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
