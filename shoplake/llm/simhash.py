@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.constants import constant
@@ -45,12 +45,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     The hash of the text decides between rows with one id. Of rows equal in id and text, one stays.
     """
-    groups = _groups(docs, shingle_words, max_distance)
-    key, copy = [unused_name(docs, name) for name in KEY], unused_name(docs, "copy")
-    surplus = groups.filter(F.struct(*KEY) != F.col("keeper")).select(*KEY).toDF(*key)
-    kept = docs.withColumns(dict(zip(key, row_key()))).join(surplus, key, "left_anti")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy(F.isnull("text"))))
-    return numbered.filter(F.col(copy) == 1).drop(*key, copy)
+    groups = _groups(docs, shingle_words, max_distance).withColumn("stays", F.struct(*KEY) == F.col("keeper"))
+    affected = saved(groups.filter(~F.col("stays") | (F.col("count") > 1)).select(*KEY, "stays"))
+    key = [unused_name(docs, name) for name in KEY]
+    docs = docs.withColumns(dict(zip(key, row_key())))
+    untouched = docs.join(affected.select(*KEY).toDF(*key), key, "left_anti")
+    repeated = docs.join(saved(affected.filter("stays").select(*KEY).toDF(*key)), key, "left_semi")
+    return untouched.union(repeated.dropDuplicates(key)).drop(*key)
 
 
 def fingerprint(shingle_words: int = 3) -> Column:
@@ -93,8 +94,8 @@ def near_pairs(fingerprints: DataFrame, max_distance: int, max_bucket: int = MAX
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """For each ``KEY`` its ``fingerprint`` and ``keeper``, the smallest key of its group. Copies are linked as one."""
-    rows = saved(keyed(docs, fingerprint=fingerprint(shingle_words)).distinct())
+    """For each ``KEY`` its ``count`` of rows, its ``fingerprint`` and ``keeper``, the smallest key of its group."""
+    rows = saved(keyed(docs, fingerprint=fingerprint(shingle_words)).groupBy(*KEY, "fingerprint").count())
     distinct = saved(rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")))
     roots = connected_components(near_pairs(distinct, max_distance)).toDF("fingerprint", "root")
     linked = saved(distinct.join(roots, "fingerprint"))
