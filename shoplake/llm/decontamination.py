@@ -13,8 +13,9 @@ from shoplake.llm.corpus import KEY, keeping_columns, keyed, saved, with_notes
 from shoplake.operators.joins import lookup
 from shoplake.runtime import release
 
-# Every ASCII character other than a letter or a digit.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character other than a letter or a digit. Java looks single characters up in a table, but
+# tries ranges one after another, which takes three times as long.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 
 MAX_BROADCAST_HASHES = 1 << 23
@@ -51,7 +52,7 @@ def mark_contamination(
         n_hit = F.size(hit_words).cast("long")
         return F.struct(hit_words, n_hit.alias("n_hit"), item_ids, (n_hit > 0).alias("contaminated"))
 
-    return with_notes(docs.withColumn("n_words", F.regexp_count(_text(), F.lit(WORD)).cast("long")), hits, marks)
+    return with_notes(docs.withColumn("n_words", F.size(_split(_text())).cast("long")), hits, marks)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, n: int = 10, remove: str = "documents") -> DataFrame:
@@ -78,8 +79,12 @@ def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{SEPARATORS}]+"), "")
+
+
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate(_text(), string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
+    return _split(F.translate(_text(), string.ascii_uppercase, string.ascii_lowercase))
 
 
 def _union(arrays: Column) -> Column:

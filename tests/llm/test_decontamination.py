@@ -30,6 +30,11 @@ def test_a_very_long_text_is_scanned_to_its_end(spark):
     assert marks(spark, docs, items) == bag(brute_force.contamination(docs, items))
 
 
+def test_every_latin_character_parts_or_joins_words_as_it_should(spark):
+    docs = [(code, f"{chr(code)}Red{chr(code)}green{chr(code)}") for code in range(0x180)]
+    assert marks(spark, docs, [(1, "red green")]) == bag(brute_force.contamination(docs, [(1, "red green")]))
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert marks(spark, awkward(), []) == bag(brute_force.contamination(awkward(), []))
 
