@@ -7,6 +7,9 @@ get their turn where rarer ones have not explained them, so no frequency is too
 
 Lines too short to be rare are hashed together with those that follow. Long documents are aligned
 in overlapping sections, which bounds what a pair has to carry.
+
+Among 10^12 lines, thousands share a 64-bit hash by chance. So documents are paired by one hash and
+aligned by another: a collision in the first can hide a repeat, but deletes nothing.
 """
 
 from bisect import bisect_left
@@ -25,6 +28,8 @@ from shoplake.operators.joins import lookup
 from shoplake.runtime import release
 
 SECTION_LINES = 256
+# What makes the two hashes independent.
+PAIRING, ALIGNING = 0, 1
 
 HASHES = pa.list_(pa.int64())
 SECTIONS = pa.list_(pa.struct({"first_line": pa.int32(), "lines": HASHES, "seeds": HASHES}))
@@ -35,7 +40,7 @@ CLEANED = pa.struct({"text": pa.binary(), "n_lines": pa.int64(), "n_removed_line
 def remove_repeated_lines(docs: DataFrame, min_block_bytes: int = 20) -> DataFrame:
     """Delete from every ``text`` the blocks of lines that align with a document of a smaller id.
 
-    Lines end at ``\\n`` and compare without the ASCII white space around them, by 64-bit hashes. Blank lines
+    Lines end at ``\\n`` and compare without the ASCII white space around them, by two hashes. Blank lines
     are not compared, and go only from inside a block. A block under ``min_block_bytes`` may be shared by
     chance, and stays. Adds ``n_lines`` and ``n_removed_lines``, which count no blank ones, and ``blocks``:
     their line numbers from 0 with exclusive ends, and the ``source_id`` of the document that each aligned
@@ -77,7 +82,7 @@ class _Lines:
 
     def section(self, first: int) -> list[int]:
         """The hashes of a section, which reaches far enough into the next to hold any shortest block."""
-        return [_hash(line) for line in self.contents[first : first + SECTION_LINES + self.min_block_bytes]]
+        return [_hash(line, ALIGNING) for line in self.contents[first : first + SECTION_LINES + self.min_block_bytes]]
 
     def shortest_block_end(self, start: int) -> int:
         return bisect_left(self.bytes_before, self.bytes_before[start] + self.min_block_bytes, start + 1)
@@ -86,13 +91,13 @@ class _Lines:
         """For each line of a section, the hash of the shortest block that starts there."""
         for start in range(first, min(first + SECTION_LINES, len(self.contents))):
             if (end := self.shortest_block_end(start)) <= len(self.contents):
-                yield _hash(b"\n".join(self.contents[start:end]))
+                yield _hash(b"\n".join(self.contents[start:end]), PAIRING)
 
     def delete_aligned(self, first: int, other: list[int], shared: list[int]) -> Iterator[tuple[int, int]]:
         """Delete and yield the blocks of a section that align with ``other``, while ``shared`` lines are left.
 
         What an alignment leaves is aligned again, which finds blocks that have moved. A shared line that
-        every alignment passes over, in favour of short lines, goes with its seed, if that is still whole.
+        every alignment passes over, in favour of short lines, goes with its seed, if both sides have that whole.
         """
         for line in sorted(first + offset for offset in shared):
             while line not in self.deleted:
@@ -100,15 +105,19 @@ class _Lines:
                 aligned = [(first + at, first + at + length) for at, _, length in common_blocks(left, other)]
                 long_enough = [(start, end) for start, end in aligned if end >= self.shortest_block_end(start)]
                 seed = (line, self.shortest_block_end(line))
-                if not long_enough and self.deleted.intersection(range(*seed)):
+                if not long_enough and not _occurs(left[line - first : seed[1] - first], other):
                     break
                 for start, end in long_enough or [seed]:
                     self.deleted.update(range(start, end))
                     yield start, end
 
 
-def _hash(content: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(content) - 2**63
+def _hash(content: bytes, purpose: int) -> int:
+    return xxhash.xxh3_64_intdigest(content, purpose) - 2**63
+
+
+def _occurs(block: list[int | None], lines: list[int]) -> bool:
+    return any(lines[at : at + len(block)] == block for at, line in enumerate(lines) if line == block[0])
 
 
 def _sections(texts: pa.Array, min_block_bytes: int) -> pa.Array:

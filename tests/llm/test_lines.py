@@ -1,11 +1,12 @@
 import random
 
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
 from shoplake.llm import queries
-from shoplake.llm.lines import remove_repeated_lines
+from shoplake.llm.lines import PAIRING, remove_repeated_lines
 from shoplake.llm.patience import common_blocks
 from tests.llm.brute_force import rank
 from tests.llm.corpora import awkward, bag, frame, prose, sample_rows
@@ -75,6 +76,15 @@ def test_blocks_go_from_the_later_document(spark, earlier, later, expected):
     assert cleaned(spark, earlier, later) == [earlier, expected]
 
 
+def test_lines_that_are_paired_by_a_chance_collision_stay(spark, monkeypatch):
+    def colliding(content, purpose):
+        return 0 if purpose == PAIRING else xxhash.xxh32_intdigest(content)
+
+    monkeypatch.setattr("shoplake.llm.lines._hash", colliding)
+    # Every line now names the first document as its holder, which really has just one of them.
+    assert cleaned(spark, [A, B], [C, B], [D], [D]) == [[A, B], [C], [D], [D]]
+
+
 def test_common_lines_many_copies_and_very_long_texts(spark, no_broadcast):
     rng, long = random.Random(1), [f"line {i}" for i in range(40_000)]
     pool = [prose(i, rng.choice([1, 8])) for i in range(60)]
