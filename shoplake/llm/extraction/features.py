@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from shoplake.llm.extraction.crf import Observation
 from shoplake.llm.extraction.dom import BLOCK_LEVEL, Block, Element, Page
+from shoplake.llm.extraction.outline import DIVISIONS, Outline, with_ancestors
 
 # Words that page authors use in tags, classes, ids and roles, by the part of a page that they name.
 PART_WORDS = {
@@ -26,7 +27,6 @@ PART_WORDS = {
 PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in words.split()}
 CONTENT_PARTS = frozenset(["article", "main"])
 PART_TAGS = frozenset("article aside dialog fieldset footer form header main menu nav search".split())
-DIVISIONS = frozenset(["article", "div", "section", "td"])
 # Words of notices, adverts and footers.
 CUE_WORDS = ["©", "advertisement", "cookie", "copyright", "newsletter", "rights reserved", "sponsored", "subscribe"]
 
@@ -55,9 +55,9 @@ def observations(page: Page) -> list[Observation]:
     """For each block, how it is related to the block before, and its features."""
     if not page.blocks:
         return []
-    contexts = _contexts(page)
-    sizes, linked = _text_sizes(page)
-    core = _core(page, contexts, sizes)
+    contexts, outline = _contexts(page), Outline(page)
+    threads = outline.threads()
+    core = _core(page, contexts, outline, threads)
     branches = _branches(page, core)
     places = list(_places(page, contexts, core, branches))
     marked = {context.inner for block in page.blocks if (context := contexts[block.element]).parts <= CONTENT_PARTS}
@@ -65,13 +65,13 @@ def observations(page: Page) -> list[Observation]:
     rivals = "rivals" if any(place.setting == "unclear" for place in places) else "no rivals"
 
     found, previous = [], None
-    for block, (zone, setting) in zip(page.blocks, places):
+    for block, (zone, setting), surroundings in zip(page.blocks, places, _surroundings(outline, threads)):
         context, box, branch = contexts[block.element], block.element.box, branches[block.element.box]
-        shape = [zone, rivals, f"tag:{box.tag}", f"{context.inner}/headed:{context.region in headed}"]
+        shape = [zone, rivals, f"tag:{box.tag}", f"{context.inner}/headed:{context.region in headed}", *surroundings]
         shape += [*_text_features(block), *[f"outside:{part}" for part in (marked & CONTENT_PARTS) - context.parts]]
         if zone != "core":
-            shape += [f"{zone}/{box.tag}", f"branch links:{min(math.ceil(10 * linked[branch] / sizes[branch]), 4)}"]
-            shape += [f"branch depth:{min(box.depth - branch.depth, 3)}/{box.tag}"]
+            shape += [f"{zone}/{box.tag}", f"branch links:{outline.link_grade(branch)}"]
+            shape += [f"branch depth:{min(box.depth - branch.depth, 3)}/{box.tag}", f"branch:{outline.opening(branch)}"]
         features = [
             "bias",
             f"part:{context.inner}",
@@ -85,11 +85,29 @@ def observations(page: Page) -> list[Observation]:
             # The shape of a block counts for more where markup and place say little, so it is weighed per setting.
             *[f"{setting}/{feature}" for feature in shape],
         ]
+        if setting not in ("article", "furniture"):
+            features += shape
         found.append((_relation(previous, block.element, contexts, branches), features))
         previous = block.element
     return found
 
 
+def _surroundings(outline: Outline, threads: set[Element]) -> Iterator[list[str]]:
+    """For each block, the look of the division around it and the way to it from the headline."""
+    divisions, headline = outline.divisions(), outline.headline()
+    routes = outline.routes(headline) if headline else {}
+    for number, block in enumerate(outline.page.blocks):
+        box = block.element.box
+        division = divisions[box]
+        features = [f"opens:{outline.opening(division)}", f"division links:{outline.link_grade(division)}"]
+        features += [f"thread:{box in threads}"]
+        if headline:
+            (up, down), side = routes[box], "before" if number < outline.first[headline] else "after"
+            way = f"{side} {headline.tag}/up:{min(up, 2)}"
+            features += [way, f"{way}/down:{min(down, 2)}"]
+        yield features
+
+
 def _places(
     page: Page, contexts: dict[Element, Context], core: Element, branches: dict[Element, Element]
 ) -> Iterator[Place]:
@@ -140,31 +158,19 @@ def _frames(page: Page, parts: dict[Element, set[str]]) -> set[Element]:
         articles[element] = element if is_article else articles[element.parent]
     headed = next(filter(None, (articles[element] for element in page.elements if element.tag == "h1")), None)
     main = next((element for element in page.elements if element.tag == "main"), None)
-    return _with_ancestors(headed) | _with_ancestors(main)
+    return with_ancestors(headed) | with_ancestors(main)
 
 
-def _text_sizes(page: Page) -> tuple[Counter, Counter]:
-    """For each element that has text, its characters and those of them in links."""
-    sizes, linked = Counter(), Counter()
-    for block in page.blocks:
-        sizes[block.element] += len(block.text)
-        linked[block.element] += len(block.text) * block.link_share
-    for element in reversed(page.elements):
-        if element in sizes:
-            sizes[element.parent] += sizes[element]
-            linked[element.parent] += linked[element]
-    return sizes, linked
-
-
-def _core(page: Page, contexts: dict[Element, Context], sizes: Counter) -> Element:
-    """The container that holds the most prose, favouring prose that is marked as content or follows a headline."""
+def _core(page: Page, contexts: dict[Element, Context], outline: Outline, threads: set[Element]) -> Element:
+    """The container with the most prose, favouring what is marked as content, follows a headline or is in no thread."""
     prose, since_headline = Counter(), math.inf
     for block in page.blocks:
         context, box = contexts[block.element], block.element.box
         since_headline = 0 if box.tag == "h1" and not block.link_share else since_headline + 1 + 3 * block.link_share
         weight = math.sqrt(len(block.text)) * (1 - block.link_share) * (1 + 6 / (1 + since_headline))
         weight *= (4 if context.inner else 1) if context.parts <= CONTENT_PARTS else 0.02
-        is_container = box is context.region or (box.tag in DIVISIONS and 2 * sizes[box] > sizes[None])
+        weight *= 0.2 if box in threads else 1
+        is_container = box is context.region or (box.tag in DIVISIONS and 2 * outline.chars[box] > outline.chars[None])
         container = box.parent.box if box.parent and not is_container else box
         prose[container] += weight
         if container.parent:
@@ -174,20 +180,12 @@ def _core(page: Page, contexts: dict[Element, Context], sizes: Counter) -> Eleme
 
 def _branches(page: Page, core: Element) -> dict[Element, Element]:
     """For each element, where its subtree leaves the path from the root to ``core``; on that path, itself."""
-    trunk, branches = _with_ancestors(core), {}
+    trunk, branches = with_ancestors(core), {}
     for element in page.elements:
         branches[element] = element if element in trunk or element.parent in trunk else branches[element.parent]
     return branches
 
 
-def _with_ancestors(element: Element | None) -> set[Element]:
-    path = set()
-    while element:
-        path.add(element)
-        element = element.parent
-    return path
-
-
 def _text_features(block: Block) -> list[str]:
     text, links = block.text, round(4 * block.link_share)
     features = [f"length:{min(len(text).bit_length(), 10)}", f"links:{links}"]

@@ -12,9 +12,11 @@ from shoplake.llm.extraction.crf import ChainModel, Likelihood
 from shoplake.llm.extraction.dom import Page
 from shoplake.llm.extraction.features import observations
 from shoplake.llm.extraction.main_text import extract_main_text, fit_extractor
+from shoplake.llm.extraction.outline import Outline
 from tests.llm.corpora import bag, frame, prose
 
 LABELLED = "html string, main_text string"
+SOUP = "< > </ <p> </p> <a </a> <b> </b> <div> </div> <li> <td> <h1> <h2> <main> = ' x & <!-- -->".split()
 FURNITURE = [
     "<nav><a href=/>{}</a></nav>",
     "<div class=ad>{}</div>",
@@ -62,12 +64,23 @@ def test_leaf_blocks(source, blocks):
     assert [block.text for block in page.blocks] == blocks and len(observations(page)) == len(blocks)
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <a </a> <b> </b> <li> <td> <h1> <main> = ' x & <!-- -->".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_parses(parts):
     page = Page("".join(parts))
     assert len(observations(page)) == len(page.blocks)
 
 
+def test_headline_and_threads_are_found_without_any_name():
+    story, remark = prose("story", 200), prose("remark", 20)
+    comments = f"<div><b>ana 3</b><p>{remark}</div>" * 2
+    page = Page(f"<div><h1>Site</h1><a href=/>Home</a></div><div><h1>News</h1><p>{story}</div><div>{comments}</div>")
+    outline = Outline(page)
+    threads, routes = outline.threads(), outline.routes(outline.headline())
+    assert page.blocks[outline.first[outline.headline()]].text == "News"
+    assert [block.text for block in page.blocks if block.element in threads] == ["ana 3", remark] * 2
+    assert [routes[block.element.box] for block in page.blocks] == [(1, 1)] * 2 + [(0, 0)] * 2 + [(1, 2)] * 4
+
+
 def test_likelihood_gradient_and_viterbi_equal_enumeration():
     rng = random.Random(1)
     chains = [[(rng.choice("rs"), rng.sample("abcde", 2)) for _ in range(n)] for n in (1, 3, 7, 7)]
