@@ -32,20 +32,27 @@ VALUE_TYPES = {
 
 
 def jobs() -> dict[str, Callable]:
-    """Every job by name: the public functions of ``plans`` and ``streaming`` that start from a session."""
+    """Every job of ``plans`` and ``streaming`` by name."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                own = function.__module__ == module.name and not name.startswith("_")
-                if own and "spark" in inspect.signature(function).parameters:
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(module.name))
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result. A failure ends the process with an error."""
-    options = vars(_parser().parse_args(arguments))
+def jobs_in(module: types.ModuleType) -> dict[str, Callable]:
+    """A module's own public functions that start from a session."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if "spark" in inspect.signature(function).parameters
+    }
+
+
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default the shop's, and show its first rows. A failure ends the process."""
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, cores, n_rows, result_dir = (options.pop(name) for name in ("job", "cores", "show", "result_dir"))
     if "max_files" in options:
         options["pace"] = Pace(options.pop("max_files"), options.pop("interval"))
@@ -63,13 +70,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(n_rows)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         "shoplake", fromfile_prefix_chars="@", epilog="@FILE reads further arguments, such as passwords, from a file."
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     now = datetime.now().replace(microsecond=0)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
