@@ -11,20 +11,16 @@ from shoplake.llm.quality import assess_quality
 from shoplake.llm.simhash import mark_near_duplicates, near_duplicate_groups
 from shoplake.llm.substrings import remove_repeated_passages
 from shoplake.llm.suffixes import remove_repeated_bytes
+from shoplake.llm.tables import read_corpus_table, read_documents, read_pages
 from shoplake.llm.tokens import Tokenizer
 from shoplake.llm.warc.reader import read_warc, resolve_revisits
 from shoplake.llm.warc.writer import PAGE_ID_FIELD, write_warc
 from shoplake.runtime import scratch_folder
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a data folder, with whatever columns it has."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
-
-
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in a 10-gram of the benchmark, and a digest of the items they come from."""
-    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
     return mark_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
@@ -37,40 +33,40 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to passages of 50 that an earlier one has, and a digest of those that stay."""
-    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir))
     kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the bytes lost to strings of 200 that occur twice in the corpus, and a digest of the rest."""
-    cleaned = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"))
+    cleaned = remove_repeated_bytes(read_documents(spark, data_dir))
     n_spans = F.size("spans").cast("long").alias("n_spans")
     return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash in hexadecimal and the smallest id of its group of near-duplicates."""
-    marked = mark_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    marked = mark_near_duplicates(read_documents(spark, data_dir))
     return marked.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its measures of length and repetition, whether it is kept, and the rules that it breaks."""
-    assessed = assess_quality(read_corpus_table(spark, data_dir, "documents"))
+    assessed = assess_quality(read_documents(spark, data_dir))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return assessed.select("doc_id", *measures, "base_failed", "kept", F.array_join("reasons", ",").alias("reasons"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its text less the blocks of lines that an earlier one has, and where each block came from."""
-    cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+    cleaned = remove_repeated_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", "blocks")
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Where each piece of each document goes in sequences of 2,048 tokens that repeat no source and no near copy."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     sized = keyed(docs, doc_id=F.col("doc_id"), source=F.col("source"), length=Tokenizer(vocabulary).count())
     clusters = near_duplicate_groups(docs).withColumnRenamed("component_id", "cluster")
     return pack_lengths(sized.join(clusters, KEY)).drop(*KEY)
@@ -79,7 +75,7 @@ def best_fit_packing(spark: SparkSession, data_dir: str, vocabulary: str | None
 def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Archive all pages and read them back: per page, its whole payload's size and digest, and what it revisits."""
     archive_dir = archive_dir or scratch_folder(spark, "archive")
-    write_warc(read_corpus_table(spark, data_dir, "pages"), archive_dir)
+    write_warc(read_pages(spark, data_dir), archive_dir)
     described = {
         "page_id": F.col("fields")[PAGE_ID_FIELD.lower()].cast("long"),
         "payload_bytes": F.length("payload").cast("long"),
