@@ -7,15 +7,18 @@ the stage before kept. All but the last return the columns of ``documents``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.corpus import KEY, keeping_columns, saved, text_bytes
+from shoplake.cli import main
+from shoplake.llm.corpus import freeing_shuffles, keeping_columns, text_bytes
 from shoplake.llm.decontamination import decontaminate
 from shoplake.llm.lines import remove_repeated_lines
-from shoplake.llm.packing import pack_documents
+from shoplake.llm.packing import assemble_sequences, pack_documents
 from shoplake.llm.quality import assess_quality
-from shoplake.llm.queries import read_corpus_table
 from shoplake.llm.simhash import drop_near_duplicates
+from shoplake.llm.tables import read_corpus_table, read_documents
 from shoplake.llm.tokens import Tokenizer
-from shoplake.runtime import release
+from shoplake.runtime import scratch_scope
+from shoplake.sources import files
+from shoplake.sources.output import Layout, OutputFolder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in sequences of 2,048 that repeat no source. With near copies gone, a cluster is one text."""
-    return pack_documents(docs, Tokenizer().count(), F.col("source"), F.xxhash64(text_bytes())).drop(*KEY)
+    return pack_documents(docs, Tokenizer().count(), F.col("source"), F.xxhash64(text_bytes()))
 
 
 STAGES = [
@@ -57,10 +60,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back by the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        earlier, docs = docs, saved(stage(spark, docs, sf_dir))
-        release(earlier)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the packing plan.
+
+    Each stage is written as Parquet to the output folder, by default a new one in the shared folder, and read
+    back by the next. In the end it holds the cleaned ``documents`` and their ``plan``, and its note ``rows_after``
+    has the rows that each stage left. Started again on the same folders, the job skips the stages that are done.
+    """
+    output, source = OutputFolder(spark, output_dir), files.absolute(spark, sf_dir)
+    if output.notes.get("source", source) != source:
+        raise ValueError(f"{output.root} holds the results of {output.notes['source']}")
+    for name, stage in STAGES:
+        rows_after = output.notes.get("rows_after", {})
+        if name in rows_after:
+            continue
+        docs = output.read("documents") if rows_after else read_documents(spark, sf_dir)
+        table = "plan" if name == STAGES[-1][0] else "documents"
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            with freeing_shuffles(spark), output.transaction() as transaction:
+                transaction.replace(table, result, layout=Layout(options={"compression": "zstd"}))
+                n_rows = transaction.entries()[table].n_rows
+                transaction.notes.update(source=source, rows_after=rows_after | {name: n_rows})
+        output.remove_superseded(keep_versions=1)
+    return output.read("plan")
+
+
+def token_sequences(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The training sequences of a finished run: their ``tokens``, and the ``doc_ids`` and ``offsets`` of the pieces."""
+    output = OutputFolder(spark, output_dir)
+    return assemble_sequences(output.read("documents"), output.read("plan"), Tokenizer().ids())
+
+
+if __name__ == "__main__":
+    main(offered={"run": run, "token_sequences": token_sequences})

@@ -9,11 +9,12 @@ These rules hold for all of them:
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -75,9 +76,14 @@ def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     return step(whole).select(*columns)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Inside this block, a finished write frees the shuffle files that led to it, which no retry can need again."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def saved(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder, and free the shuffle files that led to it, which no retry can need again."""
-    with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    """``df``, written to the shared folder and read back."""
+    with freeing_shuffles(df.sparkSession):
         return scratch_table(df, compression="zstd")
 
 

@@ -1,7 +1,12 @@
+import runpy
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shoplake.llm.corpus import saved
+from shoplake.llm.tokens import Tokenizer
+from shoplake.sources.output import OutputFolder
 from tests.llm import brute_force
 from tests.llm.corpora import WORKING_NAMES, awkward, bag, frame, prose
 
@@ -48,3 +53,35 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
 def test_no_documents_give_an_empty_plan(spark, tmp_path):
     data_folder(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_and_its_sequences_hold_every_kept_token(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise ConnectionError
+
+    data_folder(spark, tmp_path, PLANTED)
+    folders, stages = (str(tmp_path), str(tmp_path / "output")), corpus_pipeline.STAGES
+    failing = [(name, fail) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, *folders)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    corpus_pipeline.run(spark, *folders)
+
+    output = OutputFolder(spark, folders[1])
+    assert list(output.notes["rows_after"].values())[:4] == [6, 5, 4, 3]
+    # Only what the stopped run left behind is not the second run's to remove.
+    assert len(output.unused_folders()) == 1
+    packed = corpus_pipeline.token_sequences(spark, folders[1]).select(F.explode("tokens"))
+    kept = output.read("documents").select(Tokenizer().ids().alias("tokens")).select(F.explode("tokens"))
+    assert bag(packed.collect()) == bag(kept.collect())
+    with pytest.raises(ValueError, match="holds the results of"):
+        corpus_pipeline.run(spark, str(tmp_path / "elsewhere"), folders[1])
+
+
+def test_a_report_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    data_folder(spark, tmp_path, [*PLANTED, (1, None)])
+    result = str(tmp_path / "result")
+    monkeypatch.setattr("sys.argv", ["", "quality_verdicts", "--data-dir", str(tmp_path), "--result-dir", result])
+    runpy.run_module("shoplake.llm", run_name="__main__")
+    assert [row.doc_id for row in spark.read.parquet(result).filter("not kept").collect()] == [1]
