@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.classifier.rules import fit_classifier, score_documents
+from shoplake.llm.codes.quantiser import encode_vectors, train_codebooks
 from shoplake.llm.corpus import KEY, keyed, saved
 from shoplake.llm.decontamination import mark_contamination
+from shoplake.llm.infilling import fill_in_middle, restored
 from shoplake.llm.lines import remove_repeated_lines
 from shoplake.llm.packing import pack_lengths
 from shoplake.llm.quality import assess_quality
@@ -15,6 +18,7 @@ from shoplake.llm.tables import read_corpus_table, read_documents, read_pages
 from shoplake.llm.tokens import Tokenizer
 from shoplake.llm.warc.reader import read_warc, resolve_revisits
 from shoplake.llm.warc.writer import PAGE_ID_FIELD, write_warc
+from shoplake.operators.joins import lookup
 from shoplake.runtime import scratch_folder
 
 
@@ -85,3 +89,36 @@ def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None
     records = resolve_revisits(saved(records.select(*described, "record_type", "record_id", "refers_to")), *described)
     full = (F.coalesce(F.col("original")[name], name).alias(name) for name in ("payload_bytes", "payload_digest"))
     return records.select("page_id", *full, "record_type", F.col("original.page_id").alias("refers_to"))
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how its lines are rearranged for infilling, and digests of that text and of the one restored."""
+    return fill_in_middle(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its code of eight parts in hexadecimal, its error and its label's, and the codebooks' digest."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(vectors)
+    # Inside a struct, a null label joins like any other.
+    group = F.struct("label").alias("group")
+    coded = saved(encode_vectors(vectors, codebooks).select("vec_id", "code", "error", group))
+    by_label = saved(coded.groupBy("group").agg(F.try_sum("error").alias("label_error")))
+    code, digest = F.lower(F.hex("code")).alias("code"), F.lit(codebooks.digest()).alias("codebooks_sha256")
+    return lookup(coded, by_label, "group").select("vec_id", code, "error", "label_error", digest)
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Per document, its quality by rules learned from three quarters of the labels, and whether it was held out."""
+    docs, labels = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    scored = score_documents(docs, fit_classifier(docs, labels.filter(~held_out)), threshold)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.llm.classifier.rules import fit_classifier, score_documents
 from shoplake.llm.decontamination import decontaminate, mark_contamination
+from shoplake.llm.infilling import fill_in_middle
 from shoplake.llm.lines import remove_repeated_lines
 from shoplake.llm.packing import pack_documents
 from shoplake.llm.quality import assess_quality
@@ -12,7 +14,7 @@ from shoplake.llm.substrings import remove_repeated_passages
 from shoplake.llm.suffixes import remove_repeated_bytes
 from tests.llm.corpora import WORKING_NAMES, awkward, bag, frame
 
-RESULT_NAMES = ["n_words", "n_removed", "kept", "fingerprint", "blocks", "contaminated", "n_tokens"]
+RESULT_NAMES = ["n_words", "n_removed", "kept", "fingerprint", "blocks", "contaminated", "n_tokens", "form", "score"]
 
 
 def benchmark(docs):
@@ -23,6 +25,11 @@ def pack(docs):
     return pack_documents(docs, F.length("text"), F.lit(None), F.col("text"))
 
 
+def classify(docs):
+    labels = docs.withColumn("quality", F.col("doc_id") % 2)
+    return score_documents(docs, fit_classifier(docs, labels))
+
+
 OPERATORS = {
     "quality": assess_quality,
     "lines": remove_repeated_lines,
@@ -33,6 +40,8 @@ OPERATORS = {
     "mark contamination": lambda docs: mark_contamination(docs, benchmark(docs)),
     "decontaminate": lambda docs: decontaminate(docs, benchmark(docs), remove="spans"),
     "pack": pack,
+    "fill in the middle": fill_in_middle,
+    "classify": classify,
 }
 
 

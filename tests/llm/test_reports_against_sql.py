@@ -9,6 +9,7 @@ STATED_IN_SQL = {
     queries.benchmark_contamination: "benchmark_overlap",
     queries.substring_dedup: "repeated_passages",
     queries.warc_round_trip: "archived_pages",
+    queries.infilling_digests: "rearranged_lines",
 }
 
 
