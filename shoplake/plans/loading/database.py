@@ -1,16 +1,15 @@
 """Setting up the database, and loading into it."""
 
-import uuid
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.amounts import sum_or_zero
 from shoplake.operators.constraints import conform_types, flag_orphans, flag_repeats, is_acceptable
 from shoplake.operators.ranking import number_rows
 from shoplake.plans.loading.feeds import load_all_feeds
-from shoplake.runtime import checkpoint, in_parallel, scratch_folder
+from shoplake.runtime import checkpoint, in_parallel
 from shoplake.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -48,7 +47,7 @@ def init_database(
     publishes only what is missing. Without a name, the database gets a new one and lies in the
     shared scratch space.
     """
-    database, location = _named(spark, database, location)
+    database, location = catalog.named(spark, database, location)
     output = catalog.create_database(spark, database, location)
 
     def publish(chain: tuple[TableSpec, ...]) -> None:
@@ -73,18 +72,12 @@ def load_feeds_into(spark: SparkSession, data_dir: str, database: str) -> DataFr
     It is ``load_all_feeds`` on the database's folder, and returns that ledger. A run that was stopped is
     finished; otherwise a new one takes the statements that no run has seen, and continues the ids.
     """
-    output = catalog.database_folder(spark, database)
-    if missing := [name for name in STORED_TABLES if name not in output]:
-        raise LookupError(f"{database} has not been published in full: it lacks {', '.join(missing)}")
-    number = output.notes.get("finished_loads", 0) + 1
-    ledger = load_all_feeds(spark, data_dir, output.root, run_id=f"load-{number}")
+    output = catalog.published_folder(spark, database)
+    ledger = load_all_feeds(spark, data_dir, output.root, run_id=catalog.next_load(output))
 
     output = catalog.database_folder(spark, database)
-    for spec in sum(CHAINS, ()):
-        catalog.create_table(output, database, spec)
-    catalog.create_views(spark, database)
-    with output.transaction() as end:
-        end.notes["finished_loads"] = number
+    catalog.declare_all(output, database)
+    catalog.finish_load(output)
     return ledger
 
 
@@ -96,7 +89,7 @@ def load_into_database(
     The feeds are offered twice, which must change nothing. Each stage has a row per table and view with
     its count and its sum of money, and from ``position`` 1 all categories and the ten best sellers.
     """
-    database, location = _named(spark, database, location)
+    database, location = catalog.named(spark, database, location)
     init_database(spark, data_dir, database, location)
     before = _contents(spark, database, "before")
     for _ in range(2):
@@ -104,10 +97,22 @@ def load_into_database(
     return before.union(_contents(spark, database, "after"))
 
 
-def _named(spark: SparkSession, database: str | None, location: str | None) -> tuple[str, str | None]:
-    if database is None:
-        return f"shop_{uuid.uuid4().hex}", location or scratch_folder(spark, "database")
-    return database, location
+def describe_database(spark: SparkSession, database: str) -> DataFrame:
+    """Control figures of each table and view as read by name: rows, highest id, null cells and sum of money.
+
+    Views have no ``max_id`` and ``n_nulls``, and tables without money no ``amount``.
+    """
+    parts = []
+    for name in (*STORED_TABLES, *catalog.VIEWS):
+        rows = spark.table(f"{database}.{name}")
+        n_nulls = F.count("*") * len(rows.columns) - sum(map(F.count, rows.columns))
+        of_tables = (F.max("id"), n_nulls) if name in STORED_TABLES else [F.lit(None).cast("bigint")] * 2
+        parts.append(rows.agg(F.lit(name), F.count("*"), *of_tables, _amount(name)))
+    return reduce(DataFrame.union, parts).toDF("name", "n_rows", "max_id", "n_nulls", "amount")
+
+
+def _amount(name: str) -> Column:
+    return (sum_or_zero(AMOUNTS[name]) if name in AMOUNTS else F.lit(None)).cast("decimal(30,2)")
 
 
 def _write_checked(output: OutputFolder, spec: TableSpec, rows: DataFrame) -> None:
@@ -124,8 +129,7 @@ def _contents(spark: SparkSession, database: str, stage: str) -> DataFrame:
     """As read by name now: each table's and view's size and control total, and the leading rows of the summaries."""
     parts = []
     for name in (*STORED_TABLES, *catalog.VIEWS):
-        amount = sum_or_zero(AMOUNTS[name]) if name in AMOUNTS else F.lit(None)
-        figures = F.lit(0), F.lit(None).cast("string"), F.count("*"), amount.cast("decimal(30,2)")
+        figures = F.lit(0), F.lit(None).cast("string"), F.count("*"), _amount(name)
         parts.append(spark.table(f"{database}.{name}").agg(F.lit(name), *figures))
     for name, label, limit in (("category_sales_summary", "category", "ALL"), ("product_sales", "name", 10)):
         as_delivered = number_rows(spark.sql(f"SELECT * FROM {database}.{name} LIMIT {limit}"), order=[])

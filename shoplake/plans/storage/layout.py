@@ -1,4 +1,4 @@
-"""Rewriting tables for access: clustered for lookups, or keyed by UUID."""
+"""Rewriting tables for access: clustered for lookups, bucketed for joins, or keyed by UUID."""
 
 from datetime import datetime
 from functools import reduce
@@ -10,7 +10,7 @@ from shoplake.functions.uuids import uuid_version
 from shoplake.operators import merging
 from shoplake.plans.reporting.views import run_sql
 from shoplake.schemas import CUSTOMERS, PRODUCTS, SALES
-from shoplake.sources import clustered
+from shoplake.sources import bucketed, catalog, clustered
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.tables import read_table
 
@@ -27,6 +27,22 @@ LOOKUPS = {
     "buyer": "shop_sales WHERE customer_email = :email",
 }
 
+CATEGORY_OVERVIEW = """
+    WITH listed AS (
+        SELECT category, count(*) AS n_products, count_if(n_sales = 0) AS n_unsold, sum(units_sold) AS units_sold
+        FROM {database}.product_sales
+        GROUP BY category
+    ), detail AS (
+        SELECT category, count(*) AS n_sales, sum(computed_subtotal) AS subtotal
+        FROM {database}.sales_detail
+        GROUP BY category
+    )
+    SELECT listed.*, coalesce(detail.n_sales, 0) AS n_sales, subtotal, revenue, coalesce(n_customers, 0) AS n_customers
+    FROM listed
+    LEFT JOIN detail ON detail.category <=> listed.category
+    LEFT JOIN {database}.category_sales_summary summary ON summary.category <=> listed.category
+"""
+
 
 def write_clustered(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay sales and products out for lookups by month, product, email and category.
@@ -71,6 +87,30 @@ def report_from_clustered(
     return run_sql(spark, output.root, statement, params)
 
 
+def join_stored_by_product(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_buckets: int | None = None
+) -> DataFrame:
+    """Store sales and products bucketed by product, and sum up each category from the three views over that copy.
+
+    Writing again replaces the copy. By default the number of buckets follows the size of the tables.
+    """
+    output = OutputFolder(spark, output_dir)
+    sales, products = read_table(spark, data_dir, SALES), read_table(spark, data_dir, PRODUCTS)
+    bucketed.write_bucketed(output, sales, products, n_buckets)
+    return open_stored_by_product(spark, output.root)
+
+
+def open_stored_by_product(spark: SparkSession, copy_dir: str, database: str | None = None) -> DataFrame:
+    """Make an existing bucketed copy and its three views queryable in a database, without writing it again.
+
+    Returns a row per category with its products, unsold products, units, sales, subtotal, revenue and buyers.
+    """
+    database, location = catalog.named(spark, database)
+    catalog.create_database(spark, database, location)
+    bucketed.declare(OutputFolder(spark, copy_dir), database)
+    return spark.sql(CATEGORY_OVERVIEW.format(database=database))
+
+
 def assign_uuids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the customers with a UUID key: repeatable from the email, or random where there is none.
 

@@ -1,12 +1,18 @@
 """Tables and views in Spark's catalog."""
 
+import dataclasses
 import re
+import uuid
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from shoplake.operators.reports import hot_products
-from shoplake.schemas import TableSpec
+from shoplake.runtime import scratch_folder, setting
+from shoplake.schemas import STORED_TABLES, TableSpec
+from shoplake.sources import clustered, files
 from shoplake.sources.output import OutputFolder
 
 # The views of ``operators.reports`` as SQL, the only form in which a catalog can keep them.
@@ -14,7 +20,7 @@ VIEWS = {
     "sales_detail": """
         SELECT s.id AS sale_id, s.sold_at, s.customer_name, s.customer_email, p.name AS product_name, p.category,
                s.quantity, s.unit_price, s.total, s.unit_price * s.quantity AS computed_subtotal
-        FROM {database}.shop_sales s JOIN {products_by_id}
+        FROM {sales} s JOIN {products_by_id}
     """,
     "category_sales_summary": """
         SELECT category, count(*) AS n_sales, sum(quantity) AS units_sold, sum(total) AS revenue,
@@ -44,10 +50,23 @@ SALTED_JOIN = """
     ON p.id = s.product_id AND p.salt = pmod(xxhash64(s.id), coalesce({salts}[xxhash64(s.product_id)], 1))
 """
 
+# How Spark names the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# A table's own comment under the empty name, and those of its columns.
+Comments = Mapping[str, str | None]
+
+
+def named(spark: SparkSession, database: str | None, location: str | None = None) -> tuple[str, str | None]:
+    """The name and location as given; without a name, a new one, by default in the shared scratch space."""
+    if database is None:
+        return f"shop_{uuid.uuid4().hex}", location or scratch_folder(spark, "database")
+    return database, location
+
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> OutputFolder:
     """Create a database unless it exists, by default in the warehouse, and return the folder of its data."""
-    place = f"LOCATION {_literal(location)}" if location else ""
+    place = f"LOCATION {literal(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_plain(database)} {place}")
     return database_folder(spark, database)
 
@@ -57,15 +76,53 @@ def database_folder(spark: SparkSession, database: str) -> OutputFolder:
     return OutputFolder(spark, unquote(spark.catalog.getDatabase(_plain(database)).locationUri))
 
 
+def published_folder(spark: SparkSession, database: str) -> OutputFolder:
+    """The folder of a database that has all six tables."""
+    output = database_folder(spark, database)
+    if missing := [name for name in STORED_TABLES if name not in output]:
+        raise LookupError(f"{database} has not been published in full: it lacks {', '.join(missing)}")
+    return output
+
+
+def next_load(output: OutputFolder) -> str:
+    """The run id of the load that is under way in a database's folder, or else of the next one."""
+    return f"load-{output.notes.get('finished_loads', 0) + 1}"
+
+
+def finish_load(output: OutputFolder) -> None:
+    with output.transaction() as end:
+        end.notes["finished_loads"] = output.notes.get("finished_loads", 0) + 1
+
+
+def settled_version(output: OutputFolder) -> int:
+    """The latest version of a database's folder in which no load was under way."""
+    return output.notes.get(f"{next_load(output)}/baseline", output.version)
+
+
+def declare_all(output: OutputFolder, database: str, comments: Mapping[str, Comments] | None = None) -> None:
+    """Make the six tables and three views show what the folder now holds. New tables get the ``comments`` given."""
+    for name, spec in STORED_TABLES.items():
+        create_table(output, database, _commented(spec, comments[name]) if comments else spec)
+    create_views(output.spark, database)
+
+
+def comments_of(spark: SparkSession, table: str) -> Comments:
+    """As the catalog has them now."""
+    columns = {column.name: column.metadata.get("comment") for column in spark.table(table).schema}
+    return {"": spark.catalog.getTable(table).description, **columns}
+
+
 def create_table(output: OutputFolder, database: str, spec: TableSpec) -> None:
     """Declare a written table with its types and comments, or point one that exists at its current folders.
 
-    The data comes first and the location changes in one step, so a reader by name sees a load whole or not at all.
+    The data comes first and the name changes in one step, so a reader by name sees a load whole or not at all.
     """
+    if output.layout(spec.name).partition_by:
+        return _create_partitioned(output, database, spec)
     spark, name, folders = output.spark, f"{database}.{spec.name}", output.tables[spec.name].folders
     location = f"{output.root}/{folders[0]}" if len(folders) == 1 else f"{output.root}/{{{','.join(folders)}}}"
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
     else:
         spark.catalog.createTable(name, location, "parquet", spec.schema, spec.comment)
 
@@ -75,8 +132,9 @@ def create_views(spark: SparkSession, database: str) -> None:
     hot = hot_products(spark.table(f"{database}.shop_sales"), spark.table(f"{database}.products"))
     salts = f"map({', '.join(f'{digest}L, {count}' for digest, count in hot.items())})"
     join = (SALTED_JOIN if hot else PLAIN_JOIN).format(database=database, salts=salts)
-    for name, query in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query.format(database=database, products_by_id=join)}")
+    for name, view in VIEWS.items():
+        query = view.format(database=database, sales=f"{database}.shop_sales", products_by_id=join)
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
 
 
 def _plain(database: str) -> str:
@@ -85,5 +143,61 @@ def _plain(database: str) -> str:
     return database
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """``text`` as a string in SQL."""
     return "'" + re.sub(r"['\\]", r"\\\g<0>", str(text)) + "'"
+
+
+def _create_partitioned(output: OutputFolder, database: str, spec: TableSpec) -> None:
+    """Declare a clustered table as the partitioned ``<name>_parts``, and under its own name a view of that.
+
+    A load adds partitions, of which the view shows none until it is replaced by one that names their folder too.
+    """
+    spark, name = output.spark, f"{database}.{spec.name}"
+    folders = _add_partitions(output, f"{name}_parts", spec)
+    if spark.catalog.tableExists(name):
+        spec = _commented(spec, comments_of(spark, name))
+        # Dropping an external table leaves its files. Any other table stays, and makes the view fail.
+        if spark.catalog.getTable(name).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {name}")
+    heading = ", ".join(f"{field.name} {_comment(field.comment)}" for field in spec.fields)
+    columns = ", ".join(f"CAST({field.name} AS {field.dtype.simpleString()}) AS {field.name}" for field in spec.fields)
+    wanted = f"folder IN ({', '.join(map(literal, folders))}) AND {clustered.PRUNING_HINTS.get(spec.name, 'true')}"
+    # A view keeps the zone under which it is defined, so no time is shifted whatever a reader's zone.
+    with setting(spark, "spark.sql.session.timeZone", "UTC"):
+        query = f"SELECT {columns} FROM {name}_parts WHERE {wanted}"
+        spark.sql(f"CREATE OR REPLACE VIEW {name} ({heading}) {_comment(spec.comment)} AS {query}")
+
+
+def _add_partitions(output: OutputFolder, parts: str, spec: TableSpec) -> list[str]:
+    """Register the partitions of a table's current folders, and return the names of those folders.
+
+    Superseded folders stay registered, like their files, for the statements that began before.
+    """
+    spark, entry, root = output.spark, output.tables[spec.name], f"{output.root}/{spec.name}"
+    (key,), stored = output.layout(spec.name).partition_by, StructType.fromJson(entry.schema)
+    columns = "".join(f"{column} {stored[column].dataType.simpleString()}, " for column in spec.columns)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {parts} ({columns} folder string, {key} string) "
+        f"USING parquet PARTITIONED BY (folder, {key}) LOCATION {literal(root)}"
+    )
+    known = {partition for (partition,) in spark.sql(f"SHOW PARTITIONS {parts}").collect()}
+    folders, additions = [folder.removeprefix(f"{spec.name}/") for folder in entry.folders], []
+    for folder in folders:
+        for partition in files.list_names(spark, f"{root}/{folder}"):
+            value = partition.removeprefix(f"{key}=")
+            if value != partition and f"{folder}/{partition}" not in known:
+                values = f"folder = {literal(folder)}, {key} = {'NULL' if value == NULL_PARTITION else literal(value)}"
+                additions.append(f"PARTITION ({values}) LOCATION {literal(f'{root}/{folder}/{partition}')}")
+    if additions:
+        spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS {' '.join(additions)}")
+    return folders
+
+
+def _commented(spec: TableSpec, comments: Comments) -> TableSpec:
+    fields = tuple(dataclasses.replace(field, comment=comments[field.name]) for field in spec.fields)
+    return dataclasses.replace(spec, comment=comments[""], fields=fields)
+
+
+def _comment(text: str | None) -> str:
+    return "" if text is None else f"COMMENT {literal(text)}"

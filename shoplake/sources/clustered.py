@@ -14,32 +14,46 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.runtime import parallelism, setting
+from shoplake.runtime import setting
 from shoplake.schemas import PRODUCTS, SALES
 from shoplake.sources.output import Layout, OutputFolder
 
 SALES_LAYOUT = Layout(
     partition_by=["sale_month"],
     sort_by=["product_id", "id"],
+    ranged=True,
     options={
         "parquet.bloom.filter.enabled#customer_email": "true",
         "parquet.bloom.filter.expected.ndv#customer_email": "100000",
         "parquet.block.row.count.limit": "100000",
         "parquet.page.row.count.limit": "1000",
     },
+    settings={"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"},
 )
-PRODUCTS_LAYOUT = Layout(partition_by=["category_key"], sort_by=["id"])
+PRODUCTS_LAYOUT = Layout(partition_by=["category_key"], sort_by=["id"], ranged=True)
+LAYOUTS = {SALES.name: SALES_LAYOUT, PRODUCTS.name: PRODUCTS_LAYOUT}
+
+# A folder name for free text. Used as it is, empty text would merge with null, and case might too.
+CATEGORY_KEY = "coalesce(sha1(category), 'none')"
+# Holds for every row. Beside a filter on one category, the optimizer turns it into one on the folder.
+PRUNING_HINTS = {PRODUCTS.name: f"category_key = {CATEGORY_KEY}"}
 
 
 def write_clustered(output: OutputFolder, sales: DataFrame, products: DataFrame) -> None:
     """Replace both tables in ``output``."""
-    spark, month = output.spark, F.trunc(F.col("sold_at").cast("date"), "month")
-    sales = _with_time_as(sales.withColumn("sale_month", month), "timestamp_ltz")
-    products = products.withColumn("category_key", _category_key(F.col("category")))
-    with setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"), output.transaction() as copy:
-        for name, df, layout in ((SALES.name, sales, SALES_LAYOUT), (PRODUCTS.name, products, PRODUCTS_LAYOUT)):
-            ranges = df.repartitionByRange(parallelism(spark), *layout.partition_by, *layout.sort_by)
-            copy.replace(name, ranges, layout=layout)
+    with output.transaction() as copy:
+        for rows, (name, layout) in zip((sales, products), LAYOUTS.items()):
+            copy.replace(name, as_stored(rows, layout), layout=layout)
+
+
+def as_stored(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Rows with their declared types, made ready to be written to a table with any ``layout``."""
+    if "sale_month" in layout.partition_by:
+        month = F.trunc(F.col("sold_at").cast("date"), "month")
+        return _with_time_as(rows.withColumn("sale_month", month), "timestamp_ltz")
+    if "category_key" in layout.partition_by:
+        return rows.withColumn("category_key", F.expr(CATEGORY_KEY))
+    return rows
 
 
 def as_declared(stored: DataFrame) -> DataFrame:
@@ -47,11 +61,16 @@ def as_declared(stored: DataFrame) -> DataFrame:
     if "sale_month" in stored.columns:
         return _with_time_as(stored, "timestamp_ntz")
     if "category_key" in stored.columns:
-        # This holds for every row. Beside a filter on one category, the optimizer turns it into one on the folder.
-        return stored.filter(F.col("category_key") == _category_key(F.col("category")))
+        return stored.filter(PRUNING_HINTS[PRODUCTS.name])
     return stored
 
 
+def read_whole(output: OutputFolder, name: str) -> DataFrame:
+    """A table with the types and columns that it would have without this layout."""
+    stored = output.read(name)
+    return (as_declared(stored) if name == SALES.name else stored).drop("sale_month", "category_key")
+
+
 def sales_of_month(output: OutputFolder, month: date) -> DataFrame:
     return _sales_where(output, F.col("sale_month") == month.replace(day=1))
 
@@ -65,8 +84,8 @@ def sales_of_buyer(output: OutputFolder, email: str) -> DataFrame:
 
 
 def products_of_category(output: OutputFolder, category: str | None) -> DataFrame:
-    wanted = F.col("category_key") == _category_key(F.lit(category).cast("string"))
-    return output.read(PRODUCTS.name).filter(wanted).select(*PRODUCTS.columns)
+    wanted = F.col("category_key") == "none" if category is None else F.col("category") == category
+    return as_declared(output.read(PRODUCTS.name)).filter(wanted).select(*PRODUCTS.columns)
 
 
 def _sales_where(output: OutputFolder, wanted: Column) -> DataFrame:
@@ -77,8 +96,3 @@ def _with_time_as(sales: DataFrame, dtype: str) -> DataFrame:
     """The cast keeps the zone under which it is resolved, so no time is shifted whatever the session's."""
     with setting(sales.sparkSession, "spark.sql.session.timeZone", "UTC"):
         return sales.withColumn("sold_at", F.col("sold_at").cast(dtype))
-
-
-def _category_key(category: Column) -> Column:
-    """A folder name for free text. Used as it is, empty text would merge with null, and case might too."""
-    return F.coalesce(F.sha1(category), F.lit("none"))

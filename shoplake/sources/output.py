@@ -18,23 +18,24 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplake.operators.merging import add_totals, rows_keyed_like, upsert_rows
-from shoplake.runtime import counted, scratch_folder
+from shoplake.runtime import counted, scratch_folder, setting
 from shoplake.sources import files
 
 FORMAT_OPTIONS = {
-    "parquet": {},
+    # The folders of one table may each be partitioned.
+    "parquet": {"ignoreInvalidPartitionPaths": "true"},
     "json": {
         "ignoreNullFields": "false",
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -52,7 +53,7 @@ MAX_FOLDERS = 8
 class Entry:
     """One table in a manifest. Rows in ``changes`` supersede those in ``folders`` with the same ``key``.
 
-    ``appended_rows`` has the sizes of the last folders.
+    ``appended_rows`` has the sizes of the last folders, and ``layout`` the fields of their ``Layout``.
     """
 
     format: str
@@ -63,15 +64,46 @@ class Entry:
     changes: str | None = None
     n_changes: int = 0
     appended_rows: list[int] = field(default_factory=list)
+    layout: dict = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are arranged in folders and files, with options for the file writer."""
+    """How a table's rows are arranged in folders and files. Rows that are appended later are arranged alike.
+
+    Each task's rows are sorted. If ``ranged``, the tasks first get ranges of that order; with ``n_buckets``, they get
+    Spark's buckets of the first sort column. ``options`` are for the file writer, and ``settings`` for the session.
+    """
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    ranged: bool = False
+    n_buckets: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def dealt(self, df: DataFrame) -> DataFrame:
+        """``df`` with each row in the task that is to write it."""
+        if self.n_buckets:
+            return df.repartition(self.n_buckets, self.sort_by[0])
+        return df.repartitionByRange(*self.partition_by, *self.sort_by) if self.ranged else df
+
+    def save(self, dealt: DataFrame, path: str, format: str) -> None:
+        rows = dealt.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else dealt
+        writer = rows.write.partitionBy(*self.partition_by).options(**FORMAT_OPTIONS[format], **self.options)
+        with ExitStack() as held:
+            for name, value in self.settings.items():
+                held.enter_context(setting(rows.sparkSession, name, value))
+            if self.n_buckets:
+                self._save_buckets(rows.sparkSession, writer.format(format), path)
+            else:
+                writer.save(path, format)
+
+    def _save_buckets(self, spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+        # Spark writes buckets only for a catalog table. This one is external, so dropping it leaves the files.
+        table = f"buckets_{uuid.uuid4().hex}"
+        writer.bucketBy(self.n_buckets, self.sort_by[0]).sortBy(*self.sort_by).saveAsTable(table, path=path)
+        spark.sql(f"DROP TABLE {table}")
 
 
 UNARRANGED = Layout()
@@ -110,6 +142,10 @@ class OutputFolder:
         """The rows written or appended to a table, from the manifest; 0 if there is no such table."""
         return self.tables[name].n_rows if name in self else 0
 
+    def layout(self, name: str) -> Layout:
+        """How a table is arranged; not at all if there is no such table."""
+        return Layout(**self.tables[name].layout) if name in self else UNARRANGED
+
     def scan(self, entry: Entry) -> DataFrame:
         def load(folders: Sequence[str]) -> DataFrame:
             paths = [f"{self.root}/{folder}" for folder in folders]
@@ -214,7 +250,7 @@ class Transaction:
         schema = StructType([*schema, *(column for column in df.schema if column.name not in schema.names)])
 
         def write() -> Entry:
-            added = self._write(name, df.to(schema), stored.format)
+            added = self._write(name, df.to(schema), stored.format, Layout(**stored.layout))
             grown = dataclasses.replace(stored, schema=schema.toNullable().jsonValue())
             if not added.n_rows:
                 return grown
@@ -266,7 +302,7 @@ class Transaction:
         sizes = entry.appended_rows
         n_merged = next((len(sizes) - at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), 2)
         rows = self.output.scan(dataclasses.replace(entry, folders=entry.folders[-n_merged:], changes=None))
-        return _with_last_folders(entry, n_merged, self._write(name, rows, entry.format))
+        return _with_last_folders(entry, n_merged, self._write(name, rows, entry.format, Layout(**entry.layout)))
 
     def _start(self, name: str, write: Callable[[], Entry]) -> None:
         if name in self._writes:
@@ -276,12 +312,10 @@ class Transaction:
     def _write(self, name: str, df: DataFrame, format: str, layout: Layout = UNARRANGED) -> Entry:
         folder = self.output.new_folder(name)
         counter = Observation()
-        rows = df.observe(counter, F.count("*").alias("n_rows"))
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        writer = rows.write.partitionBy(*layout.partition_by).options(**FORMAT_OPTIONS[format], **layout.options)
-        writer.save(f"{self.output.root}/{folder}", format)
-        return Entry(format, df.schema.toNullable().jsonValue(), [folder], counter.get["n_rows"])
+        rows = layout.dealt(df).observe(counter, F.count("*").alias("n_rows"))
+        layout.save(rows, f"{self.output.root}/{folder}", format)
+        arranged = {name: value for name, value in dataclasses.asdict(layout).items() if value}
+        return Entry(format, df.schema.toNullable().jsonValue(), [folder], counter.get["n_rows"], layout=arranged)
 
 
 def _with_last_folders(entry: Entry, n_replaced: int, written: Entry) -> Entry:

@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import pytest
 
@@ -47,6 +48,12 @@ def make_shop(tmp_path_factory):
     return lambda **tables: Shop.create(tmp_path_factory.mktemp("shop"), **tables)
 
 
+@pytest.fixture
+def new_name():
+    """Gives names that no database has."""
+    return lambda: f"shop_{uuid.uuid4().hex}"
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
