@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.conversions import json_type
+from shoplake.functions.conversions import JSON_TYPES, json_type
 from shoplake.operators.constraints import (
     Parents,
     apply_defaults,
@@ -54,6 +54,13 @@ def batch_objects(batches: DataFrame, keys: Sequence[str], amounts: Sequence[str
     return exploded.select("batch_id", "received_at", "readable", (F.col("pos") + 1).alias("position"), *values)
 
 
+def offered_keys(batches: DataFrame, spec: TableSpec) -> DataFrame:
+    """The unique key of every object offered to a table that has one of the right type, whatever its other faults."""
+    key, dtype = F.col(spec.unique), spec.schema[spec.unique].dataType
+    objects = batch_objects(batches_for(batches, spec), [spec.unique])
+    return objects.filter(json_type(key).isin(*JSON_TYPES[dtype])).select(key.try_cast(dtype).alias(spec.unique))
+
+
 def _with_exact(key: str) -> Callable[[Column, Column], Column]:
     def replace(item: Column, exact: Column) -> Column:
         # If the last of repeated keys is too large for any decimal, ``exact`` is that of an earlier one.

@@ -19,6 +19,8 @@ MAX_HOT_KEYS = 1000
 MIN_ROWS_PER_SALT = 500
 # A task hashes its part of a table of up to this size, which saves sorting the rows that look it up.
 MAX_HASHED_BYTES = 10 << 20
+# At most this many keys are collected to be named in a filter.
+MAX_LISTED_KEYS = 20_000
 
 SALT = "__salt"
 
@@ -67,6 +69,15 @@ def pair_up(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataF
     return left.repartition(n_tasks, *keys).join(right.repartition(n_tasks, *keys).hint("merge"), keys).drop(SALT)
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows of ``table`` whose integer ``key`` is ``wanted``, ahead of a join that picks exactly those.
+
+    Few keys become a filter, with which the scan skips the row groups that hold none of them.
+    """
+    keys = [f"{value}L" for (value,) in wanted.select(key).dropna().distinct().limit(MAX_LISTED_KEYS + 1).collect()]
+    return table if len(keys) > MAX_LISTED_KEYS else table.filter(f"{key} IN ({', '.join(keys) or 'NULL'})")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], cost_exponent: int = 1) -> HotKeys:
     """The keys that need several salts, each in proportion to its cost. Runs a job over a sample."""
     commonest = (

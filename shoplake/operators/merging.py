@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.uuids import uuid5
+from shoplake.operators.conflicts import UniqueKey, admitted_rows
 from shoplake.operators.ranking import number_rows, top_k_per_group
 from shoplake.runtime import fits_broadcast
 
@@ -47,9 +48,12 @@ def absent_rows(target: DataFrame, batch: DataFrame, key: str, order_by: Sequenc
     return not_yet_in(target, first_offers.drop("__offer"), key).unionByName(batch.filter(F.col(key).isNull()))
 
 
-def insert_if_absent(target: DataFrame, batch: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """``target`` after inserting ``batch`` and doing nothing on a conflict."""
-    return target.unionByName(absent_rows(target, batch, key, order_by).select(*target.columns))
+def insert_if_absent(
+    target: DataFrame, batch: DataFrame, keys: str | Sequence[UniqueKey], order_by: Sequence[str]
+) -> DataFrame:
+    """``target`` after inserting ``batch`` and doing nothing on a conflict, on one key or on any of a list of them."""
+    choose = absent_rows if isinstance(keys, str) else admitted_rows
+    return target.unionByName(choose(target, batch, keys, order_by).select(*target.columns))
 
 
 def rows_keyed_like(target: DataFrame, rows: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:

@@ -4,11 +4,14 @@ A load may be run on the same output folder again and again as its feed grows; i
 the statements it has not seen. See ``sources.loader``.
 """
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.clock import RUN_TIME
+from shoplake.functions.dates import moment
 from shoplake.runtime import in_parallel, small_table
 from shoplake.schemas import (
     CATEGORIES,
@@ -80,6 +83,25 @@ def update_products(spark: SparkSession, data_dir: str, output_dir: str | None =
     return loader.output.read(PRODUCTS.name).select(*PRODUCTS.columns)
 
 
+def insert_on_all_unique_keys(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    unique_keys: str = "name,email",
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Register the named buyers at the till as customers, unless a unique key is taken; return those added so far.
+
+    Offers are decided in the order of the sales, as if one by one: a skipped offer blocks no later one. In
+    ``unique_keys``, commas part the keys and ``+`` joins the columns of one. Lengths are not checked.
+    """
+    offers = read_table(spark, data_dir, SALES, ["id", "customer_name", "customer_email"])
+    offers = offers.toDF("sale_id", "name", "email").dropna(subset="name")
+    keys = [key.split("+") for key in unique_keys.split(",") if key]
+    loader = Loader(data_dir, OutputFolder(spark, output_dir))
+    return loader.offer(CUSTOMERS, offers, keys, "sale_id", moment(run_time)).select("sale_id", "id", "name", "email")
+
+
 def load_all_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = "1") -> DataFrame:
     """Run every load and the product update, and return the run's ledger.
 

@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.conversions import JSON_TYPES, json_type
+from shoplake.functions.conversions import json_type
 from shoplake.operators import constraints
-from shoplake.operators.feeds import batch_objects, batches_for, conform_sales
+from shoplake.operators.feeds import batch_objects, batches_for, conform_sales, offered_keys
 from shoplake.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -57,11 +57,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = read_table(spark, data_dir, INSERT_BATCHES)
 
     def values(spec: TableSpec) -> DataFrame:
-        key = F.col(spec.unique)
-        offered = _objects(batches, spec, [spec.unique])
-        offered = offered.filter(json_type(key).isin(*JSON_TYPES[spec.schema[spec.unique].dataType]))
-        stored = read_table(spark, data_dir, spec).select(F.lit(spec.name), key.cast("string"), F.lit(True))
-        return stored.union(offered.select(F.lit(spec.name), key.try_cast("string"), F.lit(False)))
+        key = F.lit(spec.name), F.col(spec.unique).cast("string")
+        stored = read_table(spark, data_dir, spec).select(*key, F.lit(True))
+        return stored.union(offered_keys(batches, spec).select(*key, F.lit(False)))
 
     keys = reduce(DataFrame.union, [values(spec) for spec in STORED_TABLES.values() if spec.unique])
     return constraints.check_unique(

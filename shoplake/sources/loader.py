@@ -1,16 +1,21 @@
 """Applying the feeds to the copies of the stored tables in an output folder."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.conflicts import UniqueKey, admitted_rows
+from shoplake.operators.constraints import apply_defaults
 from shoplake.operators.feeds import Validated, validate_batches, validate_sales
 from shoplake.operators.joins import lookup
 from shoplake.operators.merging import absent_rows, assign_ids, last_id, net_changes, not_yet_in, update_rows
 from shoplake.runtime import in_parallel, measured
 from shoplake.schemas import BIGINT, INT, PRODUCTS, SALES, STORED_TABLES, UPDATABLE_COLUMNS, TableSpec
-from shoplake.sources.output import OutputFolder
+from shoplake.sources import clustered
+from shoplake.sources.key_index import KeyIndex
+from shoplake.sources.output import OutputFolder, Transaction
 from shoplake.sources.tables import read_table
 
 APPLIED, UNMATCHED = "applied_updates", "unmatched_updates"
@@ -30,7 +35,7 @@ class Loader:
 
     A loaded row keeps the id of its statement in extra columns, and rejected statements go to a
     table ``rejected_<name>``. Both are committed together, so the folder itself knows which
-    statements it has seen, and none is loaded twice.
+    statements it has seen, and none is loaded twice. A table keeps its layout, and its ``KeyIndex`` if it has one.
 
     References are checked against the tables as of ``baseline``, a version of the folder that is
     by default the one the loader starts from.
@@ -51,11 +56,13 @@ class Loader:
             lambda: self.output.notes.get(counter) or last_id(stored),
             lambda: self._copy(spec),
         )
-        rows = absent_rows(stored, validated.accepted, spec.unique, order) if spec.unique else validated.accepted
+        rows, index = validated.accepted, KeyIndex(self.output, spec)
+        if spec.unique:
+            rows = absent_rows(index.stored_among(rows) if index.exists else stored, rows, spec.unique, order)
 
         with self.output.transaction() as load:
             load.append(rejects, validated.rejected)
-            load.append(spec.name, assign_ids(rows, highest, order) if spec.serial else rows)
+            self._append(load, spec, assign_ids(rows, highest, order) if spec.serial else rows)
             gains = (load.entry(table).n_rows - self.output.count(table) for table in (rejects, spec.name))
             tally = Tally(validated.n_statements, *gains)
             load.notes[note or f"last_insert/{spec.name}"] = asdict(tally)
@@ -63,6 +70,30 @@ class Loader:
                 load.notes[counter] = highest + tally.n_written
         return tally
 
+    def offer(
+        self, spec: TableSpec, offers: DataFrame, keys: Sequence[UniqueKey], offer_id: str, load_time: Column
+    ) -> DataFrame:
+        """Append to a serial table the typed ``offers`` that conflict on none of ``keys``, in order of ``offer_id``.
+
+        Returns all offers admitted so far, with their ``id``. They are committed with the rows and never taken again,
+        even if their keys are null.
+        """
+        admitted, counter = f"admitted_{spec.name}", f"last_id/{spec.name}"
+        stored = self._table(self.output, spec)
+        if admitted in self.output:
+            offers = not_yet_in(self.output.read(admitted), offers, offer_id)
+        rows, highest = in_parallel(
+            self._spark,
+            lambda: admitted_rows(stored, offers, keys, [offer_id]),
+            lambda: self.output.notes.get(counter) or last_id(stored),
+        )
+        rows, _ = in_parallel(self._spark, lambda: assign_ids(rows, highest, [offer_id]), lambda: self._copy(spec))
+        with self.output.transaction() as load:
+            load.append(admitted, rows)
+            self._append(load, spec, apply_defaults(rows, spec, load_time).select(*spec.columns))
+            load.notes[counter] = highest + load.entry(admitted).n_rows - self.output.count(admitted)
+        return self.output.read(admitted)
+
     def update_products(self, log: DataFrame, note: str | None = None) -> Tally:
         """Merge the new changes of a log into the catalogue, setting aside for good those that match no product.
 
@@ -83,7 +114,8 @@ class Loader:
         reason = F.when(F.col("product_id").isNull(), "no product").otherwise("unknown product")
         with self.output.transaction() as load:
             if seen["n_matched"] or PRODUCTS.name not in self.output:
-                load.replace(PRODUCTS.name, update_rows(products, changes))
+                layout = self.output.layout(PRODUCTS.name)
+                load.replace(PRODUCTS.name, clustered.as_stored(update_rows(products, changes), layout), layout=layout)
             load.append(APPLIED, matched)
             load.append(UNMATCHED, unmatched.withColumn("reason", reason))
             tally = Tally(seen["n_statements"], seen["n_statements"] - seen["n_matched"], touched.count())
@@ -95,6 +127,11 @@ class Loader:
         origin = list(origin_columns(spec))
         return self._table(self.output, spec).dropna(subset=origin[0]).select(*origin, *spec.columns)
 
+    def _append(self, load: Transaction, spec: TableSpec, rows: DataFrame) -> None:
+        load.append(spec.name, clustered.as_stored(rows, self.output.layout(spec.name)))
+        if (index := KeyIndex(self.output, spec)).exists:
+            index.add(load, rows)
+
     def _copy(self, spec: TableSpec) -> None:
         """Give the output folder its copy of a table, unless it has one."""
         if spec.name not in self.output:
@@ -102,7 +139,7 @@ class Loader:
 
     def _table(self, folder: OutputFolder, spec: TableSpec) -> DataFrame:
         if spec.name in folder:
-            return folder.read(spec.name)
+            return clustered.read_whole(folder, spec.name)
         no_origin = {name: F.lit(None).cast(dtype) for name, dtype in origin_columns(spec).items()}
         return read_table(self._spark, self._data_dir, spec).withColumns(no_origin)
 

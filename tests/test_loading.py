@@ -207,11 +207,9 @@ def contents_by_name(shop, stage):
         yield from ((stage, name, position, *row) for position, row in enumerate(rows, 1))
 
 
-def test_loads_show_in_the_named_tables_and_ordered_views(spark, shop, make_shop, tmp_path):
-    name, location = f"loaded_{uuid.uuid4().hex}", tmp_path / "the shop's data"
-    contents = load_into_database(spark, shop.path, name, location)
-
-    left_out = {table: OutputFolder(spark, location).read(f"left_out_{table}").collect() for table in STORED_TABLES}
+def before_and_after_loading(shop, database_folder, make_shop):
+    """The tables that a database published from ``shop`` should have, without and with the feeds."""
+    left_out = {table: database_folder.read(f"left_out_{table}").collect() for table in STORED_TABLES}
     left_out = {table: {row.id for row in rows} for table, rows in left_out.items()}
     tables = {table: [row for row in shop.rows(table) if row[0] not in left_out.get(table, ())] for table in SPECS}
     before = make_shop(**tables)
@@ -219,9 +217,18 @@ def test_loads_show_in_the_named_tables_and_ordered_views(spark, shop, make_shop
     for table, spec in STORED_TABLES.items():
         added, _ = brute_force.load_sales(before) if table == "shop_sales" else brute_force.load_batches(before, table)
         tables[table] += pick(added, spec.columns)
-        assert_same_rows(spark.table(f"{name}.{table}"), tables[table])
+    return before, make_shop(**tables)
+
+
+def test_loads_show_in_the_named_tables_and_ordered_views(spark, shop, make_shop, tmp_path):
+    name, location = f"loaded_{uuid.uuid4().hex}", tmp_path / "the shop's data"
+    contents = load_into_database(spark, shop.path, name, location)
+
+    before, after = before_and_after_loading(shop, OutputFolder(spark, location), make_shop)
+    for table, spec in STORED_TABLES.items():
+        assert_same_rows(spark.table(f"{name}.{table}"), after.rows(table))
         assert spark.catalog.getTable(f"{name}.{table}").description == spec.comment
-    assert_same_rows(contents, [*contents_by_name(before, "before"), *contents_by_name(make_shop(**tables), "after")])
+    assert_same_rows(contents, [*contents_by_name(before, "before"), *contents_by_name(after, "after")])
 
 
 def test_later_feeds_build_on_the_database_and_rejected_statements_stay_rejected(spark, make_shop, tmp_path):
