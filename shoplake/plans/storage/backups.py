@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shoplake.clock import RUN_TIME
 from shoplake.functions.dates import moment
 from shoplake.operators.merging import net_changes, update_rows
+from shoplake.plans.loading.database import describe_database
 from shoplake.runtime import scratch_folder
 from shoplake.schemas import PRODUCT_UPDATES, PRODUCTS, STORED_TABLES, UPDATABLE_COLUMNS
+from shoplake.sources import database_backups
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.snapshots import latest_snapshot, write_snapshot
 from shoplake.sources.tables import read_table
@@ -23,6 +25,25 @@ def snapshot_tables(
     return write_snapshot(spark, tables, backup_root or scratch_folder(spark, "backups"), run_time)
 
 
+def back_up_database(spark: SparkSession, database: str, backup_root: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Back up one state of a database to a folder named for the run time; return the verified contents.
+
+    The backup has the six tables with their comments and layouts, and all that the loads remember. Of a load that
+    is under way it has nothing. A rerun completes a stopped backup from the same state, and leaves a complete one.
+    """
+    return database_backups.write_backup(spark, database, backup_root, run_time)
+
+
+def restore_backup(spark: SparkSession, backup_dir: str, database: str, location: str | None = None) -> DataFrame:
+    """Restore a database from the folder of its backup alone, ready for further loads; return its control figures.
+
+    An incomplete or damaged backup is refused, and so is a name or location that another database has. A rerun
+    completes a stopped restore, and undoes nothing that was loaded after a complete one.
+    """
+    database_backups.restore(spark, backup_dir, database, location)
+    return describe_database(spark, database)
+
+
 def restore_products_as_of(
     spark: SparkSession, data_dir: str, backup_root: str, cutoff: datetime, output_dir: str | None = None
 ) -> DataFrame:

@@ -52,7 +52,7 @@ def _copy(snapshot: OutputFolder, table: str, df: DataFrame) -> None:
     """Write one table, and note the checksum of the rows as they were read from the source."""
     source = Observation()
     with snapshot.transaction() as copy:
-        copy.replace(table, df.observe(source, _checksum(df)))
+        copy.replace(table, df.observe(source, checksum(df)))
         copy.entry(table)
         copy.notes[table] = source.get["checksum"]
 
@@ -66,19 +66,20 @@ def _verify(snapshot: OutputFolder, contents: DataFrame) -> None:
         raise RuntimeError(f"the copies of {', '.join(damaged)} in {snapshot.root} differ from their sources")
 
 
-def _checksum(df: DataFrame) -> Column:
+def checksum(df: DataFrame) -> Column:
     """Row count and sum of row hashes, which no row order affects. Hashes skip nulls, so those are hashed too."""
     digest = F.xxhash64(*df.columns, *map(F.isnull, df.columns))
     return F.concat_ws(":", F.count("*"), sum_or_zero(digest.cast("decimal(20,0)"))).alias("checksum")
 
 
 def _describe(copy: DataFrame, table: str, snapshot: str) -> DataFrame:
+    key = F.col("id") if "id" in copy.columns else F.lit(None).cast("bigint")
     return copy.agg(
         F.lit(table).alias("table_name"),
         F.lit(snapshot).alias("snapshot"),
         F.count("*").alias("n_rows"),
-        F.min("id").alias("min_id"),
-        F.max("id").alias("max_id"),
+        F.min(key).alias("min_id"),
+        F.max(key).alias("max_id"),
         (F.count("*") * len(copy.columns) - sum(map(F.count, copy.columns))).alias("n_nulls"),
-        _checksum(copy),
+        checksum(copy),
     )
