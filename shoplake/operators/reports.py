@@ -112,7 +112,7 @@ def newest_first(time: str, key: str) -> Order:
 
 def category_sales_report(sales: DataFrame, products: DataFrame) -> DataFrame:
     """``category_sales_summary`` with each category's position by revenue."""
-    return _rank_categories(category_sales_summary(with_product(sales, products, "category")), "revenue")
+    return rank_categories(category_sales_summary(with_product(sales, products, "category")), "revenue")
 
 
 def category_product_stats(products: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def category_product_stats(products: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"),
         F.sum("stock").alias("total_stock"),
     )
-    return _rank_categories(stats, "n_products")
+    return rank_categories(stats, "n_products")
 
 
 def product_list(products: DataFrame) -> DataFrame:
@@ -190,7 +190,8 @@ def _highest_first(measure: str) -> Order:
     return [F.desc_nulls_first(measure), F.asc_nulls_last("category")]
 
 
-def _rank_categories(report: DataFrame, measure: str) -> DataFrame:
+def rank_categories(report: DataFrame, measure: str) -> DataFrame:
+    """A report by category with each row's ``position``, the highest ``measure`` first."""
     # Categories are free text, so there may be too many for a window in one task.
     ranked = number_rows(report, _highest_first(measure))
     return ranked.withColumn("position", F.col("position").cast("int"))

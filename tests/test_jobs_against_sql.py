@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplake.plans.analytics import customers, products
+from shoplake.plans.analytics import customers, products, summaries
 from shoplake.plans.duckdb_sql import duckdb_sql
 from shoplake.plans.exploring import catalogue, sales, tables
 from shoplake.plans.loading import database, feeds
@@ -46,6 +46,10 @@ STATED_IN_SQL = {
     audits.sale_total_outliers: "sale_total_outliers",
     layout.write_clustered: "access_path_totals",
     layout.report_from_clustered: "monthly_lookups",
+    layout.join_stored_by_product: "category_overview",
+    summaries.refresh_category_sales_summary: "category_sales_summary",
+    summaries.quarterly_category_sales: "quarterly_category_sales",
+    summaries.category_buyer_growth: "category_buyer_growth",
     estimates.score_prices: "price_estimates",
     estimates.price_rule_backtest: "price_rule_backtest",
     history.product_price_history: "product_price_history",
