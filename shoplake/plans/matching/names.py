@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators.fuzzy import linking, matching
+from shoplake.operators.fuzzy import linking, matching, postings
 from shoplake.schemas import CATEGORIES, CUSTOMERS, PRODUCT_SEARCHES, PRODUCTS, SALES, TableSpec
+from shoplake.sources import trigram_index
+from shoplake.sources.output import OutputFolder
 from shoplake.sources.tables import read_table
 
 
@@ -13,6 +15,22 @@ def trigram_match(spark: SparkSession, data_dir: str, threshold: float = 0.3) ->
     return matching.trigram_match(terms, names, threshold).toDF("search_id", "product_id", "similarity")
 
 
+def indexed_trigram_match(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None, threshold: float = 0.3
+) -> DataFrame:
+    """The rows of ``trigram_match`` from a stored index of the names, to which new products are added first."""
+    index = OutputFolder(spark, index_dir)
+    trigram_index.index_texts(index, _texts(spark, data_dir, PRODUCTS, "name"))
+    return search_trigram_index(spark, data_dir, index.root, threshold)
+
+
+def search_trigram_index(spark: SparkSession, data_dir: str, index_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Match a further batch of searches against an existing index, reading the lists of its trigrams and no product."""
+    terms, index = _texts(spark, data_dir, PRODUCT_SEARCHES, "term"), OutputFolder(spark, index_dir)
+    matches = postings.search_lists(terms, index.read(trigram_index.LISTS), threshold)
+    return matches.toDF("search_id", "product_id", "similarity")
+
+
 def repair_product_categories(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Map each product's free-text category to a listed one, exactly or by similarity."""
     products, categories = read_table(spark, data_dir, PRODUCTS), read_table(spark, data_dir, CATEGORIES)
