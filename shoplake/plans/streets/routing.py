@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.graphs import street_map
 from shoplake.operators.graphs.blocks import cut_into_blocks
+from shoplake.operators.graphs.overlay import build_overlay, least_costs
 from shoplake.operators.graphs.paths import least_paths, least_routes
 from shoplake.runtime import checkpoint, small_table
 from shoplake.schemas import STREET_EDGES, STREET_NODES
 from shoplake.sources.output import OutputFolder
+from shoplake.sources.overlays import read_overlay, write_overlay
 from shoplake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,23 @@ def shortest_paths(spark: SparkSession, data_dir: str, output_dir: str | None =
     return paths.select("node", "cost", "predecessor", "origin").toDF("node_id", "minutes", "predecessor", "depot_id")
 
 
+def overlay_travel_times(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store an overlay of the map, and find from it every reachable node's least travel time from any depot."""
+    nodes, edges = read_table(spark, data_dir, STREET_NODES), read_table(spark, data_dir, STREET_EDGES)
+    output = OutputFolder(spark, output_dir)
+    write_overlay(output, build_overlay(street_map.placed(nodes), _timed(edges)))
+    return search_street_overlay(spark, data_dir, output.root)
+
+
+def search_street_overlay(spark: SparkSession, data_dir: str, overlay_dir: str, kind: str = "depot") -> DataFrame:
+    """The least travel time to every reachable node from any node of a ``kind``, and such a node, by a stored overlay.
+
+    The times are those of ``shortest_paths`` but for rounding, in a few steps however wide the map. No edge is read.
+    """
+    sources = _of_kind(read_table(spark, data_dir, STREET_NODES), kind)
+    return least_costs(read_overlay(OutputFolder(spark, overlay_dir)), sources).toDF("node_id", "minutes", "origin_id")
+
+
 def depot_reach(spark: SparkSession, data_dir: str, minutes: float = 10.0) -> DataFrame:
     """For each depot, every node it reaches within ``minutes``."""
     nodes, edges = read_table(spark, data_dir, STREET_NODES), read_table(spark, data_dir, STREET_EDGES)
