@@ -1,10 +1,12 @@
 """Benchmark decontamination with built-in functions only.
 
-The hashes of the benchmark's n-grams are broadcast. Every window of the corpus probes them where it
-is read, and only the hits go on, to be verified against the n-grams' words.
+The hashes of the benchmark's n-grams are broadcast, in slices of bounded size. Every window of the corpus probes
+them where it is read, and only the hits go on, to be verified against the n-grams' words.
 """
 
+import math
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from shoplake.runtime import release
 SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 
-MAX_BROADCAST_HASHES = 1 << 23
+# In Spark's hash table, this many take some 200 MB.
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def mark_contamination(
@@ -33,29 +36,30 @@ def mark_contamination(
     - ``item_ids``: the items of these n-grams, as sorted strings, each once. A null id is the empty string.
     - ``contaminated``: whether any word is hit.
 
-    A null text has no words, on either side, and an empty benchmark hits nothing. Rows with a null or
-    repeated id are each judged on their own text. At most ``max_broadcast_hashes`` hashes are broadcast;
-    a larger benchmark gets coarser ones, which lets more windows through to verification and changes no result.
+    A null text has no words, on either side, and an empty benchmark hits nothing. Rows with a null or repeated id
+    are each judged on their own text, to its end however long. The corpus is scanned once for every
+    ``max_broadcast_hashes`` n-grams of the benchmark, which bounds a broadcast and changes no result.
     """
-    if n < 1:
-        raise ValueError("an n-gram has at least one word")
-    ngrams = saved(_ngrams(benchmark, n))
-    candidates = saved(_candidates(docs, ngrams, max_broadcast_hashes))
-    verified = lookup(candidates, ngrams.select("ngram", "item_ids"), "ngram")
-    covered = F.sequence(F.col("start") - 1, F.col("start") + F.col("length") - 2)
-    hits = verified.groupBy(*KEY).agg(_union(covered).alias("hit_words"), _union(F.col("item_ids")).alias("item_ids"))
-    hits = saved(hits)
-    release(ngrams, candidates)
-
-    def marks(note: Column) -> Column:
-        hit_words, item_ids = (F.coalesce(note[name], F.array()).alias(name) for name in ("hit_words", "item_ids"))
-        n_hit = F.size(hit_words).cast("long")
-        return F.struct(hit_words, n_hit.alias("n_hit"), item_ids, (n_hit > 0).alias("contaminated"))
-
-    return with_notes(docs.withColumn("n_words", F.size(_split(_text())).cast("long")), hits, marks)
-
-
-def decontaminate(docs: DataFrame, benchmark: DataFrame, n: int = 10, remove: str = "documents") -> DataFrame:
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    ngrams = _ngrams(benchmark, n).groupBy("ngram", "length").agg(item_ids)
+    ngrams = saved(ngrams.withColumn("item_set", F.unhex(F.sha1(F.to_json("item_ids")))))
+    # Thousands of items may share a prompt. Its hits name their set, and the set's ids come in once per document.
+    candidates = find_candidates(docs, ngrams, max_broadcast_hashes)
+    by_set = _verified(candidates, ngrams.select("ngram", "item_set")).groupBy(*KEY, "item_set")
+    item_sets = saved(ngrams.select("item_set", "item_ids").dropDuplicates(["item_set"]))
+    named = lookup(by_set.agg(_union("hit_words")), item_sets, "item_set", spread_by=KEY)
+    hits = saved(named.groupBy(*KEY).agg(_union("hit_words"), _union("item_ids")))
+    release(ngrams, item_sets, *candidates)
+    return _marked(docs, hits)
+
+
+def decontaminate(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    n: int = 10,
+    remove: str = "documents",
+    max_broadcast_hashes: int = MAX_BROADCAST_HASHES,
+) -> DataFrame:
     """``docs``, with the same columns, less what ``mark_contamination`` finds.
 
     ``remove`` is "documents" to drop the contaminated rows, or "spans" to cut out the words that are
@@ -63,8 +67,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, n: int = 10, remove: st
     """
     if remove not in ("documents", "spans"):
         raise ValueError('remove is "documents" or "spans"')
+    ngrams = saved(_ngrams(benchmark, n).drop("item_id").distinct())
+    candidates = find_candidates(docs, ngrams, max_broadcast_hashes)
+    hits = saved(_verified(candidates, ngrams.select("ngram")).groupBy(*KEY).agg(_union("hit_words")))
+    release(ngrams, *candidates)
     if remove == "documents":
-        return keeping_columns(docs, lambda texts: mark_contamination(texts, benchmark, n).filter("not contaminated"))
+        return keeping_columns(docs, lambda texts: _marked(texts, hits).filter("not contaminated"))
 
     chunks = F.regexp_extract_all(_text(), F.lit(f"{WORD}[{SEPARATORS}]*"), 0)
     kept = F.array_except(F.sequence(F.lit(0), F.col("n_words").cast("int") - 1), "hit_words")
@@ -72,7 +80,14 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, n: int = 10, remove: st
     remains = F.transform(F.array(chunks), lambda split: F.transform(kept, lambda position: split[position]))[0]
     cut = F.concat(F.regexp_extract(_text(), f"^[{SEPARATORS}]*", 0), F.array_join(remains, ""))
     cleaned = F.when(F.col("contaminated"), cut).otherwise(F.col("text"))
-    return keeping_columns(docs, lambda texts: mark_contamination(texts, benchmark, n).withColumn("text", cleaned))
+    return keeping_columns(docs, lambda texts: _marked(texts, hits).withColumn("text", cleaned))
+
+
+def find_candidates(docs: DataFrame, ngrams: DataFrame, max_hashes: int) -> list[DataFrame]:
+    """The windows ``start, length, ngram`` with the hash of an n-gram, as one saved table for each slice of those."""
+    n_slices = max(1, math.ceil(ngrams.count() / max_hashes))
+    slice_of_ngram = F.pmod(F.xxhash64("ngram"), F.lit(n_slices))
+    return [saved(_candidates(docs, ngrams.filter(slice_of_ngram == number))) for number in range(n_slices)]
 
 
 def _text() -> Column:
@@ -87,39 +102,54 @@ def _words() -> Column:
     return _split(F.translate(_text(), string.ascii_uppercase, string.ascii_lowercase))
 
 
-def _union(arrays: Column) -> Column:
-    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
+def _union(arrays: str) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays)))).alias(arrays)
 
 
 def _ngrams(benchmark: DataFrame, n: int) -> DataFrame:
-    """Each distinct ``ngram``, as words joined by spaces, with its ``length`` and its ``item_ids``."""
+    """Each ``ngram`` of each ``item_id``, as words joined by spaces, with its ``length``."""
+    if n < 1:
+        raise ValueError("an n-gram has at least one word")
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), _words().alias("words")).filter(F.size("words") > 0)
     starts = items.withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - n + 1, F.lit(1)))))
     words = F.slice("words", F.col("start"), n)
-    ngrams = starts.select("item_id", F.array_join(words, " ").alias("ngram"), F.size(words).alias("length"))
-    return ngrams.groupBy("ngram", "length").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return starts.select("item_id", F.array_join(words, " ").alias("ngram"), F.size(words).alias("length"))
 
 
-def _candidates(docs: DataFrame, ngrams: DataFrame, max_hashes: int) -> DataFrame:
-    """The windows ``start, length, ngram`` whose hash is in the broadcast set.
+def _candidates(docs: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """One scan of the corpus against the broadcast hashes of ``ngrams``.
 
     If n-grams differ in length, a position first probes with as many words as the shortest has, which
     tells it the lengths worth hashing in full.
     """
-    n_ngrams, shortest, n_lengths = ngrams.agg(F.count("*"), F.min("length"), F.size(F.collect_set("length"))).first()
+    shortest, longest = ngrams.agg(F.min("length"), F.max("length")).first()
     words, start, length = F.col("words"), F.col("start"), F.col("length")
-
-    def hash_of(n_words: Column | int) -> Column:
-        exact = F.xxhash64(F.slice(words, start, n_words))
-        return exact if n_ngrams <= max_hashes else F.pmod(exact, F.lit(max(max_hashes // n_lengths, 1)))
+    opening, whole = (F.xxhash64(F.slice(words, start, n_words)) for n_words in (shortest or 1, length))
 
     known = ngrams.withColumns({"words": F.split("ngram", " "), "start": F.lit(1)})
-    openings = known.select(hash_of(shortest or 1).alias("opening"), length).distinct()
+    openings = known.select(opening.alias("opening"), length).distinct()
     windows = keyed(docs, words=_words()).withColumn("start", F.explode(F.sequence(F.lit(1), F.size(words) + 1)))
-    hits = windows.join(F.broadcast(openings), hash_of(shortest or 1) == F.col("opening"))
-    if n_lengths > 1:
-        wholes = known.select(hash_of(length).alias("whole")).distinct()
-        hits = hits.join(F.broadcast(wholes), hash_of(length) == F.col("whole"), "left_semi")
+    hits = windows.join(F.broadcast(openings), opening == F.col("opening"))
+    if shortest != longest:
+        hits = hits.join(F.broadcast(known.select(whole.alias("whole"))), whole == F.col("whole"), "left_semi")
     ngram = F.array_join(F.slice(words, start, length), " ")
     return hits.filter(start + length - 1 <= F.size(words)).select(*KEY, start, length, ngram.alias("ngram"))
+
+
+def _verified(candidates: list[DataFrame], ngrams: DataFrame) -> DataFrame:
+    """The candidates whose words are those of an n-gram, with their positions from 0 in ``hit_words``."""
+    covered = F.sequence(F.col("start") - 1, F.col("start") + F.col("length") - 2)
+    return lookup(reduce(DataFrame.union, candidates), ngrams, "ngram").withColumn("hit_words", covered)
+
+
+def _marked(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """``docs`` with the lists in ``hits``, empty for a clean row, and the counts and the verdict that follow."""
+
+    def marks(note: Column) -> Column:
+        lists = {name: F.coalesce(note[name], F.array()) for name in hits.columns if name not in KEY}
+        n_hit = F.size(lists["hit_words"]).cast("long")
+        fields = {"hit_words": lists["hit_words"], "n_hit": n_hit, **lists, "contaminated": n_hit > 0}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    return with_notes(docs.withColumn("n_words", F.size(_split(_text())).cast("long")), hits, marks)

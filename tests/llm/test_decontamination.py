@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.llm import queries
-from shoplake.llm.decontamination import decontaminate, mark_contamination
+from shoplake.llm.decontamination import decontaminate, find_candidates, mark_contamination
 from tests.llm import brute_force
 from tests.llm.corpora import awkward, bag, frame, patchwork, prose, sample_rows
 
@@ -24,6 +25,22 @@ def test_marks_equal_brute_force(spark, no_broadcast, max_broadcast_hashes):
     assert found == bag(brute_force.contamination(docs, items))
 
 
+@pytest.mark.parametrize("n_slices", [1, 10])
+def test_only_true_hits_are_candidates_however_large_the_benchmark(spark, n_slices):
+    words = F.concat(F.lit("w"), "id", F.lit(" w"), F.col("id") + 1)
+    ngrams = spark.range(0, 2000, 2).select(words.alias("ngram"), F.lit(2).alias("length"))
+    docs = frame(spark, [(1, " ".join(f"w{n}" for n in range(1900, 20_000)))])
+    slices = find_candidates(docs, ngrams, max_hashes=1000 // n_slices)
+    assert len(slices) == n_slices and sum(candidates.count() for candidates in slices) == 50
+
+
+def test_a_prompt_that_many_items_share(spark, no_broadcast):
+    prompt = prose("prompt", 25)
+    items = [(n, f"{prompt} {prose(n, 12)}") for n in range(1500)]
+    docs = [(n, f"{prose(-n, 5)} {prompt}") for n in range(1, 60)] + [(60, items[7][1]), (61, prose(8, 12))]
+    assert marks(spark, docs, items) == bag(brute_force.contamination(docs, items))
+
+
 def test_a_very_long_text_is_scanned_to_its_end(spark):
     items = [(1, prose("item", 12))]
     docs = [(1, f"{prose(1, 400_000)} {items[0][1]}"), (2, " ".join(items[0][1].split()[:9]))]
