@@ -1,21 +1,22 @@
 """Line dedup by pairwise alignment.
 
-A line that a document shares pairs it with the earliest document that has the line, so there are
-never more pairs than lines. The partners are aligned by patience diff, starting with the one that
-shares the rarest line, and the aligned blocks are deleted from the later document. Commoner lines
-get their turn where rarer ones have not explained them, so no frequency is too high to be caught.
+A seed is a line or, where lines are too short to be rare, a shortest block that begins or ends with one. A seed that
+a document shares pairs it with the earliest document that has the seed, so there are at most two pairs per line. The
+partners are aligned by patience diff, starting with the one that shares the rarest seed, and the aligned blocks are
+deleted from the later document. Commoner seeds get their turn where rarer ones have not explained them. Every line
+of a shared block lies in a shared seed, so none is missed, however frequent it is.
 
-Lines too short to be rare are hashed together with those that follow. Long documents are aligned
-in overlapping sections, which bounds what a pair has to carry.
+Documents are aligned in overlapping sections, each in a row of its own with its partners, and only the blocks are
+gathered per document. This bounds the rows and changes no text.
 
 Among 10^12 lines, thousands share a 64-bit hash by chance. So documents are paired by one hash and
 aligned by another: a collision in the first can hide a repeat, but deletes nothing.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import xxhash
@@ -31,113 +32,121 @@ SECTION_LINES = 256
 # What makes the two hashes independent.
 PAIRING, ALIGNING = 0, 1
 
-HASHES = pa.list_(pa.int64())
-SECTIONS = pa.list_(pa.struct({"first_line": pa.int32(), "lines": HASHES, "seeds": HASHES}))
-BLOCKS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()}))
+SECTION_KEY = [*KEY, "first_line"]
+SPAN = {"start": pa.int32(), "end": pa.int32()}
+SECTION = {"first_line": pa.int32(), "lines": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32())}
+SECTIONS = pa.list_(pa.struct(SECTION | {"seeds": pa.list_(pa.struct(SPAN | {"seed": pa.int64()}))}))
+BLOCKS = pa.list_(pa.struct(SPAN | {"source_id": pa.int64()}))
 CLEANED = pa.struct({"text": pa.binary(), "n_lines": pa.int64(), "n_removed_lines": pa.int64(), "blocks": BLOCKS})
+ALIGNED = "doc long, version long, blocks array<struct<start int, end int, source_id long>>"
 
 
-def remove_repeated_lines(docs: DataFrame, min_block_bytes: int = 20) -> DataFrame:
-    """Delete from every ``text`` the blocks of lines that align with a document of a smaller id.
+def remove_repeated_lines(docs: DataFrame, min_block_bytes: int = 20, section_lines: int = SECTION_LINES) -> DataFrame:
+    """Delete from every ``text`` the blocks of lines that a document with a smaller id has too.
 
-    Lines end at ``\\n`` and compare without the ASCII white space around them, by two hashes. Blank lines
-    are not compared, and go only from inside a block. A block under ``min_block_bytes`` may be shared by
+    Lines end at ``\\n`` and compare without the ASCII white space around them, by two hashes. Blank lines are not
+    compared, and go only from between two deleted lines. A block under ``min_block_bytes`` may be shared by
     chance, and stays. Adds ``n_lines`` and ``n_removed_lines``, which count no blank ones, and ``blocks``:
     their line numbers from 0 with exclusive ends, and the ``source_id`` of the document that each aligned
-    with. Columns with these names are replaced.
+    with. Blocks may overlap, and ``section_lines`` decides only where long ones are divided.
 
-    Every row is returned, judged on the input. A null text becomes empty. Rows with one id take nothing
-    from each other, nor a text from itself, and a null id comes last.
+    Every row is returned, judged on the input, however long its text. A null text becomes empty. Rows with one id
+    take nothing from each other, nor a text from itself, and a null id comes last. Columns with the names above
+    are replaced, others pass through, and an empty table stays empty.
     """
-    sections_of = text_function(partial(_sections, min_block_bytes=min_block_bytes), SECTIONS)
-    sections = saved(keyed(docs, sections=sections_of(text_bytes())).select(*KEY, F.inline("sections")))
-    section = F.struct(*KEY, "first_line")
+    if min(min_block_bytes, section_lines) < 1:
+        raise ValueError("a block has at least one byte, and a section one line")
+    cut_up = text_function(partial(_sections, min_block_bytes=min_block_bytes, section_lines=section_lines), SECTIONS)
+    sections = saved(keyed(docs, sections=cut_up(text_bytes())).select(*KEY, F.inline("sections")))
+    section = F.struct(*SECTION_KEY)
 
-    seeds = sections.select(*KEY, "first_line", F.posexplode("seeds").alias("line", "seed"))
+    seeds = sections.select(*SECTION_KEY, F.inline("seeds"))
     holders = seeds.groupBy("seed").agg(F.min(section).alias("partner"), F.count("*").alias("frequency"))
     holders = saved(holders.filter(F.col("frequency") > 1))
-    shared = lookup(seeds, holders, "seed").filter(F.col("doc") > F.col("partner.doc"))
-    pairs = shared.groupBy(*KEY, "first_line", "partner")
-    pairs = saved(pairs.agg(F.min("frequency").alias("frequency"), F.collect_set("line").alias("shared")))
+    pairs = lookup(seeds, holders, "seed").filter(F.col("doc") > F.col("partner.doc")).groupBy(*SECTION_KEY, "partner")
+    pairs = saved(pairs.agg(F.min("frequency").alias("frequency"), F.collect_set(F.struct(*SPAN)).alias("shared")))
 
     pairs_with_lines = lookup(pairs, sections.select(section.alias("partner"), "lines").distinct(), "partner")
-    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "partner", "first_line", "shared", "lines")))
-    partners = saved(pairs_with_lines.groupBy(*KEY).agg(rarest_first.alias("pairs")))
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "partner", "shared", "lines"))).alias("pairs")
+    paired = pairs_with_lines.groupBy(*SECTION_KEY).agg(rarest_first)
+    paired = paired.join(sections.drop("seeds").distinct(), SECTION_KEY)
+    aligned = paired.mapInArrow(partial(_align, min_block_bytes=min_block_bytes), ALIGNED)
+    blocks = saved(aligned.groupBy(*KEY).agg(F.flatten(F.collect_list("blocks")).alias("blocks")))
     release(sections, holders, pairs)
 
-    clean = text_function(partial(_clean, min_block_bytes=min_block_bytes), CLEANED)
-    cleaned = with_notes(docs, partners, lambda note: clean(text_bytes(), note["pairs"]))
+    cleaned = with_notes(docs, blocks, lambda note: text_function(_clean, CLEANED)(text_bytes(), note["blocks"]))
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
-class _Lines:
-    """The lines of a text that are not blank."""
-
-    def __init__(self, text: bytes, min_block_bytes: int):
-        self.all, self.min_block_bytes = text.split(b"\n"), min_block_bytes
-        stripped = {number: content for number, line in enumerate(self.all) if (content := line.strip())}
-        self.numbers, self.contents = list(stripped), list(stripped.values())
-        self.bytes_before = [0, *accumulate(map(len, self.contents))]
-        self.deleted: set[int] = set()
-
-    def section(self, first: int) -> list[int]:
-        """The hashes of a section, which reaches far enough into the next to hold any shortest block."""
-        return [_hash(line, ALIGNING) for line in self.contents[first : first + SECTION_LINES + self.min_block_bytes]]
-
-    def shortest_block_end(self, start: int) -> int:
-        return bisect_left(self.bytes_before, self.bytes_before[start] + self.min_block_bytes, start + 1)
-
-    def seeds(self, first: int) -> Iterator[int]:
-        """For each line of a section, the hash of the shortest block that starts there."""
-        for start in range(first, min(first + SECTION_LINES, len(self.contents))):
-            if (end := self.shortest_block_end(start)) <= len(self.contents):
-                yield _hash(b"\n".join(self.contents[start:end]), PAIRING)
-
-    def delete_aligned(self, first: int, other: list[int], shared: list[int]) -> Iterator[tuple[int, int]]:
-        """Delete and yield the blocks of a section that align with ``other``, while ``shared`` lines are left.
-
-        What an alignment leaves is aligned again, which finds blocks that have moved. A shared line that
-        every alignment passes over, in favour of short lines, goes with its seed, if both sides have that whole.
-        """
-        for line in sorted(first + offset for offset in shared):
-            while line not in self.deleted:
-                left = [None if at in self.deleted else value for at, value in enumerate(self.section(first), first)]
-                aligned = [(first + at, first + at + length) for at, _, length in common_blocks(left, other)]
-                long_enough = [(start, end) for start, end in aligned if end >= self.shortest_block_end(start)]
-                seed = (line, self.shortest_block_end(line))
-                if not long_enough and not _occurs(left[line - first : seed[1] - first], other):
-                    break
-                for start, end in long_enough or [seed]:
-                    self.deleted.update(range(start, end))
-                    yield start, end
-
-
 def _hash(content: bytes, purpose: int) -> int:
     return xxhash.xxh3_64_intdigest(content, purpose) - 2**63
 
 
-def _occurs(block: list[int | None], lines: list[int]) -> bool:
-    return any(lines[at : at + len(block)] == block for at, line in enumerate(lines) if line == block[0])
+def _sections(texts: pa.Array, min_block_bytes: int, section_lines: int) -> pa.Array:
+    def sections(text: bytes) -> Iterator[tuple]:
+        contents = [content for line in text.split(b"\n") if (content := line.strip())]
+        for first in range(0, len(contents), section_lines):
+            # A section reaches far enough into the next to hold every seed that begins in it.
+            lines = contents[first : first + section_lines + min_block_bytes]
+            sizes = list(map(len, lines))
+            spans = [span for span in _shortest_blocks(sizes, min_block_bytes) if span[0] < section_lines]
+            seeds = [(start, end, _hash(b"\n".join(lines[start:end]), PAIRING)) for start, end in spans]
+            yield first, [_hash(line, ALIGNING) for line in lines], sizes, seeds
+
+    return pa.array([list(sections(text)) for text in texts.to_pylist()], SECTIONS)
+
+
+def _shortest_blocks(sizes: list[int], min_block_bytes: int) -> list[tuple[int, int]]:
+    """For each line, the shortest blocks of enough bytes that begin and that end with it."""
+    before = [0, *accumulate(sizes)]
+    forwards = {(at, bisect_left(before, size + min_block_bytes)) for at, size in enumerate(before)}
+    backwards = {(bisect_right(before, size - min_block_bytes) - 1, at) for at, size in enumerate(before)}
+    return sorted((start, end) for start, end in forwards | backwards if start >= 0 and end <= len(sizes))
 
 
-def _sections(texts: pa.Array, min_block_bytes: int) -> pa.Array:
-    def sections(lines: _Lines) -> list[tuple]:
-        firsts = range(0, len(lines.contents), SECTION_LINES)
-        return [(first, lines.section(first), list(lines.seeds(first))) for first in firsts]
+def _align(batches: Iterator[pa.RecordBatch], min_block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sections = (row.as_py() for row in batch.to_struct_array())
+        blocks = [list(_aligned_blocks(section, min_block_bytes)) for section in sections]
+        yield batch.select(KEY).append_column("blocks", pa.array(blocks, BLOCKS))
 
-    return pa.array([sections(_Lines(text, min_block_bytes)) for text in texts.to_pylist()], SECTIONS)
+
+def _aligned_blocks(section: dict, min_block_bytes: int) -> Iterator[tuple[int, int, int]]:
+    """Blocks that cover a section's shared seeds: their bounds among the text's non-blank lines, and their source."""
+    first, before, deleted = section["first_line"], [0, *accumulate(section["sizes"])], set()
+
+    def is_left(start: int, end: int) -> bool:
+        return not deleted.issuperset(range(start, end))
+
+    for pair in section["pairs"]:
+        unaligned = list(section["lines"])
+        for seed in sorted((span["start"], span["end"]) for span in pair["shared"]):
+            # What an alignment leaves is aligned again, which finds blocks that have moved.
+            while is_left(*seed):
+                blocks = [(at, at + length) for at, _, length in common_blocks(unaligned, pair["lines"])]
+                blocks = [(start, end) for start, end in blocks if before[end] - before[start] >= min_block_bytes]
+                # A seed that every alignment passes over is a block of its own, unless it was paired by a collision.
+                if not blocks and not _occurs(section["lines"][slice(*seed)], pair["lines"]):
+                    break
+                for start, end in blocks or [seed]:
+                    unaligned[start:end] = [None] * (end - start)
+                    if is_left(start, end):
+                        deleted.update(range(start, end))
+                        yield first + start, first + end, pair["partner"]["doc"]
+
+
+def _occurs(block: list[int], lines: list[int]) -> bool:
+    return any(lines[at : at + len(block)] == block for at, line in enumerate(lines) if line == block[0])
 
 
-def _clean(texts: pa.Array, pairs_of_texts: pa.Array, min_block_bytes: int) -> pa.Array:
+def _clean(texts: pa.Array, blocks_of_texts: pa.Array) -> pa.Array:
     rows = []
-    for text, pairs in zip(texts.to_pylist(), pairs_of_texts.to_pylist()):
-        lines = _Lines(text, min_block_bytes)
-        blocks = sorted(
-            (lines.numbers[start], lines.numbers[end - 1] + 1, pair["partner"]["doc"])
-            for pair in pairs or []
-            for start, end in lines.delete_aligned(pair["first_line"], pair["lines"], pair["shared"])
-        )
-        deleted = {number for start, end, _ in blocks for number in range(start, end)}
-        kept = b"\n".join(line for number, line in enumerate(lines.all) if number not in deleted)
-        rows.append((kept, len(lines.contents), len(lines.deleted), blocks))
+    for text, found in zip(texts.to_pylist(), blocks_of_texts.to_pylist()):
+        lines, blocks = text.split(b"\n"), sorted({tuple(block.values()) for block in found or ()})
+        numbers = [number for number, line in enumerate(lines) if line.strip()]
+        deleted = {number for start, end, _ in blocks for number in numbers[start:end]}
+        gone = deleted.union(*(range(*pair) for pair in pairwise(numbers) if deleted.issuperset(pair)))
+        kept = b"\n".join(line for number, line in enumerate(lines) if number not in gone)
+        placed = [(numbers[start], numbers[end - 1] + 1, source_id) for start, end, source_id in blocks]
+        rows.append((kept, len(numbers), len(deleted), placed))
     return pa.array(rows, CLEANED)

@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import product, takewhile
 
 import xxhash
 
@@ -75,6 +76,23 @@ def repeated_bytes(docs, n=200):
         yield doc_id, data, {i for i, flag in enumerate(removed) if flag}
 
 
+def without_repeated_lines(docs, min_bytes=20):
+    """Per document its id and what is left of it, by comparing it from every line with every earlier one."""
+
+    def filled(text):
+        return [(number, line.strip()) for number, line in enumerate(text.encode().split(b"\n")) if line.strip()]
+
+    for doc_id, text in docs:
+        own, deleted = filled(text), set()
+        for other in (filled(other_text) for other_id, other_text in docs if other_id < doc_id):
+            for i, j in product(range(len(own)), range(len(other))):
+                block = list(takewhile(lambda pair: pair[0][1] == pair[1][1], zip(own[i:], other[j:])))
+                if sum(len(line) for (_, line), _ in block) >= min_bytes:
+                    deleted.update(range(i, i + len(block)))
+        gone = {number for start, end in runs(deleted) for number in range(own[start][0], own[end - 1][0] + 1)}
+        yield doc_id, "\n".join(without(text.split("\n"), gone))
+
+
 def runs(positions):
     """The maximal runs of a set of positions, with exclusive ends."""
     starts = sorted(i for i in positions if i - 1 not in positions)

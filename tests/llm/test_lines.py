@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from shoplake.llm import queries
 from shoplake.llm.lines import PAIRING, remove_repeated_lines
 from shoplake.llm.patience import common_blocks
-from tests.llm.brute_force import rank
+from tests.llm.brute_force import rank, without_repeated_lines
 from tests.llm.corpora import awkward, bag, frame, prose, sample_rows
 
 A, B, C, D = (prose(seed, 8) for seed in "ABCD")
@@ -31,7 +31,7 @@ def assert_sound_and_whole(docs, rows):
         first.update(dict.fromkeys(contents(texts[doc_id]), doc_id))
     assert len(rows) == len(docs) and any(row.blocks for row in rows)
     for row in rows:
-        lines, gone = texts[row.doc_id], [number for start, end, _ in row.blocks for number in range(start, end)]
+        lines, gone = texts[row.doc_id], {number for start, end, _ in row.blocks for number in range(start, end)}
         for start, end, source_id in row.blocks:
             block = contents(lines[start:end])
             assert source_id < row.doc_id and sum(map(len, block)) >= 20
@@ -76,6 +76,24 @@ def test_blocks_go_from_the_later_document(spark, earlier, later, expected):
     assert cleaned(spark, earlier, later) == [earlier, expected]
 
 
+def test_an_earlier_holder_of_one_line_hides_no_block_around_it(spark):
+    thread = ["Quote", A, "Reply", "Share"]
+    assert cleaned(spark, [A], thread, thread) == [[A], ["Quote", "Reply", "Share"], [""]]
+
+
+@pytest.mark.parametrize("section_lines", [1, 7, 256])
+def test_equals_a_comparison_of_all_pairs_whatever_the_sections(spark, section_lines):
+    rng = random.Random(2)
+    pool = ["", " ", *"abc", "Reply", "Share this", *(prose(n, 5) for n in range(25))]
+    texts = [rng.choices(pool, k=rng.randrange(40)) for _ in range(30)]
+    for _ in range(40):
+        copied = rng.choice(texts)
+        texts.append(rng.choices(pool, k=3) + copied[rng.randrange(9) :] + rng.choices(pool, k=3) + copied[:9])
+    docs = list(zip(rng.sample(range(500), len(texts)), map("\n".join, texts)))
+    found = remove_repeated_lines(frame(spark, docs), section_lines=section_lines).select("doc_id", "text")
+    assert bag(found.collect()) == bag(without_repeated_lines(docs))
+
+
 def test_lines_that_are_paired_by_a_chance_collision_stay(spark, monkeypatch):
     def colliding(content, purpose):
         return 0 if purpose == PAIRING else xxhash.xxh32_intdigest(content)
