@@ -16,15 +16,16 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoplake.llm.corpus import saved
+from shoplake.llm.warc import storage
 from shoplake.llm.warc.records import GZIP_MAGIC, MAGIC, gzip_successor, parse_records, plain_successor
 from shoplake.operators.joins import lookup
 from shoplake.runtime import release
+from shoplake.sources import files
 
 SPLIT_BYTES = 8 << 20
 SPLITS_PER_TASK = 8
@@ -57,7 +58,9 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, st
 
     Whatever lies inside a payload, even a whole archive, is not a record. A file that is damaged or cut
     off is an error, or, unless ``strict``, gives the records before the damage. An empty file gives none.
+    A record may be longer than a split. Storage that tasks could not open is refused at once.
     """
+    storage.arrow_uri(files.absolute(spark, path))
     listed = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("path"), "length")
     listed = listed.filter(F.col("length") > 0)
     splits_of_file = F.ceil(F.col("length") / split_bytes)
@@ -101,7 +104,7 @@ def _entries(candidates: DataFrame, most_splits: int) -> DataFrame:
 
 def _open(uri: str) -> tuple[BinaryIO, bool]:
     """A file, and whether it is gzipped."""
-    fs, path = FileSystem.from_uri(uri)
+    fs, path = storage.locate(uri)
     file = fs.open_input_file(path)
     return io.BufferedReader(file, BUFFER_BYTES), file.read_at(len(GZIP_MAGIC), 0) == GZIP_MAGIC
 

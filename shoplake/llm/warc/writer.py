@@ -11,13 +11,13 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.clock import RUN_TIME
 from shoplake.llm.corpus import saved, text_bytes
+from shoplake.llm.warc import storage
 from shoplake.llm.warc.records import GZIP_FRAMING, format_record
 from shoplake.operators.joins import lookup
 from shoplake.runtime import release
@@ -46,8 +46,11 @@ def write_warc(
     A null html is empty and a null url ``about:blank``; spaces and control characters in a url are
     percent-encoded. A null id is left out and counts as the smallest. Rows that tie for the largest id are
     all responses, and repeated rows give repeated records. Other columns are ignored; no rows give no files.
+    A page of any length is one record. A folder on storage that tasks could not open is refused at once.
     """
     spark = pages.sparkSession
+    fs, location = files.locate(spark, folder)
+    uri = storage.arrow_uri(fs.makeQualified(location).toUri().toASCIIString())
     if files.list_names(spark, folder):
         raise FileExistsError(folder)
     page_id, payload = F.col("page_id"), text_bytes("html")
@@ -60,10 +63,8 @@ def write_warc(
     records = lookup(pages, originals, "sha1", "left", spread_by=["page_id", "url"])
     records = records.withColumn("original", F.when(~page_id.eqNullSafe(F.col("original.page_id")), F.col("original")))
 
-    fs, location = files.locate(spark, folder)
     fs.mkdirs(location)
-    uri, date = fs.makeQualified(location).toUri().toASCIIString(), f"{crawled_at:%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write_file, folder_uri=uri, gzip_level=gzip_level, date=date)
+    write = partial(_write_file, folder_uri=uri, gzip_level=gzip_level, date=f"{crawled_at:%Y-%m-%dT%H:%M:%SZ}")
     written = saved(records.mapInArrow(write, "name string, n_records long"))
     files.create_text(spark, f"{folder}/_SUCCESS", "")
     release(originals)
@@ -77,7 +78,7 @@ def _write_file(
     records = (_record(date, **row) for part in parts for row in part.to_pylist())
     if (first := next(records, None)) is None:
         return
-    fs, folder = FileSystem.from_uri(folder_uri)
+    fs, folder = storage.locate(folder_uri)
     name = f"part-{TaskContext.get().partitionId():06}.warc{'' if gzip_level is None else '.gz'}"
     # Readers pass over names that begin with an underscore, so a lost task's draft does no harm.
     draft, n_records = f"{folder}/_{name}.{uuid.uuid4().hex}", 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm import queries
 from shoplake.llm.warc.reader import read_warc, resolve_revisits
+from shoplake.llm.warc.storage import arrow_uri
 from shoplake.llm.warc.writer import write_warc
 from tests.llm.corpora import bag, frame, prose, sample_rows
 
@@ -91,3 +92,10 @@ def test_report_of_awkward_pages_equals_brute_force(spark, tmp_path, no_broadcas
 def test_report_equals_brute_force(spark, sample):
     expected = expected_report(sample_rows(sample, "pages", "page_id, url, html"))
     assert bag(queries.warc_round_trip(spark, sample.path).collect()) == bag(expected)
+
+
+def test_hadoop_uris_are_respelt_or_refused():
+    assert arrow_uri("s3a://bucket/a:b") == arrow_uri("S3N://bucket/a:b") == "s3://bucket/a:b"
+    assert arrow_uri("hdfs://host:8020/crawl") == "hdfs://host:8020/crawl"
+    with pytest.raises(ValueError, match="scheme"):
+        arrow_uri("ftp://host/crawl")
