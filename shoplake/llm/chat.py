@@ -6,6 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.joins import lookup
+from shoplake.runtime import counted, parallelism
+
+TURNS_PER_TASK = 128
+
 # Strings that widespread tokenizers and chat templates take for control tokens.
 RESERVED = ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
 
@@ -59,6 +64,7 @@ def expand_examples(
     target_role: str = "assistant",
     train_on_end: bool = False,
     keep_unanswered: bool = False,
+    turns_per_task: int = TURNS_PER_TASK,
 ) -> DataFrame:
     """One training example for each reply in ``conversations``, whose rows are ``conv_id, turn, role, text``.
 
@@ -68,31 +74,26 @@ def expand_examples(
     ``keep_unanswered``, a conversation that does not end in a reply also gives an example of all its
     turns, in which nothing is trainable.
 
-    A null role or text is empty. Null turn numbers come last, ties are ordered by role and text, and
-    a repeated row is a turn of its own. Rows without a ``conv_id`` form one conversation. Other columns
-    are ignored. Turns are shuffled once, before the expansion, and a task holds no more of a conversation than
-    its last example does.
+    A null role or text is empty, and a text may be of any length. Null turn numbers come last, ties are ordered by
+    role and text, and a repeated row is a turn of its own. Rows without a ``conv_id`` form one conversation. Other
+    columns are ignored, and no rows give no examples.
+
+    Turns are shuffled before the expansion, and a task holds no more of a conversation than its last example does.
+    The examples grow with the square of the turns, so those of a conversation with over ``turns_per_task`` are cut
+    by several tasks.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    turns = conversations.select("conv_id", "turn", role, text).repartition("conv_id")
-    header = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.text_start))
-    body = F.concat(template.escape(F.col("text")), F.lit(template.turn_end))
-    turns = turns.withColumns({"header": header, "body": body})
-
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends_at = F.sum(F.length("header") + F.length("body")).over(so_far).cast("int")
-    turns = turns.withColumns({"n_turns": F.row_number().over(in_order), "end": ends_at})
-
-    is_reply, start = (F.col("role") == target_role).alias("is_reply"), (F.col("end") - F.length("body")).alias("start")
-    written = F.struct("n_turns", F.concat("header", "body").alias("text"))
-    whole = turns.groupBy("conv_id").agg(
-        F.array_join(F.sort_array(F.collect_list(written))["text"], "").alias("transcript"),
-        F.collect_list(F.struct("n_turns", is_reply, start, "end")).alias("places"),
-        F.max("n_turns").alias("last"),
-    )
-
-    places = whole.select("conv_id", "transcript", "last", F.inline("places"))
+    # Inside a struct, a null id joins like any other.
+    turns = conversations.select("conv_id", "turn", role, text, F.struct("conv_id").alias("key"))
+    long, n_long = counted(turns.groupBy("key").count().filter(F.col("count") > turns_per_task))
+    if n_long:
+        few, many = (lookup(turns, long, "key", how, ["turn", "text"]) for how in ("left_anti", "left_semi"))
+        dealt = _dealt(_transcripts(many, template, target_role), turns_per_task)
+        transcripts = _transcripts(few, template, target_role).unionByName(dealt)
+    else:
+        transcripts = _transcripts(turns, template, target_role)
+
+    places = transcripts.select("conv_id", "transcript", "last", F.inline("places"))
     is_reply, is_whole, end = F.col("is_reply"), F.col("n_turns") == F.col("last"), F.col("end")
     return places.filter(is_reply | (is_whole & F.lit(keep_unanswered))).select(
         "conv_id",
@@ -127,3 +128,33 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         F.sha2(replies, 256).alias("loss_sha256"),
         F.sum("n_chars").alias("formatted_chars"),
     )
+
+
+def _transcripts(turns: DataFrame, template: ChatTemplate, target_role: str) -> DataFrame:
+    """Per conversation: its formatted ``transcript``, its turns' ``places`` in that, and their ``last`` number."""
+    header = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.text_start))
+    body = F.concat(template.escape(F.col("text")), F.lit(template.turn_end))
+    turns = turns.select("conv_id", "turn", "role", "text").repartition("conv_id")
+    turns = turns.withColumns({"header": header, "body": body})
+
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends_at = F.sum(F.length("header") + F.length("body")).over(so_far).cast("int")
+    turns = turns.withColumns({"n_turns": F.row_number().over(in_order), "end": ends_at})
+
+    is_reply, start = (F.col("role") == target_role).alias("is_reply"), (F.col("end") - F.length("body")).alias("start")
+    written = F.struct("n_turns", F.concat("header", "body").alias("text"))
+    return turns.groupBy("conv_id").agg(
+        F.array_join(F.sort_array(F.collect_list(written))["text"], "").alias("transcript"),
+        F.collect_list(F.struct("n_turns", is_reply, start, "end")).alias("places"),
+        F.max("n_turns").alias("last"),
+    )
+
+
+def _dealt(transcripts: DataFrame, turns_per_task: int) -> DataFrame:
+    """Each transcript in several tasks, each with some of its places, dealt by a hash so that they cost alike."""
+    n_tasks = parallelism(transcripts.sparkSession)
+    n_shares = F.least(F.ceil(F.col("last") / turns_per_task), F.lit(4 * n_tasks))
+    shares = transcripts.withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    own = F.filter("places", lambda place: F.pmod(F.hash(place["n_turns"]), n_shares) == F.col("share"))
+    return shares.withColumn("places", own).repartition(n_tasks, "conv_id", "share").drop("share")
