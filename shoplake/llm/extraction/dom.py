@@ -43,10 +43,13 @@ LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
-    """A node of the DOM. ``names`` has its class, id and role; ``box`` is it or its nearest block-level ancestor."""
+    """A node of the DOM. ``names`` has its class, id and role; ``box`` is it or its nearest block-level ancestor.
+
+    It ``is_anchor`` if its only name is an id, as on a place to link to.
+    """
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
-        self.tag, self.parent, self.names = tag, parent, ""
+        self.tag, self.parent, self.names, self.is_anchor = tag, parent, "", False
         self.depth = parent.depth + 1 if parent else 0
         self.box = parent.box if parent and tag not in BLOCK_LEVEL else self
         self.is_link = tag == "a" or bool(parent and parent.is_link)
@@ -54,6 +57,7 @@ class Element:
         if attributes and tag not in ("html", "body"):
             values = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
             self.names = " ".join([values[name] for name in ("class", "id", "role", "itemprop") if name in values])
+            self.is_anchor = self.names == values.get("id")
             self.is_hidden |= "hidden" in values or bool(INVISIBLE_STYLE.search(values.get("style", "")))
 
 

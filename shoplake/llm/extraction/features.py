@@ -1,48 +1,18 @@
 """What the model sees of each block: its ancestors, its text, and its place on the page."""
 
 import math
-import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 from shoplake.llm.extraction.crf import Observation
-from shoplake.llm.extraction.dom import BLOCK_LEVEL, Block, Element, Page
+from shoplake.llm.extraction.dom import Block, Element, Page
+from shoplake.llm.extraction.names import CONTENT_PARTS, Context, contexts_of
 from shoplake.llm.extraction.outline import DIVISIONS, Outline, with_ancestors
 
-# Words that page authors use in tags, classes, ids and roles, by the part of a page that they name.
-PART_WORDS = {
-    "comments": "comment comments commentlist discussion disqus reply replies respond responses comentarios kommentare",
-    "advert": "ad ads adv advert adverts advertisement advertising adsbygoogle promo promoted sponsor sponsored",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay popup",
-    "form": "form fieldset login newsletter search signup subscribe subscription",
-    "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination skip toolbar",
-    "extras": "author byline meta popular recommended related share sharing social tags teaser trending",
-    "sidebar": "aside complementary rail side sidebar widget widgets",
-    "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "header": "banner brand head header logo masthead top topbar",
-    "article": "article entry post story",
-    "main": "body content main text",
-}
-PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in words.split()}
-CONTENT_PARTS = frozenset(["article", "main"])
-PART_TAGS = frozenset("article aside dialog fieldset footer form header main menu nav search".split())
 # Words of notices, adverts and footers.
 CUE_WORDS = ["©", "advertisement", "cookie", "copyright", "newsletter", "rights reserved", "sponsored", "subscribe"]
 
-NAME_WORD = re.compile(r"[A-Za-z][a-z]+|[A-Z]{2,}(?![a-z])")
-
-
-class Context(NamedTuple):
-    """What an element inherits: tags and parts above it, the innermost two parts, and the nearest names."""
-
-    tags: frozenset[str] = frozenset()
-    parts: frozenset[str] = frozenset()
-    inner: str = ""
-    outer: str = ""
-    region: Element | None = None
-    names: tuple[str, ...] = ()
-
 
 class Place(NamedTuple):
     """Where a block lies, seen from the page's core: its ``zone``, and the ``setting`` that zone and markup make."""
@@ -51,14 +21,15 @@ class Place(NamedTuple):
     setting: str
 
 
-def observations(page: Page) -> list[Observation]:
+def observations(page: Page, furniture_names: Collection[str] = ()) -> list[Observation]:
     """For each block, how it is related to the block before, and its features."""
     if not page.blocks:
         return []
-    contexts, outline = _contexts(page), Outline(page)
-    threads = outline.threads()
+    outline = Outline(page)
+    contexts, threads = contexts_of(outline, furniture_names), outline.threads()
     core = _core(page, contexts, outline, threads)
-    branches = _branches(page, core)
+    trunk = with_ancestors(core)
+    branches = _branches(page, trunk)
     places = list(_places(page, contexts, core, branches))
     marked = {context.inner for block in page.blocks if (context := contexts[block.element]).parts <= CONTENT_PARTS}
     headed = {contexts[block.element].region for block in page.blocks if block.element.box.tag == "h1"}
@@ -81,6 +52,8 @@ def observations(page: Page) -> list[Observation]:
             *[f"under:{part}" for part in context.parts],
             *context.tags,
             *context.names,
+            *context.outer_names,
+            *_hint_features(block, context, zone, outline, trunk),
             setting,
             # The shape of a block counts for more where markup and place say little, so it is weighed per setting.
             *[f"{setting}/{feature}" for feature in shape],
@@ -126,39 +99,21 @@ def _places(
             yield Place(zone, zone if zone in ("core", "within") else "unclear")
 
 
-def _contexts(page: Page) -> dict[Element, Context]:
-    words = {element: _name_words(element) for element in page.elements if element.names or element.tag in PART_TAGS}
-    parts = {element: {PART_OF_WORD[word] for word in own if word in PART_OF_WORD} for element, own in words.items()}
-    contexts, frames = {None: Context()}, _frames(page, parts)
-    for element in page.elements:
-        context = contexts[element.parent]
-        if element.tag in BLOCK_LEVEL:
-            context = Context(context.tags | {f"in:{element.tag}"}, *context[1:])
-        if element in words:
-            context = context._replace(names=tuple(f"name:{word}" for word in words[element]))
-            if named := parts[element] & CONTENT_PARTS if element in frames else parts[element]:
-                part = next(part for part in PART_WORDS if part in named)
-                context = Context(context.tags, context.parts | {part}, part, context.inner, element, context.names)
-        contexts[element] = context
-    return contexts
-
-
-def _name_words(element: Element) -> list[str]:
-    return sorted({word.lower() for word in NAME_WORD.findall(element.names)} | PART_TAGS & {element.tag})
-
-
-def _frames(page: Page, parts: dict[Element, set[str]]) -> set[Element]:
-    """The ``main`` element, the first article with a headline, and all around them.
-
-    Whatever these are called, say a form around the page or a wrapper "with-sidebar", they are no furniture.
-    """
-    articles: dict[Element | None, Element | None] = {None: None}
-    for element in page.elements:
-        is_article = element.tag == "article" or {"article"} <= parts.get(element, set()) <= CONTENT_PARTS
-        articles[element] = element if is_article else articles[element.parent]
-    headed = next(filter(None, (articles[element] for element in page.elements if element.tag == "h1")), None)
-    main = next((element for element in page.elements if element.tag == "main"), None)
-    return with_ancestors(headed) | with_ancestors(main)
+def _hint_features(block: Block, context: Context, zone: str, outline: Outline, trunk: set[Element]) -> list[str]:
+    """A doubtful name above the block, together with what bears it out or belies it."""
+    if context.hint is None:
+        return []
+    part, doubt, holder = context.hint
+    circumstances = [
+        "",
+        part,
+        zone,
+        holder.tag,
+        f"{outline.opening(holder)}/anchor:{holder.is_anchor}",
+        f"links:{outline.link_grade(holder)}",
+        f"depth:{min(block.element.box.depth - holder.depth, 2)}",
+    ]
+    return [f"hint:{doubt}/around core:{holder in trunk}/{circumstance}" for circumstance in circumstances]
 
 
 def _core(page: Page, contexts: dict[Element, Context], outline: Outline, threads: set[Element]) -> Element:
@@ -169,7 +124,7 @@ def _core(page: Page, contexts: dict[Element, Context], outline: Outline, thread
         since_headline = 0 if box.tag == "h1" and not block.link_share else since_headline + 1 + 3 * block.link_share
         weight = math.sqrt(len(block.text)) * (1 - block.link_share) * (1 + 6 / (1 + since_headline))
         weight *= (4 if context.inner else 1) if context.parts <= CONTENT_PARTS else 0.02
-        weight *= 0.2 if box in threads else 1
+        weight *= (0.2 if box in threads else 1) * (0.3 if context.hint else 1)
         is_container = box is context.region or (box.tag in DIVISIONS and 2 * outline.chars[box] > outline.chars[None])
         container = box.parent.box if box.parent and not is_container else box
         prose[container] += weight
@@ -178,9 +133,9 @@ def _core(page: Page, contexts: dict[Element, Context], outline: Outline, thread
     return max(prose, key=prose.get)
 
 
-def _branches(page: Page, core: Element) -> dict[Element, Element]:
-    """For each element, where its subtree leaves the path from the root to ``core``; on that path, itself."""
-    trunk, branches = with_ancestors(core), {}
+def _branches(page: Page, trunk: set[Element]) -> dict[Element, Element]:
+    """For each element, where its subtree leaves the ``trunk`` from the root to the core; on that path, itself."""
+    branches = {}
     for element in page.elements:
         branches[element] = element if element in trunk or element.parent in trunk else branches[element.parent]
     return branches
@@ -191,9 +146,9 @@ def _text_features(block: Block) -> list[str]:
     features = [f"length:{min(len(text).bit_length(), 10)}", f"links:{links}"]
     if text[-1] in ".!?…。":
         features.append("sentence")
-    if len(text) < 256:
-        lowered = text.lower()
-        features += [f"cue:{word}" for word in CUE_WORDS if word in lowered]
+    lowered = text.lower()
+    if cues := [f"cue:{word}" for word in CUE_WORDS if word in lowered]:
+        features += [*cues, f"cue/{features[0]}"]
     return features
 
 

@@ -1,5 +1,9 @@
 """Train the block labeller on labelled pages, and extract the main text of a table of pages with it."""
 
+import json
+from dataclasses import asdict, dataclass
+from typing import Self
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +12,27 @@ from shoplake.llm.corpus import text_bytes, text_function
 from shoplake.llm.extraction.crf import ChainModel, fit_chain_model
 from shoplake.llm.extraction.dom import Page
 from shoplake.llm.extraction.features import observations
+from shoplake.llm.extraction.names import furniture_names
 from shoplake.llm.patience import common_blocks
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = 2000) -> ChainModel:
+@dataclass(frozen=True)
+class Extractor:
+    """What is learned from labelled pages: the ``chain`` model, and the ``names`` of furniture for its features."""
+
+    chain: ChainModel
+    names: frozenset[str]
+
+    def to_json(self) -> str:
+        return json.dumps({"chain": asdict(self.chain), "names": sorted(self.names)})
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        saved = json.loads(text)
+        return cls(ChainModel(**saved["chain"]), frozenset(saved["names"]))
+
+
+def fit_extractor(labelled: DataFrame, max_pages: int = 2000) -> Extractor:
     """Learn from pages with their ``html`` and their ``main_text``, which has one block per line.
 
     The model is fitted on at most ``max_pages`` of them, chosen by a hash. A block is labelled as main
@@ -25,18 +46,20 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2000) -> ChainModel:
         labels = [0] * len(page.blocks)
         for start, _, length in common_blocks([block.text for block in page.blocks], lines):
             labels[start : start + length] = [1] * length
-        examples.append((observations(page), labels))
-    return fit_chain_model(examples)
+        examples.append((page, labels))
+    names = furniture_names(examples)
+    return Extractor(fit_chain_model([(observations(page, names), labels) for page, labels in examples]), names)
 
 
-def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: Extractor) -> DataFrame:
     """Every row with ``text``, the blocks of its whole ``html`` that ``model`` takes for the article, and ``n_chars``.
 
     Character references are decoded, white space in a block, ``<br>`` included, becomes one space, and blocks
     are joined in page order by line breaks. Scripts, styles, controls and hidden elements have no blocks.
-    A null or empty page, or one without main text, gives an empty text. Each row is handled on its own,
-    without a shuffle; other columns pass through, and those with these two names are replaced. The model
-    travels with the tasks: its size follows from the pages it was fitted on, not from ``pages``.
+    A null or empty page, or one without main text, gives an empty text, and an empty table stays empty. Each row
+    is handled on its own, however long or often repeated, without a shuffle; other columns pass through, and those
+    with these two names are replaced. The model travels with the tasks: its size follows from the pages it was
+    fitted on, not from ``pages``.
     """
 
     def extract(sources: pa.Array) -> pa.Array:
@@ -47,7 +70,8 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def main_text(source: str, model: ChainModel) -> str:
+def main_text(source: str, model: Extractor) -> str:
     """The main text of one page."""
     page = Page(source)
-    return "\n".join([block.text for block, label in zip(page.blocks, model.decode(observations(page))) if label])
+    labels = model.chain.decode(observations(page, model.names))
+    return "\n".join([block.text for block, label in zip(page.blocks, labels) if label])

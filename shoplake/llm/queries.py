@@ -1,12 +1,14 @@
-"""Each operator over a whole table of a data folder, with its usual settings, as a compact report."""
+"""Each operator over a whole table of a data folder, with its usual settings, mostly as a compact report."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.classifier.rules import fit_classifier, score_documents
+from shoplake.llm.chat import expand_examples
+from shoplake.llm.classifier.rules import RuleEnsemble, fit_classifier, score_documents
 from shoplake.llm.codes.quantiser import encode_vectors, train_codebooks
 from shoplake.llm.corpus import KEY, keyed, saved
 from shoplake.llm.decontamination import mark_contamination
+from shoplake.llm.extraction.main_text import Extractor, extract_main_text, fit_extractor
 from shoplake.llm.infilling import fill_in_middle, restored
 from shoplake.llm.lines import remove_repeated_lines
 from shoplake.llm.packing import pack_lengths
@@ -19,7 +21,8 @@ from shoplake.llm.tokens import Tokenizer
 from shoplake.llm.warc.reader import read_warc, resolve_revisits
 from shoplake.llm.warc.writer import PAGE_ID_FIELD, write_warc
 from shoplake.operators.joins import lookup
-from shoplake.runtime import scratch_folder
+from shoplake.runtime import scratch_folder, small_table
+from shoplake.sources import files
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +94,26 @@ def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None
     return records.select("page_id", *full, "record_type", F.col("original.page_id").alias("refers_to"))
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One formatted training example for each assistant turn, with the span of it that is trainable."""
+    return expand_examples(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def train_extractor(spark: SparkSession, data_dir: str, model_file: str) -> DataFrame:
+    """Fit the HTML extractor to ``labelled_pages`` and save it to a new file; return how many it extracts exactly."""
+    pages = read_corpus_table(spark, data_dir, "labelled_pages")
+    model = fit_extractor(pages)
+    files.create_text(spark, model_file, model.to_json())
+    n_exact = F.count_if(F.col("text") == F.col("main_text")).alias("n_exact")
+    return extract_main_text(pages, model).agg(F.count("*").alias("n_pages"), n_exact)
+
+
+def page_texts(spark: SparkSession, data_dir: str, model_file: str) -> DataFrame:
+    """The main text of every page, by a saved extractor."""
+    model = Extractor.from_json(files.read_text(spark, model_file))
+    return extract_main_text(read_pages(spark, data_dir), model).select("page_id", "url", "text", "n_chars")
+
+
 def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how its lines are rearranged for infilling, and digests of that text and of the one restored."""
     return fill_in_middle(read_documents(spark, data_dir)).select(
@@ -122,3 +145,16 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     scored = score_documents(docs, fit_classifier(docs, labels.filter(~held_out)), threshold)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def train_quality_classifier(spark: SparkSession, data_dir: str, model_file: str) -> DataFrame:
+    """Fit the quality classifier without holding labels out, and save it to a new file; return its rules in words."""
+    model = fit_classifier(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+    files.create_text(spark, model_file, model.to_json())
+    return small_table(spark, [{"rule": str(rule)} for rule in model.rules], "rule string")
+
+
+def classify_documents(spark: SparkSession, data_dir: str, model_file: str, threshold: float = 0.7) -> DataFrame:
+    """Every document with its score by a saved quality classifier, and the rules that led to it."""
+    model = RuleEnsemble.from_json(files.read_text(spark, model_file))
+    return score_documents(read_documents(spark, data_dir), model, threshold)

@@ -1,9 +1,12 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.llm import queries
 from shoplake.llm.chat import RESERVED, ChatTemplate, expand_examples, read_back
 from tests.llm import brute_force
-from tests.llm.corpora import bag, frame
+from tests.llm.corpora import bag, frame, sample_rows
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -55,6 +58,27 @@ def test_conversations_survive_the_round_trip(spark, template):
     assert bag(row[:5] for row in found.collect()) == bag(brute_force.conversation_digests(PLAIN + AWKWARD))
 
 
+def test_a_long_conversation_is_cut_by_many_tasks_with_the_same_digests(spark, no_broadcast, settings):
+    settings("spark.sql.shuffle.partitions", "12")
+    long = [(9, turn, ["user", "assistant"][turn % 2], f"made-up turn {turn}") for turn in range(4000)]
+    rows = [*PLAIN, *AWKWARD, *long, *((None, *row[1:]) for row in long[:200])]
+    examples = expand_examples(frame(spark, rows, TURNS), keep_unanswered=True)
+
+    placed = examples.select("conv_id", F.spark_partition_id()).collect()
+    tasks = Counter(task for conv_id, task in placed if conv_id == 9)
+    assert tasks.total() == 2000 and max(tasks.values()) < 500
+    digests = read_back(examples)
+    assert bag(row[:5] for row in digests.collect()) == bag(brute_force.conversation_digests(rows))
+    assert "Python" not in digests._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_examples_of_a_table_hold_every_reply_once(spark, sample):
+    expected = brute_force.conversation_digests(sample_rows(sample, "conversations", "conv_id, turn, role, text"))
+    found = read_back(queries.chat_examples(spark, sample.path)).filter("loss_chars > 0")
+    replies = found.select("conv_id", "loss_chars", "loss_sha256")
+    assert bag(replies.collect()) == bag((row[0], *row[3:]) for row in expected if row[3])
+
+
 def test_no_text_can_forge_a_control_string(spark):
     for row in expand_examples(frame(spark, AWKWARD, TURNS), keep_unanswered=True).collect():
         assert [row.text.count(marker) for marker in ChatTemplate().markers] == [row.n_turns] * 3

@@ -134,3 +134,11 @@ def test_report_is_accurate_on_held_out_labels_and_never_reads_them(spark, sampl
         changed = spark.read.parquet(f"{sample.path}/{table}.parquet").withColumns(columns)
         changed.write.parquet(f"{tmp_path}/{table}.parquet")
     assert bag(queries.quality_scores(spark, str(tmp_path)).collect()) == bag(scores)
+
+
+def test_a_saved_classifier_scores_another_corpus(spark, sample, tmp_path):
+    model_file = str(tmp_path / "model.json")
+    rules = {row.rule for row in queries.train_quality_classifier(spark, sample.path, model_file).collect()}
+    frame(spark, [row[:2] for row in labelled([60, 63])]).write.parquet(f"{tmp_path}/documents.parquet")
+    for row in queries.classify_documents(spark, str(tmp_path), model_file).collect():
+        assert not row.predicted and set(row.reasons) < rules

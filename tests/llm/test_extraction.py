@@ -8,10 +8,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shoplake.llm import queries
 from shoplake.llm.extraction.crf import ChainModel, Likelihood
 from shoplake.llm.extraction.dom import Page
 from shoplake.llm.extraction.features import observations
 from shoplake.llm.extraction.main_text import extract_main_text, fit_extractor
+from shoplake.llm.extraction.names import contexts_of
 from shoplake.llm.extraction.outline import Outline
 from tests.llm.corpora import bag, frame, prose
 
@@ -81,6 +83,27 @@ def test_headline_and_threads_are_found_without_any_name():
     assert [routes[block.element.box] for block in page.blocks] == [(1, 1)] * 2 + [(0, 0)] * 2 + [(1, 2)] * 4
 
 
+@pytest.mark.parametrize(
+    "source, part, hint",
+    [
+        ("<h1>News</h1><p>Long story</p><div class='box sidebar'>x</div>", "sidebar", None),
+        ("<article class='post category-social'>x</article>", "article", ("extras", "compound")),
+        ("<div class=sidebar><h2>News</h2><p>x</p></div>", "", ("sidebar", "frame")),
+        ("<h1>News</h1><p>Long story</p><section id=legal><h2>Law</h2>x</section>", "", ("footer", "chapter")),
+    ],
+)
+def test_a_name_that_the_page_belies_is_only_a_hint(source, part, hint):
+    page = Page(source)
+    context = contexts_of(Outline(page))[page.blocks[-1].element]
+    assert (context.inner, context.hint and context.hint[:2]) == (part, hint)
+
+
+def test_cue_words_are_seen_in_blocks_of_any_length():
+    for n_words in (1, 5000):
+        ((_, features),) = observations(Page(f"{prose(1, n_words)} Subscribe"))
+        assert "cue:subscribe" in features
+
+
 def test_likelihood_gradient_and_viterbi_equal_enumeration():
     rng = random.Random(1)
     chains = [[(rng.choice("rs"), rng.sample("abcde", 2)) for _ in range(n)] for n in (1, 3, 7, 7)]
@@ -111,6 +134,17 @@ def test_held_out_pages_are_extracted_exactly(spark, model):
     rows = extract_main_text(frame(spark, [*map(labelled_page, range(1000, 1300))], LABELLED), model).collect()
     assert sum(row.text == row.main_text for row in rows) >= 0.98 * 300
     assert all(row.n_chars == len(row.text) for row in rows)
+    assert "zzz" in model.names and "article" not in model.names
+
+
+def test_a_saved_extractor_serves_another_folder(spark, tmp_path):
+    frame(spark, [*map(labelled_page, range(200))], LABELLED).write.parquet(f"{tmp_path}/labelled_pages.parquet")
+    source, expected = labelled_page(1000)
+    pages = frame(spark, [(1, None, source)], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    n_pages, n_exact = queries.train_extractor(spark, tmp_path, f"{tmp_path}/model.json").first()
+    assert n_pages == 200 and n_exact > 190
+    assert queries.page_texts(spark, tmp_path, f"{tmp_path}/model.json").first() == (1, None, expected, len(expected))
 
 
 def test_awkward_pages(spark, model):
