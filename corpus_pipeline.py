@@ -1,7 +1,8 @@
 """From raw documents to a plan of packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that
-the stage before kept. All but the last return the columns of ``documents``.
+the stage before kept. All but the last return the columns of ``documents``, whatever their names, with nulls
+in the other columns left as they are. Every stage reads whole texts of any length, and keeps an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,15 @@ from shoplake.sources.output import Layout, OutputFolder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, as null and empty ones are, or too repetitive."""
+    """Drop the documents that are too short, as null and empty ones are, or too repetitive, each row on its own."""
     return keeping_columns(docs, lambda texts: assess_quality(texts).filter("kept"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete blocks of lines that an earlier document has, and drop the documents that lose all their lines.
 
-    ``n_chars`` is counted anew. A text that had no lines stays, a null one as an empty text.
+    ``n_chars`` is counted anew. A text that had no lines stays, a null one as an empty text. Rows that share an id,
+    repeated ones too, take nothing from each other.
     """
     is_emptied = (F.col("n_removed_lines") > 0) & (F.col("n_removed_lines") == F.col("n_lines"))
     cleaned = keeping_columns(docs, lambda texts: remove_repeated_lines(texts).filter(~is_emptied))
@@ -37,18 +39,29 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near-duplicates."""
+    """Keep one row, that with the smallest id, of each group of near-duplicates.
+
+    Null and empty texts are one group, and of repeated rows one stays. A null id comes last, and a hash of the text
+    settles a tie.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that have ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts are clean. Repeated rows stay or go together, whatever their ids.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in sequences of 2,048 that repeat no source. With near copies gone, a cluster is one text."""
-    return pack_documents(docs, Tokenizer().count(), F.col("source"), F.xxhash64(text_bytes()))
+def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Place every token in sequences of 2,048 that repeat no source. With near copies gone, a cluster is one text.
+
+    A null or empty text is one end-of-text token, and a long one is cut into pieces. A null source conflicts with
+    nothing. Repeated rows are all packed, in different sequences.
+    """
+    return pack_documents(docs, Tokenizer(vocabulary).count(), F.col("source"), F.xxhash64(text_bytes()))
 
 
 STAGES = [
@@ -60,13 +73,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, vocabulary: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, and return the packing plan.
 
     Each stage is written as Parquet to the output folder, by default a new one in the shared folder, and read
     back by the next. In the end it holds the cleaned ``documents`` and their ``plan``, and its note ``rows_after``
     has the rows that each stage left. Started again on the same folders, the job skips the stages that are done.
+    ``vocabulary`` is as for ``Tokenizer``, and is checked before the first stage.
     """
+    Tokenizer(vocabulary)
     output, source = OutputFolder(spark, output_dir), files.absolute(spark, sf_dir)
     if output.notes.get("source", source) != source:
         raise ValueError(f"{output.root} holds the results of {output.notes['source']}")
@@ -75,9 +90,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         if name in rows_after:
             continue
         docs = output.read("documents") if rows_after else read_documents(spark, sf_dir)
-        table = "plan" if name == STAGES[-1][0] else "documents"
+        table, options = ("plan", [vocabulary]) if name == STAGES[-1][0] else ("documents", [])
         with scratch_scope():
-            result = stage(spark, docs, sf_dir)
+            result = stage(spark, docs, sf_dir, *options)
             with freeing_shuffles(spark), output.transaction() as transaction:
                 transaction.replace(table, result, layout=Layout(options={"compression": "zstd"}))
                 n_rows = transaction.entries()[table].n_rows
@@ -86,10 +101,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return output.read("plan")
 
 
-def token_sequences(spark: SparkSession, output_dir: str) -> DataFrame:
+def token_sequences(spark: SparkSession, output_dir: str, vocabulary: str | None = None) -> DataFrame:
     """The training sequences of a finished run: their ``tokens``, and the ``doc_ids`` and ``offsets`` of the pieces."""
     output = OutputFolder(spark, output_dir)
-    return assemble_sequences(output.read("documents"), output.read("plan"), Tokenizer().ids())
+    return assemble_sequences(output.read("documents"), output.read("plan"), Tokenizer(vocabulary).ids())
 
 
 if __name__ == "__main__":
