@@ -3,6 +3,7 @@
 These rules hold for all of them:
 
 - A null text counts as empty, and an empty table gives an empty result.
+- A text of any length is processed whole, by one task, which must be able to hold it several times over.
 - A row is known by its id together with a hash of its text, so rows that share an id stay apart.
   Of two rows with one id neither is earlier, and a null id comes after all others.
 - Other columns pass through. One that has the name of a result column is replaced by it.

@@ -29,7 +29,7 @@ def mark_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints link when they differ in at most ``max_distance`` bits, 4 at the most. Texts without
     words, null ones too, have the fingerprint 0 and so form one group. Rows with a null or repeated id
     are grouped by their own texts; a group of null ids alone has a null ``component_id``. Columns
-    with these two names are replaced.
+    with these two names are replaced. All shingles of a text count, however long it is.
     """
     return with_notes(docs, near_duplicate_groups(docs, shingle_words, max_distance), lambda note: note)
 

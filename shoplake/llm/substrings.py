@@ -40,8 +40,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ``n_words`` before the cut, ``n_removed``, and ``spans``, the maximal removed runs as word positions
     from 0 with exclusive ends. Columns with these names are replaced.
 
-    Every row is returned. A null text becomes empty. Rows with one id take nothing from each other, nor
-    a text from itself, and a null id comes last.
+    Every row is returned, and even a very long text is searched to its end. A null text becomes empty. Rows with
+    one id take nothing from each other, nor a text from itself, and a null id comes last.
     """
     winnowing = Winnowing(Words, min_words, math.ceil(ANCHOR_SHARE * min_words))
     pieces, copies = narrowed(docs, winnowing, every_occurrence=False)

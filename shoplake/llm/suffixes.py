@@ -50,8 +50,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, bucket_size: in
     exactly what remains; ``text`` also loses the characters that a cut has split. Columns with these
     names are replaced. A task sorts about ``bucket_size`` suffixes.
 
-    Every row is returned. A null text becomes empty. Ids play no part, so a repeated row is a copy
-    like any other.
+    Every row is returned, and even a very long text is searched to its end. A null text becomes empty. Ids play
+    no part, so a repeated row is a copy like any other.
     """
     if bucket_size < 16:
         raise ValueError("a bucket must hold many more suffixes than the two at its boundaries")

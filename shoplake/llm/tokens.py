@@ -35,6 +35,8 @@ class Tokenizer:
     """
 
     def __init__(self, vocabulary: str | None = None):
+        if not vocabulary and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"name a vocabulary file, or set TOKENIZER_DIR to a folder with {DEFAULT_VOCABULARY}")
         path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         self._encoder = _Encoder(path.read_bytes())
 

@@ -1,3 +1,4 @@
+import os
 import runpy
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shoplake.llm.corpus import saved
-from shoplake.llm.tokens import Tokenizer
+from shoplake.llm.tokens import DEFAULT_VOCABULARY, Tokenizer
 from shoplake.sources.output import OutputFolder
 from tests.llm import brute_force
 from tests.llm.corpora import WORKING_NAMES, awkward, bag, frame, prose
@@ -50,6 +51,27 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert bag([piece.doc_id] for piece in plan if piece.token_start == 0) == bag(zip(survivors[-1]))
 
 
+def test_each_stage_takes_awkward_rows_that_no_earlier_stage_has_removed(spark, tmp_path):
+    docs, stages = data_folder(spark, tmp_path, awkward()), dict(corpus_pipeline.STAGES)
+
+    def ids_after(name):
+        return [row.doc_id for row in stages[name](spark, docs, str(tmp_path)).collect()]
+
+    assert bag(zip(ids_after("benchmark_decontamination"))) == bag(row[:1] for row in awkward())
+    assert {1, 2, 3} <= set(ids_after("line_dedup")) & set(ids_after("best_fit_packing"))
+    assert sorted(doc_id for doc_id in ids_after("simhash_near_dedup") if doc_id in (1, 2, 3, 6, 7)) == [1, 6, 6]
+
+
+def test_a_very_long_text_is_packed_whole_with_the_vocabulary_given(spark, tmp_path, monkeypatch):
+    docs = data_folder(spark, tmp_path, [(1, "\n".join(prose(line, 30) for line in range(6000)))])
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="vocabulary"):
+        corpus_pipeline.run(spark, str(tmp_path))
+    plan = corpus_pipeline.run(spark, str(tmp_path), vocabulary=vocabulary)
+    assert plan.agg(F.sum("n_tokens")).first()[0] == docs.select(Tokenizer(vocabulary).count()).first()[0]
+
+
 def test_no_documents_give_an_empty_plan(spark, tmp_path):
     data_folder(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
