@@ -1,8 +1,9 @@
 """Forecasting monthly sales per category from trend and season, with one model for a history of any length.
 
-A month's forecast is the category's sales of the last twelve months, times that calendar month's share
-of them, times the shop's growth. Each factor moves away from the plain monthly mean only as far as the
-sales bear it out, so a short history or a stray old sale needs no case of its own.
+A month's forecast is the category's monthly mean of the last twelve months, times that calendar month's season,
+times the shop's growth. It leaves the mean only as far as the last two years ran alike. Of the two years' seasons
+the milder counts, and of the year's growth and the latest the milder. So neither a single promotion nor growth that
+has ended is projected, and a short history or a stray old sale needs no case of its own.
 """
 
 from collections.abc import Mapping
@@ -22,10 +23,15 @@ from shoplake.runtime import checkpoint
 # season as much as the whole shop's.
 GROWTH_PRIOR = 200
 SEASON_PRIOR = 200
+LATEST_MONTHS = 2
+# The quantiles between which a month's change on the year before is no exception.
+USUAL_CHANGES = (0.15, 0.85)
+# Two years count as alike only beyond this many standard deviations of chance.
+SIGNIFICANCE = 3
 
 OUTLOOKS = """array<struct<
     run string, start int, target int,
-    growth double, shop_share double, seasonality double, was_open double, usual_share double
+    likeness double, shop_factor double, shares array<double>, was_open double, usual_share double
 >>"""
 
 
@@ -60,8 +66,8 @@ def forecast_category_sales(
         counts.withColumn("outlook", F.explode(constant(outlooks, OUTLOOKS)))
         .groupBy("category", "outlook")
         .agg(
-            sales_in(month.between(start - 12, start - 1)).alias("last_year"),
-            sales_in(month == target - 12).alias("in_season"),
+            F.array(*(sales_in(month.between(start - ago, start - ago + 11)) for ago in (12, 24))).alias("in_year"),
+            F.array(*(sales_in(month == target - ago) for ago in (12, 24))).alias("in_season"),
             sales_in(month == target).alias("actual"),
         )
     )
@@ -70,8 +76,8 @@ def forecast_category_sales(
         "outlook.run",
         month_label(target).alias("month"),
         F.when(F.col("outlook.run") == "backtest", F.col("actual")).alias("actual_sales"),
-        _prediction(F.col("last_year"), F.col("in_season"), F.col("outlook")).alias("predicted_sales"),
-        (F.col("last_year") / 12).alias("baseline_sales"),
+        _prediction(F.col("in_year"), F.col("in_season"), F.col("outlook")).alias("predicted_sales"),
+        (F.col("in_year")[0] / 12).alias("baseline_sales"),
     )
 
 
@@ -85,27 +91,53 @@ def backtest_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _outlook(shop: Mapping[int, int], start: int, ahead: int) -> dict[str, float]:
+def _outlook(shop: Mapping[int, int], start: int, ahead: int) -> dict:
     """What the whole shop's sales by month before ``start`` say about the month that lies ``ahead`` of it."""
     before, last = np.array([shop.get(month, 0) for month in range(start - 24, start)], float).reshape(2, 12)
     if not last.any():
-        return dict.fromkeys(["growth", "shop_share", "seasonality", "was_open", "usual_share"], 0.0)
+        return dict.fromkeys(["likeness", "shop_factor", "was_open", "usual_share"], 0.0) | {"shares": [0.0, 0.0]}
     # A month tells of growth as far as both years cover it. One with far fewer sales in a year is not covered.
     fewer, more = np.minimum(before, last), np.maximum(before, last).clip(1)
-    evidence = fewer * (fewer / more) ** 4
+    evidence, changes = fewer * (fewer / more) ** 4, np.log(last.clip(1) / before.clip(1))
+    yearly, latest = (
+        evidence[-n:] @ changes[-n:] / (evidence[-n:].sum() + GROWTH_PRIOR * n / 12) for n in (12, LATEST_MONTHS)
+    )
+    is_covered, earlier = 4 * before > last, last[ahead]
+    if is_covered[ahead]:
+        # The month of the year before, had it changed no more than the other months did.
+        earlier = before[ahead] * np.exp(np.clip(changes[ahead], *np.quantile(changes[is_covered], USUAL_CHANGES)))
+    levels = np.array([last[ahead], earlier]) * np.exp(np.median([0, yearly, latest])) / last.mean()
     sales_until_then = sum(count for month, count in shop.items() if month <= start + ahead - 12)
     return {
-        "growth": np.exp(evidence @ np.log(last.clip(1) / before.clip(1)) / (evidence.sum() + GROWTH_PRIOR)),
-        "shop_share": last[ahead] / last.sum(),
-        # By chance alone, counts vary as much as their mean; the rest is season.
-        "seasonality": 1 - last.mean() / max(last.var(), last.mean()),
+        "likeness": _likeness(before[is_covered] * np.exp(yearly), last[is_covered]),
+        "shop_factor": np.median([1, *levels]),
+        "shares": [last[ahead] / last.sum(), before[ahead] / before.sum() if is_covered[ahead] else 0.0],
         "was_open": min(1.0, sales_until_then / (last.mean() / 2)),
         # The share of the month in which the average sale falls, to which months without trade add nothing.
         "usual_share": last @ last / last.sum() ** 2,
     }
 
 
-def _prediction(last_year: Column, in_season: Column, outlook: Column) -> Column:
-    own_share = (in_season + SEASON_PRIOR * outlook["shop_share"]) / (last_year + SEASON_PRIOR)
-    seasonal = outlook["growth"] * (1 / 12 + outlook["seasonality"] * (own_share - 1 / 12))
-    return last_year * (outlook["was_open"] * seasonal + (1 - outlook["was_open"]) * outlook["usual_share"])
+def _likeness(one: np.ndarray, other: np.ndarray) -> float:
+    """From 0 to 1, how much of their ups and downs two series of counts share beyond chance."""
+    if len(one) < 2:
+        return 0.0
+    swings, other_swings = one - one.mean(), other - other.mean()
+    # By chance alone, a count varies as much as it is large.
+    by_chance = np.sqrt(swings**2 @ other + other_swings**2 @ one)
+    shared = swings @ other_swings
+    return 2 * shared / (swings @ swings + other_swings @ other_swings) if shared > SIGNIFICANCE * by_chance else 0.0
+
+
+def _prediction(in_year: Column, in_season: Column, outlook: Column) -> Column:
+    """From a category's sales in the last year and the one before, in all and in the target's calendar month."""
+
+    def against_shop(year: int) -> Column:
+        shop_share = outlook["shares"][year]
+        own_share = (in_season[year] + SEASON_PRIOR * shop_share) / (in_year[year] + SEASON_PRIOR)
+        return F.try_divide(own_share, shop_share)
+
+    last = F.coalesce(against_shop(0), F.lit(1.0))
+    own_factor = F.sort_array(F.array(F.lit(1.0), last, F.coalesce(against_shop(1), last)))[1]
+    seasonal = in_year[0] / 12 * (1 + outlook["likeness"] * (outlook["shop_factor"] * own_factor - 1))
+    return outlook["was_open"] * seasonal + (1 - outlook["was_open"]) * in_year[0] * outlook["usual_share"]

@@ -179,6 +179,26 @@ def test_forecast_holds_for_any_length_of_history_and_a_stray_sale(spark, sample
     assert errors().model_error == pytest.approx(plain.model_error, rel=0.01)
 
 
+# Sales by the month, from 0 for January 2023.
+HISTORIES = {
+    "growth that has ended": lambda month: 800 if month < 12 else 1000 + 10 * (month % 3),
+    "one promotion": lambda month: 1500 if month == 15 else 1000,
+    "one promotion in a season": lambda month: 1000 + 900 * (month % 12 == 11) + 500 * (month == 15),
+    "a season after growth has ended": lambda month: (700 if month < 12 else 1000) * (1 + (month % 12 == 11)),
+    "steady growth": lambda month: 500 + 20 * month,
+}
+
+
+@pytest.mark.parametrize("history", HISTORIES)
+def test_forecast_projects_only_what_both_years_bear_out(spark, make_shop, tmp_path, history):
+    months = [month for month in range(29) for _ in range(HISTORIES[history](month))]
+    sales = [(id, 1, 1, None, None, datetime(2023 + month // 12, month % 12 + 1, 1)) for id, month in enumerate(months)]
+    shop = make_shop(shop_sales=sales, products=[(1, "a", "x")], categories=[(1, "x")])
+    categories.forecast_category_sales(spark, shop.path, tmp_path)
+    errors = OutputFolder(spark, tmp_path).read("backtest_errors").first()
+    assert errors.model_error <= errors.baseline_error * (0.3 if history == "steady growth" else 1)
+
+
 def test_the_price_models_limits_can_be_lifted(spark, make_shop):
     shop = make_shop(products=[(id, "p", "x", Decimal(2**id), 1000 * id) for id in range(12)])
     lifted = PriceLimits(math.inf, math.inf, within_quartiles=False)
