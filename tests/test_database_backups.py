@@ -54,7 +54,7 @@ def test_a_restored_database_stands_alone_with_its_rows_comments_and_layout(spar
     assert_same_rows(restore_backup(spark, tmp_path / BACKUP, restored, tmp_path / "restored"), control_figures(after))
     assert looks_of(spark, restored) == looks and spark.table(f"{restored}.product_sales").collect() == ranking
     assert not rows_read(spark, lambda: spark.table(f"{restored}.shop_sales").filter("sold_at < '0001-01-01'"))
-    assert {row.n_statements for row in load_feeds_into(spark, odd.path, restored).collect()} == {0}
+    assert {(job.n_rejected, job.n_written) for job in load_feeds_into(spark, odd.path, restored).collect()} == {(0, 0)}
     for table in STORED_TABLES:
         assert_same_rows(spark.table(f"{restored}.{table}"), after.rows(table))
 
