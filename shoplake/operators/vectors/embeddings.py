@@ -21,9 +21,9 @@ def usable_vectors(df: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     return df.filter((F.size("embedding") == size) & complete & (largest > 0) & (largest < infinity))
 
 
-def as_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The ``embedding`` of one or more rows, in double precision."""
-    return pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
+def as_matrix(rows: pa.Table | pa.RecordBatch, column: str = "embedding") -> np.ndarray:
+    """The vectors of one or more rows, in double precision."""
+    return pc.list_flatten(rows[column]).to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:

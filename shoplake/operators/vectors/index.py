@@ -28,6 +28,7 @@ TRAINING_VECTORS_PER_CELL = 64
 TRAINING_PASSES = 2
 TRIAL_QUERIES = 256
 MIN_PROBES = 4
+EFFORT = 3
 
 
 @dataclass(frozen=True)
@@ -58,24 +59,32 @@ def build_index(vectors: DataFrame, k: int, recall: float = 0.98) -> VectorIndex
     return build(vectors, n_vectors, n_cells, k, recall)
 
 
-def search_index(index: VectorIndex, queries: DataFrame, k: int, effort: int = 3) -> DataFrame:
+def search_index(index: VectorIndex, queries: DataFrame, k: int, effort: int = EFFORT) -> DataFrame:
     """``k`` near members for each query ``query_id, embedding``, with their true cosine and ``position``.
 
     The number of probes was measured with members as queries. Other queries tend to lie between
     the cells, and get ``effort`` times as many.
     """
-    queries, n_probes, members = queries.select("query_id", "embedding"), effort * index.n_probes, index.members
+    probes, members = probed_cells(index, queries, k, effort), index.members
     if isinstance(index.centres, VectorIndex):
-        # No cell is empty, so k of them hold k members.
-        cells = search_index(index.centres, queries, max(n_probes, k), effort).select("query_id", "id")
-        return top_k_in_cells(members, checkpoint(queries.join(cells.toDF("query_id", "cell"), "query_id")), k)
-    probes, seen = measured(_probes(index.centres, queries, n_probes, k), cells=F.collect_set("cell"))
+        return top_k_in_cells(members, checkpoint(probes), k)
+    probes, seen = measured(probes, cells=F.collect_set("cell"))
     if 2 * len(seen["cells"]) < np.count_nonzero(index.centres.sizes):
         # A stored index is sorted by cell, so this filter skips the files and row groups of the other cells.
         members = members.filter(F.col("cell").isin(seen["cells"]))
     return top_k_in_cells(members, probes, k)
 
 
+def probed_cells(index: VectorIndex, queries: DataFrame, k: int, effort: int = EFFORT) -> DataFrame:
+    """Each query once for every ``cell`` that a search for ``k`` members looks into."""
+    queries, n_probes = queries.select("query_id", "embedding"), effort * index.n_probes
+    if isinstance(index.centres, TopCentres):
+        return _probes(index.centres, queries, n_probes, k)
+    # No cell is empty, so k of them hold k members.
+    cells = search_index(index.centres, queries, max(n_probes, k), effort).select("query_id", "id")
+    return queries.join(cells.toDF("query_id", "cell"), "query_id")
+
+
 def approx_neighbours(vectors: DataFrame, k: int, recall: float = 0.96) -> DataFrame:
     """For every usable vector as ``query_id``, ``k`` near others."""
     index = build_index(vectors, k, recall)
@@ -118,7 +127,7 @@ def _index_under_tree(vectors: DataFrame, n_vectors: int, n_cells: int, k: int,
     for rows in [*[training] * TRAINING_PASSES, vectors]:
         nearest = search_index(build_index(means, 1, recall), rows.toDF("query_id", "embedding"), 1, effort=1)
         members = checkpoint(rows.join(nearest.select("query_id", "id").toDF("id", "cell"), "id"))
-        means = _cell_means(members)
+        means = cell_means(members)
     centres = build_index(means, 2 * MIN_PROBES, recall)
 
     trial, n_asked = _draw(vectors, n_vectors, TRIAL_QUERIES), 16 * MIN_PROBES
@@ -132,7 +141,7 @@ def _index_under_tree(vectors: DataFrame, n_vectors: int, n_cells: int, k: int,
         centres, n_asked = replace(centres, n_probes=2 * centres.n_probes), 2 * n_asked
 
 
-def _cell_means(members: DataFrame) -> DataFrame:
+def cell_means(members: DataFrame) -> DataFrame:
     """Each cell as an ``id`` with its members' mean direction, or with any direction if theirs cancel out."""
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") ** 2))
     axes = ", ".join(f"float(avg(embedding[{axis}] / length))" for axis in range(VECTOR_SIZE))
@@ -143,7 +152,6 @@ def _cell_means(members: DataFrame) -> DataFrame:
 
 
 def _probes(top: TopCentres, queries: DataFrame, n_probes: int, k: int) -> DataFrame:
-    """Each query once for every ``cell`` that it looks into."""
     filled = np.flatnonzero(top.sizes).astype(np.int32)
     centres, sizes = top.vectors[filled], top.sizes[filled]
 

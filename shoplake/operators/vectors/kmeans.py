@@ -88,6 +88,16 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate(nearest).astype(np.int32)
 
 
+def local_kmeans(points: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """At most ``k`` centres for a sample that one task holds."""
+    centres = _spread_out(points, k, np.random.default_rng(seed))
+    for _ in range(SEEDING_PASSES):
+        cluster = nearest_centre(points, centres)
+        sizes = np.bincount(cluster, minlength=len(centres))
+        centres = _sum_by_cluster(points, cluster, len(centres))[sizes > 0] / sizes[sizes > 0, None]
+    return centres
+
+
 def _sum_by_cluster(values: np.ndarray, cluster: np.ndarray, k: int) -> np.ndarray:
     return np.column_stack([np.bincount(cluster, column, k) for column in values.T])
 
@@ -95,11 +105,7 @@ def _sum_by_cluster(values: np.ndarray, cluster: np.ndarray, k: int) -> np.ndarr
 def _best_start(sample: DataFrame, k: int) -> np.ndarray:
     def attempt(rows: pa.Table) -> pa.Table:
         points = unit_rows(as_matrix(rows.sort_by("id")))
-        centres = _spread_out(points, k, np.random.default_rng(rows["start"][0].as_py()))
-        for _ in range(SEEDING_PASSES):
-            cluster = nearest_centre(points, centres)
-            sizes = np.bincount(cluster, minlength=len(centres))
-            centres = _sum_by_cluster(points, cluster, len(centres))[sizes > 0] / sizes[sizes > 0, None]
+        centres = local_kmeans(points, k, seed=rows["start"][0].as_py())
         error = ((points - centres[nearest_centre(points, centres)]) ** 2).sum()
         return pa.table({"error": [error], "centres": [centres.tolist()]})
 

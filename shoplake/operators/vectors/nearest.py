@@ -42,9 +42,9 @@ def vector_top_k(corpus: DataFrame, queries: DataFrame, k: int, vectors_per_task
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            yield from _best_matches(shared.value, pa.table(part), k).to_batches()
+            yield from best_matches(shared.value, pa.table(part), k).to_batches()
 
-    return _ranked(corpus.mapInArrow(scan, _match_schema(corpus)), k)
+    return ranked(corpus.mapInArrow(scan, _match_schema(corpus)), k)
 
 
 def top_k_in_cells(corpus: DataFrame, probes: DataFrame, k: int, vectors_per_task: int = VECTORS_PER_TASK) -> DataFrame:
@@ -66,9 +66,9 @@ def top_k_in_cells(corpus: DataFrame, probes: DataFrame, k: int, vectors_per_tas
 
     tiles = tiled(probes, "query_id", "down", "across").cogroup(tiled(corpus, "id", "across", "down"))
     matches = tiles.applyInArrow(
-        lambda queries, part: _best_matches(queries, part.drop_columns(TILE), k), _match_schema(corpus.drop("cell"))
+        lambda queries, part: best_matches(queries, part.drop_columns(TILE), k), _match_schema(corpus.drop("cell"))
     )
-    return _ranked(matches, k)
+    return ranked(matches, k)
 
 
 def _match_schema(corpus: DataFrame) -> StructType:
@@ -76,11 +76,12 @@ def _match_schema(corpus: DataFrame) -> StructType:
     return StructType(kept).add("query_id", "long").add("similarity", "double")
 
 
-def _ranked(matches: DataFrame, k: int) -> DataFrame:
+def ranked(matches: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` most similar ``matches``, with their ``position``."""
     return top_k_per_group(matches, ["query_id"], [F.desc("similarity"), "id"], k)
 
 
-def _best_matches(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
+def best_matches(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
     """Each query's best ``k`` rows in one part of the corpus."""
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if queries.num_rows and corpus.num_rows:
@@ -92,7 +93,7 @@ def _best_matches(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
                 scores[_mismatched(queries["label"][piece], corpus["label"])] = -np.inf
             kth = np.partition(scores, -min(k, len(held)), axis=1)[:, [-min(k, len(held))]]
             query, row = np.nonzero(scores > kth - SHORTLIST_MARGIN)
-            similarity = _cosines(asked[piece], query, held, row)
+            similarity = cosines(asked[piece], query, held, row)
             order = np.lexsort((ids[row], -similarity, query))
             best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
             found.append((query[best] + piece.start, row[best], similarity[best]))
@@ -101,7 +102,7 @@ def _best_matches(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
     return kept.append_column("query_id", queries["query_id"].take(query)).append_column("similarity", [similarity])
 
 
-def _cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+def cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     """Summed in one fixed order, unlike a matrix product, so that equal vectors tie exactly wherever they lie."""
     dots = sum(a[left_rows] * b[right_rows] for a, b in zip(left.T, right.T))
     left_lengths, right_lengths = (np.sqrt(sum(axis * axis for axis in side.T)) for side in (left, right))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.text import WORD
 from shoplake.models.text_embedding import TextModel, embed_texts
 from shoplake.operators.vectors import nearest
+from shoplake.operators.vectors.codes import encode_members, search_codes
 from shoplake.operators.vectors.embeddings import usable_vectors
 from shoplake.operators.vectors.index import approx_neighbours, build_index, search_index
 from shoplake.plans.search.collection import embed_product_text
@@ -13,7 +14,7 @@ from shoplake.runtime import checkpoint
 from shoplake.schemas import PRODUCT_SEARCHES, PRODUCTS
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.tables import read_table
-from shoplake.sources.vectors import load_index, read_vectors, save_index
+from shoplake.sources.vectors import load_codes, load_index, read_vectors, save_index
 
 
 def vector_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -36,9 +37,18 @@ def approx_vector_top_k(spark: SparkSession, data_dir: str, index_dir: str | Non
     return search_vector_index(spark, data_dir, output.root, k)
 
 
+def coded_vector_top_k(spark: SparkSession, data_dir: str, index_dir: str | None = None, k: int = 10) -> DataFrame:
+    """As ``approx_vector_top_k``, with short codes in the index, so that searches fetch only a shortlist of vectors."""
+    output, index = OutputFolder(spark, index_dir), build_index(read_vectors(spark, data_dir), k)
+    save_index(output, index, encode_members(index))
+    return search_vector_index(spark, data_dir, output.root, k)
+
+
 def search_vector_index(spark: SparkSession, data_dir: str, index_dir: str, k: int = 10) -> DataFrame:
-    """Answer a batch of searches approximately, from an index stored earlier."""
-    return _hits(search_index(load_index(OutputFolder(spark, index_dir)), _searches(spark, data_dir), k))
+    """Answer a batch of searches approximately, from an index stored earlier, and by its codes if it has them."""
+    output, searches = OutputFolder(spark, index_dir), _searches(spark, data_dir)
+    index, codes = load_index(output), load_codes(output)
+    return _hits(search_codes(index, codes, searches, k) if codes else search_index(index, searches, k))
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

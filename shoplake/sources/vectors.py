@@ -1,8 +1,10 @@
 """The vector collection, and its index in an output folder."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.operators.vectors.codes import Codes
 from shoplake.operators.vectors.embeddings import as_lists, as_matrix, usable_vectors
 from shoplake.operators.vectors.index import TopCentres, VectorIndex
 from shoplake.schemas import PRODUCT_VECTORS
@@ -11,6 +13,19 @@ from shoplake.sources.tables import read_table
 
 MEMBERS = "index_members"
 CELLS = "index_cells"
+CODES = "index_codes"
+
+# Small row groups let a search skip the cells that it does not need.
+MEMBERS_LAYOUT = Layout(sort_by=["cell", "id"], ranged=True, options={"parquet.block.row.count.limit": "4096"})
+CODES_LAYOUT = Layout(
+    sort_by=["cell", "share"],
+    ranged=True,
+    options={
+        "parquet.block.row.count.limit": "64",
+        "parquet.bloom.filter.enabled#cell": "true",
+        "parquet.bloom.filter.expected.ndv#cell": "1024",
+    },
+)
 
 
 def read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,18 +33,20 @@ def read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_vectors(read_table(spark, data_dir, PRODUCT_VECTORS)).toDF("id", "embedding")
 
 
-def save_index(output: OutputFolder, index: VectorIndex) -> None:
-    """Write every level of the tree sorted by cell, so that a search reads only the cells it probes."""
+def save_index(output: OutputFolder, index: VectorIndex, codes: Codes | None = None) -> None:
+    """Write every level of the tree, and any ``codes``, sorted by cell so that a search reads only those it probes."""
     levels = [index]
     while isinstance(top := levels[-1].centres, VectorIndex):
         levels.append(top)
     cells = pa.table({"cell": range(len(top.sizes)), "size": top.sizes, "embedding": as_lists(top.vectors)})
     with output.transaction() as saved:
         for height, level in enumerate(levels):
-            in_order = level.members.repartitionByRange("cell", "id")
-            saved.replace(f"{MEMBERS}_{height}", in_order, layout=Layout(sort_by=["cell"]))
+            saved.replace(f"{MEMBERS}_{height}", level.members, layout=MEMBERS_LAYOUT)
         saved.replace(CELLS, output.spark.createDataFrame(cells).coalesce(1))
         saved.notes["n_probes"] = [level.n_probes for level in levels]
+        saved.notes["codebooks"] = codes and codes.codebooks.tolist()
+        if codes:
+            saved.replace(CODES, codes.blocks, layout=CODES_LAYOUT)
 
 
 def load_index(output: OutputFolder) -> VectorIndex:
@@ -38,3 +55,9 @@ def load_index(output: OutputFolder) -> VectorIndex:
     for height, n_probes in reversed(list(enumerate(output.notes["n_probes"]))):
         index = VectorIndex(output.read(f"{MEMBERS}_{height}"), index, n_probes)
     return index
+
+
+def load_codes(output: OutputFolder) -> Codes | None:
+    """The codes of the stored index, if it was saved with any."""
+    codebooks = output.notes.get("codebooks")
+    return codebooks and Codes(output.read(CODES), np.array(codebooks))

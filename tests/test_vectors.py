@@ -6,10 +6,10 @@ import regex
 from pyspark.sql import Row
 
 from shoplake.models.text_embedding import embed_texts
-from shoplake.operators.vectors import index, nearest
+from shoplake.operators.vectors import codes, index, nearest
 from shoplake.plans.search import collection, neighbours
 from shoplake.sources.output import OutputFolder
-from shoplake.sources.vectors import read_vectors
+from shoplake.sources.vectors import load_codes, read_vectors
 from tests.brute_force import directions, nearest_vectors
 from tests.support import assert_same_rows
 
@@ -60,9 +60,10 @@ def test_filters_apply_before_the_cut(spark, shop):
     assert_same_rows(neighbours.filtered_vector_search(spark, shop.path), expected)
 
 
-def test_index_answers_this_batch_and_later_ones(spark, shop, make_shop, tmp_path):
+@pytest.mark.parametrize("job", [neighbours.approx_vector_top_k, neighbours.coded_vector_top_k])
+def test_index_answers_this_batch_and_later_ones(spark, shop, make_shop, tmp_path, job):
     corpus = directions(shop.rows("product_vectors"))
-    found = neighbours.approx_vector_top_k(spark, shop.path, tmp_path)
+    found = job(spark, shop.path, tmp_path)
     assert_mostly_hits(found.collect(), directions(shop.rows("product_searches")), corpus, 10)
 
     later = make_shop(product_searches=[(id, None, None, vector) for id, vector in enumerate(corpus[1][:2].tolist())])
@@ -70,6 +71,22 @@ def test_index_answers_this_batch_and_later_ones(spark, shop, make_shop, tmp_pat
     assert_mostly_hits(found.collect(), directions(later.rows("product_searches")), corpus, 10)
 
 
+def test_codes_are_short_split_a_hot_vector_and_go_with_their_index(spark, sample, make_shop, monkeypatch, tmp_path):
+    monkeypatch.setattr(codes, "VECTORS_PER_BLOCK", 100)
+    vectors = sample.rows("product_vectors")
+    hot = directions(vectors)[1][0].tolist()
+    copies = [(-id, hot) for id in range(1, 1000)]
+    shop = make_shop(product_vectors=vectors + copies, product_searches=[(1, None, None, hot)])
+    found = neighbours.coded_vector_top_k(spark, shop.path, tmp_path).collect()
+    assert [row.product_id for row in sorted(found)] == list(range(-999, -989))
+
+    blocks = load_codes(OutputFolder(spark, tmp_path)).blocks.collect()
+    assert sorted(id for block in blocks for id in block.ids) == directions(shop.rows("product_vectors"))[0].tolist()
+    assert all(len(block.codes) == 8 * len(block.ids) <= 8 * 150 for block in blocks)
+    neighbours.approx_vector_top_k(spark, sample.path, tmp_path)
+    assert load_codes(OutputFolder(spark, tmp_path)) is None
+
+
 def test_every_product_gets_near_neighbours(spark, shop):
     corpus = directions(shop.rows("product_vectors"))
     assert_mostly_hits(neighbours.approx_similar_products(spark, shop.path).collect(), corpus, corpus, 5, True)
