@@ -59,6 +59,18 @@ def test_each_piece_gets_the_tightest_bin_that_admits_it(pieces):
         contents[number].append((size, source, cluster))
 
 
+def test_the_plan_of_one_shard_equals_plain_best_fit(spark):
+    rng, bins, expected = random.Random(3), [], []
+    rows = [(i, "", rng.randint(1, 100), rng.choice("abcdefgh"), rng.randrange(150)) for i in range(400)]
+    for doc_id, _, size, source, cluster in sorted(rows, key=lambda row: (-row[2], row[0])):
+        fitting = [held for held in bins if held[1] + size <= 100 and held[2].isdisjoint([source, cluster])]
+        number, used, labels = max(reversed(fitting), key=lambda held: held[1], default=(len(bins), 0, set()))
+        bins = [*(held for held in bins if held[0] != number), (number, used + size, labels | {source, cluster})]
+        expected.append((doc_id, number, used))
+    plan = plan_of(frame(spark, rows, SIZED), capacity=100)
+    assert bag((piece.doc_id, piece.sequence_id, piece.offset) for piece in plan) == bag(expected)
+
+
 def test_a_hot_source_and_a_hot_cluster_are_spread_and_the_plan_is_repeatable(spark):
     rng = random.Random(1)
     rows = [(i, "", rng.randrange(20, 400), rng.choice(["hot", f"s{i % 9}", None]), max(i, 1000)) for i in range(3000)]
