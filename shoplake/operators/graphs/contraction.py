@@ -46,9 +46,12 @@ def contract_block(block: pa.Table, inner: pa.Table) -> pa.Table:
     """
     nodes, ends = np.unique([block["src"].to_numpy(), block["dst"].to_numpy()], return_inverse=True)
     edges, is_inner = Edges(*ends.reshape(2, -1), block["cost"].to_numpy()), np.isin(nodes, inner["node"].to_numpy())
-    draw, up, down = np.random.default_rng(0).permutation(len(nodes)), [], []
+    draw, up, down, kept, n_waves = np.random.default_rng(0).permutation(len(nodes)), [], [], edges, 0
     while True:
         edges = _undominated(edges, len(nodes))
+        # The last junctions save many shortcuts between borders, so the waves after the leanest graph are undone.
+        if len(edges.src) <= len(kept.src):
+            kept, n_waves = edges, len(up)
         goes = _next_wave(edges, is_inner, draw)
         if not goes.any() or len(edges.src) > MAX_GROWTH * block.num_rows:
             break
@@ -56,6 +59,7 @@ def contract_block(block: pa.Table, inner: pa.Table) -> pa.Table:
         down.append(edges.at(goes[edges.dst]))
         staying, shortcuts = edges.at(~goes[edges.src] & ~goes[edges.dst]), down[-1].followed_by(up[-1], len(nodes))
         edges = Edges(*map(np.concatenate, zip(staying, shortcuts)))
+    del up[n_waves:], down[n_waves:]
 
     def packed(waves: list[Edges]) -> pa.Array:
         src, dst, cost = map(np.concatenate, zip(edges.at(slice(0)), *waves))
@@ -67,7 +71,7 @@ def contract_block(block: pa.Table, inner: pa.Table) -> pa.Table:
     for arcs in up + down:
         is_member[arcs.src] = is_member[arcs.dst] = True
     members = pa.ListArray.from_arrays([0, is_member.sum()], nodes[is_member])
-    arrays = {"kept": packed([edges]), "up": packed(up), "down": packed(down[::-1]), "members": members}
+    arrays = {"kept": packed([kept]), "up": packed(up), "down": packed(down[::-1]), "members": members}
     return pa.table({"block": block["block"][:1], **arrays})
 
 

@@ -1,22 +1,24 @@
 """Least costs in a number of Spark steps that hardly grows with the map, from an overlay that is built once.
 
 A level cuts the graph into blocks and replaces the inside of each by shortcuts between its borders. What remains is
-a far smaller graph, which the next level cuts anew, until a small core is left. A search climbs the levels, crosses
-the core and comes down again: two steps for each level, however many blocks its paths cross.
+a far smaller graph, which the next level cuts anew, until at most a small core is left. A search climbs the levels,
+crosses the core and comes down again: two steps for each level, however many blocks its paths cross.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from shoplake.functions.amounts import sum_or_zero
 from shoplake.operators.graphs.blocks import EDGES_PER_BLOCK, BlockGraph, cut_into_blocks
 from shoplake.operators.graphs.contraction import CONTRACTED, LABELS, contract_block, sweep_block
 from shoplake.operators.graphs.paths import least_paths
 from shoplake.operators.joins import lookup
 from shoplake.runtime import checkpoint, counted, measured, parallelism, scratch_table, share_count
 
-# A level that keeps more of its edges than this is the last: the graph is no map, and its core stays large.
+# A level that keeps more of its edges than this is the last: the graph has no main roads, and its core stays large.
 MAX_KEPT_SHARE = 0.8
 
 
@@ -38,11 +40,13 @@ def build_overlay(nodes: DataFrame, edges: DataFrame, edges_per_block: int = EDG
     edges = lookup(cheapest, places.select(F.col("id").alias("dst")), "dst", "left_semi")
     while True:
         placed, n_edges = counted(lookup(edges, places.toDF("src", "place"), "src"))
-        level = _contracted(placed, share_count(nodes.sparkSession, n_edges, edges_per_block))
-        level, left = measured(level, scratch_table, n_kept=F.coalesce(F.sum(F.size("kept")), F.lit(0)))
+        # Above the first level, blocks are as few as may be, so that earlier borders come to lie inside them.
+        fewest = math.ceil(n_edges / edges_per_block)
+        n_blocks = fewest if levels else share_count(nodes.sparkSession, n_edges, edges_per_block)
+        level, left = measured(_contracted(placed, n_blocks), scratch_table, n_kept=sum_or_zero(F.size("kept")))
         levels.append(level.drop("kept"))
         edges = level.select(F.inline("kept")).drop("wave")
-        if not edges_per_block < left["n_kept"] <= MAX_KEPT_SHARE * n_edges:
+        if n_blocks == 1 or not 0 < left["n_kept"] <= MAX_KEPT_SHARE * n_edges:
             core = scratch_table(edges.withColumn("edge_id", F.monotonically_increasing_id()))
             return Overlay(levels, cut_into_blocks(_ends_of(core, places), core, edges_per_block))
 
@@ -52,9 +56,8 @@ def least_costs(overlay: Overlay, sources: DataFrame) -> DataFrame:
     labels = sources.toDF("node").distinct().select("node", F.lit(0.0).alias("cost"), F.col("node").alias("origin"))
     for level in overlay.levels:
         labels = _improved(labels, _swept(labels, level, "up"))
-    across = least_paths(overlay.core, labels.select(F.lit(0).cast("bigint").alias("search"), "node", "cost"))
-    across, entries = across.withColumnRenamed("origin", "entry"), labels.select(F.col("node").alias("entry"), "origin")
-    labels = _improved(labels, lookup(across, entries, "entry", spread_by=["node"]))
+    if overlay.core.n_edges:
+        labels = _improved(labels, _across(labels, overlay.core))
     for level in reversed(overlay.levels):
         labels = _improved(labels, _swept(labels, level, "down"))
     return labels
@@ -79,6 +82,12 @@ def _swept(labels: DataFrame, level: DataFrame, direction: str) -> DataFrame:
     return _by_block(visitors).cogroup(_by_block(blocks)).applyInArrow(sweep_block, LABELS)
 
 
+def _across(labels: DataFrame, core: BlockGraph) -> DataFrame:
+    reached = least_paths(core, labels.select(F.lit(0).cast("bigint").alias("search"), "node", "cost"))
+    entries = labels.select(F.col("node").alias("entry"), "origin")
+    return lookup(reached.withColumnRenamed("origin", "entry"), entries, "entry", spread_by=["node"])
+
+
 def _by_block(rows: DataFrame) -> GroupedData:
     # A block costs far more than its bytes suggest, so Spark is not left to merge small partitions.
     return rows.repartition(parallelism(rows.sparkSession), "block").groupBy("block")

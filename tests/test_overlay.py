@@ -62,9 +62,9 @@ def test_one_stored_overlay_answers_several_searches_without_the_edges(spark, sh
 
 def test_a_map_four_times_as_wide_takes_no_more_steps(spark):
     n_jobs = []
-    for length in (250, 1000):
+    for length in (200, 800):
         nodes, edges = grid(length, 4)
-        overlay = overlay_of(spark, nodes, edges, edges_per_block=800)
+        overlay = overlay_of(spark, nodes, edges, edges_per_block=1000)
         with jobs_started(spark) as jobs:
             rows = least_costs(overlay, spark.range(1)).collect()
         assert len(rows) > 0.9 * len(nodes)
