@@ -6,20 +6,27 @@ each id occurs, which is the exact overlap, and passes over the sizes that could
 """
 
 import math
+from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import trigrams
+from shoplake.operators.fuzzy.matching import MAX_BROADCAST_GRAMS
 from shoplake.operators.joins import narrowed, pair_up
-from shoplake.runtime import checkpoint, fits_broadcast, parallelism, spread
+from shoplake.runtime import counted, parallelism, spread
 
 TEXTS_PER_SHARD = 100_000
 CODE_POINT_BITS = 21
 
+OVERLAP_COLUMNS = ["left_id", "right_id", "left_size", "size", "count"]
+
 
 def posting_lists(texts: DataFrame, texts_per_shard: int = TEXTS_PER_SHARD) -> DataFrame:
-    """The lists of ``texts``, which have a unique ``id`` and a ``text``. Lists of other texts can simply be added."""
+    """The lists of ``texts``, with a unique integer ``id`` and a ``text``. Those of others can simply be added."""
     n_shards = max(1, math.ceil(texts.count() / texts_per_shard))
     shard = F.pmod(F.xxhash64("id"), F.lit(n_shards)).alias("shard")
     lists = _grams(spread(texts, "id")).groupBy("gram", "size", shard)
@@ -30,20 +37,42 @@ def search_lists(terms: DataFrame, lists: DataFrame, threshold: float) -> DataFr
     """Every pair ``left_id, right_id`` of a term and a listed text with a ``similarity`` of at least ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    probes = checkpoint(_grams(terms).toDF("left_id", "left_size", "gram"))
-    lists = narrowed(lists, probes, "gram")
-    if fits_broadcast(probes):
-        # With all lists of a text in one task, the overlaps are counted without shuffling single ids.
-        met = lists.repartition(parallelism(lists.sparkSession), "shard", "size").join(F.broadcast(probes), "gram")
-    else:
-        met = pair_up(lists, probes, "gram")
-    sizes = F.col("left_size"), F.col("size")
-    met = met.filter(F.least(*sizes) / F.greatest(*sizes) >= threshold).withColumn("right_id", F.explode("ids"))
-    overlaps = met.groupBy("shard", *sizes, "left_id", "right_id").count()
-    similarity = (F.col("count") / (sizes[0] + sizes[1] - F.col("count"))).alias("similarity")
+    probes, n_probes = counted(_grams(terms).toDF("left_id", "left_size", "gram"))
+    count_overlaps = _overlaps_by_shard if n_probes <= MAX_BROADCAST_GRAMS else _overlaps_by_join
+    overlaps = count_overlaps(probes, narrowed(lists, probes, "gram"), threshold)
+    similarity = (F.col("count") / (F.col("left_size") + F.col("size") - F.col("count"))).alias("similarity")
     return overlaps.select("left_id", "right_id", similarity).filter(F.col("similarity") >= threshold)
 
 
+def _overlaps_by_shard(probes: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
+    """Broadcast a bounded batch. With all lists of a text in one group, no single id is shuffled."""
+    batch = probes.toArrow().group_by(["left_id", "left_size"]).aggregate([("gram", "list")])
+    shared = lists.sparkSession.sparkContext.broadcast(batch.to_pylist())
+
+    def count(group: pa.Table) -> pa.Table:
+        ids, places = np.unique(pc.list_flatten(group["ids"]).to_numpy(), return_inverse=True)
+        ends, holders = pc.list_value_length(group["ids"]).to_numpy().cumsum(), defaultdict(list)
+        for gram, members in zip(group["gram"].to_pylist(), np.split(places, ends[:-1])):
+            holders[gram].append(members)
+        size, found = group["size"][0].as_py(), [np.empty((len(OVERLAP_COLUMNS), 0), np.int64)]
+        for term in shared.value:
+            own, sizes = [part for gram in term["gram_list"] for part in holders[gram]], (term["left_size"], size)
+            if own and min(sizes) / max(sizes) >= threshold:
+                counts = np.bincount(np.concatenate(own))
+                near = np.flatnonzero(counts / (sum(sizes) - counts) >= threshold)
+                found.append(np.broadcast_arrays(term["left_id"], ids[near], *sizes, counts[near]))
+        return pa.table(list(np.concatenate(found, axis=1)), OVERLAP_COLUMNS)
+
+    groups = lists.repartition(parallelism(lists.sparkSession), "shard", "size").groupBy("shard", "size")
+    return groups.applyInArrow(count, ", ".join(f"{name} long" for name in OVERLAP_COLUMNS))
+
+
+def _overlaps_by_join(probes: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
+    sizes = F.col("left_size"), F.col("size")
+    met = pair_up(probes, lists, "gram").filter(F.least(*sizes) / F.greatest(*sizes) >= threshold)
+    return met.withColumn("right_id", F.explode("ids")).groupBy("left_id", "right_id", *sizes).count()
+
+
 def _grams(texts: DataFrame) -> DataFrame:
     """``id, size, gram`` for each trigram of each text. A gram is its three code points in one number."""
     sets = texts.select("id", trigrams("text").alias("grams"))

@@ -1,6 +1,7 @@
 import pytest
 
 from shoplake.operators import joins
+from shoplake.operators.fuzzy import postings
 from shoplake.operators.fuzzy.postings import posting_lists, search_lists
 from shoplake.plans.matching import names
 from shoplake.sources.output import OutputFolder
@@ -36,8 +37,10 @@ def test_a_later_batch_finds_later_products_and_reads_few_lists(spark, sample, m
 
 
 @pytest.mark.parametrize("threshold", [0.05, 4 / 11, 1.0])
-def test_a_hot_name_is_sharded_and_a_batch_too_large_to_list_is_joined(spark, no_broadcast, monkeypatch, threshold):
-    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 3)
+@pytest.mark.parametrize("bound", [3, 1000])
+def test_a_hot_name_is_sharded_and_a_batch_of_any_size_is_matched(spark, no_broadcast, monkeypatch, threshold, bound):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", bound)
+    monkeypatch.setattr(postings, "MAX_BROADCAST_GRAMS", bound)
     listed = dict(enumerate(["two words"] * 3000 + [f"word{n} 𠀀ñ" for n in range(500)] + [None, "", "--", "word"]))
     terms = dict(enumerate(["word", "Word!", "words, two", "𠀀ñ word7", None, "?"]))
     lists = posting_lists(spark.createDataFrame(listed.items(), TEXTS), texts_per_shard=500)
