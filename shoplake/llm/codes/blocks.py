@@ -12,6 +12,8 @@ from shoplake.llm.arrays import binary_array, bounds_of
 COLUMN_TYPES = {"low": "<i4", "high": "<i4", "sums": "<i8", "points": "<i4"}
 BLOCK_SCHEMA = ", ".join(["size int", *(f"{name} binary" for name in COLUMN_TYPES)])
 
+TOO_LARGE = "the components are too large for exact squared distances in 64 bits; choose a smaller scale"
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -50,8 +52,10 @@ class Blocks:
         greater than that, or if it loses to the leader at the corner that favours it most.
         """
         low, high = self.low[:, None], self.high[:, None]
-        least = _squared(entries - np.clip(entries, low, high))
-        most = _squared(np.maximum(entries - low, high - entries))
+        farthest = np.maximum(entries - low, high - entries)
+        if _squared(farthest.astype(float)).max() >= 2**63:
+            raise ValueError(TOO_LARGE)
+        least, most = _squared(entries - np.clip(entries, low, high)), _squared(farthest)
         leader = most.argmin(axis=1)[:, None]
         corner = np.where(entries > entries[leader], high, low)
         margin = _squared(corner - entries[leader]) - _squared(corner - entries)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.constants import constant
 from shoplake.llm.arrays import binary_array, struct_array
-from shoplake.llm.codes.blocks import BLOCK_SCHEMA, Blocks
+from shoplake.llm.codes.blocks import BLOCK_SCHEMA, TOO_LARGE, Blocks
 from shoplake.llm.codes.hilbert import hilbert_order
 from shoplake.llm.corpus import saved, with_fields
 from shoplake.runtime import release
@@ -54,8 +54,8 @@ class Codebooks:
         values = np.floor(pc.list_flatten(vectors).to_numpy().astype(np.float64) * self.scale)
         if lengths.max(initial=0) > n_parts * width:
             raise ValueError(f"the codebooks take vectors of up to {n_parts * width} components")
-        if n_parts * width * (2 * np.abs(values).max(initial=0)) ** 2 >= 2**63:
-            raise ValueError(f"at a scale of {self.scale}, squared distances may not fit 64 bits; choose a smaller one")
+        if np.abs(values).max(initial=0) >= 2**31:
+            raise ValueError(TOO_LARGE)
         grid = np.zeros((len(lengths), n_parts * width), np.int64)
         grid[np.arange(n_parts * width) < lengths[:, None]] = values
         return grid.reshape(len(lengths), n_parts, width).swapaxes(0, 1)
@@ -115,6 +115,8 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks, block_size: int = B
             order = hilbert_order(points)
             codes[order, part], distances = Blocks.of(points[order], block_size).nearest(codebooks.entries[part])
             errors[order] += distances
+            if errors.min() < 0:
+                raise ValueError(TOO_LARGE)
         code = binary_array(codes, np.arange(len(batch) + 1) * len(parts))
         return struct_array(code=code.cast(pa.binary()), error=errors)
 

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from shoplake.llm import queries
@@ -94,6 +95,7 @@ CASES = {
     "fewer vectors than entries": random_vectors(5, 3),
     "unequal lengths": [*random_vectors(6, 40, 11), (50, [], 1), (51, [1.0], None)],
     "only empty vectors": [(1, [], 1), (2, [], 1)],
+    "outlying components": [*random_vectors(7, 40, 64), (-1, [2e5] + [0.0] * 63, 1), (50, [0.0] * 63 + [-3e5], 1)],
     "very long vectors": random_vectors(7, 40, 4096),
 }
 
@@ -123,6 +125,7 @@ def test_new_vectors_are_coded_without_a_shuffle_and_decode_to_their_error(spark
         assert sum((math.floor(4096 * x) - 4096 * y) ** 2 for x, y in zip(vector, decoded)) == error
 
 
-def test_components_too_large_for_exact_distances_are_refused(spark):
-    with pytest.raises(ValueError, match="smaller"):
-        train_codebooks(frame(spark, [(1, [1e30] * 8, 1)], VECTORS))
+@pytest.mark.parametrize("size", [1e30, 5e5])
+def test_components_too_large_for_exact_distances_are_refused(spark, size):
+    with pytest.raises((ValueError, PythonException), match="smaller scale"):
+        train_codebooks(frame(spark, [(1, [size] * 8, 1), (2, [-size] * 8, 1)], VECTORS))
