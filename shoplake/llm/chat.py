@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,27 +83,17 @@ def expand_examples(
     The examples grow with the square of the turns, so those of a conversation with over ``turns_per_task`` are cut
     by several tasks.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    # Inside a struct, a null id joins like any other.
-    turns = conversations.select("conv_id", "turn", role, text, F.struct("conv_id").alias("key"))
-    long, n_long = counted(turns.groupBy("key").count().filter(F.col("count") > turns_per_task))
-    if n_long:
-        few, many = (lookup(turns, long, "key", how, ["turn", "text"]) for how in ("left_anti", "left_semi"))
-        dealt = _dealt(_transcripts(many, template, target_role), turns_per_task)
-        transcripts = _transcripts(few, template, target_role).unionByName(dealt)
-    else:
-        transcripts = _transcripts(turns, template, target_role)
+    transcripts = reduce(DataFrame.unionByName, _shared_out(conversations, template, target_role, turns_per_task))
+    return _prefixes(transcripts, template, train_on_end, keep_unanswered)
 
-    places = transcripts.select("conv_id", "transcript", "last", F.inline("places"))
-    is_reply, is_whole, end = F.col("is_reply"), F.col("n_turns") == F.col("last"), F.col("end")
-    return places.filter(is_reply | (is_whole & F.lit(keep_unanswered))).select(
-        "conv_id",
-        "n_turns",
-        is_whole.alias("is_whole"),
-        F.left("transcript", end).alias("text"),
-        F.when(is_reply, F.col("start")).otherwise(end).alias("loss_start"),
-        F.when(is_reply, end - (0 if train_on_end else len(template.turn_end))).otherwise(end).alias("loss_end"),
-    )
+
+def round_trip(
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_task: int = TURNS_PER_TASK
+) -> DataFrame:
+    """``read_back`` of ``expand_examples`` with ``keep_unanswered``, shuffling only the long conversations' replies."""
+    parts = _shared_out(conversations, template, "assistant", turns_per_task)
+    examples = (_prefixes(transcripts, template, train_on_end=False, keep_unanswered=True) for transcripts in parts)
+    return reduce(DataFrame.union, (read_back(part, template) for part in examples))
 
 
 def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -130,6 +121,20 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     )
 
 
+def _shared_out(
+    conversations: DataFrame, template: ChatTemplate, target_role: str, turns_per_task: int
+) -> list[DataFrame]:
+    """The transcripts of the short conversations, each in one task, and those of any long ones, each in several."""
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    # Inside a struct, a null id joins like any other.
+    turns = conversations.select("conv_id", "turn", role, text, F.struct("conv_id").alias("key"))
+    long, n_long = counted(turns.groupBy("key").count().filter(F.col("count") > turns_per_task))
+    if not n_long:
+        return [_transcripts(turns, template, target_role)]
+    few, many = (lookup(turns, long, "key", how, ["turn", "text"]) for how in ("left_anti", "left_semi"))
+    return [_transcripts(few, template, target_role), _dealt(_transcripts(many, template, target_role), turns_per_task)]
+
+
 def _transcripts(turns: DataFrame, template: ChatTemplate, target_role: str) -> DataFrame:
     """Per conversation: its formatted ``transcript``, its turns' ``places`` in that, and their ``last`` number."""
     header = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.text_start))
@@ -158,3 +163,16 @@ def _dealt(transcripts: DataFrame, turns_per_task: int) -> DataFrame:
     shares = transcripts.withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
     own = F.filter("places", lambda place: F.pmod(F.hash(place["n_turns"]), n_shares) == F.col("share"))
     return shares.withColumn("places", own).repartition(n_tasks, "conv_id", "share").drop("share")
+
+
+def _prefixes(transcripts: DataFrame, template: ChatTemplate, train_on_end: bool, keep_unanswered: bool) -> DataFrame:
+    places = transcripts.select("conv_id", "transcript", "last", F.inline("places"))
+    is_reply, is_whole, end = F.col("is_reply"), F.col("n_turns") == F.col("last"), F.col("end")
+    return places.filter(is_reply | (is_whole & F.lit(keep_unanswered))).select(
+        "conv_id",
+        "n_turns",
+        is_whole.alias("is_whole"),
+        F.left("transcript", end).alias("text"),
+        F.when(is_reply, F.col("start")).otherwise(end).alias("loss_start"),
+        F.when(is_reply, end - (0 if train_on_end else len(template.turn_end))).otherwise(end).alias("loss_end"),
+    )

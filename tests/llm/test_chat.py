@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.llm import queries
-from shoplake.llm.chat import RESERVED, ChatTemplate, expand_examples, read_back
+from shoplake.llm.chat import RESERVED, ChatTemplate, expand_examples, read_back, round_trip
 from tests.llm import brute_force
 from tests.llm.corpora import bag, frame, sample_rows
 
@@ -67,9 +67,9 @@ def test_a_long_conversation_is_cut_by_many_tasks_with_the_same_digests(spark, n
     placed = examples.select("conv_id", F.spark_partition_id()).collect()
     tasks = Counter(task for conv_id, task in placed if conv_id == 9)
     assert tasks.total() == 2000 and max(tasks.values()) < 500
-    digests = read_back(examples)
-    assert bag(row[:5] for row in digests.collect()) == bag(brute_force.conversation_digests(rows))
-    assert "Python" not in digests._jdf.queryExecution().executedPlan().toString()
+    for digests in (read_back(examples), round_trip(frame(spark, rows, TURNS))):
+        assert bag(row[:5] for row in digests.collect()) == bag(brute_force.conversation_digests(rows))
+        assert "Python" not in digests._jdf.queryExecution().executedPlan().toString()
 
 
 def test_the_examples_of_a_table_hold_every_reply_once(spark, sample):
