@@ -186,7 +186,7 @@ def _add_partitions(output: OutputFolder, parts: str, spec: TableSpec) -> list[s
     for folder in folders:
         for partition in files.list_names(spark, f"{root}/{folder}"):
             value = partition.removeprefix(f"{key}=")
-            if value != partition and f"{folder}/{partition}" not in known:
+            if value != partition and f"folder={folder}/{partition}" not in known:
                 values = f"folder = {literal(folder)}, {key} = {'NULL' if value == NULL_PARTITION else literal(value)}"
                 additions.append(f"PARTITION ({values}) LOCATION {literal(f'{root}/{folder}/{partition}')}")
     if additions:
