@@ -54,7 +54,9 @@ def admitted_rows(
     for name, value in values.items():
         rivals = lookup(rivals, target.select(value.alias(name)).distinct(), name, "left_anti", order_by)
     rivals = number_rows(rivals, order_by, TURN)
-    admitted = _admitted_turns(rivals.select(TURN, *values), offers_per_block, max_rounds)
+    # Each null becomes a value of its own, so nulls neither conflict nor gather in one task.
+    claims = (F.struct(name, F.when(F.isnull(name), F.col(TURN)).alias(TURN)).alias(name) for name in values)
+    admitted = _admitted_turns(rivals.select(TURN, *claims), offers_per_block, max_rounds)
     return rivals.join(admitted, TURN, "left_semi").select(*offers.columns).unionByName(offers.filter(~has_a_key))
 
 
@@ -79,7 +81,7 @@ def _admitted_turns(offers: DataFrame, offers_per_block: int, max_rounds: int |
             admitted = checkpoint(admitted)
         offers = verdicts.filter("is_open")
         for key in keys:
-            offers = lookup(offers, winners.select(key).dropna(), key, "left_anti", [TURN])
+            offers = lookup(offers, winners.select(key), key, "left_anti", [TURN])
         offers, n_open = counted(offers.select(TURN, *keys))
         n_blocks = math.ceil(n_open / offers_per_block)
     return admitted
@@ -92,8 +94,8 @@ def _verdicts(offers: DataFrame, keys: Sequence[str], n_blocks: int) -> DataFram
     """
     blocks = offers
     for key in keys:
-        firsts = offers.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(TURN).alias("first"))
-        blocks = lookup(blocks, firsts, key, "left", [TURN]).withColumn(key, F.col("first")).drop("first")
+        firsts = offers.groupBy(key).agg(F.min(TURN).alias("first"))
+        blocks = lookup(blocks, firsts, key, spread_by=[TURN]).withColumn(key, F.col("first")).drop("first")
     blocks = blocks.select(TURN, *keys).repartitionByRange(n_blocks, TURN).sortWithinPartitions(TURN)
     return blocks.mapInArrow(_decide_block, "".join(f"{name} long, " for name in blocks.columns) + "is_open boolean")
 
@@ -103,11 +105,11 @@ def _decide_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         is_open = []
         for turn, *values in zip(*(column.to_pylist() for column in batch.columns)):
-            start, claims = min(start, turn), [claim for claim in enumerate(values) if claim[1] is not None]
+            start, claims = min(start, turn), list(enumerate(values))
             if not taken.isdisjoint(claims):
                 is_open.append(None)
                 continue
-            is_open.append(not wanted.isdisjoint(claims) or any(first < start for _, first in claims))
+            is_open.append(not wanted.isdisjoint(claims) or min(values) < start)
             (wanted if is_open[-1] else taken).update(claims)
         verdicts = pa.array(is_open, pa.bool_())
         yield batch.append_column("is_open", verdicts).filter(verdicts.is_valid())
