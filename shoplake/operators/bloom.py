@@ -23,27 +23,36 @@ def blocks_for(n_keys: int) -> int:
     return max(1, math.ceil(n_keys / KEYS_PER_BLOCK))
 
 
+def block_of(key: Column, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_blocks))
+
+
 def in_blocks(keys: DataFrame, n_blocks: int) -> DataFrame:
     """Each row with the ``block`` of its ``key``."""
-    return keys.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
+    return keys.withColumn("block", block_of(F.col("key"), n_blocks))
 
 
 def filter_of(keys: DataFrame) -> DataFrame:
     """The filter ``block, bits`` of keys ``in_blocks``."""
-    positions = keys.select("block", F.explode(F.array(*_positions())).alias("position"))
+    positions = keys.select("block", F.explode(F.array(*_positions(F.col("key")))).alias("position"))
     return positions.groupBy("block").agg(F.bitmap_construct_agg("position").alias("bits"))
 
 
 def maybe_present(keys: DataFrame, bloom_filter: DataFrame) -> DataFrame:
     """Of distinct keys ``in_blocks``, all that went into the filter and few others. Only their blocks are read."""
     blocks = narrowed(bloom_filter, keys, "block").groupBy("block").agg(F.bitmap_or_agg("bits").alias("bits"))
-    return keys.join(blocks, "block").filter(reduce(and_, map(_is_set, _positions()))).select(*keys.columns)
+    return keys.join(blocks, "block").filter(admits(F.col("bits"), F.col("key"))).select(*keys.columns)
+
+
+def admits(bits: Column, key: Column) -> Column:
+    """Whether ``key`` may have gone into ``bits``, which are all those of its block."""
+    return reduce(and_, (_is_set(bits, position) for position in _positions(key)))
 
 
-def _positions() -> list[Column]:
-    return [F.pmod(F.xxhash64("key", F.lit(number)), F.lit(2**POSITION_BITS)) for number in range(BITS_SET_PER_KEY)]
+def _positions(key: Column) -> list[Column]:
+    return [F.pmod(F.xxhash64(key, F.lit(number)), F.lit(2**POSITION_BITS)) for number in range(BITS_SET_PER_KEY)]
 
 
-def _is_set(position: Column) -> Column:
-    byte = F.conv(F.hex(F.substring("bits", F.shiftright(position, 3).cast("int") + 1, 1)), 16, 10).cast("int")
+def _is_set(bits: Column, position: Column) -> Column:
+    byte = F.conv(F.hex(F.substring(bits, F.shiftright(position, 3).cast("int") + 1, 1)), 16, 10).cast("int")
     return F.bit_get(byte, (position % 8).cast("int")) == 1
