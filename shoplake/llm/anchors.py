@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import MULTIPLIER, Bytes, Words, list_array, merged, owners, struct_array, within
-from shoplake.llm.corpus import KEY, keyed, map_texts, saved, text_bytes, text_function
+from shoplake.llm.corpus import KEY, keyed, map_texts, saved, sieved, text_bytes, text_function
 from shoplake.operators.joins import lookup
 from shoplake.runtime import release
 
@@ -90,7 +90,8 @@ def narrowed(docs: DataFrame, winnowing: Winnowing, every_occurrence: bool) -> t
     copies = saved((copies if every_occurrence else copies.filter(F.col("doc") > F.col("first_doc"))).select(*MATCH))
     release(sketches, originals, shared)
 
-    texts = keyed(docs, text=text_bytes()).dropDuplicates(KEY).join(wanted, KEY)
+    searched, _ = sieved(docs, wanted)
+    texts = keyed(searched, text=text_bytes()).dropDuplicates(KEY).join(wanted, KEY)
     pieces = saved(map_texts(texts, "text", partial(_pieces, winnowing=winnowing), PIECES))
     release(wanted)
     return pieces, copies

@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from shoplake.runtime import scratch_table, setting
+from shoplake.operators import bloom
+from shoplake.runtime import fits_broadcast, scratch_table, setting
 
 KEY = ["doc", "version"]
 NO_ID = 2**63 - 1
 
 # Kernels see about this much text at a time, which keeps their working arrays in the processor's cache.
 SLICE_BYTES = 1 << 18
+# The largest Bloom filter that is broadcast: 32 MB, for 16 million rows.
+MAX_SIEVE_BLOCKS = 8192
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -59,14 +62,36 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return df.withColumns({field: F.col(name)[field] for field in df.schema[name].dataType.names}).drop(name)
 
 
-def with_notes(docs: DataFrame, notes: DataFrame, result: Callable[[Column], Column]) -> DataFrame:
+def sieved(docs: DataFrame, notes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` that must take part in a join with ``notes``, a saved table by ``KEY``, and all others.
+
+    A Bloom filter tells them apart where they lie, so the others need not be shuffled. All rows take part if the notes
+    are so few that the join moves no text anyway, or so many that their filter is too large to broadcast.
+    """
+    if fits_broadcast(notes) or (n_blocks := bloom.blocks_for(notes.count())) > MAX_SIEVE_BLOCKS:
+        return docs, docs.limit(0)
+    block, bits, key = unused_name(docs, "block"), unused_name(docs, "bits"), F.xxhash64(*row_key())
+    sieve = saved(bloom.filter_of(bloom.in_blocks(notes.select(F.xxhash64(*KEY).alias("key")), n_blocks)))
+    probes = docs.withColumn(block, bloom.block_of(key, n_blocks))
+    probes = probes.join(F.broadcast(sieve.toDF(block, bits)), block, "left")
+    passes = F.coalesce(bloom.admits(F.col(bits), key), F.lit(False))
+    return probes.filter(passes).drop(block, bits), probes.filter(~passes).drop(block, bits)
+
+
+def with_notes(
+    docs: DataFrame, notes: DataFrame, result: Callable[[Column], Column], sparse: bool = False
+) -> DataFrame:
     """``docs`` with the fields of ``result(note)``.
 
     ``notes`` has at most one row per ``KEY``; its other columns make up the note, which is null where it has none.
+    ``sparse`` says that it is a saved table which leaves out most rows, and that these should bypass the join.
     """
     key, note = [unused_name(docs, name) for name in KEY], unused_name(docs, "note")
+    joining, others = sieved(docs, notes) if sparse else (docs, None)
     notes = notes.select(*KEY, F.struct(*(name for name in notes.columns if name not in KEY))).toDF(*key, note)
-    noted = docs.withColumns(dict(zip(key, row_key()))).join(notes, key, "left").drop(*key)
+    noted = joining.withColumns(dict(zip(key, row_key()))).join(notes, key, "left").drop(*key)
+    if sparse:
+        noted = noted.union(others.withColumn(note, F.lit(None)))
     return with_fields(noted, result(F.col(note))).drop(note)
 
 

@@ -55,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     release(copies, extended)
 
     cut = text_function(_cut, f"text binary, n_words long, n_removed long, spans {SPANS}")
-    cleaned = with_notes(docs, matches, lambda note: cut(text_bytes(), note["matches"]))
+    cleaned = with_notes(docs, matches, lambda note: cut(text_bytes(), note["matches"]), sparse=True)
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 

@@ -7,6 +7,7 @@ DOCS = "doc_id long, text string"
 
 # Names that the operators use for their own working columns.
 WORKING_NAMES = "doc VERSION note result others stays matches words start key a.b draws cuts statistics label".split()
+WORKING_NAMES += ["block", "BITS"]
 
 
 def prose(seed, n_words, vocabulary=5000):
