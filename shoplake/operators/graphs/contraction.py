@@ -16,18 +16,21 @@ MAX_WAYS = 1024
 # On a map, shortcuts soon are fewer than the edges that they replace. On other graphs, this much growth ends the work.
 MAX_GROWTH = 2
 
-ARCS = "array<struct<wave int, src long, dst long, cost double>>"
+ARCS = "array<struct<wave int, src long, dst long, cost double, before long>>"
 CONTRACTED = f"block int, kept {ARCS}, up {ARCS}, down {ARCS}, members array<long>"
-LABELS = "node long, cost double, origin long"
+LABELS = "node long, cost double, origin long, predecessor long"
 
 
 class Edges(NamedTuple):
+    """Edges and shortcuts between numbered nodes, each with the id of the node ``before`` its end on the map."""
+
     src: np.ndarray
     dst: np.ndarray
     cost: np.ndarray
+    before: np.ndarray
 
     def at(self, rows: np.ndarray) -> Self:
-        return Edges(self.src[rows], self.dst[rows], self.cost[rows])
+        return Edges(*(column[rows] for column in self))
 
     def followed_by(self, onward: Self, n_nodes: int) -> Self:
         """Every way over one of these edges and one of ``onward``, which are in order of ``src``."""
@@ -35,7 +38,7 @@ class Edges(NamedTuple):
         begin, degree = bounds[self.dst], np.diff(bounds)[self.dst]
         first = np.repeat(np.arange(len(degree)), degree)
         second = np.arange(len(first)) + np.repeat(begin - degree.cumsum() + degree, degree)
-        return Edges(self.src[first], onward.dst[second], self.cost[first] + onward.cost[second])
+        return Edges(self.src[first], onward.dst[second], self.cost[first] + onward.cost[second], onward.before[second])
 
 
 def contract_block(block: pa.Table, inner: pa.Table) -> pa.Table:
@@ -45,7 +48,8 @@ def contract_block(block: pa.Table, inner: pa.Table) -> pa.Table:
     in the order in which costs travel along them; and the ``members`` that these two join.
     """
     nodes, ends = np.unique([block["src"].to_numpy(), block["dst"].to_numpy()], return_inverse=True)
-    edges, is_inner = Edges(*ends.reshape(2, -1), block["cost"].to_numpy()), np.isin(nodes, inner["node"].to_numpy())
+    edges = Edges(*ends.reshape(2, -1), block["cost"].to_numpy(), block["before"].to_numpy())
+    is_inner = np.isin(nodes, inner["node"].to_numpy())
     draw, up, down, kept, n_waves = np.random.default_rng(0).permutation(len(nodes)), [], [], edges, 0
     while True:
         edges = _undominated(edges, len(nodes))
@@ -62,9 +66,9 @@ def contract_block(block: pa.Table, inner: pa.Table) -> pa.Table:
     del up[n_waves:], down[n_waves:]
 
     def packed(waves: list[Edges]) -> pa.Array:
-        src, dst, cost = map(np.concatenate, zip(edges.at(slice(0)), *waves))
+        src, dst, cost, before = map(np.concatenate, zip(edges.at(slice(0)), *waves))
         wave = np.repeat(np.arange(len(waves), dtype=np.int32), [len(arcs.src) for arcs in waves])
-        arcs = pa.StructArray.from_arrays([wave, nodes[src], nodes[dst], cost], ["wave", "src", "dst", "cost"])
+        arcs = pa.StructArray.from_arrays([wave, nodes[src], nodes[dst], cost, before], ["wave", *Edges._fields])
         return pa.ListArray.from_arrays([0, len(arcs)], arcs)
 
     is_member = np.zeros(len(nodes), bool)
@@ -78,22 +82,24 @@ def contract_block(block: pa.Table, inner: pa.Table) -> pa.Table:
 def sweep_block(labels: pa.Table, block: pa.Table) -> pa.Table:
     """Carry ``labels`` along the ``arcs`` of a block, a wave at a time, and return the labels that get better."""
     if not labels.num_rows:
-        return labels.select(["node", "cost", "origin"])
+        return labels.select(["node", "cost", "origin", "predecessor"])
     arcs, known = unpacked(block.select(["arcs"]), "arcs"), labels["node"].to_numpy()
     nodes, ends = np.unique(np.concatenate([arcs["src"], arcs["dst"], known]), return_inverse=True)
     src, dst, known = np.split(ends, [arcs.num_rows, 2 * arcs.num_rows])
-    cost, origin, changed = np.full(len(nodes), np.inf), np.zeros(len(nodes), np.int64), np.zeros(len(nodes), bool)
+    cost, changed = np.full(len(nodes), np.inf), np.zeros(len(nodes), bool)
+    origin, predecessor = np.zeros((2, len(nodes)), np.int64)
     cost[known], origin[known] = labels["cost"], labels["origin"]
 
-    edges = Edges(src, dst, arcs["cost"].to_numpy())
+    edges = Edges(src, dst, arcs["cost"].to_numpy(), arcs["before"].to_numpy())
     for rows in np.split(np.arange(arcs.num_rows), np.flatnonzero(np.diff(arcs["wave"].to_numpy())) + 1):
-        tail, head, step = edges.at(rows)
+        tail, head, step, before = edges.at(rows)
         offered = cost[tail] + step
         best = np.flatnonzero(offered < cost[head])
         best = best[np.lexsort((origin[tail[best]], offered[best], head[best]))]
         best = best[np.diff(head[best], prepend=-1) > 0]
-        cost[head[best]], origin[head[best]], changed[head[best]] = offered[best], origin[tail[best]], True
-    return pa.table({"node": nodes[changed], "cost": cost[changed], "origin": origin[changed]})
+        won = head[best]
+        cost[won], origin[won], predecessor[won], changed[won] = offered[best], origin[tail[best]], before[best], True
+    return pa.table({"node": nodes, "cost": cost, "origin": origin, "predecessor": predecessor}).filter(changed)
 
 
 def _undominated(edges: Edges, n_nodes: int) -> Edges:
@@ -102,7 +108,9 @@ def _undominated(edges: Edges, n_nodes: int) -> Edges:
     pairs, pair = np.unique(edges.src * n_nodes + edges.dst, return_inverse=True)
     cheapest = np.full(len(pairs), np.inf)
     np.minimum.at(cheapest, pair, edges.cost)
-    edges = Edges(*np.divmod(pairs, n_nodes), cheapest)
+    before, is_cheapest = np.full(len(pairs), np.iinfo(np.int64).max), edges.cost == cheapest[pair]
+    np.minimum.at(before, pair[is_cheapest], edges.before[is_cheapest])
+    edges = Edges(*np.divmod(pairs, n_nodes), cheapest, before)
 
     n_in, n_out = _degrees(edges, n_nodes)
     detours = edges.at((n_in * n_out <= MAX_WAYS)[edges.dst]).followed_by(edges, n_nodes)
@@ -117,7 +125,7 @@ def _next_wave(edges: Edges, is_inner: np.ndarray, draw: np.ndarray) -> np.ndarr
     n_in, n_out = _degrees(edges, len(is_inner))
     goes = is_inner & (n_in + n_out > 0) & (n_in * n_out <= MAX_WAYS)
     rank = (n_in * n_out - n_in - n_out) * len(draw) + draw
-    src, dst, _ = edges.at(goes[edges.src] & goes[edges.dst])
+    src, dst, *_ = edges.at(goes[edges.src] & goes[edges.dst])
     goes[np.where(rank[src] > rank[dst], src, dst)] = False
     return goes
 

@@ -3,12 +3,14 @@
 A level cuts the graph into blocks and replaces the inside of each by shortcuts between its borders. What remains is
 a far smaller graph, which the next level cuts anew, until at most a small core is left. A search climbs the levels,
 crosses the core and comes down again: two steps for each level, however many blocks its paths cross.
+
+A shortcut remembers the last step of the way that it stands for, so a search gives predecessors on the map itself.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shoplake.functions.amounts import sum_or_zero
@@ -20,6 +22,11 @@ from shoplake.runtime import checkpoint, counted, measured, parallelism, scratch
 
 # A level that keeps more of its edges than this is the last: the graph has no main roads, and its core stays large.
 MAX_KEPT_SHARE = 0.8
+# An edge costs a whole number of ticks, at least one. Sums below ``EXACT_BELOW`` are then the same in any order, and
+# fall with every step back. Otherwise rounding could make the two ends of a free edge each other's predecessor.
+TICK = 2.0**-36
+EXACT_BELOW = 2**53 * TICK
+DECIMALS = 9
 
 
 @dataclass(frozen=True)
@@ -36,7 +43,7 @@ def build_overlay(nodes: DataFrame, edges: DataFrame, edges_per_block: int = EDG
     Their ``cost`` is finite and not negative. Nodes have an ``id`` and a ``place``, as for ``cut_into_blocks``.
     """
     places, levels = checkpoint(nodes.select("id", "place")), []
-    cheapest = edges.groupBy("src", "dst").agg(F.min("cost").alias("cost"))
+    cheapest = edges.groupBy("src", "dst").agg(_in_ticks(F.min("cost")).alias("cost"), F.col("src").alias("before"))
     edges = lookup(cheapest, places.select(F.col("id").alias("dst")), "dst", "left_semi")
     while True:
         placed, n_edges = counted(lookup(edges, places.toDF("src", "place"), "src"))
@@ -52,15 +59,24 @@ def build_overlay(nodes: DataFrame, edges: DataFrame, edges_per_block: int = EDG
 
 
 def least_costs(overlay: Overlay, sources: DataFrame) -> DataFrame:
-    """For each ``node`` that any of a column of ``sources`` reaches: the least ``cost``, and an ``origin`` with it."""
-    labels = sources.toDF("node").distinct().select("node", F.lit(0.0).alias("cost"), F.col("node").alias("origin"))
+    """Per ``node`` that any of a column of ``sources`` reaches: the least ``cost``, ``predecessor`` and ``origin``.
+
+    A source has no predecessor. From any other node with a cost below ``EXACT_BELOW``, they lead back along a least
+    path. It ends at ``origin``, or at another source that is exactly as near.
+    """
+    start = {"cost": F.lit(0.0), "origin": F.col("node"), "predecessor": F.lit(None).cast("long")}
+    labels = sources.toDF("node").distinct().withColumns(start)
     for level in overlay.levels:
         labels = _improved(labels, _swept(labels, level, "up"))
     if overlay.core.n_edges:
         labels = _improved(labels, _across(labels, overlay.core))
     for level in reversed(overlay.levels):
         labels = _improved(labels, _swept(labels, level, "down"))
-    return labels
+    return labels.select("node", F.round("cost", DECIMALS).alias("cost"), "predecessor", "origin")
+
+
+def _in_ticks(cost: Column) -> Column:
+    return F.when(cost < EXACT_BELOW, F.greatest(F.rint(cost / TICK), F.lit(1.0)) * TICK).otherwise(cost)
 
 
 def _contracted(edges: DataFrame, n_blocks: int) -> DataFrame:
@@ -84,8 +100,11 @@ def _swept(labels: DataFrame, level: DataFrame, direction: str) -> DataFrame:
 
 def _across(labels: DataFrame, core: BlockGraph) -> DataFrame:
     reached = least_paths(core, labels.select(F.lit(0).cast("bigint").alias("search"), "node", "cost"))
+    reached = reached.withColumnsRenamed({"origin": "entry", "predecessor": "src"})
+    shortcuts = core.blocks.select(F.inline("edges")).groupBy("src", F.col("dst").alias("node"))
+    last_steps = shortcuts.agg(F.min(F.struct("cost", "before"))["before"].alias("predecessor"))
     entries = labels.select(F.col("node").alias("entry"), "origin")
-    return lookup(reached.withColumnRenamed("origin", "entry"), entries, "entry", spread_by=["node"])
+    return lookup(reached, entries, "entry", spread_by=["node"]).join(last_steps, ["src", "node"])
 
 
 def _by_block(rows: DataFrame) -> GroupedData:
@@ -95,4 +114,5 @@ def _by_block(rows: DataFrame) -> GroupedData:
 
 def _improved(labels: DataFrame, offers: DataFrame) -> DataFrame:
     rivals = labels.union(offers.select(*labels.columns)).groupBy("node")
-    return scratch_table(rivals.agg(F.min(F.struct("cost", "origin")).alias("best")).select("node", "best.*"))
+    best = F.min(F.struct("cost", "origin", "predecessor")).alias("best")
+    return scratch_table(rivals.agg(best).select("node", "best.*"))

@@ -47,12 +47,14 @@ def overlay_travel_times(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def search_street_overlay(spark: SparkSession, data_dir: str, overlay_dir: str, kind: str = "depot") -> DataFrame:
-    """The least travel time to every reachable node from any node of a ``kind``, and such a node, by a stored overlay.
+    """The least travel time to every reachable node from any node of a ``kind``, by a stored overlay.
 
-    The times are those of ``shortest_paths`` but for rounding, in a few steps however wide the map. No edge is read.
+    The times are those of ``shortest_paths`` but for rounding, in a few steps however wide the map. Each comes with
+    the last step of its path and a nearest node of that kind. No edge is read.
     """
     sources = _of_kind(read_table(spark, data_dir, STREET_NODES), kind)
-    return least_costs(read_overlay(OutputFolder(spark, overlay_dir)), sources).toDF("node_id", "minutes", "origin_id")
+    paths = least_costs(read_overlay(OutputFolder(spark, overlay_dir)), sources)
+    return paths.toDF("node_id", "minutes", "predecessor", "origin_id")
 
 
 def depot_reach(spark: SparkSession, data_dir: str, minutes: float = 10.0) -> DataFrame:

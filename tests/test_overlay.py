@@ -1,8 +1,10 @@
 import math
 import random
+from collections import defaultdict
 from itertools import product
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -15,11 +17,26 @@ from tests.test_streets import nodes_of, timed_edges
 
 
 def assert_least_costs(rows, sources, edges):
-    """Rows of ``node, cost, origin`` have the least costs, and each origin reaches its nodes at theirs."""
+    """Rows of ``node, cost, predecessor, origin`` have the least costs, and true origins and last steps."""
     ahead = outgoing(edges)
     assert_same_rows([row[:2] for row in rows], dijkstra(sources, ahead).items())
     from_each = {source: dijkstra([source], ahead) for source in sources}
-    assert all(math.isclose(from_each[origin][node], cost, abs_tol=1e-9) for node, cost, origin in rows)
+    assert all(math.isclose(from_each[origin][node], cost, abs_tol=1e-9) for node, cost, _, origin in rows)
+    assert_predecessors_lead_to_sources(rows, sources, ahead)
+
+
+def assert_predecessors_lead_to_sources(rows, sources, ahead):
+    costs, followers = {row[0]: row[1] for row in rows}, defaultdict(list)
+    for node, _, predecessor, _ in rows:
+        followers[predecessor].append(node)
+    reached = followers.pop(None, [])
+    assert set(reached) == set(sources)
+    for node in reached:
+        for follower in followers[node]:
+            step = min(cost for dst, cost in ahead[node] if dst == follower)
+            assert math.isclose(costs[node] + step, costs[follower], abs_tol=2e-9)
+            reached.append(follower)
+    assert len(reached) == len(rows)
 
 
 def grid(length, width):
@@ -43,6 +60,7 @@ def overlay_of(spark, nodes, edges, edges_per_block):
 @given(st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12), st.sampled_from([0.0, 1.0, 2.0, 3.5])), min_size=1))
 def test_sweeping_a_wholly_contracted_block_equals_dijkstra(edges):
     block = pa.table([[0] * len(edges), *map(list, zip(*edges))], ["block", "src", "dst", "cost"])
+    block = block.append_column("before", block["src"])
     contracted, costs = contract_block(block, pa.table({"node": range(13)})), {0: 0.0}
     assert contracted["kept"].to_pylist() == [[]]
     for direction in ("up", "down"):
@@ -80,6 +98,14 @@ def test_several_levels(spark):
     assert_least_costs(least_costs(overlay, spark.range(1, 1800, 1000)).collect(), [1, 1001], edges)
 
 
+@pytest.mark.parametrize("edges_per_block", [300, 10_000])
+def test_free_streets_and_ties_make_no_circle_of_predecessors(spark, edges_per_block):
+    nodes, edges = grid(40, 12)
+    edges = [(src, dst, random.Random(src * dst).choice([0.0, 0.0, 0.1, 0.2, 0.3, 0.7])) for src, dst, _ in edges]
+    overlay = overlay_of(spark, nodes, edges, edges_per_block)
+    assert_least_costs(least_costs(overlay, spark.range(0, 480, 200)).collect(), [0, 200, 400], edges)
+
+
 def test_a_hub_repeated_streets_unknown_nodes_and_a_core_of_several_blocks(spark, no_broadcast):
     nodes, edges = grid(40, 12)
     edges += [edge for node, _ in nodes[::2] for edge in ((7, node, 9.0), (node, 7, 2.0))]
