@@ -53,27 +53,29 @@ def stream_category_sales_summary(
 ) -> DataFrame:
     """Publish the main sales report after each arrival.
 
-    The pairs of category and buyer seen so far are the stream's keyed state, so distinct buyers are counted
-    exactly and an arrival touches only its own. Best sellers are told from the sales that are there at the start.
+    The stream's keyed state counts each buyer's sales in each category, and an arrival touches only its own counts.
+    A buyer is new if all their sales so far came with this arrival, so distinct buyers are counted exactly.
+    Best sellers are told from the sales that are there at the start.
     """
     products = read_table(spark, data_dir, PRODUCTS)
     arrivals = read_stream(spark, data_dir, SALES, pace.max_files)
     hot = reports.hot_products(read_table(spark, data_dir, SALES), products)
     sales = reports.with_product(arrivals, products, "category", hot=hot)
-    # A stream's clock stands still for a micro-batch, and is set back for one that comes again.
-    buyers = sales.dropna(subset="customer_email").withColumn("arrived", F.current_timestamp())
-    buyers = buyers.groupBy("category", "customer_email").agg((F.min("arrived") == F.max("arrived")).alias("is_new"))
-    events = sales.select("category", "quantity", "total").unionByName(buyers.drop("customer_email"), True)
+    buyer = ["category", "customer_email"]
+    buyers = sales.dropna(subset="customer_email").groupBy(*buyer).agg(F.count("*").alias("n_so_far"))
+    events = sales.select(*buyer, "quantity", "total").unionByName(buyers, allowMissingColumns=True)
 
     def merge(update: Transaction, arrival: DataFrame) -> None:
-        increments = arrival.groupBy("category").agg(
-            F.count_if(F.col("is_new").isNull()).alias("n_sales"),
+        n_sales = F.count_if(F.col("n_so_far").isNull())
+        per_buyer = arrival.groupBy(*buyer).agg(
+            n_sales.alias("n_sales"),
             F.sum("quantity").alias("units_sold"),
             F.sum("total").alias("revenue"),
             F.count("total").alias("n_totals"),
-            F.count_if("is_new").alias("n_customers"),
+            F.max("n_so_far").eqNullSafe(n_sales).cast("long").alias("n_customers"),
         )
-        update.accumulate("category_totals", increments, ["category"])
+        sums = [F.sum(name).cast(dtype).alias(name) for name, dtype in per_buyer.drop(*buyer).dtypes]
+        update.accumulate("category_totals", per_buyer.groupBy("category").agg(*sums), ["category"])
 
         avg_ticket = F.try_divide(F.col("revenue").cast("double"), "n_totals").alias("avg_ticket")
         columns = "category", "n_sales", "units_sold", "revenue", avg_ticket, "n_customers"

@@ -99,6 +99,18 @@ def test_shuffled_arrivals_and_stops_lose_and_double_nothing(spark, odd, make_sh
     run_and_check()
 
 
+def test_a_buyer_counts_once_however_their_sales_are_divided_among_arrivals(spark, make_shop, tmp_path):
+    def bought_by(*emails):
+        return [(id, 1, 1, None, None, None, None, email) for id, email in enumerate(emails)]
+
+    shop = make_shop(products=[(1, "a", "Gaming")], shop_sales=bought_by("a", "a", None))
+    for emails in (["a", "a", "b"], ["a", "", "", None], ["b"]):
+        shop.deliver("shop_sales", bought_by(*emails))
+    report = live_reports.stream_category_sales_summary(spark, shop.path, tmp_path, Pace(max_files=1))
+    assert report.select("n_sales", "n_customers").collect() == [(11, 3)]
+    assert dict(report.dtypes)["revenue"] == "decimal(20,2)"
+
+
 def test_written_rows_never_change_and_rejects_are_kept_once(spark, odd, make_shop, tmp_path):
     inserts = odd.rows("sale_inserts")
     shop = make_shop(products=odd.rows("products"), shop_sales=[(70, 1, 1)], sale_inserts=inserts[:60])
