@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.uuids import uuid_version
 from shoplake.operators import merging
+from shoplake.plans.loading.feeds import load_all_feeds
 from shoplake.plans.reporting.views import run_sql
 from shoplake.schemas import CUSTOMERS, PRODUCTS, SALES
 from shoplake.sources import bucketed, catalog, clustered
@@ -100,6 +101,35 @@ def join_stored_by_product(
     return open_stored_by_product(spark, output.root)
 
 
+def refresh_stored_by_product(
+    spark: SparkSession, data_dir: str, copy_dir: str, database: str | None = None
+) -> DataFrame:
+    """Add the sales entered since to a bucketed copy, renew its catalogue, and open it like ``open_stored_by_product``.
+
+    The stored sales are not shuffled again, and a rerun doubles no row. A ``database`` that has the copy open
+    goes on showing its earlier state until it is named here.
+    """
+    copy = OutputFolder(spark, copy_dir)
+    bucketed.refresh_bucketed(copy, read_table(spark, data_dir, SALES), read_table(spark, data_dir, PRODUCTS))
+    return open_stored_by_product(spark, copy.root, database)
+
+
+def load_stored_by_product(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = "1"
+) -> DataFrame:
+    """Load all feeds, carry the new sales and changed products into the bucketed copy, and sum up each category.
+
+    The loaded tables go to ``loaded`` in the output folder, and the copy, made first if need be, to ``by_product``.
+    A new ``run_id`` loads what the feeds have gained since.
+    """
+    root = OutputFolder(spark, output_dir).root
+    copy, loaded_dir = OutputFolder(spark, f"{root}/by_product"), f"{root}/loaded"
+    if bucketed.BUCKETED_SALES not in copy:
+        bucketed.write_bucketed(copy, read_table(spark, data_dir, SALES), read_table(spark, data_dir, PRODUCTS))
+    load_all_feeds(spark, data_dir, loaded_dir, run_id)
+    return refresh_stored_by_product(spark, loaded_dir, copy.root)
+
+
 def open_stored_by_product(spark: SparkSession, copy_dir: str, database: str | None = None) -> DataFrame:
     """Make an existing bucketed copy and its three views queryable in a database, without writing it again.
 

@@ -3,52 +3,99 @@
 Both tables lie in the same buckets of the product id, sorted by it, so a task merges one bucket of each and holds
 neither in memory. A best seller would swell its bucket. Its sales are instead spread evenly over files of their own,
 with those that name no product, and meet the few best sellers' rows by a broadcast.
+
+New sales are appended in the same buckets. A running count per product tells when one becomes a best seller: from
+then on its sales are spread, and the earlier ones, which were too few to swell their bucket, stay where they are.
 """
 
 import math
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplake.operators.joins import MAX_HOT_KEYS
-from shoplake.runtime import estimated_bytes
+from shoplake.operators.merging import add_totals
+from shoplake.runtime import checkpoint, estimated_bytes, measured
 from shoplake.schemas import PRODUCTS, SALES
-from shoplake.sources.catalog import VIEWS, database_folder, literal
+from shoplake.sources.catalog import VIEWS, database_folder, literal, location_of
 from shoplake.sources.output import Layout, OutputFolder
 
-BUCKETED_SALES, SPREAD_SALES = "bucketed_sales", "spread_sales"
+BUCKETED_SALES, SPREAD_SALES, SALE_COUNTS = "bucketed_sales", "spread_sales", "sale_counts"
 
 BYTES_PER_BUCKET = 256 << 20
 # Spark's own default limit is the upper one.
 MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
 # A best seller has more sales than this share of an average bucket.
 HOT_SHARE = 0.25
+# A copy is written anew once its tables call for this many times its buckets, or it has had this many best sellers.
+MAX_GROWTH = 4
+MAX_BEST_SELLERS = 4 * MAX_HOT_KEYS
 
 PRODUCT_SALES = """
     SELECT /*+ BROADCAST(hot) */ id, name, category, price, stock,
-           coalesce(sold.units_sold, hot.units_sold, 0) AS units_sold,
-           coalesce(sold.revenue, hot.revenue, 0) AS revenue, coalesce(sold.n_sales, hot.n_sales, 0) AS n_sales
+           zeroifnull(sold.units) + zeroifnull(hot.units) AS units_sold,
+           CAST(zeroifnull(sold.amount) + zeroifnull(hot.amount) AS DECIMAL(20, 2)) AS revenue,
+           zeroifnull(sold.n) + zeroifnull(hot.n) AS n_sales
     FROM {products} LEFT JOIN ({sold}) sold USING (id) LEFT JOIN ({hot}) hot USING (id)
-    ORDER BY coalesce(sold.units_sold, hot.units_sold, 0) DESC, id
+    ORDER BY units_sold DESC, id
 """
 SOLD = """
-    SELECT product_id AS id, sum(quantity) AS units_sold, sum(total) AS revenue, count(*) AS n_sales
+    SELECT product_id AS id, sum(quantity) AS units, sum(total) AS amount, count(*) AS n
     FROM {} GROUP BY product_id
 """
 
 
+class Tally(NamedTuple):
+    """Of some sales: the ``counts`` as ``product_id, n_sales``, their sum, and the highest id if there is any."""
+
+    counts: DataFrame
+    n_sales: int
+    last_id: int | None
+
+
 def write_bucketed(output: OutputFolder, sales: DataFrame, products: DataFrame, n_buckets: int | None = None) -> None:
     """Replace the copy in ``output``. Every row is stored once, unchanged."""
-    n_buckets = n_buckets or _bucket_count(sales, products)
-    best_sellers = _best_sellers(sales, n_buckets)
-    is_spread = F.col("product_id").isNull() | F.col("product_id").isin(best_sellers)
+    called_for, tally = _bucket_count(sales, products), _tally(sales)
+    n_buckets = n_buckets or called_for
+    best_sellers = _best_sellers(tally.counts, tally.n_sales / n_buckets)
+    is_spread = _is_spread(best_sellers)
     by_product = Layout(sort_by=["product_id"], n_buckets=n_buckets)
     with output.transaction() as copy:
         copy.replace(PRODUCTS.name, products, layout=Layout(sort_by=["id"], n_buckets=n_buckets))
         copy.replace(BUCKETED_SALES, sales.filter(~is_spread), layout=by_product)
         copy.replace(SPREAD_SALES, sales.filter(is_spread).repartition(n_buckets, "id"))
-        copy.notes["best_sellers"] = best_sellers
+        copy.replace(SALE_COUNTS, tally.counts)
+        copy.notes.update(best_sellers=best_sellers, last_sale=tally.last_id, buckets_called_for=called_for)
+
+
+def refresh_bucketed(output: OutputFolder, sales: DataFrame, products: DataFrame) -> None:
+    """Bring the copy in ``output`` up to date with both whole tables in one commit, or write it if there is none.
+
+    Sales are taken never to change, and to arrive under higher ids; only those are shuffled and written, beside the
+    catalogue. If the earlier ones no longer add up to what is stored, or the copy is outgrown, it is written anew.
+    """
+    last, n_buckets = output.notes.get("last_sale"), output.layout(BUCKETED_SALES).n_buckets
+    if last is None or _bucket_count(sales, products) >= MAX_GROWTH * output.notes["buckets_called_for"]:
+        return write_bucketed(output, sales, products)
+    fresh = sales.filter(F.col("id") > last)
+    tally = _tally(fresh)
+    n_sales = output.count(BUCKETED_SALES) + output.count(SPREAD_SALES) + tally.n_sales
+    counts = checkpoint(add_totals(output.read(SALE_COUNTS), tally.counts, ["product_id"]))
+    best_now = _best_sellers(counts, n_sales / n_buckets)
+    best_ever = sorted({*output.notes["best_sellers"], *best_now})
+    if n_sales != sales.count() or len(best_ever) > MAX_BEST_SELLERS:
+        return write_bucketed(output, sales, products, n_buckets)
+
+    with output.transaction() as copy:
+        copy.replace(PRODUCTS.name, products, layout=output.layout(PRODUCTS.name))
+        if tally.n_sales:
+            is_spread, n_files = _is_spread(best_now), math.ceil(n_buckets * tally.n_sales / n_sales)
+            copy.append(BUCKETED_SALES, fresh.filter(~is_spread))
+            copy.append(SPREAD_SALES, fresh.filter(is_spread).repartition(n_files, "id"))
+            copy.replace(SALE_COUNTS, counts)
+            copy.notes.update(best_sellers=best_ever, last_sale=tally.last_id)
 
 
 def declare(copy: OutputFolder, database: str) -> None:
@@ -77,13 +124,13 @@ def declare(copy: OutputFolder, database: str) -> None:
 
 
 def _table(copy: OutputFolder, database: str, name: str) -> str:
-    """Declare one folder of the copy. It is named after that folder, so an earlier copy's readers are not disturbed."""
+    """Declare one table of the copy. It is named after its newest folder, so earlier readers are not disturbed."""
     entry, layout = copy.tables[name], copy.layout(name)
-    (folder,), buckets = entry.folders, ""
+    folder, buckets = entry.folders[-1], ""
     if layout.n_buckets:
         buckets = "CLUSTERED BY ({0}) SORTED BY ({0}) INTO {1} BUCKETS".format(layout.sort_by[0], layout.n_buckets)
     table, columns = f"{database}.{folder.replace('/', '_')}", StructType.fromJson(entry.schema).toDDL()
-    location = literal(f"{copy.root}/{folder}")
+    location = literal(location_of(copy, name))
     copy.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {buckets} LOCATION {location}")
     return table
 
@@ -93,7 +140,17 @@ def _bucket_count(*tables: DataFrame) -> int:
     return min(max(by_size, tables[0].sparkSession.sparkContext.defaultParallelism, MIN_BUCKETS), MAX_BUCKETS)
 
 
-def _best_sellers(sales: DataFrame, n_buckets: int) -> list[int]:
+def _tally(sales: DataFrame) -> Tally:
+    by_product = sales.groupBy("product_id").agg(F.count("*").alias("n_sales"), F.max("id").alias("last_id"))
+    counts, totals = measured(by_product, n_sales=F.sum("n_sales"), last_id=F.max("last_id"))
+    return Tally(counts.drop("last_id"), totals["n_sales"] or 0, totals["last_id"])
+
+
+def _best_sellers(counts: DataFrame, sales_per_bucket: float) -> list[int]:
     """At most ``MAX_HOT_KEYS`` ids, which bounds the broadcasts. Any product left out has under 0.1% of the sales."""
-    counts = sales.groupBy("product_id").count().dropna().filter(F.col("count") > HOT_SHARE * sales.count() / n_buckets)
-    return sorted(row.product_id for row in counts.orderBy(F.desc("count"), "product_id").take(MAX_HOT_KEYS))
+    large = counts.dropna().filter(F.col("n_sales") > HOT_SHARE * sales_per_bucket)
+    return sorted(row.product_id for row in large.orderBy(F.desc("n_sales"), "product_id").take(MAX_HOT_KEYS))
+
+
+def _is_spread(best_sellers: list[int]) -> Column:
+    return F.col("product_id").isNull() | F.col("product_id").isin(best_sellers)

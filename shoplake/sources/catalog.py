@@ -119,14 +119,19 @@ def create_table(output: OutputFolder, database: str, spec: TableSpec) -> None:
     """
     if output.layout(spec.name).partition_by:
         return _create_partitioned(output, database, spec)
-    spark, name, folders = output.spark, f"{database}.{spec.name}", output.tables[spec.name].folders
-    location = f"{output.root}/{folders[0]}" if len(folders) == 1 else f"{output.root}/{{{','.join(folders)}}}"
+    spark, name, location = output.spark, f"{database}.{spec.name}", location_of(output, spec.name)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
     else:
         spark.catalog.createTable(name, location, "parquet", spec.schema, spec.comment)
 
 
+def location_of(output: OutputFolder, name: str) -> str:
+    """One path for all the current folders of a table."""
+    folders = output.tables[name].folders
+    return f"{output.root}/{folders[0]}" if len(folders) == 1 else f"{output.root}/{{{','.join(folders)}}}"
+
+
 def create_views(spark: SparkSession, database: str) -> None:
     """Define the three views, with the join spread over the products that now sell best."""
     hot = hot_products(spark.table(f"{database}.shop_sales"), spark.table(f"{database}.products"))

@@ -1,11 +1,18 @@
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake.plans.duckdb_sql import duckdb_sql
 from shoplake.plans.loading.database import init_database
-from shoplake.plans.storage.layout import join_stored_by_product, open_stored_by_product
+from shoplake.plans.storage.layout import (
+    join_stored_by_product,
+    load_stored_by_product,
+    open_stored_by_product,
+    refresh_stored_by_product,
+)
+from shoplake.sources import bucketed, output
 from shoplake.sources.output import OutputFolder
 from tests.support import assert_same_rows, executed_plan, jobs_started, rows_read, stopped_at_commit
 
@@ -80,3 +87,71 @@ def test_a_published_database_is_not_taken_over(spark, empty, copy_dir, new_name
         open_stored_by_product(spark, copy_dir, name)
     with pytest.raises(LookupError):
         open_stored_by_product(spark, tmp_path)
+
+
+def sales_of(product_ids, first_id):
+    numbered = enumerate(product_ids, first_id)
+    return [(id, product_id, id % 5 - 1, None, Decimal(id % 7) or None) for id, product_id in numbered]
+
+
+def assert_shows(spark, database, shop):
+    assert_same_rows(spark.table(f"{database}.shop_sales"), shop.rows("shop_sales"))
+    assert_same_rows(spark.table(f"{database}.sales_detail"), shop.sql(duckdb_sql("sales_detail")).fetchall())
+    assert spark.table(f"{database}.product_sales").collect() == shop.sql(duckdb_sql("product_sales")).fetchall()
+
+
+@pytest.fixture
+def growing(spark, make_shop, tmp_path):
+    """A shop of 200 products that sell alike, whose copy lies in ``tmp_path``."""
+    shop = make_shop(products=[(id, f"p{id}", "a") for id in range(200)], shop_sales=sales_of([*range(200)] * 2, 1))
+    refresh_stored_by_product(spark, shop.path, tmp_path)
+    return shop
+
+
+def test_loaded_feeds_reach_the_copy(spark, shop, make_shop, tmp_path):
+    overview, loaded = load_stored_by_product(spark, shop.path, tmp_path), OutputFolder(spark, tmp_path / "loaded")
+    after = make_shop(**{name: loaded.read(name).toArrow().to_pylist() for name in ("shop_sales", "products")})
+    assert len(after.rows("shop_sales")) > len(shop.rows("shop_sales")) or not shop.rows("sale_inserts")
+    assert_same_rows(overview, after.sql(duckdb_sql("category_overview")).fetchall())
+
+
+def test_a_refresh_appends_new_sales_once_and_spreads_a_new_best_seller(
+    spark, growing, new_name, tmp_path, no_broadcast
+):
+    name, stored = new_name(), OutputFolder(spark, tmp_path).tables[bucketed.BUCKETED_SALES].folders
+    growing.deliver("products", [(200, "new", "b")])
+    growing.deliver("shop_sales", sales_of([*[7] * 300, *range(150, 202), None], 401))
+    with stopped_at_commit(1):
+        refresh_stored_by_product(spark, growing.path, tmp_path, name)
+    for _ in range(2):
+        refresh_stored_by_product(spark, growing.path, tmp_path, name)
+    assert_shows(spark, name, growing)
+
+    copy = OutputFolder(spark, tmp_path)
+    assert copy.tables[bucketed.BUCKETED_SALES].folders[:-1] == stored
+    assert (copy.notes["best_sellers"], copy.count(bucketed.SPREAD_SALES)) == ([7], 301)
+    assert not re.search(r"\bExchange", executed_plan(spark.table(f"{name}.sales_detail")))
+
+
+def test_a_product_that_rises_slowly_is_spread_and_merged_folders_keep_their_buckets(
+    spark, growing, new_name, tmp_path, monkeypatch, no_broadcast
+):
+    monkeypatch.setattr(output, "MAX_FOLDERS", 3)
+    for first_id in (401, 501, 601):
+        growing.deliver("shop_sales", sales_of([*[7] * 5, *range(20, 30)], first_id))
+        refresh_stored_by_product(spark, growing.path, tmp_path, name := new_name())
+    copy = OutputFolder(spark, tmp_path)
+    assert (copy.notes["best_sellers"], copy.count(bucketed.SPREAD_SALES)) == ([7], 5)
+    assert len(copy.tables[bucketed.BUCKETED_SALES].folders) == 2
+    assert_shows(spark, name, growing)
+
+
+@pytest.mark.parametrize("cause", ["low id", "growth", "best sellers"])
+def test_a_copy_that_cannot_be_appended_to_is_written_anew(spark, growing, new_name, tmp_path, monkeypatch, cause):
+    growing.deliver("shop_sales", sales_of([7] * 50, -100 if cause == "low id" else 401))
+    monkeypatch.setattr(bucketed, "MIN_BUCKETS", 32 if cause == "growth" else 8)
+    monkeypatch.setattr(bucketed, "MAX_BEST_SELLERS", 0 if cause == "best sellers" else 1)
+    refresh_stored_by_product(spark, growing.path, tmp_path, name := new_name())
+    copy = OutputFolder(spark, tmp_path)
+    assert copy.count(bucketed.SPREAD_SALES) == 52 and copy.layout("products").n_buckets == bucketed.MIN_BUCKETS
+    assert_shows(spark, name, growing)
