@@ -46,21 +46,12 @@ def encode_members(index: VectorIndex, training_vectors: int = TRAINING_VECTORS)
     """Code all members, with codebooks that are trained on about ``training_vectors`` of them."""
     centres = checkpoint(cell_means(index.members).toDF("cell", "centre"))
     sample = sample_vectors(index.members, training_vectors / max(index.members.count(), 1), seed=2)
-    codebooks = _trained(lookup(sample, centres, "cell"))
+    return _encoded(index.members, centres, _trained(lookup(sample, centres, "cell")))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            members = pa.RecordBatch.from_struct_array(batch["rows"].flatten())
-            members = members.append_column("centre", batch["centre"].take(batch["rows"].value_parent_indices()))
-            codes = np.column_stack(list(map(nearest_centre, _residual_parts(members), codebooks))).astype(np.uint8)
-            bounds = np.append(0, batch["rows"].value_lengths().to_numpy().cumsum())
-            coded = [codes[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
-            ids = pa.ListArray.from_arrays(bounds, members["id"])
-            yield batch.drop_columns("rows").append_column("ids", ids).append_column("codes", pa.array(coded))
 
-    blocks = lookup(checkpoint(_in_blocks(index.members, "id")), centres, "cell")
-    coded = blocks.select(F.col("cell").cast("bigint"), "share", "centre", "rows").mapInArrow(encode, BLOCKS)
-    return Codes(checkpoint(coded), codebooks)
+def encode_cells(members: DataFrame, codebooks: np.ndarray) -> Codes:
+    """Code all the ``members`` of some cells anew, with codebooks that were trained earlier."""
+    return _encoded(members, checkpoint(cell_means(members).toDF("cell", "centre")), codebooks)
 
 
 def search_codes(index: VectorIndex, codes: Codes, queries: DataFrame, k: int, shortlist: int = SHORTLIST) -> DataFrame:
@@ -91,6 +82,22 @@ def search_codes(index: VectorIndex, codes: Codes, queries: DataFrame, k: int, s
     return ranked(pairs.mapInArrow(rescore, "id bigint, query_id bigint, similarity double"), k)
 
 
+def _encoded(members: DataFrame, centres: DataFrame, codebooks: np.ndarray) -> Codes:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = pa.RecordBatch.from_struct_array(batch["rows"].flatten())
+            rows = rows.append_column("centre", batch["centre"].take(batch["rows"].value_parent_indices()))
+            codes = np.column_stack(list(map(nearest_centre, _residual_parts(rows), codebooks))).astype(np.uint8)
+            bounds = np.append(0, batch["rows"].value_lengths().to_numpy().cumsum())
+            coded = [codes[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
+            ids = pa.ListArray.from_arrays(bounds, rows["id"])
+            yield batch.drop_columns("rows").append_column("ids", ids).append_column("codes", pa.array(coded))
+
+    blocks = lookup(checkpoint(_in_blocks(members, "id")), centres, "cell")
+    coded = blocks.select(F.col("cell").cast("bigint"), "share", "centre", "rows").mapInArrow(encode, BLOCKS)
+    return Codes(checkpoint(coded), codebooks)
+
+
 def _in_blocks(vectors: DataFrame, key: str) -> DataFrame:
     """Each ``cell`` with ``rows`` of ``key, embedding``; a crowded cell several times, with a ``share`` of them."""
     shares = vectors.groupBy("cell").agg(F.ceil(F.count("*") / VECTORS_PER_BLOCK).alias("n_blocks"))

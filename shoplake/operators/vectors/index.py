@@ -96,6 +96,16 @@ def approx_neighbours(vectors: DataFrame, k: int, recall: float = 0.96) -> DataF
     return top_k_per_group(others, ["query_id"], [F.desc("similarity"), "id"], k)
 
 
+def filed_under(centres: np.ndarray, vectors: DataFrame) -> DataFrame:
+    """Each of ``id, embedding`` with the ``cell`` of its nearest centre."""
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield batch.append_column("cell", pa.array(nearest_centre(unit_rows(as_matrix(batch)), centres)))
+
+    return vectors.mapInArrow(file, "id bigint, embedding array<float>, cell int")
+
+
 def _index_under_top(vectors: DataFrame, n_vectors: int, n_cells: int, k: int, recall: float) -> VectorIndex:
     drawn = _draw(vectors, n_vectors, n_cells + TRIAL_QUERIES)
     centres, trial = unit_rows(as_matrix(drawn.slice(0, n_cells))), drawn[-TRIAL_QUERIES:]
@@ -103,11 +113,7 @@ def _index_under_top(vectors: DataFrame, n_vectors: int, n_cells: int, k: int, r
     for _ in range(TRAINING_PASSES):
         centres = unit_rows(lloyd_pass(training, centres).means)
 
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("cell", pa.array(nearest_centre(unit_rows(as_matrix(batch)), centres)))
-
-    members = checkpoint(vectors.mapInArrow(file, "id bigint, embedding array<float>, cell int"))
+    members = checkpoint(filed_under(centres, vectors))
     counts, truth = in_parallel(
         vectors.sparkSession, members.groupBy("cell").count().toArrow, lambda: _true_cells(members, trial, k)
     )

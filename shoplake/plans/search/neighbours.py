@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.text import WORD
 from shoplake.models.text_embedding import TextModel, embed_texts
+from shoplake.operators.merging import net_changes
 from shoplake.operators.vectors import nearest
 from shoplake.operators.vectors.codes import encode_members, search_codes
 from shoplake.operators.vectors.embeddings import usable_vectors
 from shoplake.operators.vectors.index import approx_neighbours, build_index, search_index
 from shoplake.plans.search.collection import embed_product_text
-from shoplake.runtime import checkpoint
-from shoplake.schemas import PRODUCT_SEARCHES, PRODUCTS
+from shoplake.runtime import checkpoint, small_table
+from shoplake.schemas import PRODUCT_SEARCHES, PRODUCT_UPDATES, PRODUCT_VECTORS, PRODUCTS
 from shoplake.sources.output import OutputFolder
 from shoplake.sources.tables import read_table
-from shoplake.sources.vectors import load_codes, load_index, read_vectors, save_index
+from shoplake.sources.vectors import load_codes, load_index, read_vectors, save_index, upsert_vectors
 
 
 def vector_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -51,6 +52,34 @@ def search_vector_index(spark: SparkSession, data_dir: str, index_dir: str, k: i
     return _hits(search_codes(index, codes, searches, k) if codes else search_index(index, searches, k))
 
 
+def update_vector_index(spark: SparkSession, data_dir: str, index_dir: str, k: int = 10) -> DataFrame:
+    """Put a batch of ``product_vectors`` into a stored index, and return how many products that changes.
+
+    A product's vector replaces its earlier one, and an unusable vector takes the product out. The others stay.
+    """
+    batch = read_table(spark, data_dir, PRODUCT_VECTORS).toDF("id", "embedding")
+    n_changed = upsert_vectors(OutputFolder(spark, index_dir), batch, k)
+    return small_table(spark, [{"n_changed": n_changed}], "n_changed bigint")
+
+
+def stocked_vector_top_k(spark: SparkSession, data_dir: str, index_dir: str | None = None, k: int = 10) -> DataFrame:
+    """Answer the searches approximately among the products that are in stock once the change log is applied.
+
+    An index of the stocked products is built unless there is one. It then follows the log: products that sell out
+    leave it, and restocked ones enter.
+    """
+    output, vectors = OutputFolder(spark, index_dir), read_vectors(spark, data_dir)
+    products = read_table(spark, data_dir, PRODUCTS, ["id", "stock"])
+    if not output.version:
+        index = build_index(vectors.join(products.filter(F.col("stock") > 0), "id", "left_semi"), k)
+        save_index(output, index, encode_members(index))
+    log = read_table(spark, data_dir, PRODUCT_UPDATES).withColumnRenamed("product_id", "id")
+    recounted = net_changes(log, "id", ["stock"]).dropna(subset="stock").join(products, "id", "left_semi")
+    offers = recounted.join(vectors, "id", "left").select("id", F.when(F.col("stock.value") > 0, F.col("embedding")))
+    upsert_vectors(output, offers.toDF("id", "embedding"), k)
+    return search_vector_index(spark, data_dir, output.root, k)
+
+
 def approx_similar_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Approximate nearest neighbours for every product in the vector collection."""
     neighbours = approx_neighbours(read_vectors(spark, data_dir), k).select("query_id", "position", "id", "similarity")

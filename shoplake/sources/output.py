@@ -285,14 +285,14 @@ class Transaction:
             return self.replace(name, df)
 
         def write() -> Entry:
-            rows, n_rows = counted(df)
+            (rows, n_rows), layout = counted(df), Layout(**stored.layout)
             if stored.n_changes + n_rows > MAX_CHANGED_SHARE * stored.n_rows:
-                return self._write(name, merge(self.output.scan(stored), rows, key), stored.format)
+                return self._write(name, merge(self.output.scan(stored), rows, key), stored.format, layout)
             changes = merge(rows_keyed_like(self.output.scan(stored), rows, key), rows, key)
             if stored.changes:
                 earlier = self.output.scan(dataclasses.replace(stored, folders=[stored.changes], changes=None))
                 changes = changes.unionByName(rows_keyed_like(earlier, rows, key, "left_anti"))
-            written = self._write(name, changes, stored.format)
+            written = self._write(name, changes, stored.format, layout)
             return dataclasses.replace(stored, key=list(key), changes=written.folders[0], n_changes=written.n_rows)
 
         self._start(name, write)

@@ -4,9 +4,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators.vectors.codes import Codes
+from shoplake.operators.merging import upsert_rows
+from shoplake.operators.vectors.codes import Codes, encode_members
 from shoplake.operators.vectors.embeddings import as_lists, as_matrix, usable_vectors
-from shoplake.operators.vectors.index import TopCentres, VectorIndex
+from shoplake.operators.vectors.index import TopCentres, VectorIndex, build_index
+from shoplake.operators.vectors.revisions import net_offers, revise, revised_blocks
+from shoplake.runtime import checkpoint, counted
 from shoplake.schemas import PRODUCT_VECTORS
 from shoplake.sources.output import Layout, OutputFolder
 from shoplake.sources.tables import read_table
@@ -15,6 +18,9 @@ MEMBERS = "index_members"
 CELLS = "index_cells"
 CODES = "index_codes"
 
+# Centres, codebooks and probes suit the vectors that they were fitted to, until this share of them has changed.
+MAX_TURNOVER = 0.5
+
 # Small row groups let a search skip the cells that it does not need.
 MEMBERS_LAYOUT = Layout(sort_by=["cell", "id"], ranged=True, options={"parquet.block.row.count.limit": "4096"})
 CODES_LAYOUT = Layout(
@@ -38,26 +44,61 @@ def save_index(output: OutputFolder, index: VectorIndex, codes: Codes | None = N
     levels = [index]
     while isinstance(top := levels[-1].centres, VectorIndex):
         levels.append(top)
-    cells = pa.table({"cell": range(len(top.sizes)), "size": top.sizes, "embedding": as_lists(top.vectors)})
     with output.transaction() as saved:
         for height, level in enumerate(levels):
             saved.replace(f"{MEMBERS}_{height}", level.members, layout=MEMBERS_LAYOUT)
-        saved.replace(CELLS, output.spark.createDataFrame(cells).coalesce(1))
+        saved.replace(CELLS, _as_table(output.spark, top))
         saved.notes["n_probes"] = [level.n_probes for level in levels]
         saved.notes["codebooks"] = codes and codes.codebooks.tolist()
         if codes:
             saved.replace(CODES, codes.blocks, layout=CODES_LAYOUT)
+        saved.notes.update(n_fitted=saved.entry(f"{MEMBERS}_0").n_rows, n_changed=0)
+
+
+def upsert_vectors(output: OutputFolder, offers: DataFrame, k: int) -> int:
+    """Put ``id, embedding`` into the stored index and its codes in one commit, and return how many ids that changes.
+
+    An id without a usable vector is removed. Only the changed members and the codes of their cells are written, until
+    ``MAX_TURNOVER`` is passed; the index is then built anew, for searches of ``k``. A rerun changes nothing.
+    """
+    index, codes = load_index(output), load_codes(output)
+    offers, stored = checkpoint(net_offers(offers)), index.members.select("id", "embedding")
+    held = stored.join(offers.select("id"), "id", "left_semi").toDF("id", "held")
+    changes, n_changes = counted(offers.join(held, "id", "left").filter("NOT embedding <=> held").drop("held"))
+    if not n_changes:
+        return 0
+    n_changed = output.notes.get("n_changed", 0) + n_changes
+    if n_changed > MAX_TURNOVER * output.notes.get("n_fitted", 0):
+        index = build_index(upsert_rows(stored, changes, ["id"]).dropna(subset="embedding"), k)
+        save_index(output, index, codes and encode_members(index))
+        return n_changes
+
+    revision = revise(index, changes)
+    with output.transaction() as saved:
+        for height, members in enumerate(revision.levels):
+            saved.upsert(f"{MEMBERS}_{height}", members, ["id"])
+        if revision.top:
+            saved.replace(CELLS, _as_table(output.spark, revision.top))
+        if codes:
+            saved.upsert(CODES, revised_blocks(index, codes, revision), ["cell"])
+        saved.notes["n_changed"] = n_changed
+    return n_changes
 
 
 def load_index(output: OutputFolder) -> VectorIndex:
     cells = output.read(CELLS).toArrow().sort_by("cell")
     index = TopCentres(as_matrix(cells), cells["size"].to_numpy())
     for height, n_probes in reversed(list(enumerate(output.notes["n_probes"]))):
-        index = VectorIndex(output.read(f"{MEMBERS}_{height}"), index, n_probes)
+        index = VectorIndex(output.read(f"{MEMBERS}_{height}").filter("cell IS NOT NULL"), index, n_probes)
     return index
 
 
 def load_codes(output: OutputFolder) -> Codes | None:
     """The codes of the stored index, if it was saved with any."""
     codebooks = output.notes.get("codebooks")
-    return codebooks and Codes(output.read(CODES), np.array(codebooks))
+    return codebooks and Codes(output.read(CODES).filter("ids IS NOT NULL"), np.array(codebooks))
+
+
+def _as_table(spark: SparkSession, top: TopCentres) -> DataFrame:
+    cells = pa.table({"cell": range(len(top.sizes)), "size": top.sizes, "embedding": as_lists(top.vectors)})
+    return spark.createDataFrame(cells).coalesce(1)
