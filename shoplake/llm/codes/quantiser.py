@@ -7,9 +7,11 @@ in whole numbers, which makes the result independent of partitions, block sizes
 """
 
 import hashlib
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,14 @@ class Codebooks:
         """The SHA-256 of all components in decimal, joined by commas, which tells whose codes a table holds."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def to_json(self) -> str:
+        return json.dumps({"scale": self.scale, "shape": self.entries.shape, "entries": self.entries.ravel().tolist()})
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        fields = json.loads(text)
+        return cls(np.array(fields["entries"], np.int64).reshape(fields["shape"]), fields["scale"])
+
     def decode(self, code: Column) -> Column:
         """The vector that a ``code`` stands for."""
         books = constant((self.entries / self.scale).tolist(), "array<array<array<double>>>")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.chat import expand_examples
 from shoplake.llm.classifier.rules import RuleEnsemble, fit_classifier, score_documents
-from shoplake.llm.codes.quantiser import encode_vectors, train_codebooks
+from shoplake.llm.classifier.thresholds import threshold_curve
+from shoplake.llm.codes.quantiser import Codebooks, encode_vectors, train_codebooks
 from shoplake.llm.corpus import KEY, keyed, saved
 from shoplake.llm.decontamination import mark_contamination
 from shoplake.llm.extraction.main_text import Extractor, extract_main_text, fit_extractor
@@ -127,6 +128,13 @@ def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infilling_examples(
+    spark: SparkSession, data_dir: str, unit: str = "lines", seed: int = 7, percent: int = 100, spm_percent: int = 50
+) -> DataFrame:
+    """Every document with its text rearranged for infilling, cut at lines, words or characters. A seed is an epoch."""
+    return fill_in_middle(read_documents(spark, data_dir), unit, seed, percent, spm_percent)
+
+
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per embedding, its code of eight parts in hexadecimal, its error and its label's, and the codebooks' digest."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
@@ -139,6 +147,21 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(coded, by_label, "group").select("vec_id", code, "error", "label_error", digest)
 
 
+def train_vector_codebooks(
+    spark: SparkSession, data_dir: str, model_file: str, n_parts: int = 8, n_entries: int = 16, n_rounds: int = 6
+) -> DataFrame:
+    """Train codebooks on all embeddings and save them to a new file; return their digest."""
+    codebooks = train_codebooks(read_corpus_table(spark, data_dir, "embeddings"), n_parts, n_entries, n_rounds)
+    files.create_text(spark, model_file, codebooks.to_json())
+    return small_table(spark, [{"codebooks_sha256": codebooks.digest()}], "codebooks_sha256 string")
+
+
+def compress_vectors(spark: SparkSession, data_dir: str, model_file: str) -> DataFrame:
+    """The usable embeddings with a ``code`` by saved codebooks, and its ``error``, in place of their vector."""
+    codebooks = Codebooks.from_json(files.read_text(spark, model_file))
+    return encode_vectors(read_corpus_table(spark, data_dir, "embeddings"), codebooks).drop("embedding")
+
+
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Per document, its quality by rules learned from three quarters of the labels, and whether it was held out."""
     docs, labels = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
@@ -147,6 +170,13 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def quality_thresholds(spark: SparkSession, data_dir: str, n_steps: int = 20) -> DataFrame:
+    """For choosing a threshold: how many documents each would keep, and its precision and recall on held-out labels."""
+    scored = saved(quality_scores(spark, data_dir))
+    held_out = read_corpus_table(spark, data_dir, "labels").join(scored.filter("held_out"), "doc_id", "left_semi")
+    return threshold_curve(scored, held_out, n_steps).orderBy("threshold")
+
+
 def train_quality_classifier(spark: SparkSession, data_dir: str, model_file: str) -> DataFrame:
     """Fit the quality classifier without holding labels out, and save it to a new file; return its rules in words."""
     model = fit_classifier(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))

@@ -129,3 +129,13 @@ def test_new_vectors_are_coded_without_a_shuffle_and_decode_to_their_error(spark
 def test_components_too_large_for_exact_distances_are_refused(spark, size):
     with pytest.raises((ValueError, PythonException), match="smaller scale"):
         train_codebooks(frame(spark, [(1, [size] * 8, 1), (2, [-size] * 8, 1)], VECTORS))
+
+
+@pytest.mark.parametrize("rows", [random_vectors(11, 100) + UNUSABLE, []])
+def test_saved_codebooks_give_the_same_codes(spark, tmp_path, rows):
+    expected, model_file = report(spark, tmp_path, rows).collect(), str(tmp_path / "codebooks.json")
+    (digest,) = queries.train_vector_codebooks(spark, tmp_path, model_file).first()
+    coded = queries.compress_vectors(spark, tmp_path, model_file).collect()
+    assert bag((row.vec_id, row.code.hex(), row.error, digest) for row in coded) == bag(
+        (row.vec_id, row.code, row.error, row.codebooks_sha256) for row in expected
+    )

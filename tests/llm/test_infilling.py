@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shoplake.llm import queries
 from shoplake.llm.infilling import Sentinels, fill_in_middle, restored
 from shoplake.llm.rank_index import fit_rank_index
 from tests.llm.corpora import awkward, bag, frame, patchwork, prose
@@ -70,3 +71,10 @@ def test_every_text_is_restored_without_a_shuffle(spark, sentinels):
 def test_sentinels_that_could_be_misread_are_refused(marks):
     with pytest.raises(ValueError):
         Sentinels(*marks)
+
+
+def test_the_examples_of_a_data_folder_restore_to_its_documents(spark, sample):
+    examples = queries.infilling_examples(spark, sample.path, "words", seed=8, percent=50)
+    assert {form for (form,) in examples.select("form").collect()} == {"plain", "psm", "spm"}
+    documents = spark.read.parquet(f"{sample.path}/documents.parquet").select("doc_id", "text").fillna("")
+    assert bag(examples.select("doc_id", restored(F.col("text"), F.col("form"))).collect()) == bag(documents.collect())
