@@ -17,7 +17,7 @@ MAX_WAYS = 1024
 MAX_GROWTH = 2
 
 ARCS = "array<struct<wave int, src long, dst long, cost double, before long>>"
-CONTRACTED = f"block int, kept {ARCS}, up {ARCS}, down {ARCS}, members array<long>"
+CONTRACTED = f"block int, kept {ARCS}, up {ARCS}, down {ARCS}, members array<long>, edges {ARCS}, ends array<long>"
 LABELS = "node long, cost double, origin long, predecessor long"
 
 
@@ -45,10 +45,11 @@ def contract_block(block: pa.Table, inner: pa.Table) -> pa.Table:
     """Take ``inner`` nodes out of the edges of ``block``, keeping the least costs among all others.
 
     The one row has the edges that are ``kept``; the edges ``up`` from and ``down`` to each node as it was taken out,
-    in the order in which costs travel along them; and the ``members`` that these two join.
+    in the order in which costs travel along them; and the ``members`` that these two join. It also has the ``edges``
+    as they were given and their ``ends``, from which the block can be contracted again.
     """
     nodes, ends = np.unique([block["src"].to_numpy(), block["dst"].to_numpy()], return_inverse=True)
-    edges = Edges(*ends.reshape(2, -1), block["cost"].to_numpy(), block["before"].to_numpy())
+    edges = given = Edges(*ends.reshape(2, -1), block["cost"].to_numpy(), block["before"].to_numpy())
     is_inner = np.isin(nodes, inner["node"].to_numpy())
     draw, up, down, kept, n_waves = np.random.default_rng(0).permutation(len(nodes)), [], [], edges, 0
     while True:
@@ -76,6 +77,7 @@ def contract_block(block: pa.Table, inner: pa.Table) -> pa.Table:
         is_member[arcs.src] = is_member[arcs.dst] = True
     members = pa.ListArray.from_arrays([0, is_member.sum()], nodes[is_member])
     arrays = {"kept": packed([kept]), "up": packed(up), "down": packed(down[::-1]), "members": members}
+    arrays |= {"edges": packed([given]), "ends": pa.ListArray.from_arrays([0, len(nodes)], nodes)}
     return pa.table({"block": block["block"][:1], **arrays})
 
 

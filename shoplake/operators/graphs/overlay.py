@@ -18,6 +18,7 @@ from shoplake.operators.graphs.blocks import EDGES_PER_BLOCK, BlockGraph, cut_in
 from shoplake.operators.graphs.contraction import CONTRACTED, LABELS, contract_block, sweep_block
 from shoplake.operators.graphs.paths import least_paths
 from shoplake.operators.joins import lookup
+from shoplake.operators.merging import not_yet_in
 from shoplake.runtime import checkpoint, counted, measured, parallelism, scratch_table, share_count
 
 # A level that keeps more of its edges than this is the last: the graph has no main roads, and its core stays large.
@@ -31,7 +32,7 @@ DECIMALS = 9
 
 @dataclass(frozen=True)
 class Overlay:
-    """The ``levels``, finest first, each with a row ``block, up, down, members`` per block, and the ``core``."""
+    """The ``levels``, finest first, each with the row of ``contract_block`` for every block, and the ``core``."""
 
     levels: list[DataFrame]
     core: BlockGraph
@@ -43,19 +44,38 @@ def build_overlay(nodes: DataFrame, edges: DataFrame, edges_per_block: int = EDG
     Their ``cost`` is finite and not negative. Nodes have an ``id`` and a ``place``, as for ``cut_into_blocks``.
     """
     places, levels = checkpoint(nodes.select("id", "place")), []
-    cheapest = edges.groupBy("src", "dst").agg(_in_ticks(F.min("cost")).alias("cost"), F.col("src").alias("before"))
-    edges = lookup(cheapest, places.select(F.col("id").alias("dst")), "dst", "left_semi")
+    edges = lookup(cheapest_edges(edges), places.select(F.col("id").alias("dst")), "dst", "left_semi")
     while True:
         placed, n_edges = counted(lookup(edges, places.toDF("src", "place"), "src"))
         # Above the first level, blocks are as few as may be, so that earlier borders come to lie inside them.
         fewest = math.ceil(n_edges / edges_per_block)
         n_blocks = fewest if levels else share_count(nodes.sparkSession, n_edges, edges_per_block)
         level, left = measured(_contracted(placed, n_blocks), scratch_table, n_kept=sum_or_zero(F.size("kept")))
-        levels.append(level.drop("kept"))
+        levels.append(level)
         edges = level.select(F.inline("kept")).drop("wave")
         if n_blocks == 1 or not 0 < left["n_kept"] <= MAX_KEPT_SHARE * n_edges:
-            core = scratch_table(edges.withColumn("edge_id", F.monotonically_increasing_id()))
-            return Overlay(levels, cut_into_blocks(_ends_of(core, places), core, edges_per_block))
+            return Overlay(levels, core_above(level, places, edges_per_block))
+
+
+def cheapest_edges(edges: DataFrame) -> DataFrame:
+    """One edge for each ``src, dst``, as the finest level holds it."""
+    return edges.groupBy("src", "dst").agg(_in_ticks(F.min("cost")).alias("cost"), F.col("src").alias("before"))
+
+
+def core_above(level: DataFrame, nodes: DataFrame, edges_per_block: int) -> BlockGraph:
+    """The graph of the edges that the last ``level`` keeps."""
+    kept = level.select(F.inline("kept")).drop("wave")
+    core = scratch_table(kept.withColumn("edge_id", F.monotonically_increasing_id()))
+    return cut_into_blocks(_ends_of(core, nodes), core, edges_per_block)
+
+
+def contract_blocks(edges: DataFrame, elsewhere: DataFrame | None = None) -> DataFrame:
+    """Contract each ``block`` of ``edges`` but for its borders: a ``node`` of several blocks, or one ``elsewhere``."""
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), "block").groupBy("node")
+    inner = ends.agg(F.min("block").alias("block"), F.max("block").alias("last")).filter("block = last").drop("last")
+    if elsewhere is not None:
+        inner = not_yet_in(elsewhere, checkpoint(inner), "node")
+    return _by_block(edges).cogroup(_by_block(inner)).applyInArrow(contract_block, CONTRACTED)
 
 
 def least_costs(overlay: Overlay, sources: DataFrame) -> DataFrame:
@@ -82,10 +102,7 @@ def _in_ticks(cost: Column) -> Column:
 def _contracted(edges: DataFrame, n_blocks: int) -> DataFrame:
     # The last key shares the edges of a hub among several blocks, each of which has the hub for a border.
     ranges = edges.repartitionByRange(n_blocks, "place", "src", "dst")
-    edges = checkpoint(ranges.withColumn("block", F.spark_partition_id()).drop("place"))
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), "block").groupBy("node")
-    inner = ends.agg(F.min("block").alias("block"), F.max("block").alias("last")).filter("block = last").drop("last")
-    return _by_block(edges).cogroup(_by_block(inner)).applyInArrow(contract_block, CONTRACTED)
+    return contract_blocks(checkpoint(ranges.withColumn("block", F.spark_partition_id()).drop("place")))
 
 
 def _ends_of(edges: DataFrame, nodes: DataFrame) -> DataFrame:

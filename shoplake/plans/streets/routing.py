@@ -9,10 +9,11 @@ from shoplake.operators.graphs import street_map
 from shoplake.operators.graphs.blocks import cut_into_blocks
 from shoplake.operators.graphs.overlay import build_overlay, least_costs
 from shoplake.operators.graphs.paths import least_paths, least_routes
+from shoplake.plans.loading.feeds import load_street_edges
 from shoplake.runtime import checkpoint, small_table
 from shoplake.schemas import STREET_EDGES, STREET_NODES
 from shoplake.sources.output import OutputFolder
-from shoplake.sources.overlays import read_overlay, write_overlay
+from shoplake.sources.overlays import read_overlay, refresh_overlay, write_overlay
 from shoplake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -57,6 +58,31 @@ def search_street_overlay(spark: SparkSession, data_dir: str, overlay_dir: str,
     return paths.toDF("node_id", "minutes", "predecessor", "origin_id")
 
 
+def refresh_street_overlay(spark: SparkSession, data_dir: str, overlay_dir: str) -> DataFrame:
+    """Bring a stored overlay up to date with a map in which streets have opened, closed or changed their time.
+
+    Only the blocks concerned are contracted again. Returns how many those were in each level.
+    """
+    nodes, edges = read_table(spark, data_dir, STREET_NODES), read_table(spark, data_dir, STREET_EDGES)
+    counts = refresh_overlay(OutputFolder(spark, overlay_dir), street_map.placed(nodes), _timed(edges))
+    levels = [{"level": level, "n_contracted": count} for level, count in enumerate(counts)]
+    return small_table(spark, levels, "level int, n_contracted bigint")
+
+
+def load_street_overlay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the offered street segments, carry them into the overlay, and find the least times from the depots.
+
+    The loaded edges go to ``loaded`` in the output folder, and the overlay, built first if need be, to ``overlay``.
+    """
+    root, nodes = OutputFolder(spark, output_dir).root, street_map.placed(read_table(spark, data_dir, STREET_NODES))
+    overlay, loaded_dir = OutputFolder(spark, f"{root}/overlay"), f"{root}/loaded"
+    if not overlay.version:
+        write_overlay(overlay, build_overlay(nodes, _timed(read_table(spark, data_dir, STREET_EDGES))))
+    load_street_edges(spark, data_dir, loaded_dir)
+    refresh_overlay(overlay, nodes, _timed(read_table(spark, loaded_dir, STREET_EDGES)))
+    return search_street_overlay(spark, data_dir, overlay.root)
+
+
 def depot_reach(spark: SparkSession, data_dir: str, minutes: float = 10.0) -> DataFrame:
     """For each depot, every node it reaches within ``minutes``."""
     nodes, edges = read_table(spark, data_dir, STREET_NODES), read_table(spark, data_dir, STREET_EDGES)

@@ -1,21 +1,49 @@
 """A map's overlay in an output folder."""
 
-from shoplake.operators.graphs.blocks import BlockGraph
-from shoplake.operators.graphs.overlay import Overlay
-from shoplake.sources.output import OutputFolder
+from pyspark.sql import DataFrame
+
+from shoplake.operators.graphs.blocks import EDGES_PER_BLOCK, BlockGraph
+from shoplake.operators.graphs.overlay import Overlay, build_overlay
+from shoplake.operators.graphs.roadworks import changed_streets, repair_overlay
+from shoplake.sources.output import OutputFolder, Transaction
 
 
 def write_overlay(output: OutputFolder, overlay: Overlay) -> None:
     """Replace the overlay in ``output``, all levels at once."""
-    core = overlay.core
     with output.transaction() as stored:
         for number, level in enumerate(overlay.levels):
             stored.replace(f"level_{number}", level)
-        stored.replace("core_blocks", core.blocks)
-        stored.replace("core_homes", core.homes)
-        stored.notes.update(n_levels=len(overlay.levels), core={"n_edges": core.n_edges, "n_blocks": core.n_blocks})
+        stored.notes["n_levels"] = len(overlay.levels)
+        _write_core(stored, overlay.core)
+
+
+def refresh_overlay(
+    output: OutputFolder, nodes: DataFrame, edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
+) -> list[int]:
+    """Make the overlay in ``output`` that of this map, in one commit. Returns the blocks contracted in each level.
+
+    It is built whole only if there is none yet, or if new streets overfill a block.
+    """
+    overlay = read_overlay(output) if "n_levels" in output.notes else None
+    repair = overlay and repair_overlay(overlay, nodes, changed_streets(overlay, nodes, edges), edges_per_block)
+    if repair is None:
+        write_overlay(output, build_overlay(nodes, edges, edges_per_block))
+        return [output.count(f"level_{number}") for number in range(output.notes["n_levels"])]
+    if repair.blocks:
+        with output.transaction() as stored:
+            for number, blocks in enumerate(repair.blocks):
+                stored.upsert(f"level_{number}", blocks, ["block"])
+            if repair.core:
+                _write_core(stored, repair.core)
+    return [blocks.count() for blocks in repair.blocks] + [0] * (len(overlay.levels) - len(repair.blocks))
 
 
 def read_overlay(output: OutputFolder) -> Overlay:
     core = BlockGraph(output.read("core_blocks"), output.read("core_homes"), **output.notes["core"])
     return Overlay([output.read(f"level_{number}") for number in range(output.notes["n_levels"])], core)
+
+
+def _write_core(stored: Transaction, core: BlockGraph) -> None:
+    stored.replace("core_blocks", core.blocks)
+    stored.replace("core_homes", core.homes)
+    stored.notes["core"] = {"n_edges": core.n_edges, "n_blocks": core.n_blocks}
