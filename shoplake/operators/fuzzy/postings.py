@@ -3,6 +3,8 @@
 A list has the ``ids`` of the texts with one ``gram``, among those with one ``size`` of trigram set and in one
 ``shard``. Shards bound a list however common its trigram is. A search counts in how many of its own trigrams' lists
 each id occurs, which is the exact overlap, and passes over the sizes that could not reach the threshold.
+
+A list has a ``weight``. A text is withdrawn by listing it again in its shard with -1, which cancels its counts.
 """
 
 import math
@@ -27,10 +29,19 @@ OVERLAP_COLUMNS = ["left_id", "right_id", "left_size", "size", "count"]
 
 def posting_lists(texts: DataFrame, texts_per_shard: int = TEXTS_PER_SHARD) -> DataFrame:
     """The lists of ``texts``, with a unique integer ``id`` and a ``text``. Those of others can simply be added."""
+    return weighted_lists(sharded(texts, texts_per_shard), 1)
+
+
+def sharded(texts: DataFrame, texts_per_shard: int = TEXTS_PER_SHARD) -> DataFrame:
+    """Each ``id`` and ``text`` with its ``shard``."""
     n_shards = max(1, math.ceil(texts.count() / texts_per_shard))
-    shard = F.pmod(F.xxhash64("id"), F.lit(n_shards)).alias("shard")
-    lists = _grams(spread(texts, "id")).groupBy("gram", "size", shard)
-    return lists.agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    return texts.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(n_shards)).alias("shard"))
+
+
+def weighted_lists(texts: DataFrame, weight: int) -> DataFrame:
+    """The lists that enter ``sharded`` texts with a ``weight`` of 1, or withdraw them with -1."""
+    lists = _grams(spread(texts, "id"), "shard").groupBy("gram", "size", "shard")
+    return lists.agg(F.sort_array(F.collect_list("id")).alias("ids"), F.lit(weight).alias("weight"))
 
 
 def search_lists(terms: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
@@ -52,13 +63,14 @@ def _overlaps_by_shard(probes: DataFrame, lists: DataFrame, threshold: float) ->
     def count(group: pa.Table) -> pa.Table:
         ids, places = np.unique(pc.list_flatten(group["ids"]).to_numpy(), return_inverse=True)
         ends, holders = pc.list_value_length(group["ids"]).to_numpy().cumsum(), defaultdict(list)
-        for gram, members in zip(group["gram"].to_pylist(), np.split(places, ends[:-1])):
+        entries = np.stack([places, np.repeat(group["weight"].to_numpy(), np.diff(ends, prepend=0))])
+        for gram, members in zip(group["gram"].to_pylist(), np.hsplit(entries, ends[:-1])):
             holders[gram].append(members)
         size, found = group["size"][0].as_py(), [np.empty((len(OVERLAP_COLUMNS), 0), np.int64)]
         for term in shared.value:
             own, sizes = [part for gram in term["gram_list"] for part in holders[gram]], (term["left_size"], size)
             if own and min(sizes) / max(sizes) >= threshold:
-                counts = np.bincount(np.concatenate(own))
+                counts = np.bincount(*np.hstack(own)).astype(np.int64)
                 near = np.flatnonzero(counts / (sum(sizes) - counts) >= threshold)
                 found.append(np.broadcast_arrays(term["left_id"], ids[near], *sizes, counts[near]))
         return pa.table(list(np.concatenate(found, axis=1)), OVERLAP_COLUMNS)
@@ -70,13 +82,14 @@ def _overlaps_by_shard(probes: DataFrame, lists: DataFrame, threshold: float) ->
 def _overlaps_by_join(probes: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
     sizes = F.col("left_size"), F.col("size")
     met = pair_up(probes, lists, "gram").filter(F.least(*sizes) / F.greatest(*sizes) >= threshold)
-    return met.withColumn("right_id", F.explode("ids")).groupBy("left_id", "right_id", *sizes).count()
+    pairs = met.withColumn("right_id", F.explode("ids")).groupBy("left_id", "right_id", *sizes)
+    return pairs.agg(F.sum("weight").alias("count"))
 
 
-def _grams(texts: DataFrame) -> DataFrame:
-    """``id, size, gram`` for each trigram of each text. A gram is its three code points in one number."""
-    sets = texts.select("id", trigrams("text").alias("grams"))
-    pieces = sets.select("id", F.size("grams").alias("size"), F.explode_outer("grams").alias("piece")).dropna()
+def _grams(texts: DataFrame, *kept: str) -> DataFrame:
+    """``id, size, gram`` and the columns ``kept`` for each trigram. A gram is its three code points in one number."""
+    sets = texts.select("id", *kept, trigrams("text").alias("grams"))
+    pieces = sets.select("id", *kept, F.size("grams").alias("size"), F.explode_outer("grams").alias("piece")).dropna()
     points = (F.ascii(F.substring("piece", at + 1, 1)).cast("bigint") for at in range(3))
     gram = sum(F.shiftleft(point, CODE_POINT_BITS * at) for at, point in enumerate(points))
-    return pieces.select("id", "size", gram.alias("gram"))
+    return pieces.select("id", "size", gram.alias("gram"), *kept)

@@ -17,8 +17,6 @@ from shoplake.operators.merging import upsert_rows
 from shoplake.runtime import checkpoint, counted, scratch_table
 
 PAIR = ["src", "dst"]
-# The block for new edges between nodes that no other block has.
-ANNEX = -1
 # How many times its intended size a block may reach before the map has to be cut anew.
 MAX_SWELLING = 2
 
@@ -76,7 +74,9 @@ def _changed_blocks(level: DataFrame, changes: DataFrame) -> tuple[DataFrame, Da
     placed = changes.dropna(subset="cost").join(held.groupBy(*PAIR).agg(F.min("block").alias("held")), PAIR, "left")
     for end in PAIR:
         placed = lookup(placed, first.toDF(end, f"{end}_block"), end, "left")
-    placed = checkpoint(placed.withColumn("block", F.coalesce("held", "src_block", "dst_block", F.lit(ANNEX))))
+    # Between two new nodes, any block will do; one that is visited anyway adds no border in a local change.
+    nearby = F.lit(visits.agg(F.min("block")).first()[0] or 0)
+    placed = checkpoint(placed.withColumn("block", F.coalesce("held", "src_block", "dst_block", nearby)))
 
     bordering = placed.filter(F.col("held").isNull()).select("dst_block").dropna()
     blocks = checkpoint(held.select("block").union(placed.select("block")).union(bordering).distinct())

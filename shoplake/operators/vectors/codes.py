@@ -49,9 +49,22 @@ def encode_members(index: VectorIndex, training_vectors: int = TRAINING_VECTORS)
     return _encoded(index.members, centres, _trained(lookup(sample, centres, "cell")))
 
 
-def encode_cells(members: DataFrame, codebooks: np.ndarray) -> Codes:
-    """Code all the ``members`` of some cells anew, with codebooks that were trained earlier."""
-    return _encoded(members, checkpoint(cell_means(members).toDF("cell", "centre")), codebooks)
+def revised_blocks(codes: Codes, members: DataFrame, cells: DataFrame) -> DataFrame:
+    """The blocks of ``cells`` once ``members`` replace those with their ``id``; one without a ``cell`` just leaves.
+
+    A cell keeps its centre, so only entering vectors are read and coded. An emptied cell has a block without ``ids``.
+    """
+    entering, earlier = members.dropna(subset="cell"), narrowed(codes.blocks, cells, "cell").join(cells, "cell")
+    known = earlier.groupBy("cell").agg(F.first("centre").alias("known"))
+    centres = cell_means(entering).toDF("cell", "mean").join(known, "cell", "full")
+    centres = checkpoint(centres.select(F.col("cell").cast("bigint"), F.coalesce("known", "mean").alias("centre")))
+
+    staying = _single_codes(earlier).join(members, "id", "left_anti")
+    coded = checkpoint(staying.union(_single_codes(_encoded(entering, centres, codes.codebooks).blocks)))
+    joined = F.unhex(F.array_join(F.transform("rows.code", lambda code: F.hex(code)), ""))
+    blocks = checkpoint(_in_blocks(coded, "id", "code").select("cell", "share", "rows.id", joined.alias("codes")))
+    filled = lookup(blocks, centres, "cell").select("cell", "share", "centre", F.col("id").alias("ids"), "codes")
+    return filled.unionByName(centres.select("cell").join(blocks, "cell", "left_anti"), allowMissingColumns=True)
 
 
 def search_codes(index: VectorIndex, codes: Codes, queries: DataFrame, k: int, shortlist: int = SHORTLIST) -> DataFrame:
@@ -98,12 +111,17 @@ def _encoded(members: DataFrame, centres: DataFrame, codebooks: np.ndarray) -> C
     return Codes(checkpoint(coded), codebooks)
 
 
-def _in_blocks(vectors: DataFrame, key: str) -> DataFrame:
-    """Each ``cell`` with ``rows`` of ``key, embedding``; a crowded cell several times, with a ``share`` of them."""
+def _single_codes(blocks: DataFrame) -> DataFrame:
+    numbered = F.transform("ids", lambda id, at: F.struct(id, F.substring("codes", at * N_PARTS + 1, N_PARTS)))
+    return blocks.select("cell", F.inline(numbered)).toDF("cell", "id", "code")
+
+
+def _in_blocks(vectors: DataFrame, key: str, value: str = "embedding") -> DataFrame:
+    """Each ``cell`` with ``rows`` of ``key, value``; a crowded cell several times, with a ``share`` of them."""
     shares = vectors.groupBy("cell").agg(F.ceil(F.count("*") / VECTORS_PER_BLOCK).alias("n_blocks"))
     placed = lookup(vectors, checkpoint(shares), "cell", spread_by=[key])
     blocks = placed.groupBy("cell", F.pmod(F.xxhash64(key), F.col("n_blocks")).alias("share"))
-    return blocks.agg(F.collect_list(F.struct(key, "embedding")).alias("rows"))
+    return blocks.agg(F.collect_list(F.struct(key, value)).alias("rows"))
 
 
 def _residual_parts(members: pa.Table | pa.RecordBatch) -> list[np.ndarray]:

@@ -18,7 +18,7 @@ def trigram_match(spark: SparkSession, data_dir: str, threshold: float = 0.3) ->
 def indexed_trigram_match(
     spark: SparkSession, data_dir: str, index_dir: str | None = None, threshold: float = 0.3
 ) -> DataFrame:
-    """The rows of ``trigram_match`` from a stored index of the names, to which new products are added first."""
+    """The rows of ``trigram_match`` from a stored index that first takes in new, renamed and removed products."""
     index = OutputFolder(spark, index_dir)
     trigram_index.index_texts(index, _texts(spark, data_dir, PRODUCTS, "name"))
     return search_trigram_index(spark, data_dir, index.root, threshold)

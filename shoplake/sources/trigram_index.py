@@ -1,27 +1,57 @@
-"""The stored posting lists of a table of texts that only grows, under rising ids."""
+"""The stored posting lists of a table of texts, kept current as texts are added, changed and removed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.fuzzy.postings import posting_lists
-from shoplake.sources.output import Layout, OutputFolder
+from shoplake.operators.fuzzy.postings import sharded, weighted_lists
+from shoplake.runtime import checkpoint, counted
+from shoplake.sources.output import Layout, OutputFolder, Transaction
+from shoplake.sources.snapshots import checksum
 
-LISTS, LAST_ID = "posting_lists", "last_indexed_id"
+LISTS, TEXTS = "posting_lists", "indexed_texts"
 
 # In order of their trigrams and in small row groups, so that a search reads little beside its own lists.
 LAYOUT = Layout(sort_by=["gram", "shard", "size"], ranged=True, options={"parquet.block.row.count.limit": "256"})
+# A search reads a withdrawn text twice for nothing, so the lists are made anew once such texts reach this share.
+MAX_WITHDRAWN_SHARE = 0.25
 
 
 def index_texts(output: OutputFolder, texts: DataFrame) -> None:
-    """Add the lists of those ``texts``, with an ``id`` and a ``text``, that come after all that are indexed."""
-    if (last := output.notes.get(LAST_ID)) is not None:
-        texts = texts.filter(F.col("id") > last)
-    highest = texts.agg(F.max("id")).first()[0]
-    if highest is None and LISTS in output:
+    """Make the index that of the whole table ``texts``, with a unique ``id`` and a ``text``, in one commit.
+
+    The lists of the differences are appended. Where a checksum shows that the table has only grown under
+    rising ids, no stored text is read to find them.
+    """
+    texts, notes = texts.select("id", "text").dropna(), output.notes
+    whole, last_id = texts.agg(checksum(texts), F.max("id")).first()
+    if whole == notes.get("checksum"):
         return
     with output.transaction() as indexing:
-        if LISTS in output:
-            indexing.append(LISTS, posting_lists(texts))
+        indexing.notes.update(checksum=whole, last_id=last_id)
+        if notes.get("last_id") is None:
+            _index_anew(indexing, texts)
+        elif texts.filter(F.col("id") <= notes["last_id"]).agg(checksum(texts)).first()[0] == notes["checksum"]:
+            fresh = sharded(texts.filter(F.col("id") > notes["last_id"]))
+            indexing.append(LISTS, weighted_lists(fresh, 1))
+            indexing.append(TEXTS, fresh)
         else:
-            indexing.replace(LISTS, posting_lists(texts), layout=LAYOUT)
-        indexing.notes[LAST_ID] = highest
+            _index_differences(indexing, texts)
+
+
+def _index_anew(indexing: Transaction, texts: DataFrame) -> None:
+    texts = sharded(texts)
+    indexing.replace(LISTS, weighted_lists(texts, 1), layout=LAYOUT)
+    indexing.replace(TEXTS, texts)
+    indexing.notes["n_withdrawn"] = 0
+
+
+def _index_differences(indexing: Transaction, texts: DataFrame) -> None:
+    stored = indexing.output.read(TEXTS)
+    stale, n_stale = counted(stored.join(texts, ["id", "text"], "left_anti"))
+    n_withdrawn = indexing.output.notes["n_withdrawn"] + n_stale
+    if n_withdrawn > MAX_WITHDRAWN_SHARE * indexing.output.count(TEXTS):
+        return _index_anew(indexing, texts)
+    fresh = sharded(checkpoint(texts.join(stored, ["id", "text"], "left_anti")))
+    indexing.append(LISTS, weighted_lists(fresh, 1).union(weighted_lists(stale, -1)))
+    indexing.replace(TEXTS, stored.join(stale, "id", "left_anti").union(fresh))
+    indexing.notes["n_withdrawn"] = n_withdrawn

@@ -5,10 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators.merging import upsert_rows
-from shoplake.operators.vectors.codes import Codes, encode_members
+from shoplake.operators.vectors.codes import Codes, encode_members, revised_blocks
 from shoplake.operators.vectors.embeddings import as_lists, as_matrix, usable_vectors
 from shoplake.operators.vectors.index import TopCentres, VectorIndex, build_index
-from shoplake.operators.vectors.revisions import net_offers, revise, revised_blocks
+from shoplake.operators.vectors.revisions import net_offers, revise
 from shoplake.runtime import checkpoint, counted
 from shoplake.schemas import PRODUCT_VECTORS
 from shoplake.sources.output import Layout, OutputFolder
@@ -80,7 +80,7 @@ def upsert_vectors(output: OutputFolder, offers: DataFrame, k: int) -> int:
         if revision.top:
             saved.replace(CELLS, _as_table(output.spark, revision.top))
         if codes:
-            saved.upsert(CODES, revised_blocks(index, codes, revision), ["cell"])
+            saved.upsert(CODES, revised_blocks(codes, revision.levels[0], revision.cells), ["cell"])
         saved.notes["n_changed"] = n_changed
     return n_changes
 

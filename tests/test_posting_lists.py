@@ -47,3 +47,14 @@ def test_a_hot_name_is_sharded_and_a_batch_of_any_size_is_matched(spark, no_broa
     assert max(len(row.ids) for row in lists.collect()) < 600
     matches = search_lists(spark.createDataFrame(terms.items(), TEXTS), lists, threshold)
     assert_same_rows(matches, similar_texts(terms, listed, threshold))
+
+
+@pytest.mark.parametrize("bound", [3, 1000])
+def test_renamed_and_removed_products_are_withdrawn_from_the_lists(spark, make_shop, monkeypatch, tmp_path, bound):
+    monkeypatch.setattr(postings, "MAX_BROADCAST_GRAMS", bound)
+    terms, first = {1: "mesa roja 3", 2: "mesa rosa", 3: "silla"}, {id: f"mesa roja {id}" for id in range(1, 41)}
+    renamed = {id: name for id, name in first.items() if id != 5} | {0: "silla", 3: "mesa rosa 3", 4: "--", 50: "sillas"}
+    for catalogue, n_folders in ((first, 1), (renamed, 2), (first, 3), ({7: "silla rosa"}, 1), ({}, 1)):
+        shop = make_shop(products=catalogue.items(), product_searches=terms.items())
+        assert_same_rows(names.indexed_trigram_match(spark, shop.path, tmp_path), similar_texts(terms, catalogue, 0.3))
+        assert len(OutputFolder(spark, tmp_path).tables[LISTS].folders) == n_folders

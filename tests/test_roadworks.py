@@ -56,7 +56,7 @@ def test_tunnels_a_closed_district_and_a_new_one_equal_dijkstra(spark, refresh,
     edges += [(dice.randrange(450), dice.randrange(450), dice.choice([0.0, 0.5])) for _ in range(20)]
     edges += [(30, 1000, 1.0), (1000, 1001, 0.0), (1001, 1002, 2.0), (1002, 1002, 1.0), (1002, 420, 0.1)]
     nodes += [(id, 0) for id in range(1000, 1003)]
-    assert refresh(nodes, [*edges, (0, -5, 0.0), (-5, 449, 0.0)])[0] == n_blocks[0] + 1
+    assert refresh(nodes, [*edges, (0, -5, 0.0), (-5, 449, 0.0)])[0] == n_blocks[0]
     assert_overlay_of(spark, tmp_path, edges)
 
 

@@ -29,6 +29,11 @@ def members_of(spark, index_dir):
     return {row.id: row.embedding for row in members}
 
 
+def codes_by_id(stored):
+    blocks = load_codes(stored).blocks.collect()
+    return {id: (block.centre, block.codes[8 * n : 8 * n + 8]) for block in blocks for n, id in enumerate(block.ids)}
+
+
 def test_searches_find_only_what_is_in_stock_after_the_change_log(spark, shop, tmp_path):
     stocked = {id for (id,) in shop.sql(duckdb_sql("updated_products")).filter("stock > 0").select("id").fetchall()}
     corpus = directions([row for row in shop.rows("product_vectors") if row.product_id in stocked])
@@ -62,6 +67,10 @@ def test_a_batch_adds_moves_and_removes_vectors_without_rewriting_the_rest(
 
     expected = {id: vector for id, vector in ({row.id: row.embedding for row in members} | changes).items() if vector}
     assert members_of(spark, tmp_path) == expected
+    before, after = codes_by_id(built), codes_by_id(revised)
+    assert all(after[id] == before[id] for id in before.keys() - changes.keys())
+    copies = [after[-n] == before[row.id] for n, row in enumerate(members[10:30], 1) if -n in changes]
+    assert np.mean(copies) >= 0.8
     corpus = directions([Row(id=id, embedding=vector) for id, vector in expected.items()])
     found = neighbours.search_vector_index(spark, sample.path, tmp_path).collect()
     assert_mostly_hits(found, directions(sample.rows("product_searches")), corpus, 10)
