@@ -60,7 +60,7 @@ def revised_blocks(codes: Codes, members: DataFrame, cells: DataFrame) -> DataFr
     centres = checkpoint(centres.select(F.col("cell").cast("bigint"), F.coalesce("known", "mean").alias("centre")))
 
     staying = _single_codes(earlier).join(members, "id", "left_anti")
-    coded = checkpoint(staying.union(_single_codes(_encoded(entering, centres, codes.codebooks).blocks)))
+    coded = checkpoint(staying.unionByName(_single_codes(_encoded(entering, centres, codes.codebooks).blocks)))
     joined = F.unhex(F.array_join(F.transform("rows.code", lambda code: F.hex(code)), ""))
     blocks = checkpoint(_in_blocks(coded, "id", "code").select("cell", "share", "rows.id", joined.alias("codes")))
     filled = lookup(blocks, centres, "cell").select("cell", "share", "centre", F.col("id").alias("ids"), "codes")
