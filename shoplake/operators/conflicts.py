@@ -60,8 +60,39 @@ def admitted_rows(
     return rivals.join(admitted, TURN, "left_semi").select(*offers.columns).unionByName(offers.filter(~has_a_key))
 
 
+def first_blockers(table: DataFrame, offers: DataFrame, keys: Sequence[UniqueKey], offer_id: str) -> DataFrame:
+    """For each ``offer_id`` that shares one of the ``keys`` with a row of ``table``, the first such row by ``id``.
+
+    Returns that ``holder_id``, the ``shared_keys`` in alphabetical order, and whether the offer ``is_repeat``: it
+    has no key without a null that this row lacks. Stored rows are reduced to one per value before they meet the offers.
+    """
+    if not keys:
+        raise ValueError("name at least one unique key")
+    n_keys = sum(_value_of(key).isNotNull().cast("int") for key in keys).alias("n_keys")
+
+    def clashes_on(key: UniqueKey) -> DataFrame:
+        value, clash = _value_of(key).alias("value"), F.struct("holder", F.lit("+".join(_names_in(key))).alias("key"))
+        holders = table.groupBy(value).agg(F.min("id").alias("holder"))
+        claims = offers.select(F.col(offer_id).alias(TURN), value, n_keys).dropna(subset="value")
+        return lookup(claims, holders, "value", spread_by=[TURN]).select(TURN, "n_keys", clash.alias("clash"))
+
+    by_offer = reduce(DataFrame.union, map(clashes_on, keys)).groupBy(TURN, "n_keys")
+    first = F.col("clashes")[0]["holder"]
+    shared = F.filter("clashes", lambda clash: clash["holder"] == first)["key"]
+    return by_offer.agg(F.sort_array(F.collect_list("clash")).alias("clashes")).select(
+        F.col(TURN).alias(offer_id),
+        first.alias("holder_id"),
+        F.array_join(shared, ",").alias("shared_keys"),
+        (F.size(shared) == F.col("n_keys")).alias("is_repeat"),
+    )
+
+
+def _names_in(key: UniqueKey) -> Sequence[str]:
+    return [key] if isinstance(key, str) else key
+
+
 def _value_of(key: UniqueKey) -> Column:
-    columns = [F.col(name) for name in ([key] if isinstance(key, str) else key)]
+    columns = [F.col(name) for name in _names_in(key)]
     return columns[0] if len(columns) == 1 else F.when(reduce(and_, map(F.isnotnull, columns)), F.struct(*columns))
 
 

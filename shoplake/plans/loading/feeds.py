@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplake.clock import RUN_TIME
 from shoplake.functions.dates import moment
+from shoplake.operators.conflicts import first_blockers
 from shoplake.runtime import in_parallel, small_table
 from shoplake.schemas import (
     CATEGORIES,
@@ -95,13 +96,29 @@ def insert_on_all_unique_keys(
     Offers are decided in the order of the sales, as if one by one: a skipped offer blocks no later one. In
     ``unique_keys``, commas part the keys and ``+`` joins the columns of one. Lengths are not checked.
     """
-    offers = read_table(spark, data_dir, SALES, ["id", "customer_name", "customer_email"])
-    offers = offers.toDF("sale_id", "name", "email").dropna(subset="name")
-    keys = [key.split("+") for key in unique_keys.split(",") if key]
+    offers, keys = _till_buyers(spark, data_dir), _parsed_keys(unique_keys)
     loader = Loader(data_dir, OutputFolder(spark, output_dir))
     return loader.offer(CUSTOMERS, offers, keys, "sale_id", moment(run_time)).select("sale_id", "id", "name", "email")
 
 
+def explain_skipped_buyers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    unique_keys: str = "name,email",
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Run ``insert_on_all_unique_keys``, and name for each skipped sale the customer who stood in its way.
+
+    ``holder_id`` is the first customer with any of the buyer's keys, and ``shared_keys`` says which. Unless the sale
+    ``is_repeat``, it also brought a name or email that this customer lacks, so it may be another person's.
+    """
+    root = OutputFolder(spark, output_dir).root
+    added = insert_on_all_unique_keys(spark, data_dir, root, unique_keys, run_time)
+    customers, offers = read_table(spark, root, CUSTOMERS), _till_buyers(spark, data_dir)
+    return first_blockers(customers, offers, _parsed_keys(unique_keys), "sale_id").join(added, "sale_id", "left_anti")
+
+
 def load_all_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = "1") -> DataFrame:
     """Run every load and the product update, and return the run's ledger.
 
@@ -144,6 +161,15 @@ def _load(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Tabl
     return loader
 
 
+def _till_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales = read_table(spark, data_dir, SALES, ["id", "customer_name", "customer_email"])
+    return sales.toDF("sale_id", "name", "email").dropna(subset="name")
+
+
+def _parsed_keys(unique_keys: str) -> list[list[str]]:
+    return [key.split("+") for key in unique_keys.split(",") if key]
+
+
 def _misdirected(batches: DataFrame) -> DataFrame:
     """The batches that no load takes."""
     targets = [target.name for feed, target in JOBS.values() if feed is INSERT_BATCHES]

@@ -4,9 +4,9 @@ from datetime import datetime
 import pytest
 
 from shoplake.clock import RUN_TIME
-from shoplake.operators.conflicts import Undecided, admitted_rows
+from shoplake.operators.conflicts import Undecided, admitted_rows, first_blockers
 from shoplake.operators.merging import insert_if_absent
-from shoplake.plans.loading.feeds import insert_on_all_unique_keys, load_customers
+from shoplake.plans.loading.feeds import explain_skipped_buyers, insert_on_all_unique_keys, load_customers
 from shoplake.schemas import CUSTOMERS
 from shoplake.sources.tables import read_table
 from tests.support import assert_same_rows, stopped_at_commit
@@ -84,3 +84,27 @@ def test_offers_with_null_keys_are_not_added_again_and_other_loads_continue_the_
         added = insert_on_all_unique_keys(spark, shop.path, tmp_path, unique_keys="name+email")
         assert_same_rows(added, [(5, 1, "guest", None), (6, 2, "guest", None)])
     assert load_customers(spark, shop.path, tmp_path).first().id == 3
+
+
+def test_a_skipped_buyer_is_explained_by_the_customer_it_met_in_its_turn(spark, shop, no_broadcast):
+    customers, holders, expected = sorted(shop.rows("shop_customers")), {}, []
+    for customer in reversed(customers):
+        holders |= {("name", customer.name): customer.id, ("email", customer.email): customer.id}
+    next_id = max((customer.id for customer in customers), default=0) + 1
+    for sale in sorted(sale for sale in shop.rows("shop_sales") if sale.customer_name is not None):
+        given = {"email": sale.customer_email, "name": sale.customer_name}
+        claims = [claim for claim in given.items() if None not in claim]
+        if met := [holders[claim] for claim in claims if claim in holders]:
+            shared = [claim[0] for claim in claims if holders.get(claim) == min(met)]
+            expected.append((sale.id, min(met), ",".join(shared), len(shared) == len(claims)))
+        else:
+            holders.update(dict.fromkeys(claims, next_id))
+            next_id += 1
+    assert_same_rows(explain_skipped_buyers(spark, shop.path), expected)
+
+
+def test_blockers_under_a_key_of_two_columns(spark):
+    table = spark.createDataFrame([(7, "A", 1, 5), (3, "B", None, 5), (9, "C", 2, 6)], OFFERS).toDF("id", "a", "b", "c")
+    offered = [(1, "A", 1, 5), (2, "B", None, None), (3, "C", 2, 6), (4, "A", 1, None), (5, "A", 2, 8)]
+    blockers = first_blockers(table, spark.createDataFrame(offered, OFFERS), [["a", "b"], "c"], "n")
+    assert_same_rows(blockers, [(1, 3, "c", False), (3, 9, "a+b,c", True), (4, 7, "a+b", True)])
