@@ -4,14 +4,17 @@ import dataclasses
 import re
 import uuid
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplake.functions.dates import moment
 from shoplake.operators.reports import hot_products
 from shoplake.runtime import scratch_folder, setting
-from shoplake.schemas import STORED_TABLES, TableSpec
+from shoplake.schemas import SALES, STORED_TABLES, TableSpec
 from shoplake.sources import clustered, files
 from shoplake.sources.output import OutputFolder
 
@@ -142,6 +145,25 @@ def create_views(spark: SparkSession, database: str) -> None:
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
 
 
+def sales_between(spark: SparkSession, database: str, since: datetime | None, before: datetime | None) -> DataFrame:
+    """The sales from ``since`` up to but excluding ``before``. None is no bound, and any bound leaves out null times.
+
+    Spark derives no bound on the month from one on the time, so a plain filter on an indexed database still opens
+    the footer of every file. This states both bounds, and other months' files are not even listed.
+    """
+    name = f"{_plain(database)}.{SALES.name}"
+    is_indexed = spark.catalog.tableExists(f"{name}_current")
+    sales, time, month = spark.table(f"{name}_current" if is_indexed else name), F.col("sold_at"), F.col("sale_month")
+    bounds = []
+    if since:
+        bounds.append((time >= moment(since), month >= since.date().replace(day=1)))
+    if before:
+        bounds.append((time < moment(before), month <= (before - timedelta.resolution).date()))
+    for on_time, on_month in bounds:
+        sales = sales.filter(on_time & on_month if is_indexed else on_time)
+    return sales.select(*SALES.columns)
+
+
 def _plain(database: str) -> str:
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"not a plain database name: {database!r}")
@@ -156,22 +178,26 @@ def literal(text: str) -> str:
 def _create_partitioned(output: OutputFolder, database: str, spec: TableSpec) -> None:
     """Declare a clustered table as the partitioned ``<name>_parts``, and under its own name a view of that.
 
-    A load adds partitions, of which the view shows none until it is replaced by one that names their folder too.
+    Between them lies the view ``<name>_current``, which keeps the partition column. A load adds partitions, of which
+    that shows none until it is replaced by one that names their folder too.
     """
     spark, name = output.spark, f"{database}.{spec.name}"
     folders = _add_partitions(output, f"{name}_parts", spec)
+    (key,) = output.layout(spec.name).partition_by
+    columns = ", ".join(f"CAST({field.name} AS {field.dtype.simpleString()}) AS {field.name}" for field in spec.fields)
+    wanted = f"folder IN ({', '.join(map(literal, folders))}) AND {clustered.PRUNING_HINTS.get(spec.name, 'true')}"
+    # A view keeps the zone under which it is defined, so no time is shifted whatever a reader's zone.
+    with setting(spark, "spark.sql.session.timeZone", "UTC"):
+        spark.sql(f"CREATE OR REPLACE VIEW {name}_current AS SELECT {columns}, {key} FROM {name}_parts WHERE {wanted}")
+
     if spark.catalog.tableExists(name):
         spec = _commented(spec, comments_of(spark, name))
         # Dropping an external table leaves its files. Any other table stays, and makes the view fail.
         if spark.catalog.getTable(name).tableType == "EXTERNAL":
             spark.sql(f"DROP TABLE {name}")
     heading = ", ".join(f"{field.name} {_comment(field.comment)}" for field in spec.fields)
-    columns = ", ".join(f"CAST({field.name} AS {field.dtype.simpleString()}) AS {field.name}" for field in spec.fields)
-    wanted = f"folder IN ({', '.join(map(literal, folders))}) AND {clustered.PRUNING_HINTS.get(spec.name, 'true')}"
-    # A view keeps the zone under which it is defined, so no time is shifted whatever a reader's zone.
-    with setting(spark, "spark.sql.session.timeZone", "UTC"):
-        query = f"SELECT {columns} FROM {name}_parts WHERE {wanted}"
-        spark.sql(f"CREATE OR REPLACE VIEW {name} ({heading}) {_comment(spec.comment)} AS {query}")
+    query = f"SELECT {', '.join(spec.columns)} FROM {name}_current"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} ({heading}) {_comment(spec.comment)} AS {query}")
 
 
 def _add_partitions(output: OutputFolder, parts: str, spec: TableSpec) -> list[str]:

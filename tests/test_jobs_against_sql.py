@@ -8,7 +8,7 @@ from shoplake.plans.exploring import catalogue, sales, tables
 from shoplake.plans.loading import database, feeds
 from shoplake.plans.pricing import estimates, history
 from shoplake.plans.quality import audits, constraints
-from shoplake.plans.reporting import reports, views
+from shoplake.plans.reporting import periods, reports, views
 from shoplake.plans.storage import layout
 from shoplake.plans.streets import upkeep
 from shoplake.streaming import live_reports, loads
@@ -30,6 +30,7 @@ STATED_IN_SQL = {
     reports.monthly_sales: "monthly_sales",
     reports.dashboard: "dashboard",
     reports.publish_reports: "report_control_totals",
+    periods.year_on_year_sales: "year_on_year_sales",
     tables.preview: "newest_rows",
     catalogue.explore_products: "category_figures",
     catalogue.category_stock: "category_stock",
