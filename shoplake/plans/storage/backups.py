@@ -28,8 +28,9 @@ def snapshot_tables(
 def back_up_database(spark: SparkSession, database: str, backup_root: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Back up one state of a database to a folder named for the run time; return the verified contents.
 
-    The backup has the six tables with their comments and layouts, and all that the loads remember. Of a load that
-    is under way it has nothing. A rerun completes a stopped backup from the same state, and leaves a complete one.
+    The backup has the six tables with their comments and layouts, all that the loads remember, and the views, but not
+    the tables, that users have added. Of a load that is under way it has nothing. A rerun completes a stopped backup
+    from the same state, and leaves a complete one.
     """
     return database_backups.write_backup(spark, database, backup_root, run_time)
 
@@ -38,7 +39,8 @@ def restore_backup(spark: SparkSession, backup_dir: str, database: str, location
     """Restore a database from the folder of its backup alone, ready for further loads; return its control figures.
 
     An incomplete or damaged backup is refused, and so is a name or location that another database has. A rerun
-    completes a stopped restore, and undoes nothing that was loaded after a complete one.
+    completes a stopped restore, and undoes nothing that was loaded after a complete one. An added view that reads what
+    is not there raises an error once everything else is restored; supply that, and a rerun defines the view.
     """
     database_backups.restore(spark, backup_dir, database, location)
     return describe_database(spark, database)

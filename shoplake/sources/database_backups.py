@@ -1,6 +1,6 @@
 """Backups of a whole database: a snapshot of every table in its folder, with the notes and comments that go with them.
 
-The three views are not copied but defined anew over the restored tables.
+The three views, and any that users have added, are defined anew over the restored tables.
 """
 
 import uuid
@@ -13,6 +13,7 @@ from shoplake.runtime import in_parallel
 from shoplake.schemas import STORED_TABLES
 from shoplake.sources import catalog
 from shoplake.sources.output import Layout, OutputFolder
+from shoplake.sources.saved_views import define_views, save_views
 from shoplake.sources.snapshots import CONTENTS, NAME_FORMAT, checksum, write_snapshot
 
 # The note of a backup that describes its database, and that of a restored database with the backup's id.
@@ -48,6 +49,7 @@ def restore(spark: SparkSession, backup_dir: str, database: str, location: str |
     for names in (set(missing) - STORED_TABLES.keys(), set(missing) & STORED_TABLES.keys()):
         in_parallel(spark, *(partial(_copy, backup, output, name) for name in names))
     catalog.declare_all(output, database, described["comments"])
+    define_views(spark, database, described.get("views", {}))
 
 
 def _description(database: str, folder: OutputFolder) -> dict:
@@ -59,6 +61,7 @@ def _description(database: str, folder: OutputFolder) -> dict:
         "notes": state.notes,
         "layouts": {name: entry.layout for name, entry in state.tables.items()},
         "comments": {name: catalog.comments_of(folder.spark, f"{database}.{name}") for name in STORED_TABLES},
+        "views": save_views(folder.spark, database),
     }
 
 

@@ -8,7 +8,8 @@ from shoplake.plans.loading.database import AMOUNTS, describe_database, init_dat
 from shoplake.plans.loading.indexes import index_database
 from shoplake.plans.storage.backups import back_up_database, restore_backup
 from shoplake.schemas import STORED_TABLES
-from shoplake.sources.catalog import VIEWS, database_folder
+from shoplake.sources.catalog import VIEWS, comments_of, database_folder
+from shoplake.sources.saved_views import cut_at_database
 from tests.support import Shop, assert_same_rows, rows_read, stopped_at_commit
 from tests.test_live_indexes import looks_of
 from tests.test_loading import before_and_after_loading
@@ -109,3 +110,40 @@ def test_a_damaged_backup_is_refused(spark, small, new_name, tmp_path):
     pq.write_table(pq.read_table(part), part.with_name("stray.parquet"))
     with pytest.raises(RuntimeError, match="products .* is damaged"):
         restore_backup(spark, tmp_path / BACKUP, new_name())
+
+
+def test_added_views_read_the_restored_tables_as_they_were_defined(spark, small, new_name, tmp_path):
+    shop, source, restored, elsewhere = small[1], new_name(), new_name(), new_name()
+    init_database(spark, shop.path, source, tmp_path / "source")
+    analyst = spark.newSession()
+    analyst.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    for statement in (
+        f"CREATE VIEW {elsewhere} AS SELECT 2 AS rate",
+        f"CREATE VIEW {source}.rates AS SELECT rate FROM {elsewhere}",
+        f"CREATE VIEW {source}.units (n COMMENT 'All units') COMMENT 'Ours' "
+        f"AS SELECT sum(quantity) AS sold FROM {source}.shop_sales",
+        f"USE {source}",
+        f"CREATE VIEW banner AS SELECT n, '{source}.units' AS label, hour(timestamp_seconds(0)) AS hour FROM units",
+    ):
+        analyst.sql(statement)
+    back_up_database(spark, source, tmp_path)
+    spark.sql(f"DROP VIEW {elsewhere}")
+
+    with pytest.raises(LookupError, match="{'rates': 'TABLE_OR_VIEW_NOT_FOUND'}"):
+        restore_backup(spark, tmp_path / BACKUP, restored)
+    load_feeds_into(spark, shop.path, restored)
+    assert spark.table(f"{restored}.banner").collect() == [(5, f"{source}.units", 9)]
+    assert comments_of(spark, f"{restored}.units") == {"": "Ours", "n": "All units"}
+
+    spark.sql(f"CREATE VIEW {elsewhere} AS SELECT 3 AS rate")
+    spark.sql(f"ALTER VIEW {restored}.banner AS SELECT 'changed since' AS label")
+    restore_backup(spark, tmp_path / BACKUP, restored)
+    assert [spark.table(f"{restored}.{view}").first()[0] for view in ("rates", "banner")] == [3, "changed since"]
+    assert spark.catalog.currentDatabase() == "default"
+
+
+def test_only_the_qualifiers_of_a_databases_own_members_are_renamed():
+    kept = r"""'shop.sales', 'a\' shop.sales', r'\', `a shop.sales`, workshop.sales, shop.city /* shop.sales */"""
+    statement = "SELECT {kept}, {0}.sales.id -- shop.sales'\nFROM spark_catalog.{1} . `SALES`"
+    pieces = cut_at_database(statement.format("shop", "`Shop`", kept=kept), "shop", {"sales"})
+    assert "copy".join(pieces) == statement.format("copy", "copy", kept=kept)
