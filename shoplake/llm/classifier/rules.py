@@ -45,9 +45,13 @@ class RuleEnsemble:
     intercept: float
     rules: tuple[Rule, ...] = ()
 
-    def probability(self, statistics: Column) -> Column:
+    def margin(self, statistics: Column) -> Column:
+        """The log-odds."""
         terms = [F.when(rule.holds(statistics), rule.weight).otherwise(0.0) for rule in self.rules]
-        return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
+        return _balanced_sum([F.lit(self.intercept), *terms])
+
+    def probability(self, statistics: Column) -> Column:
+        return 1 / (1 + F.exp(-self.margin(statistics)))
 
     def reasons(self, statistics: Column) -> Column:
         """The rules that hold, in words."""

@@ -98,10 +98,22 @@ def train_codebooks(
         return codebooks
     first = usable.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(n_entries).toArrow()
     codebooks = Codebooks(codebooks.parts_of(first["embedding"].combine_chunks()), scale)
+    return refine_codebooks(vectors, codebooks, n_rounds, block_size)
 
-    blocks = saved(_blocks(usable.select("embedding"), codebooks, block_size))
+
+def refine_codebooks(
+    vectors: DataFrame, codebooks: Codebooks, n_rounds: int = 6, block_size: int = BLOCK_SIZE
+) -> Codebooks:
+    """``codebooks`` after further rounds of ``train_codebooks``, on the same vectors or on others that have drifted.
+
+    Training in instalments gives exactly the entries of training at once. Rows are treated as there, but need no id.
+    Without a usable vector nothing moves, and codebooks without entries stay so. A vector too long for them is refused.
+    """
+    if not codebooks.entries.size:
+        return codebooks
+    blocks = saved(_blocks(vectors.filter(_is_usable()).select("embedding"), codebooks, block_size))
     for _ in range(n_rounds):
-        earlier, codebooks = codebooks, Codebooks(_moved(blocks, codebooks.entries), scale)
+        earlier, codebooks = codebooks, Codebooks(_moved(blocks, codebooks.entries), codebooks.scale)
         if np.array_equal(earlier.entries, codebooks.entries):
             break
     release(blocks)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.chat import expand_examples
+from shoplake.llm.classifier.influence import rule_influence
 from shoplake.llm.classifier.rules import RuleEnsemble, fit_classifier, score_documents
 from shoplake.llm.classifier.thresholds import threshold_curve
-from shoplake.llm.codes.quantiser import Codebooks, encode_vectors, train_codebooks
+from shoplake.llm.codes.quantiser import Codebooks, encode_vectors, refine_codebooks, train_codebooks
 from shoplake.llm.corpus import KEY, keyed, saved
 from shoplake.llm.decontamination import mark_contamination
 from shoplake.llm.extraction.main_text import Extractor, extract_main_text, fit_extractor
@@ -156,6 +157,21 @@ def train_vector_codebooks(
     return small_table(spark, [{"codebooks_sha256": codebooks.digest()}], "codebooks_sha256 string")
 
 
+def refine_vector_codebooks(
+    spark: SparkSession, data_dir: str, model_file: str, refined_file: str, n_rounds: int = 6
+) -> DataFrame:
+    """Train saved codebooks further on all embeddings and save them to a new file; return the error of both there."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("embedding")
+    earlier = Codebooks.from_json(files.read_text(spark, model_file))
+    refined = refine_codebooks(vectors, earlier, n_rounds)
+    files.create_text(spark, refined_file, refined.to_json())
+    before, after = (
+        encode_vectors(vectors, codebooks).agg(F.lit(stage), F.lit(codebooks.digest()), F.avg("error"))
+        for stage, codebooks in (("before", earlier), ("after", refined))
+    )
+    return before.union(after).toDF("stage", "codebooks_sha256", "mean_error")
+
+
 def compress_vectors(spark: SparkSession, data_dir: str, model_file: str) -> DataFrame:
     """The usable embeddings with a ``code`` by saved codebooks, and its ``error``, in place of their vector."""
     codebooks = Codebooks.from_json(files.read_text(spark, model_file))
@@ -188,3 +204,11 @@ def classify_documents(spark: SparkSession, data_dir: str, model_file: str, thre
     """Every document with its score by a saved quality classifier, and the rules that led to it."""
     model = RuleEnsemble.from_json(files.read_text(spark, model_file))
     return score_documents(read_documents(spark, data_dir), model, threshold)
+
+
+def explain_quality_classifier(
+    spark: SparkSession, data_dir: str, model_file: str, threshold: float = 0.7
+) -> DataFrame:
+    """The rules of a saved quality classifier by their importance in a corpus, with the documents that each decides."""
+    model = RuleEnsemble.from_json(files.read_text(spark, model_file))
+    return rule_influence(read_documents(spark, data_dir), model, threshold).orderBy(F.desc("importance"), "rule")

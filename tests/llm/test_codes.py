@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplake.llm import queries
 from shoplake.llm.codes.blocks import Blocks
 from shoplake.llm.codes.hilbert import hilbert_keys, hilbert_order
-from shoplake.llm.codes.quantiser import encode_vectors, train_codebooks
+from shoplake.llm.codes.quantiser import encode_vectors, refine_codebooks, train_codebooks
 from tests.llm.corpora import bag, frame, sample_rows
 from tests.support import executed_plan
 
@@ -139,3 +139,22 @@ def test_saved_codebooks_give_the_same_codes(spark, tmp_path, rows):
     assert bag((row.vec_id, row.code.hex(), row.error, digest) for row in coded) == bag(
         (row.vec_id, row.code, row.error, row.codebooks_sha256) for row in expected
     )
+
+
+def test_training_in_instalments_equals_training_at_once(spark):
+    rows = random_vectors(12, 300) * 2 + UNUSABLE
+    vectors, nothing = frame(spark, rows, VECTORS), frame(spark, UNUSABLE, VECTORS)
+    begun = train_codebooks(vectors, n_rounds=2)
+    assert refine_codebooks(vectors.drop("vec_id"), begun, 4).digest() == plain_codes(rows)[0][-1] != begun.digest()
+    assert refine_codebooks(nothing, begun).digest() == begun.digest()
+    assert refine_codebooks(vectors, train_codebooks(nothing)).entries.size == 0
+
+
+def test_saved_codebooks_follow_vectors_that_have_drifted(spark, tmp_path):
+    rows, model_file, refined_file = random_vectors(13, 100), tmp_path / "first.json", tmp_path / "second.json"
+    model_file.write_text(train_codebooks(frame(spark, rows, VECTORS), n_rounds=1).to_json())
+    drifted = [(id, [x + 0.5 for x in vector], label) for id, vector, label in rows]
+    frame(spark, drifted, VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    before, after = queries.refine_vector_codebooks(spark, tmp_path, model_file, refined_file, 2).collect()
+    errors = [row.error for row in queries.compress_vectors(spark, tmp_path, refined_file).collect()]
+    assert before.mean_error > after.mean_error == pytest.approx(np.mean(errors))
