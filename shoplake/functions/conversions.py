@@ -42,8 +42,10 @@ class Converted(NamedTuple):
 
 
 def json_type(value: Column) -> Column:
-    """Of a variant: VOID, BOOLEAN, STRING, BIGINT (no point or exponent), DECIMAL, DOUBLE or a nested type."""
-    return F.substring_index(F.schema_of_variant(value), "(", 1)
+    """Of a variant: VOID, BOOLEAN, STRING, BIGINT (no point or exponent), DECIMAL, DOUBLE or NESTED."""
+    # Spelling out the schema of a deep value can overflow the stack. These casts look one level down at most.
+    is_nested = value.try_cast("array<boolean>").isNotNull() | value.try_cast("map<string,boolean>").isNotNull()
+    return F.when(is_nested, "NESTED").otherwise(F.substring_index(F.schema_of_variant(value), "(", 1))
 
 
 def default_of(field: Field, load_time: Column) -> Column:
