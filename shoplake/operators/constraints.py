@@ -64,6 +64,8 @@ def flag_orphans(df: DataFrame, spec: TableSpec, parents: Parents, row_key: Sequ
 def flag_repeats(df: DataFrame, column: str, key: str) -> DataFrame:
     """Add to ``errors`` of all but the lowest ``key`` among the acceptable rows that share a value of ``column``."""
     repeated = check_unique(df.filter(is_acceptable()), [column], F.min(key).alias("__first")).drop("count")
+    # The repeated values are usually few. Finding them first spares the rows a shuffle.
+    repeated = checkpoint(repeated)
     flagged = _flag(lookup(df, repeated, column, "left", [key]), column, F.col(key) > F.col("__first"), "repeated")
     return flagged.select(*df.columns)
 

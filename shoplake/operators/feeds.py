@@ -31,9 +31,13 @@ class Validated(NamedTuple):
     n_statements: int
 
 
+def is_aimed_at(spec: TableSpec) -> Column:
+    return F.col("target") == spec.name
+
+
 def batches_for(batches: DataFrame, spec: TableSpec) -> DataFrame:
     """The batches aimed at one table, each once."""
-    return batches.filter(F.col("target") == spec.name).dropDuplicates(["batch_id"])
+    return batches.filter(is_aimed_at(spec)).dropDuplicates(["batch_id"])
 
 
 def batch_objects(batches: DataFrame, keys: Sequence[str], amounts: Sequence[str] = ()) -> DataFrame:

@@ -132,7 +132,8 @@ def _contents(spark: SparkSession, database: str, stage: str) -> DataFrame:
         figures = F.lit(0), F.lit(None).cast("string"), F.count("*"), _amount(name)
         parts.append(spark.table(f"{database}.{name}").agg(F.lit(name), *figures))
     for name, label, limit in (("category_sales_summary", "category", "ALL"), ("product_sales", "name", 10)):
-        as_delivered = number_rows(spark.sql(f"SELECT * FROM {database}.{name} LIMIT {limit}"), order=[])
+        leading = spark.sql(f"SELECT {label}, units_sold, revenue FROM {database}.{name} LIMIT {limit}")
+        as_delivered = number_rows(leading, order=[])
         parts.append(as_delivered.select(F.lit(name), F.col("position").cast("int"), label, "units_sold", "revenue"))
     contents = reduce(DataFrame.union, parts).toDF("name", "position", "label", "n", "amount")
     return checkpoint(contents.select(F.lit(stage).alias("stage"), "*"))

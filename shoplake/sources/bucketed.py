@@ -33,6 +33,15 @@ HOT_SHARE = 0.25
 MAX_GROWTH = 4
 MAX_BEST_SELLERS = 4 * MAX_HOT_KEYS
 
+# The join costs no shuffle here, so one pass over it gives both the sums and the buyers.
+CATEGORY_SALES = """
+    SELECT category, count(*) AS n_sales, sum(quantity) AS units_sold, sum(total) AS revenue,
+           try_divide(double(sum(total)), count(total)) AS avg_ticket,
+           count(DISTINCT customer_email) AS n_customers
+    FROM {database}.sales_detail
+    GROUP BY category
+    ORDER BY revenue DESC NULLS FIRST, category NULLS LAST
+"""
 PRODUCT_SALES = """
     SELECT /*+ BROADCAST(hot) */ id, name, category, price, stock,
            zeroifnull(sold.units) + zeroifnull(hot.units) AS units_sold,
@@ -116,7 +125,7 @@ def declare(copy: OutputFolder, database: str) -> None:
         PRODUCTS.name: f"SELECT * FROM {products}",
         SALES.name: f"SELECT * FROM {bucketed} UNION ALL SELECT * FROM {spread}",
         "sales_detail": "UNION ALL".join(joins),
-        "category_sales_summary": VIEWS["category_sales_summary"].format(database=database),
+        "category_sales_summary": CATEGORY_SALES.format(database=database),
         "product_sales": PRODUCT_SALES.format(products=products, sold=SOLD.format(bucketed), hot=SOLD.format(spread)),
     }
     for name, query in views.items():

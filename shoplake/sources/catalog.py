@@ -25,12 +25,27 @@ VIEWS = {
                s.quantity, s.unit_price, s.total, s.unit_price * s.quantity AS computed_subtotal
         FROM {sales} s JOIN {products_by_id}
     """,
+    # Sales are summed per product before the join. Only the buyers need single sales, and Spark leaves them out of a
+    # statement without ``n_customers``. That takes a plain equality, under which arrays of a null category match too.
     "category_sales_summary": """
-        SELECT category, count(*) AS n_sales, sum(quantity) AS units_sold, sum(total) AS revenue,
-               try_divide(double(sum(total)), count(total)) AS avg_ticket,
-               count(DISTINCT customer_email) AS n_customers
-        FROM {database}.sales_detail
-        GROUP BY category
+        WITH sold AS (
+            SELECT product_id AS id, count(*) AS n_sales, sum(quantity) AS units_sold, sum(total) AS revenue,
+                   count(total) AS n_totals
+            FROM {database}.shop_sales
+            GROUP BY product_id
+        ), sums AS (
+            SELECT category, sum(n_sales) AS n_sales, sum(units_sold) AS units_sold,
+                   CAST(sum(revenue) AS DECIMAL(20, 2)) AS revenue, sum(n_totals) AS n_totals
+            FROM sold JOIN {database}.products USING (id)
+            GROUP BY category
+        ), buyers AS (
+            SELECT array(category) AS category_key, count(customer_email) AS n_customers
+            FROM (SELECT DISTINCT category, customer_email FROM {database}.sales_detail)
+            GROUP BY array(category)
+        )
+        SELECT category, coalesce(n_sales, 0) AS n_sales, units_sold, revenue,
+               try_divide(double(revenue), n_totals) AS avg_ticket, coalesce(n_customers, 0) AS n_customers
+        FROM sums LEFT JOIN buyers ON category_key = array(category)
         ORDER BY revenue DESC NULLS FIRST, category NULLS LAST
     """,
     "product_sales": """

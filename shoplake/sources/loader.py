@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.conflicts import UniqueKey, admitted_rows
 from shoplake.operators.constraints import apply_defaults
-from shoplake.operators.feeds import Validated, validate_batches, validate_sales
+from shoplake.operators.feeds import Validated, is_aimed_at, validate_batches, validate_sales
 from shoplake.operators.joins import lookup
-from shoplake.operators.merging import absent_rows, assign_ids, last_id, net_changes, not_yet_in, update_rows
-from shoplake.runtime import in_parallel, measured
+from shoplake.operators.merging import (
+    absent_rows,
+    assign_ids,
+    last_id,
+    net_changes,
+    not_yet_in,
+    rows_keyed_like,
+    update_rows,
+)
+from shoplake.runtime import checkpoint, fits_broadcast, in_parallel, measured
 from shoplake.schemas import BIGINT, INT, PRODUCTS, SALES, STORED_TABLES, UPDATABLE_COLUMNS, TableSpec
 from shoplake.sources import clustered
 from shoplake.sources.key_index import KeyIndex
@@ -99,9 +107,9 @@ class Loader:
 
         The applied ones are kept too, so that a change that comes late never undoes a later one.
         """
-        products, log = self._table(self.output, PRODUCTS), log.dropDuplicates(["update_id"])
         if APPLIED in self.output:
             log = self._unseen(log, "update_id", APPLIED, UNMATCHED)
+        products, log = self._table(self.output, PRODUCTS), log.dropDuplicates(["update_id"])
         known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("is_known"))
         log = lookup(log, known, "product_id", "left", ["update_id"]).select(*log.columns, "is_known")
         log, seen = measured(log, n_statements=F.count("*"), n_matched=F.count("is_known"))
@@ -150,9 +158,16 @@ class Loader:
         # The range lets the scan skip the files of earlier loads by their statistics.
         low, high = statements.agg(F.min(key), F.max(key)).first()
         seen = self.output.read(loaded).select(key).union(self.output.read(rejected).select(key))
-        return not_yet_in(seen.filter(F.col(key).between(low, high)), statements.dropDuplicates([key]), key)
+        seen = seen.filter(F.col(key).between(low, high))
+        # A feed that is offered again has few new statements. Finding their ids first spares the others a shuffle.
+        new = checkpoint(not_yet_in(seen, statements.select(key).distinct(), key))
+        if fits_broadcast(new):
+            return rows_keyed_like(statements, new, [key]).dropDuplicates([key])
+        return not_yet_in(seen, statements.dropDuplicates([key]), key)
 
     def _validate(self, spec: TableSpec, statements: DataFrame) -> Validated:
+        if spec is not SALES:
+            statements = statements.filter(is_aimed_at(spec))
         if (rejects := rejected_table(spec.name)) in self.output:
             statements = self._unseen(statements, next(iter(origin_columns(spec))), spec.name, rejects)
         if spec is SALES:

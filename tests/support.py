@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -134,7 +135,22 @@ def jobs_started(spark):
 
 def rows_read(spark, job):
     """How many rows all tasks read from files while ``job()`` is built and collected."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job))
+
+
+def bytes_shuffled(spark, job):
+    """How many bytes all tasks write to shuffles while ``job()`` is built and collected."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark, job):
     with jobs_started(spark) as ids:
         job().collect()
     stages = {stage for id in ids for stage in spark.sparkContext.statusTracker().getJobInfo(id).stageIds}
-    return sum(spark._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    for stage in stages:
+        try:
+            yield spark._jsc.sc().statusStore().lastStageAttempt(stage)
+        except Py4JJavaError as error:
+            # A long session forgets its skipped stages first, however recent. They ran no task.
+            if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+                raise
